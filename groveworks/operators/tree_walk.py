@@ -1,0 +1,76 @@
+"""Send one Arrow batch of prepared rows down decision trees.
+
+This is the library's only Python code that runs on executors. It is shipped with the tasks and
+imports nothing but numpy and pyarrow, so executors do not need the package installed.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+Trees = dict[str, np.ndarray]
+
+# Up to this size it is faster to test every node on all rows than to follow each row's own path.
+_SMALL_TREE_NODES = 255
+
+
+def pack(nodes: pa.Table, class_count: int) -> Trees:
+    """Lay node rows out as flat arrays; tree `t` fills `bounds[t]` up to `bounds[t + 1]`."""
+    nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
+    is_leaf = nodes["shares"].is_valid().to_numpy()
+    shares = np.zeros((len(nodes), class_count))
+    shares[is_leaf] = pc.list_flatten(nodes["shares"]).to_numpy().reshape(-1, class_count)
+    return {
+        "bounds": np.append(np.flatnonzero(nodes["node"].to_numpy() == 0), len(nodes)),
+        "slot": np.where(is_leaf, -1, nodes["slot"].fill_null(0).to_numpy()),
+        "threshold": nodes["threshold"].fill_null(0.0).to_numpy(),
+        "children": np.column_stack([nodes[side].fill_null(0) for side in ("high", "low")]),
+        "shares": shares,
+    }
+
+
+def add_votes(
+    forests: dict[int, Trees], forest_no: pa.Array, vectors: pa.Array, votes: pa.Array
+) -> pa.Array:
+    """Add to each row's `votes` the leaf shares it reaches in the forest that it names."""
+    totals = votes.flatten().to_numpy(zero_copy_only=False).reshape(len(votes), -1).copy()
+    chosen = forest_no.fill_null(-1).to_numpy()
+    for number, trees in forests.items():
+        rows = np.flatnonzero(chosen == number)
+        if len(rows):
+            values = vectors.take(rows).flatten().to_numpy(zero_copy_only=False)
+            by_slot = np.ascontiguousarray(values.reshape(len(rows), -1).T)
+            totals[rows] = _vote(trees, by_slot, totals[rows])
+    offsets = np.arange(len(totals) + 1, dtype=np.int32) * totals.shape[1]
+    return pa.ListArray.from_arrays(offsets, totals.ravel())
+
+
+def _vote(trees: Trees, by_slot: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Add the trees' shares one after another, so sums do not depend on how rows are batched."""
+    for start, end in zip(trees["bounds"], trees["bounds"][1:]):
+        tree = [trees[name][start:end] for name in ("slot", "threshold", "children")]
+        find_leaves = _test_all_nodes if end - start <= _SMALL_TREE_NODES else _follow_paths
+        totals += trees["shares"][start:end].take(find_leaves(*tree, by_slot), axis=0)
+    return totals
+
+
+def _test_all_nodes(slot, threshold, children, by_slot, node=0):
+    if slot[node] < 0:
+        return np.int16(node)
+    high, low = (_test_all_nodes(slot, threshold, children, by_slot, n) for n in children[node])
+    return high + (low - high) * (by_slot[slot[node]] <= threshold[node])
+
+
+def _follow_paths(slot, threshold, children, by_slot):
+    row_count = by_slot.shape[1]
+    slot_start = slot.astype(np.intp) * row_count
+    children = children.astype(np.intp)
+    leaves = np.zeros(row_count, np.intp)
+    rows, nodes = np.arange(row_count), leaves.copy()
+    while len(moving := np.flatnonzero(slot.take(nodes) >= 0)):
+        rows, nodes = rows.take(moving), nodes.take(moving)
+        goes_low = by_slot.take(slot_start.take(nodes) + rows) <= threshold.take(nodes)
+        leaves[rows] = nodes = children.take(2 * nodes + goes_low)
+    return leaves
