@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from groveworks.errors import InvalidInputError
 from groveworks.functions.numbers import all_finite
 from groveworks.sources import schemas
 
@@ -54,6 +55,10 @@ class ForestSetting:
         """The name of a run with this setting, like `n200_d10` or `n100_dNone`."""
         return f"n{self.n_estimators}_d{self.max_depth}"
 
+    @property
+    def is_weighted(self) -> bool:
+        return self.class_weight is not None
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -112,7 +117,10 @@ class Dataset:
 
     def setting(self, name: str) -> ForestSetting:
         """Look one of the sweep's settings up by its run name."""
-        return {setting.name: setting for setting in self.settings}[name]
+        named = {setting.name: setting for setting in self.settings}
+        if name not in named:
+            raise InvalidInputError(f"{self.name} has the settings {list(named)}, not {name!r}")
+        return named[name]
 
 
 FRAUD = Dataset(

@@ -35,7 +35,8 @@ def load_requests(requests: DataFrame, dataset: Dataset, output: str) -> DataFra
     only those of rejected requests are shuffled.
     """
     accepted = F.col("accepted")
-    checked = validate_requests(requests, dataset).withColumn("body", F.when(~accepted, F.col("body")))
+    rejected_body = F.when(~accepted, F.col("body"))
+    checked = validate_requests(requests, dataset).withColumn("body", rejected_body)
     once = delivered_once(checked, ["request_id"], ["status", "accepted", "body", *dataset.numeric])
     routes = {
         "accepted": Route(accepted, ["request_id", "status", "features"]),

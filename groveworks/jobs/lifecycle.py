@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 from groveworks.datasets import Dataset, ForestSetting
 from groveworks.errors import RegistryError
 from groveworks.functions.names import run_uri
-from groveworks.jobs.sweeps import Sweep, hold_out, run_sweep
+from groveworks.jobs.sweeps import Sweep, run_sweep
 from groveworks.operators import metrics
 from groveworks.operators.aliases import PRODUCTION
-from groveworks.operators.runs import leaderboard
 from groveworks.operators.scoring import score
 from groveworks.operators.selection import complete_numeric_rows
-from groveworks.operators.splitting import is_test
+from groveworks.operators.splitting import hold_out, is_test
 from groveworks.registry import Registry
-from groveworks.session import spread
+from groveworks.session import side_by_side, spread
 from groveworks.sources import files
 from groveworks.sources.literal import literal_rows
 from groveworks.sources.sinks import publish, write_table
@@ -81,7 +80,7 @@ def train_and_promote(
         rows = complete_numeric_rows(rows)
     split = hold_out(rows, dataset, stratified=False)
     promotion = promote_best(split, dataset, registry, files.job_id(registry.spark, output))
-    write_table(promotion.summary().coalesce(1), f"{output}/summary")
+    write_table(promotion.summary(), f"{output}/summary")
     return promotion
 
 
@@ -89,7 +88,8 @@ def challenge_production(
     rows: DataFrame, dataset: Dataset, setting: ForestSetting, registry: Registry, output: str
 ) -> DataFrame:
     """Train and register a forest; promote it only if it beats production on the same test rows."""
-    operation = files.job_id(registry.spark, output)
+    spark = registry.spark
+    operation = files.job_id(spark, output)
     split = hold_out(rows, dataset)
     old = _incumbent(split.where(is_test()), dataset, dataset.model_name, registry, output)
 
@@ -103,7 +103,7 @@ def challenge_production(
     accuracies = (old.accuracy, sweep.best.accuracy)
     in_production = registry.alias_version(dataset.model_name)
     outcome = (sweep.test_rows, *versions, *accuracies, promoted, in_production)
-    return write_table(literal_rows(registry.spark, [outcome], _CHALLENGE_SCHEMA), f"{output}/outcome")
+    return write_table(literal_rows(spark, [outcome], _CHALLENGE_SCHEMA), f"{output}/outcome")
 
 
 def rehearse_rollback(
@@ -122,13 +122,15 @@ def rehearse_rollback(
     runner-up stays in production, which is logged as an error, or raised if `must_roll_back`.
     """
     spark = registry.spark
-    if not registry.has_experiment(experiment):
-        raise RegistryError(f"there is no experiment {experiment!r}")
     operation = files.job_id(spark, output)
-    states = {"before": _incumbent(dataset.labelled(rows), dataset, model_name, registry, output)}
-
-    ranking = _ranking(registry, experiment, f"{output}/ranking")
+    ranking, incumbent = side_by_side(
+        spark,
+        lambda: _ranking(registry, experiment, f"{output}/ranking"),
+        lambda: _incumbent(dataset.labelled(rows), dataset, model_name, registry, output),
+    )
     log.info("%s has %d valid runs, listed in %s/ranking", experiment, ranking.count(), output)
+
+    states = {"before": incumbent}
     leaders = ranking.where(F.col("rank_no") <= 2).orderBy("rank_no").take(2)
     if len(leaders) == 2:
         best, second = leaders
@@ -157,7 +159,8 @@ def _incumbent(
     note = f"{output}/incumbent.json"
     if not files.exists(registry.spark, note):
         live = registry.load_alias(model_name)
-        measured = metrics.accuracy(score(spread(labelled), live.model), label=dataset.label).first()
+        scored = score(spread(labelled), live.model)
+        measured = metrics.accuracy(scored, label=dataset.label).first()
         holder = _Holder(live.version, live.run_id, measured.accuracy)
         files.write_json(registry.spark, note, holder._asdict())
     return _Holder(**files.read_json(registry.spark, note))
@@ -166,7 +169,5 @@ def _incumbent(
 def _ranking(registry: Registry, experiment: str, location: str) -> DataFrame:
     """The experiment's leaderboard as it was when the job first started."""
     if not files.exists(registry.spark, location):
-        named = F.col("experiment") == experiment
-        experiments, runs = (registry.table(name).where(named) for name in ("experiments", "runs"))
-        publish(leaderboard(experiments, runs), location)
+        publish(registry.ranked_runs(experiment), location)
     return registry.spark.read.parquet(location)

@@ -9,24 +9,23 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groveworks.datasets import EVERYDAY_EXAMPLE, FRAUD, SUSPICIOUS_EXAMPLE, Dataset, ForestSetting
 from groveworks.operators import evaluation, metrics
-from groveworks.operators.forest import forest_trainer
+from groveworks.operators.forest import train_forests
 from groveworks.operators.model import ForestModel
 from groveworks.operators.profiling import dataset_profile
-from groveworks.operators.scoring import score
+from groveworks.operators.scoring import Scorer, score, score_with_each
 from groveworks.operators.serving import fraud_verdict
-from groveworks.operators.splitting import is_test, is_train, split_exact
-from groveworks.registry import Registry
-from groveworks.session import JobPool, spread
+from groveworks.operators.splitting import hold_out, is_test, is_train
+from groveworks.registry import Registry, Run
+from groveworks.session import side_by_side, spread
 from groveworks.sources import files, schemas
 from groveworks.sources.literal import literal_rows
 from groveworks.sources.sinks import write_table
@@ -36,19 +35,11 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 5
 
 _SUMMARY_SCHEMA = (
-    "setting_no int, run_name string, run_id string, accuracy double, train_acc double,"
-    " train_rows bigint, test_rows bigint, is_best boolean, model_location string"
+    "setting_no int, run_name string, run_id string, train_rows bigint, test_rows bigint,"
+    " accuracy double, train_acc double, is_best boolean, model_location string"
 )
 
 
-class Run(NamedTuple):
-    setting_no: int
-    run_name: str
-    run_id: str
-    accuracy: float | None
-    train_acc: float | None
-
-
 @dataclass(frozen=True)
 class Sweep:
     """The finished runs of one sweep, in the order of their settings."""
@@ -61,24 +52,28 @@ class Sweep:
     @property
     def best(self) -> Run:
         """The most accurate run; the earliest setting wins a tie."""
-        return min(self.runs, key=lambda run: (-(run.accuracy or 0.0), run.setting_no))
+        return max(self.runs, key=lambda run: run.accuracy)
 
     def load_best(self) -> ForestModel:
         return self.registry.load_run(self.best.run_id)
 
     def summary(self) -> DataFrame:
-        sizes = (self.train_rows, self.test_rows)
+        """One row per run, numbered by `setting_no` from 1."""
         rows = [
-            (*run, *sizes, run == self.best, self.registry.model_location(run.run_id))
-            for run in self.runs
+            (
+                number,
+                run.setting.name,
+                run.run_id,
+                self.train_rows,
+                self.test_rows,
+                run.accuracy,
+                run.train_acc,
+                run == self.best,
+                self.registry.model_location(run.run_id),
+            )
+            for number, run in enumerate(self.runs, 1)
         ]
-        return literal_rows(self.registry.spark, rows, _SUMMARY_SCHEMA)
-
-
-def hold_out(rows: DataFrame, dataset: Dataset, stratified: bool = True) -> DataFrame:
-    """The key, features and label of the usable rows, with a fifth of them marked as test rows."""
-    labelled = dataset.labelled(rows).select(dataset.key, *dataset.features, dataset.label)
-    return split_exact(labelled, dataset.key, dataset.label if stratified else None)
+        return literal_rows(self.registry.spark, rows, _SUMMARY_SCHEMA).coalesce(1)
 
 
 def run_sweep(
@@ -88,57 +83,44 @@ def run_sweep(
     registry: Registry,
     operation: str,
 ) -> Sweep:
-    """Train, save, measure and record each setting on one split, with one shared preparation.
+    """Train, save, measure and record each setting on a split that has rows on both sides.
 
-    Run ids follow from `operation`, which is how a repeated call finds its finished work.
+    The forests share one preparation and are measured in one scan. Run ids follow from
+    `operation`, which is how a repeated call finds its finished work.
     """
-    spark = split.sparkSession
     started_at = datetime.now(timezone.utc)
-    planned = {_run_id(operation, place, setting): setting for place, setting in enumerate(settings)}
-    measured = registry.find_runs(list(planned))
-    untrained = [run for run in planned if not files.exists(spark, registry.model_location(run))]
-    registry.ensure_experiment(dataset.experiment, dataset.model_name, operation)
-
-    with ExitStack() as stack:
-        if untrained:
-            trainer = stack.enter_context(forest_trainer(split.where(is_train()), dataset))
-            trainer.start(*(planned[run_id] for run_id in untrained))
-
-        def finish(run_id: str) -> Row:
-            if run_id in untrained:
-                trainer.fit(planned[run_id]).save(registry.model_location(run_id))
-            scored = score(spread(split), registry.load_run(run_id))
-            return metrics.accuracy_by_split(scored, label=dataset.label).first()
-
-        pool = stack.enter_context(JobPool(spark, len(planned)))
-        running = {run: pool.submit(finish, run) for run in planned if run not in measured}
-        sizes = split.agg(F.count_if(is_train()), F.count_if(is_test())).first()
-        for run_id, future in running.items():
-            found = measured[run_id] = future.result()
-            setting = planned[run_id]
-            registry.log_run(
-                run_id, dataset.experiment, setting, started_at, found.accuracy, found.train_acc
-            )
+    planned = {_run_id(operation, *numbered): numbered[1] for numbered in enumerate(settings)}
+    models, sizes, recorded, _ = side_by_side(
+        split.sparkSession,
+        lambda: train_forests(split.where(is_train()), dataset, planned, registry.models_folder),
+        split.agg(F.count_if(is_train()), F.count_if(is_test())).first,
+        lambda: registry.find_runs(list(planned)),
+        lambda: registry.ensure_experiment(dataset.experiment, dataset.model_name, operation),
+    )
 
-    runs = [
-        Run(number, setting.name, run_id, measured[run_id].accuracy, measured[run_id].train_acc)
-        for number, (run_id, setting) in enumerate(planned.items(), 1)
-    ]
+    if unrecorded := {run: model for run, model in models.items() if run not in recorded}:
+        scored = score_with_each(spread(split), unrecorded, "run_id")
+        measured = metrics.accuracy_by_split(scored, ["run_id"], dataset.label).collect()
+        for row in measured:
+            recorded[row.run_id] = Run(row.run_id, planned[row.run_id], row.accuracy, row.train_acc)
+        registry.log_runs([recorded[run] for run in unrecorded], dataset.experiment, started_at)
+
+    runs = [recorded[run_id] for run_id in planned]
     for run in runs:
-        log.info("%s: test %.4f, training %.4f", run.run_name, run.accuracy or 0, run.train_acc)
+        log.info("%s: test %.4f, training %.4f", run.setting.name, run.accuracy, run.train_acc)
     return Sweep(registry, runs, *sizes)
 
 
 def sweep_into(split: DataFrame, dataset: Dataset, output: str) -> Sweep:
-    """Run the dataset's sweep with a `registry` of its own in `output`, and write its `summary`."""
+    """Run the dataset's sweep with a `registry` of its own in `output`."""
     spark = split.sparkSession
     registry = Registry(spark, f"{output}/registry")
-    sweep = run_sweep(split, dataset, dataset.settings, registry, files.job_id(spark, output))
-    write_table(sweep.summary().coalesce(1), f"{output}/summary")
-    return sweep
+    return run_sweep(split, dataset, dataset.settings, registry, files.job_id(spark, output))
 
 
 class FraudSweep(NamedTuple):
+    """The two main tables of `sweep_fraud`, as stored."""
+
     summary: DataFrame
     test_report: DataFrame
 
@@ -146,48 +128,60 @@ class FraudSweep(NamedTuple):
 def sweep_fraud(transactions: DataFrame, output: str, dataset: Dataset = FRAUD) -> FraudSweep:
     """Profile the data, sweep, and examine the best model as reloaded from storage.
 
-    Writes `profile`, `registry`, `summary`, the best model's per-class `test_report` and its
-    `example_predictions`. The returned summary has the best run's `roc_auc`.
+    Writes `profile`, `registry`, the best model's per-class `test_report` and its
+    `example_predictions`, and a `summary` of the runs in which the best has its `roc_auc`.
     """
-    profile = write_table(dataset_profile(transactions, dataset), f"{output}/profile").first()
-    log.info(
-        "%d rows, %d features, %s fraud",
-        profile.row_count,
-        profile.feature_count,
-        profile.positive_rate_text,
+    spark = transactions.sparkSession
+    split, _ = side_by_side(
+        spark,
+        lambda: hold_out(transactions, dataset),
+        lambda: _write_profile(transactions, dataset, output),
     )
-    split = hold_out(transactions, dataset)
     sweep = sweep_into(split, dataset, output)
 
-    best = sweep.load_best()
-    report = evaluation.binary_report(evaluation.binary_scores(split.where(is_test()), dataset, best))
-    lines = evaluation.report_lines(report, dataset).withColumn("run_name", F.lit(sweep.best.run_name))
-    lines = write_table(lines, f"{output}/test_report")
-    examples = score_examples(best, [SUSPICIOUS_EXAMPLE, EVERYDAY_EXAMPLE])
-    write_table(examples, f"{output}/example_predictions")
+    best = Scorer(sweep.load_best())
+    report = evaluation.binary_report(best.score(spread(split.where(is_test()))), dataset)
+    lines = evaluation.report_lines(report, dataset).coalesce(1)
+    run_name = F.lit(sweep.best.setting.name).alias("run_name")
+    named = lines.select("line", run_name, *lines.drop("line").columns)
+    examples = score_examples(spark, best, [SUSPICIOUS_EXAMPLE, EVERYDAY_EXAMPLE])
+    test_report, _ = side_by_side(
+        spark,
+        lambda: write_table(named, f"{output}/test_report"),
+        lambda: write_table(examples, f"{output}/example_predictions"),
+    )
 
-    area = F.when(F.col("is_best"), F.lit(lines.first().roc_auc).cast("double"))
-    return FraudSweep(sweep.summary().withColumn("roc_auc", area), lines)
+    area = F.when(F.col("is_best"), F.lit(test_report.first().roc_auc).cast("double"))
+    summary = write_table(sweep.summary().withColumn("roc_auc", area), f"{output}/summary")
+    return FraudSweep(summary, test_report)
 
 
 def sweep_with_preview(rows: DataFrame, dataset: Dataset, output: str) -> DataFrame:
-    """Sweep, then write a `preview` of the reloaded best model on the first few test rows."""
+    """Sweep, then write a `preview` of the reloaded best model on the first few test rows.
+
+    Returns the `summary` of the runs, which is written too.
+    """
     split = hold_out(rows, dataset)
     sweep = sweep_into(split, dataset, output)
     first_rows = split.where(is_test()).drop("split").orderBy(dataset.key).limit(PREVIEW_ROWS)
     preview = write_table(score(first_rows, sweep.load_best()), f"{output}/preview")
-    for row in preview.collect():
-        log.info("row %d: predicted %d, is %d", row[dataset.key], row.prediction, row[dataset.label])
-    return sweep.summary()
+    for key, prediction, label in preview[dataset.key, "prediction", dataset.label].collect():
+        log.info("row %d: predicted %d, labelled %d", key, prediction, label)
+    return write_table(sweep.summary(), f"{output}/summary")
 
 
-def score_examples(model: ForestModel, examples: Sequence[Sequence]) -> DataFrame:
+def score_examples(spark: SparkSession, scorer: Scorer, examples: Sequence[Sequence]) -> DataFrame:
     """A fraud model's verdicts on hand-written transactions, by `example_no` from 1."""
     features = {name: FRAUD.schema[name].dataType for name in FRAUD.features}
     rows = [(number, *example) for number, example in enumerate(examples, 1)]
-    schema = schemas.struct(example_no=schemas.INT, **features)
-    frame = literal_rows(model.nodes.sparkSession, rows, schema).coalesce(1)
-    return score(frame, model).select("example_no", *fraud_verdict())
+    frame = literal_rows(spark, rows, schemas.struct(example_no=schemas.INT, **features))
+    return scorer.score(frame.coalesce(1)).select("example_no", *fraud_verdict())
+
+
+def _write_profile(transactions: DataFrame, dataset: Dataset, output: str) -> None:
+    profile = write_table(dataset_profile(transactions, dataset), f"{output}/profile")
+    figures = profile.select("row_count", "feature_count", "positive_rate_text").first()
+    log.info("%d rows, %d features, %s fraud", *figures)
 
 
 def _run_id(operation: str, place: int, setting: ForestSetting) -> str:

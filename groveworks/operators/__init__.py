@@ -1 +1,7 @@
-"""Building blocks that take DataFrames and know nothing about where they are stored."""
+"""Transformations from DataFrames to DataFrames, and the models that they fit and apply."""
+
+from pyspark import cloudpickle
+
+from groveworks.operators import trees
+
+cloudpickle.register_pickle_by_value(trees)

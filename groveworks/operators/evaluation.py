@@ -1,8 +1,8 @@
-"""Measure fitted models on labelled rows."""
+"""Measure fitted models on labelled rows. Each row is scored once, whatever is asked of it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,35 +12,36 @@ from groveworks.functions.names import class_name
 from groveworks.operators import metrics
 from groveworks.operators.model import ForestModel
 from groveworks.operators.roc import roc_auc
-from groveworks.operators.scoring import score
-from groveworks.session import cut_lineage, spread
+from groveworks.operators.scoring import score_with_each
+from groveworks.session import spread
 from groveworks.sources.literal import literal_rows
 
-_MODELS_PER_SCAN = 8
 
-
-def binary_scores(labelled: DataFrame, dataset: Dataset, model: ForestModel) -> DataFrame:
-    """Score rows once and keep `label`, `prediction` and `score`, the probability of class 1."""
-    scored = score(spread(labelled), model).select(
-        F.col(dataset.label).alias("label"), "prediction", F.col("probability")[1].alias("score")
+def binary_summary(scored: DataFrame, dataset: Dataset, groups: Sequence[str] = ()) -> DataFrame:
+    """The counts of `metrics.OUTCOMES` and the `roc_auc` of rows scored by a two-class model."""
+    verdicts = scored.select(
+        *groups,
+        F.col(dataset.label).alias("label"),
+        "prediction",
+        F.col("probability")[1].alias("score"),
     )
-    return cut_lineage(scored)
+    return roc_auc(verdicts, groups, also_count=metrics.outcome_conditions())
 
 
-def binary_report(scores: DataFrame) -> DataFrame:
+def binary_report(scored: DataFrame, dataset: Dataset) -> DataFrame:
     """The `class_report` rows of both classes, each with the overall `accuracy` and `roc_auc`."""
-    cells = metrics.confusion(scores)
-    empty_cells = [(0, 0, 0), (1, 1, 0)]
-    found = cells.collect()
-    correct = sum(cell.row_count for cell in found if cell.label == cell.prediction)
-    overall = {
-        "accuracy": correct / sum(cell.row_count for cell in found) if found else None,
-        "roc_auc": roc_auc(scores).first().roc_auc,
-    }
-    all_cells = literal_rows(scores.sparkSession, found + empty_cells, cells.schema)
-    return metrics.class_report(all_cells).withColumns(
-        {name: F.lit(value).cast("double") for name, value in overall.items()}
+    cells = [
+        F.struct(
+            F.lit(label).alias("label"),
+            F.lit(prediction).alias("prediction"),
+            F.col(outcome).alias("row_count"),
+        )
+        for outcome, (label, prediction) in metrics.OUTCOMES.items()
+    ]
+    confusion = binary_summary(scored, dataset).select(
+        metrics.outcome_accuracy().alias("accuracy"), "roc_auc", F.inline(F.array(*cells))
     )
+    return metrics.class_report(confusion, ["accuracy", "roc_auc"])
 
 
 def report_lines(report: DataFrame, dataset: Dataset) -> DataFrame:
@@ -51,19 +52,11 @@ def report_lines(report: DataFrame, dataset: Dataset) -> DataFrame:
     return classes.union(averages.select(F.concat("average", F.lit(" avg")), *figures))
 
 
-def count_correct(
+def model_accuracies(
     labelled: DataFrame, dataset: Dataset, models: Mapping[str, ForestModel]
-) -> list[tuple[str, int, int]]:
-    """Per model, its name, the number of rows and how many it gets right. Models share scans."""
-    labelled = spread(labelled)
-    names = list(models)
-    results = []
-    for start in range(0, len(names), _MODELS_PER_SCAN):
-        batch = names[start : start + _MODELS_PER_SCAN]
-        scored, hits = labelled, []
-        for number, name in enumerate(batch):
-            scored = score(scored, models[name], prefix=f"model_{number}_")
-            hits.append(F.count_if(F.col(f"model_{number}_prediction") == F.col(dataset.label)))
-        row_count, *correct = scored.agg(F.count("*"), *hits).first()
-        results += [(name, row_count, right) for name, right in zip(batch, correct)]
-    return results
+) -> DataFrame:
+    """Per `run_id` of `models`: `row_count`, `correct_rows` and `accuracy`, even without rows."""
+    scored = score_with_each(spread(labelled), models, "run_id")
+    measured = metrics.accuracy(scored, ["run_id"], dataset.label)
+    listed = literal_rows(labelled.sparkSession, zip(models), "run_id string")
+    return listed.join(measured, "run_id", "left").fillna(0, ["row_count", "correct_rows"])

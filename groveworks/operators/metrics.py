@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from groveworks.functions.numbers import ratio, ratio_or_zero
 from groveworks.operators.splitting import is_test, is_train
 
+# What each pair of label and prediction is called when class 1 is the one to be found.
+OUTCOMES = {"caught": (1, 1), "missed": (1, 0), "false_alarms": (0, 1), "cleared": (0, 0)}
+
 _SCORES = ("precision", "recall", "f1")
 
 
@@ -43,17 +46,26 @@ def accuracy_by_split(
     return measured.withColumn("overfit_gap", F.col("train_acc") - F.col("accuracy"))
 
 
+def outcome_conditions(label: str = "label") -> dict[str, Column]:
+    """For each of the `OUTCOMES`, whether a row has it."""
+    return {
+        outcome: (F.col(label) == true) & (F.col("prediction") == predicted)
+        for outcome, (true, predicted) in OUTCOMES.items()
+    }
+
+
+def outcome_accuracy() -> Column:
+    """The accuracy that follows from the counts of the `OUTCOMES`; null if all are 0."""
+    right = F.col("caught") + F.col("cleared")
+    return ratio(right, right + F.col("missed") + F.col("false_alarms"))
+
+
 def binary_outcomes(
     scored: DataFrame, groups: Sequence[str] = (), label: str = "label"
 ) -> DataFrame:
-    """Count class 1 as `caught` or `missed`, and class 0 as `false_alarms` or `cleared`."""
-    cells = {"caught": (1, 1), "missed": (1, 0), "false_alarms": (0, 1), "cleared": (0, 0)}
-    return scored.groupBy(*groups).agg(
-        *(
-            F.count_if((F.col(label) == true) & (F.col("prediction") == predicted)).alias(name)
-            for name, (true, predicted) in cells.items()
-        )
-    )
+    """The counts of the `OUTCOMES` and the `accuracy`."""
+    counts = [F.count_if(met).alias(name) for name, met in outcome_conditions(label).items()]
+    return scored.groupBy(*groups).agg(*counts).withColumn("accuracy", outcome_accuracy())
 
 
 def confusion(scored: DataFrame, groups: Sequence[str] = (), label: str = "label") -> DataFrame:

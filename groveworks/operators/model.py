@@ -11,6 +11,7 @@ from groveworks.errors import MissingInputError
 from groveworks.operators.preparation import Preparation
 from groveworks.session import collect_bounded
 from groveworks.sources import files, schemas
+from groveworks.sources.sinks import latest_edition
 
 MAX_OPEN_MODELS = 10_000
 
@@ -37,22 +38,14 @@ class ForestModel:
     tree_sizes: tuple[int, ...]
     nodes: DataFrame
 
-    def save(self, location: str) -> None:
-        """Write a new folder with `model.json` and a Parquet table `nodes`, whole or not at all."""
-        spark = self.nodes.sparkSession
-        manifest = {
-            "dataset": self.dataset,
-            "class_count": self.class_count,
-            "slots": self.preparation.to_records(),
-            "tree_sizes": self.tree_sizes,
-        }
-        with files.staging(spark, location) as draft:
-            self.nodes.write.parquet(f"{draft}/nodes")
-            files.write_json(spark, f"{draft}/model.json", manifest)
-            files.move(spark, draft, location)
+    def save(self, location: str) -> ForestModel:
+        """Write a copy of the model to a new folder and return that copy."""
+        return write_model(self.nodes, self.dataset, self.class_count, self.preparation, location)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> ForestModel:
+        """Open the model in a folder, or the newest edition of it."""
+        location = latest_edition(spark, location)
         if not files.exists(spark, f"{location}/model.json"):
             raise MissingInputError(f"no model at {location}")
         manifest = files.read_json(spark, f"{location}/model.json")
@@ -65,6 +58,25 @@ class ForestModel:
         )
 
 
+def write_model(
+    nodes: DataFrame, dataset: str, class_count: int, preparation: Preparation, location: str
+) -> ForestModel:
+    """Write a new folder with `model.json` and a Parquet table `nodes`, whole or not at all."""
+    spark = nodes.sparkSession
+    with files.staging(spark, location) as draft:
+        nodes.write.parquet(f"{draft}/nodes")
+        stored = spark.read.schema(schemas.FOREST_NODES).parquet(f"{draft}/nodes")
+        manifest = {
+            "dataset": dataset,
+            "class_count": class_count,
+            "slots": preparation.to_records(),
+            "tree_sizes": [size for _, size in sorted(stored.groupBy("tree").count().collect())],
+        }
+        files.write_json(spark, f"{draft}/model.json", manifest)
+        files.move(spark, draft, location)
+    return ForestModel.load(spark, location)
+
+
 def open_saved_models(saved_models: DataFrame) -> dict[str, ForestModel]:
     """Open, by run id, the models of a table that holds one forest per row.
 

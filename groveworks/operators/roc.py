@@ -7,7 +7,7 @@ half. No pairs are formed: rows are counted per distinct score and the counts ar
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,10 +31,17 @@ def roc_curve(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def roc_auc(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """`positives`, `negatives` and the exact `roc_auc`, which is null if a class is absent."""
-    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _CLASSES]
-    return _accumulated(scores, groups).groupBy(*groups).agg(*counts, _area().alias("roc_auc"))
+def roc_auc(
+    scores: DataFrame, groups: Sequence[str] = (), also_count: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """`positives`, `negatives` and the exact `roc_auc`, which is null if a class is absent.
+
+    `also_count` names further conditions whose rows are counted in the same pass.
+    """
+    also_count = also_count or {}
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*_CLASSES, *also_count)]
+    accumulated = _accumulated(scores, groups, **also_count)
+    return accumulated.groupBy(*groups).agg(*totals, _area().alias("roc_auc"))
 
 
 def estimated_roc_auc(scores: DataFrame, groups: Sequence[str], max_error: float) -> DataFrame:
@@ -63,13 +70,15 @@ def estimated_roc_auc(scores: DataFrame, groups: Sequence[str], max_error: float
     return accumulated.groupBy(*kept).agg(_area()).toDF(*groups, *_CLASSES, "roc_auc")
 
 
-def _per_score(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
-    counts = [F.count_if(F.col("label") == label).alias(name) for name, label in _CLASSES.items()]
+def _per_score(scores: DataFrame, groups: Sequence[str], **also_count: Column) -> DataFrame:
+    conditions = {name: F.col("label") == label for name, label in _CLASSES.items()} | also_count
+    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
     return scores.groupBy(*groups, "score").agg(*counts)
 
 
-def _accumulated(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return with_running_sums(_per_score(scores, groups), groups, [F.desc("score")], list(_CLASSES))
+def _accumulated(scores: DataFrame, groups: Sequence[str], **also_count: Column) -> DataFrame:
+    counts = _per_score(scores, groups, **also_count)
+    return with_running_sums(counts, groups, [F.desc("score")], list(_CLASSES))
 
 
 def _area() -> Column:

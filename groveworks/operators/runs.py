@@ -39,13 +39,13 @@ def leading_runs(runs: DataFrame, count: int) -> DataFrame:
     return top_rows(valid_runs(runs), ["experiment"], _rank_order(), count)
 
 
-def leaderboard(experiments: DataFrame, runs: DataFrame) -> DataFrame:
-    """Rank the runs of the listed experiments and give the address of each run's model."""
-    candidates = valid_runs(runs).select("experiment", "run_id", "run_name", "accuracy", "seq")
-    listed = join_lookup(
-        candidates, experiments.select("experiment"), "experiment", "left_semi", spread_by="run_id"
-    )
-    return ranked_runs(listed).select(
+def leaderboard(runs: DataFrame, experiments: DataFrame | None = None) -> DataFrame:
+    """Rank runs, only those of `experiments` if given, and add the address of each run's model."""
+    entrants = valid_runs(runs).select("experiment", "run_id", "run_name", "accuracy", "seq")
+    if experiments is not None:
+        listed = experiments.select("experiment")
+        entrants = join_lookup(entrants, listed, "experiment", "left_semi", spread_by="run_id")
+    return ranked_runs(entrants).select(
         "experiment",
         "rank_no",
         "run_id",

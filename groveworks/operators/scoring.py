@@ -9,26 +9,27 @@ with the same result.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from groveworks.functions.numbers import likeliest_class
-from groveworks.operators import tree_walk
+from groveworks.operators import trees
 from groveworks.operators.model import ForestModel
-from groveworks.session import cut_lineage
-
-cloudpickle.register_pickle_by_value(tree_walk)
+from groveworks.session import JobPool, cut_lineage
 
 LOAD_BYTES = 96 << 20
 _MODELS_PER_LOAD = 16
+_MODELS_PER_SCAN = 8
 
 _FOREST = "_forest_no"
 _VOTES = "_votes"
 
 # The trees of one broadcast: a range of tree numbers for each model number.
-_Load = dict[int, range]
+Load = dict[int, range]
 
 
 class Scorer:
@@ -43,7 +44,7 @@ class Scorer:
             raise ValueError("the models of one scorer must have the same classes")
         self._models = models
         self._class_count = models[0].class_count if models else 1
-        self._loads = _plan_loads(models, load_bytes)
+        self._loads = plan_loads(models, load_bytes)
         self._resident = self._broadcast(self._loads[0]) if len(self._loads) == 1 else None
 
     def score(self, rows: DataFrame, model_no: Column | None = None, prefix: str = "") -> DataFrame:
@@ -65,29 +66,29 @@ class Scorer:
                 forests.destroy()
 
         tree_counts = F.lit([len(model.tree_sizes) for model in self._models]).cast("array<int>")
-        trees = F.get(tree_counts, F.col(_FOREST))
-        shares = [F.col(_VOTES)[label] / trees for label in range(self._class_count)]
+        voters = F.get(tree_counts, F.col(_FOREST))
+        shares = [F.col(_VOTES)[label] / voters for label in range(self._class_count)]
         probability = f"{prefix}probability"
-        scored = voted.withColumn(probability, F.when(trees.isNotNull(), F.array(*shares)))
+        scored = voted.withColumn(probability, F.when(voters.isNotNull(), F.array(*shares)))
         return scored.drop(_FOREST, _VOTES).withColumn(
             f"{prefix}prediction", likeliest_class(probability)
         )
 
-    def _vector(self, load: _Load) -> Column:
+    def _vector(self, load: Load) -> Column:
         vectors = [F.when(F.col(_FOREST) == n, self._models[n].preparation.vector()) for n in load]
         return F.coalesce(*vectors)
 
-    def _broadcast(self, load: _Load) -> Broadcast:
+    def _broadcast(self, load: Load) -> Broadcast:
         forests = {}
-        for number, trees in load.items():
-            nodes = self._models[number].nodes.where(F.col("tree").between(trees[0], trees[-1]))
-            forests[number] = tree_walk.pack(nodes.toArrow(), self._class_count)
+        for number, span in load.items():
+            nodes = self._models[number].nodes.where(F.col("tree").between(span[0], span[-1]))
+            forests[number] = trees.pack(nodes.toArrow())
         return self._models[0].nodes.sparkSession.sparkContext.broadcast(forests)
 
 
-def score(rows: DataFrame, model: ForestModel, prefix: str = "") -> DataFrame:
-    """Add `<prefix>probability` and `<prefix>prediction` according to `model`."""
-    return Scorer(model).score(rows, prefix=prefix)
+def score(rows: DataFrame, model: ForestModel) -> DataFrame:
+    """Add `probability` and `prediction` according to `model`."""
+    return Scorer(model).score(rows)
 
 
 def score_by_name(rows: DataFrame, models: Mapping[str, ForestModel], name: str) -> DataFrame:
@@ -97,25 +98,54 @@ def score_by_name(rows: DataFrame, models: Mapping[str, ForestModel], name: str)
     return Scorer(*models.values()).score(rows, model_no)
 
 
-def _plan_loads(models: Sequence[ForestModel], load_bytes: int) -> list[_Load]:
+def score_side_by_side(rows: DataFrame, models: Mapping[str, ForestModel]) -> DataFrame:
+    """Add `<name>_probability` and `<name>_prediction` for each of a few named models."""
+    with JobPool(rows.sparkSession, len(models)) as pool:
+        for name, scorer in zip(models, pool.map(Scorer, models.values())):
+            rows = scorer.score(rows, prefix=f"{name}_")
+    return rows
+
+
+def score_with_each(rows: DataFrame, models: Mapping[str, ForestModel], name: str) -> DataFrame:
+    """Repeat each row with the `probability` and `prediction` of every model, named in `name`.
+
+    Several models share a scan, and an aggregation by `name` folds the repeats within the task.
+    """
+    names, scans = list(models), []
+    for start in range(0, len(names), _MODELS_PER_SCAN):
+        shared = {f"m{n}": own for n, own in enumerate(names[start : start + _MODELS_PER_SCAN])}
+        scored = score_side_by_side(rows, {short: models[own] for short, own in shared.items()})
+        verdicts = [
+            F.struct(
+                F.lit(own).alias(name),
+                F.col(f"{short}_probability").alias("probability"),
+                F.col(f"{short}_prediction").alias("prediction"),
+            )
+            for short, own in shared.items()
+        ]
+        scans.append(scored.select(*rows.columns, F.inline(F.array(*verdicts))))
+    return reduce(DataFrame.union, scans)
+
+
+def plan_loads(models: Sequence[ForestModel], load_bytes: int) -> list[Load]:
     """Pack whole trees, in order, into loads. A tree above the limit is a load of its own."""
-    loads: list[_Load] = []
+    loads: list[Load] = []
     room = 0
     for number, model in enumerate(models):
-        node_bytes = 20 + 8 * model.class_count
         for tree, size in enumerate(model.tree_sizes):
+            tree_bytes = size * trees.node_bytes(model.class_count)
             crowded = tree == 0 and bool(loads) and len(loads[-1]) == _MODELS_PER_LOAD
-            if size * node_bytes > room or crowded:
+            if tree_bytes > room or crowded:
                 loads.append({})
                 room = load_bytes
             first = loads[-1][number].start if number in loads[-1] else tree
             loads[-1][number] = range(first, tree + 1)
-            room -= size * node_bytes
+            room -= tree_bytes
     return loads
 
 
 def _add_votes(forests: Broadcast, vector: Column) -> Column:
     def add_votes(forest_no, vectors, votes):
-        return tree_walk.add_votes(forests.value, forest_no, vectors, votes)
+        return trees.add_votes(forests.value, forest_no, vectors, votes)
 
-    return F.arrow_udf(add_votes, "array<double>")(_FOREST, vector, _VOTES)
+    return F.arrow_udf(add_votes, ArrayType(DoubleType()))(_FOREST, vector, _VOTES)

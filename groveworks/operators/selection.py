@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -32,4 +33,13 @@ def delivered_once(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     without a watermark, because a copy may arrive at any later time.
     """
     narrow = rows.select(*keys, *columns)
-    return narrow.dropDuplicates(list(keys)) if rows.isStreaming else narrow.distinct()
+    if not rows.isStreaming:
+        return narrow.distinct()
+
+    # Unlike `distinct`, a stream's `dropDuplicates` would shuffle every copy of a row to one task.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from alike.aggregate([]).to_batches()
+
+    return narrow.mapInArrow(thin_out, narrow.schema).dropDuplicates(list(keys))

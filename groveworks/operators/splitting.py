@@ -16,8 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groveworks.datasets import SEED
-from groveworks.functions.hashing import DIGEST_LENGTH, seeded_bucket, seeded_digest, seeded_uniform
+from groveworks.datasets import SEED, Dataset
+from groveworks.functions.hashing import DIGEST_LENGTH, quick_digest, seeded_bucket, seeded_digest
 from groveworks.session import collect_bounded, cut_lineage
 
 TRAIN = "train"
@@ -27,7 +27,6 @@ TEST_SHARE = Fraction(1, 5)
 MAX_CLASSES = 256
 _DIGITS_PER_PASS = 3
 _BUCKETS_PER_PASS = 16**_DIGITS_PER_PASS
-_SKETCH_ACCURACY = 2_000
 
 
 def is_train() -> Column:
@@ -49,22 +48,28 @@ def split_exact(
 
     In each class the rows with the lowest seeded digests are the training rows.
     """
-    stratum = F.col(stratify_by) if stratify_by else F.lit(0)
-    digest = seeded_digest(key, seed)
-    digests = rows.select(stratum.alias("stratum"), digest.alias("digest"))
-    return _with_split(rows, digest <= _per_stratum(stratum, _cut_offs(digests, test_share)))
+    return _split_by_digest(rows, seeded_digest(key, seed), stratify_by, test_share, slack=0)
 
 
 def split_approximate(
-    rows: DataFrame, key: str, stratify_by: str, test_share: Fraction = TEST_SHARE, seed: int = SEED
+    rows: DataFrame,
+    key: str,
+    stratify_by: str | None = None,
+    test_share: Fraction = TEST_SHARE,
+    seed: int = SEED,
+    slack: float = 0.001,
 ) -> DataFrame:
-    """Hold out `test_share` of each class to within 0.05% of it plus one row, after one scan."""
-    draw = seeded_uniform(seed, key)
-    cut_offs = rows.groupBy(stratify_by).agg(
-        F.percentile_approx(draw, float(1 - test_share), _SKETCH_ACCURACY)
-    )
-    found = dict(collect_bounded(cut_offs, MAX_CLASSES, "classes"))
-    return _with_split(rows, draw <= _per_stratum(F.col(stratify_by), found))
+    """Like `split_exact`, but a class may miss its quota by the share `slack` of its rows.
+
+    It uses a cheaper hash and finds the cut-offs of large classes in one scan.
+    """
+    return _split_by_digest(rows, quick_digest(key, seed), stratify_by, test_share, slack)
+
+
+def hold_out(rows: DataFrame, dataset: Dataset, stratified: bool = True) -> DataFrame:
+    """The key, features and label of the usable rows, with a fifth of them marked as test rows."""
+    labelled = dataset.labelled(rows).select(dataset.key, *dataset.features, dataset.label)
+    return split_exact(labelled, dataset.key, dataset.label if stratified else None)
 
 
 def split_stable(rows: DataFrame, key: str, test_tenths: int = 2, seed: int = SEED) -> DataFrame:
@@ -99,9 +104,9 @@ class _Bucket(NamedTuple):
     size: int
     wanted: int
 
-    @property
-    def is_settled(self) -> bool:
-        return self.wanted == self.size or len(self.prefix) == DIGEST_LENGTH
+    def is_settled(self, spare_rows: float) -> bool:
+        """Whether all of the bucket can go to training."""
+        return self.size - self.wanted <= spare_rows or len(self.prefix) == DIGEST_LENGTH
 
     @property
     def next_length(self) -> int:
@@ -109,12 +114,20 @@ class _Bucket(NamedTuple):
         return DIGEST_LENGTH if fits_one_pass else len(self.prefix) + _DIGITS_PER_PASS
 
 
-def _cut_offs(digests: DataFrame, test_share: Fraction) -> dict[Hashable, str]:
+def _split_by_digest(
+    rows: DataFrame, digest: Column, stratify_by: str | None, test_share: Fraction, slack: float
+) -> DataFrame:
+    stratum = F.col(stratify_by) if stratify_by else F.lit(0)
+    digests = rows.select(stratum.alias("stratum"), digest.alias("digest"))
+    return _with_split(rows, digest <= _per_stratum(stratum, _cut_offs(digests, test_share, slack)))
+
+
+def _cut_offs(digests: DataFrame, test_share: Fraction, slack: float) -> dict[Hashable, str]:
     """Find, per stratum, a text that no training digest exceeds and every test digest does.
 
     A histogram of digest prefixes shows the bucket in which a quota runs out, and only that
     bucket is looked at again. Each pass shrinks it 4096-fold and collects at most 4096 counts per
-    stratum. The table is scanned twice, whatever its size.
+    stratum. The table is scanned at most twice, whatever its size.
     """
     histograms = _prefix_histograms(digests, F.lit(_DIGITS_PER_PASS))
     sizes = {stratum: sum(counts.values()) for stratum, counts in histograms.items()}
@@ -124,7 +137,7 @@ def _cut_offs(digests: DataFrame, test_share: Fraction) -> dict[Hashable, str]:
         if quota
     }
     stratum_column = F.col("stratum")
-    while unsettled := {s: bucket for s, bucket in buckets.items() if not bucket.is_settled}:
+    while unsettled := {s: b for s, b in buckets.items() if not b.is_settled(slack * sizes[s])}:
         prefixes = {stratum: bucket.prefix for stratum, bucket in unsettled.items()}
         lengths = {stratum: bucket.next_length for stratum, bucket in unsettled.items()}
         digests = digests.where(F.col("digest").startswith(_per_stratum(stratum_column, prefixes)))

@@ -39,8 +39,9 @@ def _numeric_fit(training: str) -> str:
             if(std = 0, 1, std) AS scale
         FROM (
             SELECT *, coalesce(value, median) AS filled FROM {_numbers(training)}
-            JOIN (SELECT feature, median(value) AS median FROM {_numbers(training)} GROUP BY feature)
-                USING (feature)
+            JOIN (
+                SELECT feature, median(value) AS median FROM {_numbers(training)} GROUP BY feature
+            ) USING (feature)
         )
         GROUP BY feature, median
     """
@@ -94,7 +95,8 @@ SPLIT_STRATIFIED = f"""
 
 SPLIT_PLAIN = f"""
     SELECT sample_id, target, if(
-        row_number() OVER (ORDER BY md5('42|' || sample_id), sample_id) <= count(*) OVER () * 4 // 5,
+        row_number() OVER (ORDER BY md5('42|' || sample_id), sample_id)
+            <= count(*) OVER () * 4 // 5,
         'train', 'test'
     ) AS split
     FROM {USABLE_SAMPLES}

@@ -21,7 +21,8 @@ JUDGED_TEST_ROWS = """(
 )"""
 
 RANKED_RUNS = """(
-    SELECT *, row_number() OVER (PARTITION BY experiment ORDER BY accuracy DESC, seq)::INT AS rank_no
+    SELECT *,
+        row_number() OVER (PARTITION BY experiment ORDER BY accuracy DESC, seq)::INT AS rank_no
     FROM runs WHERE isfinite(accuracy)
 )"""
 
@@ -68,7 +69,8 @@ VALID_REQUESTS = f"""(
 TXN_FEATURES = """
     MAP {'amount': amount, 'hour': hour::DOUBLE, 'transaction_count_1h': transaction_count_1h,
         'distance_from_home_km': distance_from_home_km, 'age': age} AS numbers,
-    MAP {'merchant_category': merchant_category, 'card_type': card_type, 'country': country} AS texts
+    MAP {'merchant_category': merchant_category, 'card_type': card_type,
+        'country': country} AS texts
 """
 FLOWER_FEATURES = """
     MAP {'sepal_length': sepal_length, 'sepal_width': sepal_width, 'petal_length': petal_length,
@@ -80,7 +82,8 @@ FLOWER_FEATURES = """
 def aliased(model_name: str, alias: str = "production") -> str:
     """The `version` and `run_id` that an alias points at."""
     return f"""(
-        SELECT version, run_id FROM {CURRENT_ALIASES} JOIN model_versions USING (model_name, version)
+        SELECT version, run_id
+        FROM {CURRENT_ALIASES} JOIN model_versions USING (model_name, version)
         WHERE model_name = '{model_name}' AND alias = '{alias}'
     )"""
 
@@ -93,31 +96,36 @@ def scored(rows: str, features: str) -> str:
         ), slots AS (
             SELECT run_id, generate_subscripts(slots, 1) - 1 AS slot, unnest(slots, max_depth := 2)
             FROM saved_models
+        ), trees AS (
+            SELECT run_id, generate_subscripts(trees, 1) AS tree, unnest(trees) AS nodes
+            FROM saved_models
         ), nodes AS MATERIALIZED (
-            SELECT run_id, tree, generate_subscripts(nodes, 1) - 1 AS node,
-                unnest(nodes, max_depth := 2)
-            FROM (
-                SELECT run_id, generate_subscripts(trees, 1) AS tree, unnest(trees) AS nodes
-                FROM saved_models
+            SELECT *, row_number() OVER (ORDER BY run_id, tree, node) AS node_id FROM (
+                SELECT run_id, tree, generate_subscripts(nodes, 1) - 1 AS node,
+                    unnest(nodes, max_depth := 2)
+                FROM trees
             )
         ), inputs AS MATERIALIZED (
-            SELECT row_no, slot,
+            SELECT row_no, list(
                 CASE WHEN level IS NULL
                     THEN (if(isfinite(numbers[feature]), numbers[feature], fill) - mean) / scale
-                    ELSE (coalesce(texts[feature], 'missing') = level)::DOUBLE END AS value
-            FROM numbered JOIN slots USING (run_id)
+                    ELSE (coalesce(texts[feature], 'missing') = level)::DOUBLE END
+                ORDER BY slot
+            ) AS vector
+            FROM numbered JOIN slots USING (run_id) GROUP BY row_no
         ), walk AS (
-            SELECT row_no, nodes.* FROM numbered JOIN nodes USING (run_id) WHERE node = 0
+            SELECT row_no, node_id FROM numbered
+                LEFT JOIN (SELECT * FROM nodes WHERE node = 0) USING (run_id)
             UNION ALL
-            SELECT row_no, nodes.* FROM walk JOIN inputs USING (row_no, slot)
-            JOIN nodes ON nodes.run_id = walk.run_id AND nodes.tree = walk.tree
-                AND nodes.node = if(value <= walk.threshold, walk.low, walk.high)
+            SELECT row_no, node_id - node + if(vector[slot + 1] <= threshold, low, high)
+            FROM walk LEFT JOIN inputs USING (row_no) JOIN nodes USING (node_id)
+            WHERE shares IS NULL
         ), votes AS (
             SELECT row_no, [
                 sum(shares[1] ORDER BY tree) / count(*), sum(shares[2] ORDER BY tree) / count(*),
                 sum(shares[3] ORDER BY tree) / count(*)
             ][:max(len(shares))] AS probability
-            FROM walk WHERE shares IS NOT NULL GROUP BY row_no
+            FROM walk JOIN nodes USING (node_id) WHERE shares IS NOT NULL GROUP BY row_no
         )
         SELECT * EXCLUDE (row_no, numbers, texts),
             (list_position(probability, list_max(probability)) - 1)::INT AS prediction

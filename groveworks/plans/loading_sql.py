@@ -107,7 +107,8 @@ FRAUD_DATASET_PROFILE = """
         FROM card_txns
     )
     SELECT *, fraud_rows / nullif(labelled_rows, 0) AS fraud_rate,
-        printf('%.1f%%', round(1000 * fraud_rows / nullif(labelled_rows, 0)) / 10) AS fraud_rate_text
+        printf('%.1f%%', round(1000 * fraud_rows / nullif(labelled_rows, 0)) / 10)
+            AS fraud_rate_text
     FROM counts
 """
 

@@ -12,7 +12,9 @@ ACCURACY_BY_SPLIT = """
         count(*) FILTER (split = 'train') AS train_rows,
         avg(hit) FILTER (split = 'test') AS accuracy,
         avg(hit) FILTER (split = 'train') AS train_acc, train_acc - accuracy AS overfit_gap
-    FROM (SELECT DISTINCT run_id, row_id, split, (label = prediction)::INT AS hit FROM run_predictions)
+    FROM (
+        SELECT DISTINCT run_id, row_id, split, (label = prediction)::INT AS hit FROM run_predictions
+    )
     WHERE split IN ('train', 'test') AND hit IS NOT NULL
     GROUP BY run_id
 """
@@ -73,13 +75,16 @@ ROC_CURVE = f"""
 PREDICTION_PREVIEW = """
     SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY row_id)::INT AS place, row_id,
         prediction, label, prediction = label AS is_correct
-    FROM (SELECT DISTINCT run_id, row_id, prediction, label FROM run_predictions WHERE split = 'test')
+    FROM (
+        SELECT DISTINCT run_id, row_id, prediction, label FROM run_predictions WHERE split = 'test'
+    )
     QUALIFY place <= 5
 """
 
 RANK_RUNS_FROM_PREDICTIONS = f"""
     WITH measured AS (
-        SELECT run_id, count(*) AS test_rows, count(*) FILTER (label = prediction) / count(*) AS share
+        SELECT run_id, count(*) AS test_rows,
+            count(*) FILTER (label = prediction) / count(*) AS share
         FROM {JUDGED_TEST_ROWS} GROUP BY run_id
     )
     SELECT run_id, experiment,

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groveworks.datasets import DATASETS, FRAUD, IRIS
-from groveworks.functions.numbers import ratio
 from groveworks.functions.times import utc_date
 from groveworks.jobs import serving
 from groveworks.operators import evaluation, metrics
 from groveworks.operators.aliases import PRODUCTION, STAGING
 from groveworks.operators.model import ForestModel, open_saved_models
 from groveworks.operators.ordered import top_rows
-from groveworks.operators.scoring import score
+from groveworks.operators.scoring import score, score_side_by_side
 from groveworks.operators.selection import delivered_once
 from groveworks.operators.splitting import random_sample
 from groveworks.plans.inputs import labelled_rows
@@ -24,6 +23,10 @@ from groveworks.sources.tables import read_table
 
 RISKIEST_PER_DAY = 100
 
+_RESCORED_SCHEMA = (
+    "run_id string, dataset string, row_count bigint, correct_rows bigint, accuracy double"
+)
+
 
 def serve_requests_batch(
     spark: SparkSession, data_dir: str, output: str | None = None
@@ -48,18 +51,16 @@ def replay_requests_by_live_version(spark: SparkSession, data_dir: str) -> DataF
 
 def production_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the production fraud model class by class on all labelled transactions."""
-    labelled = labelled_rows(spark, data_dir, FRAUD)
-    scores = evaluation.binary_scores(labelled, FRAUD, _fraud_model(spark, data_dir))
+    scored = score(spread(labelled_rows(spark, data_dir, FRAUD)), _fraud_model(spark, data_dir))
+    report = evaluation.binary_report(scored, FRAUD)
     figures = ["support", "predicted_rows", "precision", "recall", "f1", "accuracy", "roc_auc"]
-    return evaluation.binary_report(scores).select(F.col("class_id").alias("label"), *figures)
+    return report.select(F.col("class_id").alias("label"), *figures)
 
 
 def merchant_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the production fraud model's hits and errors per merchant."""
     scored = score(spread(labelled_rows(spark, data_dir, FRAUD)), _fraud_model(spark, data_dir))
-    right, wrong = F.col("caught") + F.col("cleared"), F.col("missed") + F.col("false_alarms")
-    outcomes = metrics.binary_outcomes(scored, ["merchant_id"], FRAUD.label)
-    return outcomes.withColumn("accuracy", right / (right + wrong))
+    return metrics.binary_outcomes(scored, ["merchant_id"], FRAUD.label)
 
 
 def riskiest_txns_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +80,8 @@ def riskiest_txns_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def production_vs_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count where the staging and production fraud models agree and differ on new transactions."""
     incoming = read_table(spark, data_dir, "incoming_txns")
-    scored = delivered_once(incoming, [FRAUD.key], FRAUD.features)
-    for alias in (PRODUCTION, STAGING):
-        scored = score(scored, _fraud_model(spark, data_dir, alias), prefix=f"{alias}_")
+    models = {alias: _fraud_model(spark, data_dir, alias) for alias in (PRODUCTION, STAGING)}
+    scored = score_side_by_side(delivered_once(incoming, [FRAUD.key], FRAUD.features), models)
     gap = F.abs(F.col("production_probability")[1] - F.col("staging_probability")[1])
     return scored.groupBy("production_prediction", "staging_prediction").agg(
         F.count("*").alias("txn_count"), F.avg(gap).alias("mean_gap")
@@ -91,16 +91,15 @@ def production_vs_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_models_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every saved model on today's labelled rows and rank the models of each dataset."""
     models = open_saved_models(read_table(spark, data_dir, "saved_models"))
-    counts = []
+    measured = literal_rows(spark, [], _RESCORED_SCHEMA)
     for name, dataset in DATASETS.items():
-        own = {run_id: model for run_id, model in models.items() if model.dataset == name}
-        measured = evaluation.count_correct(labelled_rows(spark, data_dir, dataset), dataset, own)
-        counts += [(run_id, name, rows, correct) for run_id, rows, correct in measured]
-    schema = "run_id string, dataset string, row_count bigint, correct_rows bigint"
+        if own := {run_id: model for run_id, model in models.items() if model.dataset == name}:
+            labelled = labelled_rows(spark, data_dir, dataset)
+            accuracies = evaluation.model_accuracies(labelled, dataset, own)
+            measured = measured.unionByName(accuracies.withColumn("dataset", F.lit(name)))
+    # One row per opened model is left, so a plain window is safe.
     best_first = Window.partitionBy("dataset").orderBy(F.desc("correct_rows"), "run_id")
-    return literal_rows(spark, counts, schema).withColumns(
-        {"accuracy": ratio("correct_rows", "row_count"), "rank_no": F.row_number().over(best_first)}
-    )
+    return measured.withColumn("rank_no", F.row_number().over(best_first))
 
 
 def production_accuracy_sampled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ REPLAY_REQUESTS_BY_LIVE_VERSION = f"""
 
 PRODUCTION_FRAUD_REPORT = f"""
     WITH verdicts AS (
-        SELECT is_fraud, prediction, (rank() OVER ascending + count(*) OVER ascending) / 2 AS mid_rank
+        SELECT is_fraud, prediction,
+            (rank() OVER ascending + count(*) OVER ascending) / 2 AS mid_rank
         FROM {scored_txns(LABELLED_TXNS)} WINDOW ascending AS (ORDER BY probability[2])
     ), counts AS (
         SELECT label, count(*) FILTER (is_fraud = label) AS support,
@@ -76,7 +77,8 @@ MERCHANT_ERROR_COUNTS = f"""
 
 RISKIEST_TXNS_PER_DAY = f"""
     SELECT make_timestamp(epoch_us(txn_time))::DATE AS txn_date,
-        row_number() OVER (PARTITION BY txn_date ORDER BY probability[2] DESC, txn_id)::INT AS rank_no,
+        row_number() OVER (PARTITION BY txn_date ORDER BY probability[2] DESC, txn_id)::INT
+            AS rank_no,
         txn_id, probability[2] AS fraud_probability
     FROM {scored_txns(DISTINCT_INCOMING)} WHERE txn_time IS NOT NULL
     QUALIFY rank_no <= 100

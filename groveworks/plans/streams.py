@@ -56,7 +56,8 @@ def fraud_csv_ingest_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Load each arriving transaction export once and count its accepted and rejected lines."""
-    lines = exports_of(stream_table(spark, data_dir, "csv_lines"), FRAUD)
+    # An export's lines may lie in several Parquet files, which must not be parted.
+    lines = exports_of(stream_table(spark, data_dir, "csv_lines", batch_bytes=None), FRAUD)
     loaded = ingest.ingest_csv_files(lines, FRAUD, workspace(spark, output)).result()
     return loaded.withColumnRenamed("positive_rows", "fraud_rows")
 

@@ -69,3 +69,13 @@ SCALER_STATISTICS_STREAM = f"""
     FROM {USABLE_SAMPLES} UNPIVOT (value FOR feature IN ({MEASUREMENTS}))
     GROUP BY feature
 """
+
+SERVE_STREAM_ACROSS_PROMOTION = f"""
+    SELECT request_id, version, prediction, probability
+    FROM iris_requests JOIN (
+        SELECT *, true AS is_early FROM {scored_flowers(VALID_REQUESTS)}
+        UNION ALL
+        SELECT *, false FROM {scored_flowers(VALID_REQUESTS, "staging")}
+    ) USING (request_id)
+    WHERE is_early = (received_at < TIMESTAMPTZ '2025-04-01 00:00:00+00')
+"""

@@ -13,13 +13,13 @@ from groveworks.operators import aliases, runs
 from groveworks.plans.inputs import registry_copy
 from groveworks.registry import Registry
 from groveworks.session import workspace
-from groveworks.sources.sinks import write_table
+from groveworks.sources.sinks import Route, write_table, write_tables
 from groveworks.sources.tables import read_table
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the runs of each listed experiment by accuracy, with the address of their models."""
-    return runs.leaderboard(*_tables(spark, data_dir, "experiments", "runs"))
+    return runs.leaderboard(*_tables(spark, data_dir, "runs", "experiments"))
 
 
 def experiment_top_two(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +39,14 @@ def run_log_records(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def run_accuracy_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a copy of the runs table with newly logged accuracies upserted into it."""
-    merged = runs.merge_accuracies(*_tables(spark, data_dir, "runs", "run_logs"))
-    stored = write_table(merged, f"{workspace(spark, output)}/runs")
-    return stored.select("run_id", "experiment", "accuracy", "action")
+    """Upsert newly logged accuracies into a copy of the runs table; list what each run got."""
+    stored_runs, run_logs = _tables(spark, data_dir, "runs", "run_logs")
+    routes = {
+        "runs.parquet": Route(F.lit(True), stored_runs.columns),
+        "actions": Route(F.lit(True), ["run_id", "experiment", "accuracy", "action"]),
+    }
+    merged = runs.merge_accuracies(stored_runs, run_logs)
+    return write_tables(merged, workspace(spark, output), routes)["actions"]
 
 
 def register_best_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ SETTING_COMPARISON = f"""
 RUN_LOG_RECORDS = """
     WITH calls AS (
         SELECT *, seq = max(seq) OVER (PARTITION BY run_id, field) AS is_latest,
-            CASE WHEN regexp_full_match(param_value, '[0-9]{1,9}') THEN param_value::INT END AS whole,
+            if(regexp_full_match(param_value, '[0-9]{1,9}'), param_value::INT, NULL) AS whole,
             CASE WHEN isfinite(metric_value) THEN metric_value END AS metric
         FROM run_logs
     )
@@ -118,7 +118,8 @@ PROMOTE_RUNNER_UP_AND_ROLL_BACK = f"""
 """
 
 MODEL_VERSION_LISTING = f"""
-    SELECT model_name, version, run_id, run_name, if(isfinite(accuracy), accuracy, NULL) AS accuracy,
+    SELECT model_name, version, run_id, run_name,
+        if(isfinite(accuracy), accuracy, NULL) AS accuracy,
         version = max(version) OVER (PARTITION BY model_name) AS is_latest,
         coalesce(pointers, []) AS aliases
     FROM model_versions LEFT JOIN runs USING (run_id)

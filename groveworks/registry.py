@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import fields
 from datetime import datetime, timezone
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groveworks.datasets import ForestSetting
@@ -25,6 +26,7 @@ from groveworks.errors import MissingInputError, RegistryError
 from groveworks.functions.names import RUN_URI_FORMAT, run_uri
 from groveworks.operators.aliases import ALIAS_KEY, PRODUCTION, current_aliases, moves_of
 from groveworks.operators.model import MAX_OPEN_MODELS, ForestModel, open_saved_models
+from groveworks.operators.runs import leaderboard
 from groveworks.session import collect_bounded
 from groveworks.sources import files, schemas
 from groveworks.sources.literal import literal_rows
@@ -40,7 +42,18 @@ _RUN_URI = re.compile(RUN_URI_FORMAT % "(.+)")
 _FOLDER_NAME = re.compile(r"[0-9A-Za-z][0-9A-Za-z_-]*")
 
 
+class Run(NamedTuple):
+    """A trained and measured forest: `accuracy` on test rows, `train_acc` on training rows."""
+
+    run_id: str
+    setting: ForestSetting
+    accuracy: float
+    train_acc: float
+
+
 class ModelVersion(NamedTuple):
+    """A registered version with the model of its run."""
+
     version: int
     run_id: str
     model: ForestModel
@@ -52,6 +65,7 @@ class Registry:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
+        self.models_folder = f"{location}/models"
         self._origin = None
         if files.exists(spark, f"{location}/origin.json"):
             origin = files.read_json(spark, f"{location}/origin.json")
@@ -88,32 +102,35 @@ class Registry:
         if not self.has_experiment(experiment):
             self._append_row("experiments", operation, experiment=experiment, model_name=model_name)
 
-    def find_runs(self, run_ids: Sequence[str]) -> dict[str, Row]:
-        found = self.table("runs").where(F.col("run_id").isin(list(run_ids)))
-        return {run.run_id: run for run in found.collect()}
-
-    def log_run(
-        self,
-        run_id: str,
-        experiment: str,
-        setting: ForestSetting,
-        started_at: datetime,
-        accuracy: float | None,
-        train_acc: float | None,
-    ) -> None:
-        """Record a finished run with its parameters and metrics."""
-        self._append_row(
-            "runs",
-            f"run-{run_id}",
-            run_id=run_id,
-            seq=self._last_seq("runs") + 1,
-            experiment=experiment,
-            run_name=setting.name,
-            started_at=started_at,
-            accuracy=accuracy,
-            train_acc=train_acc,
-            **vars(setting),
-        )
+    def ranked_runs(self, experiment: str) -> DataFrame:
+        """The `leaderboard` of one experiment, which has to exist."""
+        if not self.has_experiment(experiment):
+            raise RegistryError(f"there is no experiment {experiment!r}")
+        named = F.col("experiment") == experiment
+        return leaderboard(self.table("runs").where(named))
+
+    def find_runs(self, run_ids: Sequence[str]) -> dict[str, Run]:
+        """Those of the runs that `log_runs` has recorded."""
+        found = {}
+        for row in self.table("runs").where(F.col("run_id").isin(list(run_ids))).collect():
+            setting = ForestSetting(*(row[field.name] for field in fields(ForestSetting)))
+            found[row.run_id] = Run(row.run_id, setting, row.accuracy, row.train_acc)
+        return found
+
+    def log_runs(self, runs: Sequence[Run], experiment: str, started_at: datetime) -> None:
+        """Record finished runs with their parameters and metrics, all of them or none."""
+        records = [
+            {
+                **run._asdict(),
+                **vars(run.setting),
+                "seq": seq,
+                "experiment": experiment,
+                "run_name": run.setting.name,
+                "started_at": started_at,
+            }
+            for seq, run in enumerate(runs, self._last_seq("runs") + 1)
+        ]
+        self._append_records("runs", records, f"run-{runs[0].run_id}")
 
     # Versions and aliases
 
@@ -191,7 +208,7 @@ class Registry:
 
     def model_location(self, run_id: str) -> str:
         """Where the model of a run that is trained into this registry belongs."""
-        return f"{self.location}/models/{run_id}"
+        return f"{self.models_folder}/{run_id}"
 
     def run_models(self, run_ids: Sequence[str]) -> dict[str, ForestModel]:
         """The models of those runs that have one, trained here or imported in `saved_models`."""
@@ -247,7 +264,7 @@ class Registry:
 
     def _trained_runs(self) -> list[str]:
         inherited = self._origin._trained_runs() if self._origin else []
-        return inherited + files.children(self.spark, f"{self.location}/models")
+        return inherited + files.children(self.spark, self.models_folder)
 
     def _journal(self, name: str) -> Journal:
         return Journal(self.spark, f"{self.location}/{name}", schemas.TABLES[name])
@@ -265,10 +282,13 @@ class Registry:
             journal.append(inherited, _COPIED_PART)
         return journal.append(rows, operation)
 
-    def _append_row(self, name: str, operation: str, /, **values: object) -> None:
+    def _append_records(self, name: str, records: Sequence[Mapping], operation: str) -> None:
         schema = schemas.TABLES[name]
-        row = [values[column] for column in schema.names]
-        self._append(name, literal_rows(self.spark, [row], schema), operation)
+        rows = [[record[column] for column in schema.names] for record in records]
+        self._append(name, literal_rows(self.spark, rows, schema).coalesce(1), operation)
+
+    def _append_row(self, name: str, operation: str, /, **values: object) -> None:
+        self._append_records(name, [values], operation)
 
     def _last_seq(self, name: str) -> int:
         return _latest(self.table(name), "seq") or 0

@@ -8,17 +8,16 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from groveworks.errors import GroveworksError, TooManyRowsError
+from groveworks.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_SPLIT_BYTES = 64 << 20
-_SPREAD_TASK_BYTES = 256 << 10
-
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,6 +26,11 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "1g",
+    # Recording the Python line of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -49,14 +53,15 @@ def shared_folder(spark: SparkSession) -> str:
     temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named:
+        if not (in_use or "").startswith(f"{files.qualified(spark, named)}/"):
+            context.setCheckpointDir(named)
+    elif in_use is None:
         if not context.master.startswith("local"):
             raise GroveworksError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = f"file:{Path(tempfile.mkdtemp(prefix='groveworks-')).as_posix()}"
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(f"file:{Path(tempfile.mkdtemp(prefix='groveworks-')).as_posix()}")
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def workspace(spark: SparkSession, output: str | None = None) -> str:
@@ -76,10 +81,7 @@ def spread(rows: DataFrame) -> DataFrame:
     A small Parquet file is one task however many cores are idle. Large inputs have enough splits.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimated_bytes >= cores * _SPLIT_BYTES:
-        return rows
-    return rows.repartition(min(cores, 1 + estimated_bytes // _SPREAD_TASK_BYTES))
+    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
 
 @contextmanager
@@ -112,3 +114,9 @@ class JobPool(ThreadPoolExecutor):
 
     def __exit__(self, error_type, error, traceback) -> None:
         self.shutdown(wait=True, cancel_futures=error is not None)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps that launch Spark jobs at the same time; return results in order."""
+    with JobPool(spark, len(steps)) as pool:
+        return [future.result() for future in [pool.submit(step) for step in steps]]

@@ -8,11 +8,10 @@ from pyspark.sql.types import IntegerType, StructField
 
 from groveworks.datasets import Dataset
 from groveworks.errors import InvalidInputError
-from groveworks.operators.ordered import with_rank
-from groveworks.sources import files
 from groveworks.sources.tables import required_input
+from groveworks.sources.text_files import file_position, number_in_file_order
 
-_STORED_ORDER = ["_file", "_block", "_row"]
+_DIALECT = {"header": True, "escape": '"'}
 
 
 def read_csv(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
@@ -23,41 +22,18 @@ def read_csv(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
     column, rows are numbered in file order.
     """
     with required_input(location):
-        raw = spark.read.csv(location, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+        raw = spark.read.csv(location, enforceSchema=False, mode="FAILFAST", **_DIALECT)
     typed = [_typed(raw, dataset, column) for column in dataset.csv_schema]
     if dataset.key in raw.columns:
         return raw.select(_typed(raw, dataset, dataset.schema[dataset.key]), *typed)
-    numbered = with_rank(raw.select(*typed, *_stored_order()), [], _STORED_ORDER, dataset.key)
+    numbered = number_in_file_order(raw.select(*typed, *file_position()), dataset.key)
     return numbered.select(dataset.key, *dataset.csv_schema.names)
 
 
 def read_csv_inferred(spark: SparkSession, location: str) -> DataFrame:
     """Read files of unknown layout, inferring column types in an extra scan."""
     with required_input(location):
-        return spark.read.csv(location, header=True, escape='"', inferSchema=True)
-
-
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` (relative to `folder`), `line_no` and `line` of all files below a folder.
-
-    Large files are split between tasks like any other input.
-    """
-    with required_input(folder):
-        raw = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    lines = raw.select(F.col("value").alias("line"), *_stored_order())
-    numbered = with_rank(lines, _STORED_ORDER[:1], _STORED_ORDER[1:], "line_no")
-    path = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
-    relative = F.substr(path, F.lit(len(files.qualified(spark, folder)) + 2))
-    return numbered.select(relative.alias("file_name"), "line_no", "line")
-
-
-def _stored_order() -> list[Column]:
-    places = (
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id(),
-    )
-    return [place.alias(name) for place, name in zip(places, _STORED_ORDER)]
+        return spark.read.csv(location, inferSchema=True, **_DIALECT)
 
 
 def _typed(raw: DataFrame, dataset: Dataset, column: StructField) -> Column:

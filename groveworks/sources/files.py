@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -52,20 +52,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 @contextmanager
-def staging(spark: SparkSession, beside: str) -> Iterator[str]:
-    """Yield a new hidden location next to `beside` to build something in before moving it.
-
-    Readers skip hidden names, so they never see half of a write. Whatever is still there at the
-    end of the block was made inside it and is removed.
-    """
+def scratch(spark: SparkSession, beside: str, prefix: str = "scratch") -> Iterator[str]:
+    """Yield an unused location next to `beside`, and remove what the block has left there."""
     system, path = _resolve(spark, beside)
-    location = f"{system.makeQualified(path).getParent().toString()}/.staging-{uuid.uuid4().hex}"
+    location = f"{system.makeQualified(path).getParent().toString()}/{prefix}-{uuid.uuid4().hex}"
     try:
         yield location
     finally:
         system.delete(_resolve(spark, location)[1], True)
 
 
+def staging(spark: SparkSession, beside: str) -> AbstractContextManager[str]:
+    """A hidden `scratch` location to build something in before moving it into place.
+
+    Readers skip hidden names, so they never see half of a write.
+    """
+    return scratch(spark, beside, ".staging")
+
+
 def write_json(spark: SparkSession, location: str, document: Any) -> None:
     """Write a small new JSON document, whole or not at all."""
     with staging(spark, location) as draft:

@@ -13,6 +13,8 @@ from groveworks.errors import MissingInputError
 from groveworks.sources import files, schemas
 from groveworks.sources.sinks import latest_edition
 
+BATCH_BYTES = 256 << 30
+
 
 @contextmanager
 def required_input(location: str) -> Iterator[None]:
@@ -42,12 +44,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, location: str, schema: StructType, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
-    """Stream one Parquet file, or the files that appear anywhere below a folder."""
+    """Stream one Parquet file, or the files that appear anywhere below a folder.
+
+    A backlog is worked off in batches of about `batch_bytes`, so a failure repeats no more than
+    that. With None, each batch takes all files that are there.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if files.is_file(spark, location):
         # The file source takes folders and patterns only, so name the file by a pattern.
         return reader.parquet(f"{location[:-1]}[{location[-1]}]")
@@ -55,5 +61,8 @@ def stream_parquet(
         return reader.parquet(location)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, table_location(data_dir, name), schemas.TABLES[name])
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """Stream `<data_dir>/<name>.parquet`, one of `schemas.TABLES`."""
+    return stream_parquet(spark, table_location(data_dir, name), schemas.TABLES[name], batch_bytes)

@@ -13,11 +13,14 @@ from groveworks.operators.splitting import TEST, TRAIN, is_test, is_train, split
 from groveworks.session import cut_lineage
 from groveworks.sources import schemas
 from groveworks.sources.sinks import Journal, append_routed, batch_part
+from groveworks.sources.text_files import number_lines
 from groveworks.streaming.runner import RunningStream, start_query
 
 ALREADY_LOADED = "already_loaded"
 
-_LEDGER_SCHEMA = "file_name string, accepted_rows bigint, rejected_rows bigint, positive_rows bigint"
+_LEDGER_SCHEMA = (
+    "file_name string, accepted_rows bigint, rejected_rows bigint, positive_rows bigint"
+)
 
 
 def ingest_csv_files(
@@ -25,8 +28,9 @@ def ingest_csv_files(
 ) -> RunningStream:
     """Append the lines of whole files to `accepted` or `quarantine`, and count them in `files`.
 
-    `files`, the stream's result, has one row per file and is written last. A file that is in it
-    and arrives again is not loaded twice: its lines are quarantined as `ALREADY_LOADED`.
+    `lines` is a stream of numbered lines, or comes from `stream_lines`. The table `files`, the
+    stream's result, has one row per file and is written last. A file that is in it and arrives
+    again is not loaded twice: its lines are quarantined as `ALREADY_LOADED`.
     """
     spark = lines.sparkSession
     typed = StructType([*schemas.CSV_LINES[:2], *dataset.csv_schema])
@@ -38,6 +42,8 @@ def ingest_csv_files(
         part = batch_part(batch_id)
         if ledger.has(part):
             return False
+        if "line_no" not in batch.columns:
+            batch = number_lines(batch)
         known = ledger.read().select("file_name", F.lit(ALREADY_LOADED).alias("refusal"))
         names = cut_lineage(batch.select("file_name").distinct().join(known, "file_name", "left"))
         parsed = join_lookup(

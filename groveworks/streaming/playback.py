@@ -1,26 +1,29 @@
-"""Play recorded tables back through the streaming jobs, to see how a change would have gone.
+"""Run the streaming jobs over recorded tables, to see how a change would have gone.
 
-Rows are delivered unchanged, in stages, to an inbox that the ordinary jobs read. Finished stages
-are noted in the output location, so a playback that was interrupted carries on where it was.
+Rows are delivered unchanged, in stages, to an inbox that the ordinary jobs read. Each stage is
+delivered once, so a playback that was interrupted carries on where it was.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groveworks.datasets import Dataset
 from groveworks.operators.aliases import PRODUCTION, STAGING
 from groveworks.registry import Registry
-from groveworks.sources import files, schemas
+from groveworks.sources import files
 from groveworks.sources.sinks import Journal
 from groveworks.sources.tables import stream_parquet
 from groveworks.streaming.retraining import retrain_on_arrival
 from groveworks.streaming.serving import serve_requests
 
+_POLL_INTERVAL = "500 milliseconds"
+
 
 def play_promotion(
     requests: DataFrame, dataset: Dataset, registry: Registry, moment: datetime, output: str
@@ -29,16 +32,17 @@ def play_promotion(
 
     Returns all responses. Both aliases are checked before the first request is answered.
     """
-    spark = registry.spark
+
+    def serve(stage: int, arriving: Column) -> DataFrame:
+        arrived = _deliver(requests.where(arriving), f"{output}/inbox/requests", stage)
+        return serve_requests(arrived, dataset, registry, f"{output}/serving").result()
+
     successor = registry.load_alias(dataset.model_name, STAGING).version
+    operation = files.job_id(registry.spark, output)
     is_early = F.col("received_at") < F.lit(moment)
-    for stage in _open_stages(spark, output, 2):
-        if stage:
-            operation = files.job_id(spark, output)
-            registry.set_alias(dataset.model_name, PRODUCTION, successor, operation)
-        arrived = _deliver(requests.where(~is_early if stage else is_early), output, "requests", stage)
-        serve_requests(arrived, dataset, registry, f"{output}/serving").result()
-    return _responses(spark, output)
+    serve(0, is_early)
+    registry.set_alias(dataset.model_name, PRODUCTION, successor, operation)
+    return serve(1, ~is_early)
 
 
 def play_retraining(
@@ -51,38 +55,35 @@ def play_retraining(
 ) -> DataFrame:
     """Let samples and requests arrive in `stages` of similar size, retraining after each.
 
-    Samples arrive in key order and requests in time order. Returns all responses, each from the
-    version that was in production when its request arrived.
+    Samples arrive in key order and requests in time order. One serving query keeps running from
+    the first promotion on. Returns all its responses, each from the version that was in
+    production when the request arrived.
     """
     spark = registry.spark
     sample_order, request_order = F.col(dataset.key), F.unix_seconds("received_at")
     borders = [_borders(samples, sample_order, stages), _borders(requests, request_order, stages)]
     sample_borders, request_borders = files.remember(spark, f"{output}/borders.json", borders)
-    for stage in _open_stages(spark, output, stages):
-        new_samples = samples.where(_stage_of(sample_order, sample_borders) == stage)
-        arrived = _deliver(new_samples, output, "samples", stage)
-        retrain_on_arrival(arrived, dataset, registry, f"{output}/training").result()
-
-        new_requests = requests.where(_stage_of(request_order, request_borders) == stage)
-        arrived = _deliver(new_requests, output, "requests", stage)
-        serve_requests(arrived, dataset, registry, f"{output}/serving", follow_alias=True).result()
-    return _responses(spark, output)
-
-
-def _open_stages(spark: SparkSession, output: str, count: int) -> Iterator[int]:
-    """Yield the stages not finished yet, noting each as finished once the loop body is through."""
-    for stage in range(count):
-        note = f"{output}/finished/stage-{stage}.json"
-        if not files.exists(spark, note):
-            yield stage
-            files.write_json(spark, note, {"stage": stage})
-
-
-def _deliver(rows: DataFrame, output: str, name: str, stage: int) -> DataFrame:
+    with ExitStack() as running:
+        for stage in range(stages):
+            new_samples = samples.where(_stage_of(sample_order, sample_borders) == stage)
+            arrived = _deliver(new_samples, f"{output}/inbox/samples", stage)
+            retrain_on_arrival(arrived, dataset, registry, f"{output}/training").result()
+
+            new_requests = requests.where(_stage_of(request_order, request_borders) == stage)
+            arrived = _deliver(new_requests, f"{output}/inbox/requests", stage)
+            if stage == 0:
+                serving = serve_requests(
+                    arrived, dataset, registry, f"{output}/serving", _POLL_INTERVAL, follow=True
+                )
+                running.enter_context(serving)
+            serving.catch_up()
+    return serving.read()
+
+
+def _deliver(rows: DataFrame, inbox: str, stage: int) -> DataFrame:
     """Add rows to an inbox and return the inbox as a stream."""
-    inbox = Journal(rows.sparkSession, f"{output}/inbox/{name}", rows.schema)
-    inbox.append(rows, f"stage-{stage}")
-    return stream_parquet(rows.sparkSession, inbox.location, inbox.schema)
+    Journal(rows.sparkSession, inbox, rows.schema).append(rows, f"stage-{stage}")
+    return stream_parquet(rows.sparkSession, inbox, rows.schema)
 
 
 def _borders(rows: DataFrame, order: Column, stages: int) -> list[int]:
@@ -92,7 +93,3 @@ def _borders(rows: DataFrame, order: Column, stages: int) -> list[int]:
 
 def _stage_of(order: Column, borders: Sequence[int]) -> Column:
     return sum(((order > border).cast("int") for border in borders), F.lit(0))
-
-
-def _responses(spark: SparkSession, output: str) -> DataFrame:
-    return Journal(spark, f"{output}/serving/responses", schemas.RESPONSES).read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,18 +18,27 @@ _LARGE_STATE_SETTINGS = {
 }
 
 
-class RunningStream(NamedTuple):
-    """A started query and a way to read the table that it maintains."""
+@dataclass(frozen=True)
+class RunningStream:
+    """A started query and a way to read the table that it maintains. A `with` block stops it."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
 
+    def __enter__(self) -> RunningStream:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.query.stop()
+
+    def catch_up(self) -> None:
+        """Wait until a query that keeps running has handled the input that exists now."""
+        self.query.processAllAvailable()
+
     def result(self) -> DataFrame:
         """Wait for the query to end, raising its failure if any, and read the table."""
-        try:
+        with self:
             self.query.awaitTermination()
-        finally:
-            self.query.stop()
         return self.read()
 
 

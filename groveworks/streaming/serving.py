@@ -47,19 +47,19 @@ def serve_requests(
     output: str,
     every: str | None = None,
     alias: str = PRODUCTION,
-    follow_alias: bool = False,
+    follow: bool = False,
 ) -> RunningStream:
     """Append one of the `responses` per request; rejected ones go to `quarantine` too.
 
     The model is loaded once, before the query starts, so a moved alias takes effect at the next
-    start. With `follow_alias` it takes effect at the next batch.
+    start. With `follow` it takes effect at the next batch.
     """
     live = _AliasedModel(registry, dataset.model_name, alias)
     responses = Journal(registry.spark, f"{output}/responses", schemas.RESPONSES)
     quarantine = Journal(registry.spark, f"{output}/quarantine", schemas.REJECTED_REQUESTS)
 
     def answer(batch: DataFrame, batch_id: int) -> bool:
-        if follow_alias:
+        if follow:
             live.refresh()
         answered = answer_requests(batch, dataset, live.scorer, live.version)
         targets = {responses: F.lit(True), quarantine: ~F.col("accepted")}

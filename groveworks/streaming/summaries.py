@@ -61,7 +61,8 @@ def track_scaler(
     rows: DataFrame, dataset: Dataset, output: str, every: str | None = None
 ) -> RunningStream:
     """Maintain `scaler`: count, mean and spread of each numeric feature over all usable rows."""
-    values = stacked(dataset.labelled(rows), {name: finite_or_null(name) for name in dataset.numeric})
+    numbers = {name: finite_or_null(name) for name in dataset.numeric}
+    values = stacked(dataset.labelled(rows), numbers)
     fitted = values.groupBy("feature").agg(moments(F.col("value")).alias("fit"))
     return maintain(fitted.select("feature", "fit.*"), ["feature"], output, "scaler", every)
 
