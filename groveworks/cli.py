@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,11 @@ from groveworks.datasets import DATASETS, FRAUD, IRIS
 from groveworks.errors import GroveworksError
 from groveworks.jobs import ingest, lifecycle, serving, sweeps
 from groveworks.operators.aliases import PRODUCTION
+from groveworks.operators.evaluation import model_report
+from groveworks.operators.scoring import score
 from groveworks.plans.catalog import PLANS, writes_tables
-from groveworks.registry import Registry
-from groveworks.session import build_session
+from groveworks.registry import ModelVersion, Registry
+from groveworks.session import build_session, spread
 from groveworks.sources import schemas, text_files
 from groveworks.sources.labelled import FORMATS, read_labelled
 from groveworks.sources.literal import literal_rows
@@ -45,6 +48,12 @@ _OPTIONS = {
     "--experiment": {"help": "by default the dataset's own"},
     "--model-name": {"help": "by default the dataset's own"},
     "--alias": {"default": PRODUCTION, "help": "the alias to use (default: %(default)s)"},
+    "--run-id": {"required": True, "help": "a run that has a saved model"},
+    "--version": {"required": True, "type": int, "help": "a registered version"},
+    "--model": {
+        "required": True,
+        "help": "models:/<name>@<alias>, models:/<name>/<version>, runs:/<run_id>/model or a path",
+    },
     "--json-lines": {"action": "store_true", "help": "read one JSON body per line, not Parquet"},
     "--every": {"help": "keep running with a batch this often, like '1 minute'"},
     "--follow": {"action": "store_true", "help": "pick up a moved alias without a restart"},
@@ -123,7 +132,7 @@ def _rollback(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         read_labelled(spark, args.input, dataset, args.format),
         dataset,
         args.experiment or dataset.experiment,
-        args.model_name or dataset.model_name,
+        _model_name(args),
         Registry.existing(spark, args.registry),
         args.output,
         must_roll_back=True,
@@ -137,13 +146,37 @@ def _runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Registry.existing(spark, args.registry).ranked_runs(experiment).orderBy("rank_no")
 
 
+@_command("register", "dataset", "--model-name", "--run-id", "--registry")
+def _register(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Register a run as the model's next version."""
+    registry, model_name = Registry.existing(spark, args.registry), _model_name(args)
+    model = registry.load_run(args.run_id)
+    version = registry.register(model_name, args.run_id, operation=uuid.uuid4().hex)
+    return _described(spark, model_name, ModelVersion(version, args.run_id, model))
+
+
+@_command("alias", "dataset", "--model-name", "--alias", "--version", "--registry")
+def _alias(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Point an alias at a version, provided that its model can be loaded."""
+    registry, model_name = Registry.existing(spark, args.registry), _model_name(args)
+    target = registry.load_version(model_name, args.version)
+    registry.set_alias(model_name, args.alias, target.version, operation=uuid.uuid4().hex)
+    return _described(spark, model_name, target)
+
+
 @_command("status", "dataset", "--model-name", "--alias", "--registry")
 def _status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check that an alias leads to a model that can be loaded."""
-    model_name = args.model_name or DATASETS[args.dataset].model_name
-    live = Registry.existing(spark, args.registry).load_alias(model_name, args.alias)
-    row = (f"{model_name}@{args.alias}", live.version, live.run_id, len(live.model.tree_sizes))
-    return literal_rows(spark, [row], "model string, version bigint, run_id string, trees int")
+    registry, model_name = Registry.existing(spark, args.registry), _model_name(args)
+    return _described(spark, model_name, registry.load_alias(model_name, args.alias))
+
+
+@_command("evaluate", *_LABELLED_INPUT, "--model", "--registry")
+def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Report a saved model class by class on labelled rows."""
+    dataset, registry = DATASETS[args.dataset], Registry.existing(spark, args.registry)
+    labelled = dataset.labelled(read_labelled(spark, args.input, dataset, args.format))
+    return model_report(score(spread(labelled), registry.load_uri(args.model)), dataset)
 
 
 @_command("serve", *_SCORING, "--json-lines")
@@ -192,6 +225,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write_table(PLANS[args.plan](spark, args.data, **own_tables), f"{args.output}/result")
 
 
+def _model_name(args: argparse.Namespace) -> str:
+    return args.model_name or DATASETS[args.dataset].model_name
+
+
+def _described(spark: SparkSession, model_name: str, held: ModelVersion) -> DataFrame:
+    row = (model_name, held.version, held.run_id, len(held.model.tree_sizes))
+    return literal_rows(spark, [row], "model_name string, version bigint, run_id string, trees int")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="groveworks", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

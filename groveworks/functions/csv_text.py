@@ -14,6 +14,7 @@ from groveworks.functions.numbers import as_column
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _WELL_QUOTED_LINE = rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z"
+_FIELD_CONTENT = r',"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+'
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _BIGINT = r"\A *+[+-]?+[0-9]{1,18}+ *+\z"
 
@@ -23,19 +24,21 @@ def without_carriage_return(line: Column | str) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def raw_fields(line: Column | str) -> Column:
-    """Split a line into its fields, still quoted; null if the quoting is broken."""
+def split_fields(line: Column | str) -> Column:
+    """A line's fields without their enclosing quotes; null if the quoting is broken.
+
+    Quotes within a field are still doubled, which only matters to text: see `field_text`.
+    """
     line = as_column(line)
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    contents = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_CONTENT))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED_LINE), quoted_fields
+        line.rlike(_WELL_QUOTED_LINE), contents
     )
 
 
-def unquote(field: Column) -> Column:
-    """The text that one of `raw_fields` stands for."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def field_text(field: Column) -> Column:
+    """The text that one of `split_fields` stands for."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def is_decimal(text: Column | str) -> Column:

@@ -15,12 +15,6 @@ def seeded_digest(key: Column | str, seed: int) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}|"), as_column(key).cast("string")))
 
 
-def quick_digest(key: Column | str, seed: int) -> Column:
-    """A text of the same form as `seeded_digest`, from a hash that is much cheaper than MD5."""
-    digits = F.lpad(F.lower(F.hex(F.xxhash64(F.lit(seed), key))), 16, "0")
-    return F.rpad(digits, DIGEST_LENGTH, "0")
-
-
 def seeded_bucket(key: Column | str, seed: int, buckets: int) -> Column:
     """A bucket from 0 to `buckets` - 1, taken from the first 32 bits of the seeded digest."""
     return F.conv(F.substring(seeded_digest(key, seed), 1, 8), 16, 10).cast("bigint") % buckets

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from groveworks.datasets import Dataset
 from groveworks.operators.preparation import Preparation
 from groveworks.operators.selection import delivered_once
-from groveworks.operators.splitting import TEST, TRAIN, is_test, is_train, split_exact
+from groveworks.operators.splitting import TEST, TRAIN, is_test, is_train, split_by_quota
 from groveworks.operators.weights import class_weights, row_weight
 from groveworks.sources.sinks import Route, next_edition, write_table, write_tables
 
@@ -35,7 +35,7 @@ def write_training_set(rows: DataFrame, dataset: Dataset, output: str) -> DataFr
 
     The split is stratified. The saved `preparation` and the weights know only the training rows.
     """
-    split = split_exact(dataset.labelled(rows), dataset.key, dataset.label)
+    split = split_by_quota(dataset.labelled(rows), dataset.key, dataset.label)
     training = split.where(is_train())
     preparation = _fit_and_store(training, dataset, output)
     weights = {entry.label: entry.weight for entry in class_weights(training, dataset).collect()}

@@ -140,14 +140,13 @@ def sweep_fraud(transactions: DataFrame, output: str, dataset: Dataset = FRAUD)
     sweep = sweep_into(split, dataset, output)
 
     best = Scorer(sweep.load_best())
-    report = evaluation.binary_report(best.score(spread(split.where(is_test()))), dataset)
-    lines = evaluation.report_lines(report, dataset).coalesce(1)
+    lines = evaluation.model_report(best.score(spread(split.where(is_test()))), dataset)
     run_name = F.lit(sweep.best.setting.name).alias("run_name")
     named = lines.select("line", run_name, *lines.drop("line").columns)
     examples = score_examples(spark, best, [SUSPICIOUS_EXAMPLE, EVERYDAY_EXAMPLE])
     test_report, _ = side_by_side(
         spark,
-        lambda: write_table(named, f"{output}/test_report"),
+        lambda: write_table(named.coalesce(1), f"{output}/test_report"),
         lambda: write_table(examples, f"{output}/example_predictions"),
     )
 
@@ -166,7 +165,7 @@ def sweep_with_preview(rows: DataFrame, dataset: Dataset, output: str) -> DataFr
     first_rows = split.where(is_test()).drop("split").orderBy(dataset.key).limit(PREVIEW_ROWS)
     preview = write_table(score(first_rows, sweep.load_best()), f"{output}/preview")
     for key, prediction, label in preview[dataset.key, "prediction", dataset.label].collect():
-        log.info("row %d: predicted %d, labelled %d", key, prediction, label)
+        log.info("row %s: predicted %d, labelled %d", key, prediction, label)
     return write_table(sweep.summary(), f"{output}/summary")
 
 

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, NumericType, StructField
+from pyspark.sql.types import DataType, IntegralType, NumericType
 
 from groveworks.datasets import Dataset
 from groveworks.functions import csv_text
 from groveworks.functions.numbers import any_of, finite_or_null
 from groveworks.operators.joins import join_lookup
+from groveworks.session import cut_lineage
 from groveworks.sources import schemas
 
 OK = "ok"
@@ -35,40 +36,41 @@ def parse_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     (broken quoting or the wrong number of fields), `BAD_VALUE` (a numeric field holds no finite
     number of its type). Empty fields are null.
     """
-    columns = dataset.csv_schema.fields
+    columns = dataset.csv_schema
     places = F.array(*(F.array_position("names", dataset.csv_header(c.name)) for c in columns))
-    layouts = (
-        _headers(lines)
-        .select("file_name", F.size("names").alias("width"), places.alias("places"))
-        .where(F.array_min("places") > 0)
-    )
+    width = F.array_size("names").alias("width")
+    layouts = cut_lineage(_headers(lines).select("file_name", width, places.alias("places")))
     located = join_lookup(_data_lines(lines), layouts, "file_name", "left", spread_by="line_no")
 
-    fault = F.when(F.col("places").isNull(), BAD_HEADER).when(
+    fault = F.when(F.coalesce(F.array_min("places"), F.lit(0)) == 0, BAD_HEADER).when(
         ~F.array_size("fields").eqNullSafe(F.col("width")), BAD_SHAPE
     )
     texts = {
-        f"text_{number}": F.nullif(
-            csv_text.unquote(F.get("fields", F.col("places")[number] - 1)), F.lit("")
-        )
-        for number in range(len(columns))
+        f"_{name}": F.nullif(F.get("fields", F.col("places")[number] - 1), F.lit(""))
+        for number, name in enumerate(columns.names)
     }
-    values = {column.name: _typed(F.col(text), column) for text, column in zip(texts, columns)}
     unreadable = any_of(
-        F.col(text).isNotNull() & F.col(name).isNull() for text, name in zip(texts, values)
+        F.col(f"_{name}").isNotNull() & F.col(name).isNull() for name in columns.names
     )
     judged = (
-        located.withColumn("fields", csv_text.raw_fields("text"))
+        located.withColumn("fields", csv_text.split_fields("text"))
         .withColumns({"fault": fault, **texts})
-        .withColumns(values)
+        .withColumns({c.name: _read(F.col(f"_{c.name}"), c.dataType) for c in columns})
+        .withColumns({c.name: _narrowed(F.col(c.name), c.dataType) for c in columns})
         .withColumn("status", F.coalesce("fault", F.when(unreadable, BAD_VALUE).otherwise(OK)))
     )
     return judged.select(
         *schemas.REJECTED_LINES.names,
-        *(F.when(F.col("status") == OK, F.col(name)).alias(name) for name in values),
+        *(F.when(F.col("status") == OK, F.col(name)).alias(name) for name in columns.names),
     )
 
 
+def keyed_by_line(accepted: DataFrame, dataset: Dataset) -> DataFrame:
+    """Typed lines as labelled rows. Exports have no key, so a line's place serves as one."""
+    key = F.concat_ws(":", "file_name", "line_no").alias(dataset.key)
+    return accepted.select(key, *dataset.csv_schema.names)
+
+
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Infer the type of every column of every file from all its well-formed lines.
 
@@ -76,12 +78,12 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     is a decimal number, else `string`. Lines are summarized by field count before they meet their
     header, so the join is between two small tables.
     """
-    split = _data_lines(lines).select("file_name", csv_text.raw_fields("text").alias("fields"))
+    split = _data_lines(lines).select("file_name", csv_text.split_fields("text").alias("fields"))
     cells = split.select(
         "file_name",
         F.array_size("fields").alias("width"),
-        F.posexplode_outer("fields").alias("place", "field"),
-    ).withColumn("value", csv_text.unquote(F.col("field")))
+        F.posexplode_outer("fields").alias("place", "value"),
+    )
     breadth = (
         F.when(F.col("value") == "", 1)
         .when(csv_text.is_bigint("value"), 0)
@@ -96,10 +98,11 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     header_cells = _headers(lines).select(
         "file_name",
         F.size("names").alias("width"),
-        F.posexplode("names").alias("place", "column_name"),
+        # Plain `posexplode` adds a filter that Spark evaluates on all lines, not just the headers.
+        F.posexplode_outer("names").alias("place", "column_name"),
     )
     type_name = F.lit(["bigint", "double", "string"])[F.coalesce("breadth", F.lit(1))]
-    return header_cells.join(summaries, ["file_name", "width", "place"], "left").select(
+    return header_cells.dropna().join(summaries, ["file_name", "width", "place"], "left").select(
         "file_name",
         (F.col("place") + 1).alias("column_no"),
         "column_name",
@@ -120,15 +123,19 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 def _headers(lines: DataFrame) -> DataFrame:
     """The unquoted column `names` of each file; null if the header is badly quoted."""
-    names = F.transform(csv_text.raw_fields("text"), csv_text.unquote)
+    names = F.transform(csv_text.split_fields("text"), csv_text.field_text)
     return _non_empty(lines.where(F.col("line_no") == 1)).select("file_name", names.alias("names"))
 
 
-def _typed(text: Column, column: StructField) -> Column:
-    """The value of a non-empty field, or null if the text is no value of the column's type."""
-    if not isinstance(column.dataType, NumericType):
-        return text
-    number = F.when(csv_text.is_decimal(text), text.try_cast("double"))
-    if isinstance(column.dataType, IntegerType):
-        return F.when(number.try_cast("int") == number, number.try_cast("int"))
-    return finite_or_null(number)
+def _read(field: Column, kind: DataType) -> Column:
+    """A field's text or, in a numeric column, its decimal number; null if it holds none."""
+    if not isinstance(kind, NumericType):
+        return csv_text.field_text(field)
+    return F.when(csv_text.is_decimal(field), field.try_cast("double"))
+
+
+def _narrowed(value: Column, kind: DataType) -> Column:
+    """The value if `kind` can hold it. As part of `_read` this would parse each number thrice."""
+    if isinstance(kind, IntegralType):
+        return F.when(value.try_cast(kind) == value, value.try_cast(kind))
+    return finite_or_null(value) if isinstance(kind, NumericType) else value

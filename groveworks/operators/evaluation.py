@@ -13,7 +13,7 @@ from groveworks.operators import metrics
 from groveworks.operators.model import ForestModel
 from groveworks.operators.roc import roc_auc
 from groveworks.operators.scoring import score_with_each
-from groveworks.session import spread
+from groveworks.session import cut_lineage, spread
 from groveworks.sources.literal import literal_rows
 
 
@@ -44,11 +44,21 @@ def binary_report(scored: DataFrame, dataset: Dataset) -> DataFrame:
     return metrics.class_report(confusion, ["accuracy", "roc_auc"])
 
 
-def report_lines(report: DataFrame, dataset: Dataset) -> DataFrame:
-    """Lay a `binary_report` out for reading: a `line` per class name, then the two averages."""
-    figures = ["precision", "recall", "f1", "support", "accuracy", "roc_auc"]
+def model_report(scored: DataFrame, dataset: Dataset) -> DataFrame:
+    """A `line` of figures per class name and for their plain and weighted averages.
+
+    Every line has the overall `accuracy` and, for two classes, `roc_auc`.
+    """
+    if dataset.class_count == 2:
+        report, constant = binary_report(scored, dataset), ["roc_auc"]
+    else:
+        cells = cut_lineage(metrics.confusion(scored, label=dataset.label))
+        correct = F.sum(metrics.is_correct().cast("int") * F.col("row_count"))
+        accuracy = cells.agg(correct / F.sum("row_count")).scalar()
+        report, constant = metrics.class_report(cells).withColumn("accuracy", accuracy), []
+    figures = ["precision", "recall", "f1", "support", "accuracy", *constant]
     classes = report.select(class_name("class_id", dataset.class_names).alias("line"), *figures)
-    averages = metrics.report_averages(report, ["roc_auc"])
+    averages = metrics.report_averages(report, constant).dropna(subset="support")
     return classes.union(averages.select(F.concat("average", F.lit(" avg")), *figures))
 
 

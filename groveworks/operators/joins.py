@@ -48,10 +48,9 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     There are fewer such keys than partitions.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = max(1.0, rows.count() / partitions)
-    ways = rows.groupBy(F.col(key).alias("_hot_key")).agg(
-        F.ceil(F.count("*") / fair_share).alias("_ways")
-    )
+    sizes = rows.groupBy(F.col(key).alias("_hot_key")).count()
+    fair_share = sizes.agg(F.greatest(F.sum("count") / partitions, F.lit(1))).scalar()
+    ways = sizes.select("_hot_key", F.ceil(F.col("count") / fair_share).alias("_ways"))
     return cut_lineage(ways.where(F.col("_ways") > 1))
 
 

@@ -25,7 +25,7 @@ MAX_BAND_VALUES = 500_000
 
 def grouped_median(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """The exact `median` of each group that has a finite value, for groups of any size."""
-    counted = rows.where(is_finite(value)).groupBy(*groups, value).agg(F.count("*").alias("copies"))
+    counted = _count_copies(rows, groups, value)
     summed = with_running_sums(counted, groups, [value], ["copies"])
     twice_reached, total = F.col("running_copies") * 2, F.col("total_copies")
     lower = F.min(F.when(twice_reached >= total, F.col(value)))
@@ -52,12 +52,14 @@ def exact_medians(
         name: _clamp(values[name], *band) for name, (count, band) in zip(columns, sketches) if count
     }
     if not clamped:
-        found = {}
-    elif max(count for count, _ in sketches) * _BAND_SHARE <= max_band_values:
-        found = rows.agg(*(F.median(v).alias(name) for name, v in clamped.items())).first().asDict()
+        return dict.fromkeys(columns)
+    banded = stacked(rows, clamped)
+    if max(count for count, _ in sketches) * _BAND_SHARE <= max_band_values:
+        by_feature = _count_copies(banded, ["feature"], "value").groupBy("feature")
+        medians = by_feature.agg(F.percentile("value", 0.5, F.col("copies")))
     else:
-        found = dict(grouped_median(stacked(rows, clamped), ["feature"], "value").collect())
-    return {name: found.get(name) for name in columns}
+        medians = grouped_median(banded, ["feature"], "value")
+    return dict.fromkeys(columns) | dict(medians.collect())
 
 
 def estimated_medians(rows: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
@@ -80,5 +82,9 @@ def stacked(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     return wide.unpivot([], list(values), "feature", "value")
 
 
+def _count_copies(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    return rows.where(is_finite(value)).groupBy(*groups, value).agg(F.count("*").alias("copies"))
+
+
 def _clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)

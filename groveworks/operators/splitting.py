@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groveworks.datasets import SEED, Dataset
-from groveworks.functions.hashing import DIGEST_LENGTH, quick_digest, seeded_bucket, seeded_digest
+from groveworks.functions.hashing import DIGEST_LENGTH, seeded_bucket, seeded_digest
 from groveworks.session import collect_bounded, cut_lineage
 
 TRAIN = "train"
@@ -37,39 +37,30 @@ def is_test() -> Column:
     return F.col("split") == TEST
 
 
-def split_exact(
+def split_by_quota(
     rows: DataFrame,
     key: str,
     stratify_by: str | None = None,
     test_share: Fraction = TEST_SHARE,
     seed: int = SEED,
+    slack: float = 0.0,
 ) -> DataFrame:
-    """Hold out exactly `test_share` of the rows, rounded up, in proportion within each class.
+    """Hold out `test_share` of the rows, rounded up, in proportion within each class.
 
-    In each class the rows with the lowest seeded digests are the training rows.
+    In each class the rows with the lowest seeded digests are the training rows. Quotas are met
+    exactly, unless `slack` lets them be exceeded by that share of the class. From a slack of 0.001
+    on, large classes need one scan instead of two.
     """
-    return _split_by_digest(rows, seeded_digest(key, seed), stratify_by, test_share, slack=0)
-
-
-def split_approximate(
-    rows: DataFrame,
-    key: str,
-    stratify_by: str | None = None,
-    test_share: Fraction = TEST_SHARE,
-    seed: int = SEED,
-    slack: float = 0.001,
-) -> DataFrame:
-    """Like `split_exact`, but a class may miss its quota by the share `slack` of its rows.
-
-    It uses a cheaper hash and finds the cut-offs of large classes in one scan.
-    """
-    return _split_by_digest(rows, quick_digest(key, seed), stratify_by, test_share, slack)
+    stratum = F.col(stratify_by) if stratify_by else F.lit(0)
+    digest = seeded_digest(key, seed)
+    digests = rows.select(stratum.alias("stratum"), digest.alias("digest"))
+    return _with_split(rows, digest <= _per_stratum(stratum, _cut_offs(digests, test_share, slack)))
 
 
 def hold_out(rows: DataFrame, dataset: Dataset, stratified: bool = True) -> DataFrame:
     """The key, features and label of the usable rows, with a fifth of them marked as test rows."""
     labelled = dataset.labelled(rows).select(dataset.key, *dataset.features, dataset.label)
-    return split_exact(labelled, dataset.key, dataset.label if stratified else None)
+    return split_by_quota(labelled, dataset.key, dataset.label if stratified else None)
 
 
 def split_stable(rows: DataFrame, key: str, test_tenths: int = 2, seed: int = SEED) -> DataFrame:
@@ -82,7 +73,7 @@ def random_sample(rows: DataFrame, key: str, share: Fraction = TEST_SHARE) -> Da
 
     The seed is drawn once per call, so a retried task picks the same rows as the lost one.
     """
-    drawn = split_exact(rows, key, test_share=share, seed=secrets.randbits(63))
+    drawn = split_by_quota(rows, key, test_share=share, seed=secrets.randbits(63))
     return drawn.where(is_test()).drop("split")
 
 
@@ -114,14 +105,6 @@ class _Bucket(NamedTuple):
         return DIGEST_LENGTH if fits_one_pass else len(self.prefix) + _DIGITS_PER_PASS
 
 
-def _split_by_digest(
-    rows: DataFrame, digest: Column, stratify_by: str | None, test_share: Fraction, slack: float
-) -> DataFrame:
-    stratum = F.col(stratify_by) if stratify_by else F.lit(0)
-    digests = rows.select(stratum.alias("stratum"), digest.alias("digest"))
-    return _with_split(rows, digest <= _per_stratum(stratum, _cut_offs(digests, test_share, slack)))
-
-
 def _cut_offs(digests: DataFrame, test_share: Fraction, slack: float) -> dict[Hashable, str]:
     """Find, per stratum, a text that no training digest exceeds and every test digest does.
 

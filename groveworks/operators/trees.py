@@ -65,8 +65,11 @@ def node_bytes(class_count: int) -> int:
     return 32 + 8 * class_count
 
 
-def pack(nodes: pa.Table) -> list[Tree]:
-    """Lay the node rows of whole trees out as arrays, in the order of the trees."""
+def pack(nodes: pa.Table) -> list[tuple]:
+    """Lay the node rows of whole trees out as the fields of one `Tree` each, in tree order.
+
+    They are plain tuples because a broadcast cannot carry a class along.
+    """
     nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
     is_leaf = nodes["shares"].is_valid().to_numpy()
     leaf_shares = _matrix(nodes["shares"].drop_null())
@@ -80,11 +83,11 @@ def pack(nodes: pa.Table) -> list[Tree]:
         shares,
     )
     later_roots = np.flatnonzero(nodes["node"].to_numpy() == 0)[1:]
-    return list(map(Tree, *(np.split(array, later_roots) for array in arrays)))
+    return list(zip(*(np.split(array, later_roots) for array in arrays)))
 
 
 def add_votes(
-    forests: dict[int, list[Tree]], forest_no: pa.Array, vectors: pa.Array, votes: pa.Array
+    forests: dict[int, list[tuple]], forest_no: pa.Array, vectors: pa.Array, votes: pa.Array
 ) -> pa.Array:
     """Add to each row's `votes` the leaf shares it reaches in the forest that it names.
 
@@ -95,7 +98,7 @@ def add_votes(
     for number, forest in forests.items():
         if len(rows := np.flatnonzero(chosen == number)):
             by_slot, sums = np.ascontiguousarray(_matrix(vectors.take(rows)).T), totals[rows]
-            for tree in forest:
+            for tree in map(Tree._make, forest):
                 walk = _test_all_nodes if len(tree.slot) <= _SMALL_TREE_NODES else _follow_paths
                 sums += tree.shares.take(walk(tree, by_slot), axis=0)
             totals[rows] = sums

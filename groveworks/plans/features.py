@@ -12,7 +12,7 @@ from groveworks.jobs.features import write_feature_vectors, write_split, write_t
 from groveworks.operators import preparation, weights
 from groveworks.operators.medians import estimated_medians, exact_medians
 from groveworks.operators.selection import delivered_once
-from groveworks.operators.splitting import split_approximate, split_exact
+from groveworks.operators.splitting import split_by_quota
 from groveworks.plans.inputs import labelled_rows
 from groveworks.session import workspace
 from groveworks.sources.literal import literal_rows
@@ -20,25 +20,27 @@ from groveworks.sources.sinks import write_table
 from groveworks.sources.tables import read_table
 
 MEDIAN_RANK_ERROR = 0.001
+SPLIT_SLACK = 0.001
 
 
 def split_stratified(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write labelled transactions as training and test rows, 80/20 with exact class quotas."""
-    split = split_exact(labelled_rows(spark, data_dir, FRAUD), FRAUD.key, FRAUD.label)
+    split = split_by_quota(labelled_rows(spark, data_dir, FRAUD), FRAUD.key, FRAUD.label)
     return write_split(split, workspace(spark, output)).select(FRAUD.key, FRAUD.label, "split")
 
 
 def split_stratified_approximate(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write labelled transactions as training and test rows, near 80/20 per class, more cheaply."""
-    split = split_approximate(labelled_rows(spark, data_dir, FRAUD), FRAUD.key, FRAUD.label)
+    """Write labelled transactions as training and test rows, 80/20 to 0.1% of each class."""
+    labelled = labelled_rows(spark, data_dir, FRAUD)
+    split = split_by_quota(labelled, FRAUD.key, FRAUD.label, slack=SPLIT_SLACK)
     return write_split(split, workspace(spark, output)).select(FRAUD.key, FRAUD.label, "split")
 
 
 def split_plain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write usable flower samples as training and test rows, exactly 80/20, ignoring class."""
-    split = split_exact(labelled_rows(spark, data_dir, IRIS), IRIS.key)
+    split = split_by_quota(labelled_rows(spark, data_dir, IRIS), IRIS.key)
     measured = split.select(IRIS.key, *IRIS.features, IRIS.label, "split")
     return write_split(measured, workspace(spark, output)).drop(*IRIS.features)
 

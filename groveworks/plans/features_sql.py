@@ -102,7 +102,12 @@ SPLIT_PLAIN = f"""
     FROM {USABLE_SAMPLES}
 """
 
-NUMERIC_FIT_STATISTICS = _numeric_fit(LABELLED_TXNS)
+NUMERIC_FIT_STATISTICS = f"""
+    SELECT * REPLACE (coalesce(missing_rows, 0) AS missing_rows)
+    FROM unnest(['amount', 'hour', 'transaction_count_1h', 'distance_from_home_km', 'age'])
+        AS features (feature)
+    LEFT JOIN ({_numeric_fit(LABELLED_TXNS)}) USING (feature)
+"""
 
 CATEGORY_LEVELS = _levels(LABELLED_TXNS)
 

@@ -1,4 +1,4 @@
-"""Subqueries that the reference SQL of several plans shares, in DuckDB's dialect."""
+"""Subqueries that the SQL statements of several plans share, in DuckDB's dialect."""
 
 from __future__ import annotations
 

@@ -57,6 +57,13 @@ def production_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(F.col("class_id").alias("label"), *figures)
 
 
+def production_iris_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the production flower model class by class on all usable samples."""
+    live = Registry(spark, data_dir).load_alias(IRIS.model_name)
+    scored = score(spread(labelled_rows(spark, data_dir, IRIS)), live.model)
+    return evaluation.model_report(scored, IRIS)
+
+
 def merchant_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the production fraud model's hits and errors per merchant."""
     scored = score(spread(labelled_rows(spark, data_dir, FRAUD)), _fraud_model(spark, data_dir))

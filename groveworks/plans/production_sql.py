@@ -66,6 +66,27 @@ PRODUCTION_FRAUD_REPORT = f"""
     FROM counts
 """
 
+PRODUCTION_IRIS_REPORT = f"""
+    WITH counts AS (
+        SELECT label, count(*) FILTER (target = label) AS support,
+            count(*) FILTER (prediction = label) AS predicted,
+            count(*) FILTER (target = label AND prediction = label) AS hits,
+            avg((target = prediction)::INT) AS accuracy
+        FROM {scored_flowers(USABLE_SAMPLES)}, unnest([0, 1, 2]) AS classes (label)
+        GROUP BY label HAVING support + predicted > 0
+    )
+    SELECT line, weighted_avg(hits / greatest(predicted, 1), weight) AS precision,
+        weighted_avg(hits / greatest(support, 1), weight) AS recall,
+        weighted_avg(2 * hits / (support + predicted), weight) AS f1,
+        sum(support)::BIGINT AS support, accuracy
+    FROM (
+        SELECT *, unnest([{FLOWER_NAMES}[label + 1], 'macro avg', 'weighted avg']) AS line,
+            unnest([1, 1, support]) AS weight
+        FROM counts
+    )
+    GROUP BY line, accuracy
+"""
+
 MERCHANT_ERROR_COUNTS = f"""
     SELECT merchant_id, count(*) FILTER (is_fraud = 1 AND prediction = 1) AS caught,
         count(*) FILTER (is_fraud = 1 AND prediction = 0) AS missed,

@@ -52,14 +52,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 @contextmanager
-def scratch(spark: SparkSession, beside: str, prefix: str = "scratch") -> Iterator[str]:
-    """Yield an unused location next to `beside`, and remove what the block has left there."""
-    system, path = _resolve(spark, beside)
-    location = f"{system.makeQualified(path).getParent().toString()}/{prefix}-{uuid.uuid4().hex}"
+def scratch(spark: SparkSession, folder: str, prefix: str = "scratch") -> Iterator[str]:
+    """Yield a new, randomly named location in `folder`; what the block leaves there is removed."""
+    location = f"{folder}/{prefix}-{uuid.uuid4().hex}"
+    system, path = _resolve(spark, location)
     try:
         yield location
     finally:
-        system.delete(_resolve(spark, location)[1], True)
+        system.delete(path, True)
 
 
 def staging(spark: SparkSession, beside: str) -> AbstractContextManager[str]:
@@ -67,7 +67,7 @@ def staging(spark: SparkSession, beside: str) -> AbstractContextManager[str]:
 
     Readers skip hidden names, so they never see half of a write.
     """
-    return scratch(spark, beside, ".staging")
+    return scratch(spark, qualified(spark, beside).rpartition("/")[0], ".staging")
 
 
 def write_json(spark: SparkSession, location: str, document: Any) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groveworks.datasets import Dataset
 from groveworks.errors import InvalidInputError, MissingInputError
+from groveworks.operators.csv_lines import keyed_by_line
 from groveworks.sources.csv_files import read_csv
 from groveworks.sources.sinks import latest_edition
 from groveworks.sources.synthetic import synthetic_rows
@@ -28,8 +29,9 @@ def read_labelled(
 ) -> DataFrame:
     """Read CSV with a header, or a Parquet table, under the dataset's declared schema.
 
-    The format follows from the location's ending unless it is given. A location that does not
-    exist stops the job, or on request yields made-up rows.
+    The table may be the `accepted` rows of a CSV load. The format follows from the location's
+    ending unless it is given. A location that does not exist stops the job, or on request yields
+    made-up rows.
     """
     if file_format is None:
         file_format = "csv" if location.rstrip("/").lower().endswith(_CSV_ENDINGS) else "parquet"
@@ -47,7 +49,11 @@ def read_labelled(
 def _read_checked(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
     """Read Parquet, refusing files in which a needed column would silently be all null."""
     rows = read_parquet(spark, location, dataset.schema)
-    stored = spark.read.parquet(latest_edition(spark, location)).columns
-    if lacking := [name for name in (dataset.key, *dataset.csv_schema.names) if name not in stored]:
+    stored = spark.read.parquet(latest_edition(spark, location))
+    needed = (dataset.key, *dataset.csv_schema.names)
+    lacking = [name for name in needed if name not in stored.columns]
+    if lacking == [dataset.key] and "line_no" in stored.columns:
+        return keyed_by_line(stored, dataset)
+    if lacking:
         raise InvalidInputError(f"{location} lacks the columns {lacking}")
     return rows

@@ -1,4 +1,4 @@
-"""Compare Spark results with expected rows and with the plans' reference SQL."""
+"""Compare Spark results with expected rows and with the plans' SQL statements."""
 
 from __future__ import annotations
 
