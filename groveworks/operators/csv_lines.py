@@ -66,8 +66,8 @@ def parse_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def keyed_by_line(accepted: DataFrame, dataset: Dataset) -> DataFrame:
-    """Typed lines as labelled rows. Exports have no key, so a line's place serves as one."""
-    key = F.concat_ws(":", "file_name", "line_no").alias(dataset.key)
+    """Typed lines as labelled rows. Exports have no key, so a hash of a line's place is one."""
+    key = F.xxhash64("file_name", "line_no").alias(dataset.key)
     return accepted.select(key, *dataset.csv_schema.names)
 
 

@@ -22,6 +22,7 @@ from groveworks.operators.medians import exact_medians, stacked
 from groveworks.operators.ordered import with_rank
 from groveworks.session import JobPool, collect_bounded
 from groveworks.sources import files
+from groveworks.sources.sinks import latest_edition
 
 MISSING_LEVEL = "missing"
 
@@ -210,7 +211,9 @@ class Preparation:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Preparation:
-        return cls.from_records(files.read_json(spark, f"{location}/slots.json"))
+        """Open the preparation in a folder, or the newest edition of it."""
+        folder = latest_edition(spark, location)
+        return cls.from_records(files.read_json(spark, f"{folder}/slots.json"))
 
     def save(self, spark: SparkSession, location: str) -> None:
         with files.staging(spark, location) as draft:

@@ -45,4 +45,6 @@ def _typed(raw: DataFrame, dataset: Dataset, column: StructField) -> Column:
     if isinstance(column.dataType, IntegerType):
         # Exports write whole numbers like 3.0 once a column has a gap.
         text = F.regexp_replace(text, r"\.0*\s*$", "")
-    return text.cast(column.dataType).alias(column.name)
+    complaint = F.raise_error(F.concat(F.lit(f"malformed {header} in the CSV input: "), text))
+    value = F.when(text.isNotNull(), F.coalesce(text.try_cast(column.dataType), complaint))
+    return value.alias(column.name)

@@ -10,9 +10,8 @@ from groveworks.datasets import Dataset
 from groveworks.errors import InvalidInputError, MissingInputError
 from groveworks.operators.csv_lines import keyed_by_line
 from groveworks.sources.csv_files import read_csv
-from groveworks.sources.sinks import latest_edition
 from groveworks.sources.synthetic import synthetic_rows
-from groveworks.sources.tables import read_parquet
+from groveworks.sources.tables import read_output, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -48,12 +47,11 @@ def read_labelled(
 
 def _read_checked(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
     """Read Parquet, refusing files in which a needed column would silently be all null."""
-    rows = read_parquet(spark, location, dataset.schema)
-    stored = spark.read.parquet(latest_edition(spark, location))
+    stored = read_output(spark, location)
     needed = (dataset.key, *dataset.csv_schema.names)
     lacking = [name for name in needed if name not in stored.columns]
     if lacking == [dataset.key] and "line_no" in stored.columns:
         return keyed_by_line(stored, dataset)
     if lacking:
         raise InvalidInputError(f"{location} lacks the columns {lacking}")
-    return rows
+    return read_parquet(spark, location, dataset.schema)

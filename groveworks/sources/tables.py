@@ -38,6 +38,12 @@ def read_parquet(spark: SparkSession, location: str, schema: StructType) -> Data
     return rows.select(*schema.names)
 
 
+def read_output(spark: SparkSession, location: str) -> DataFrame:
+    """Read a table that a job wrote or appended to, with the columns that its files have."""
+    with required_input(location):
+        return spark.read.parquet(latest_edition(spark, location))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, one of `schemas.TABLES`."""
     return read_parquet(spark, table_location(data_dir, name), schemas.TABLES[name])
