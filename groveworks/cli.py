@@ -57,6 +57,13 @@ _OPTIONS = {
     "--json-lines": {"action": "store_true", "help": "read one JSON body per line, not Parquet"},
     "--every": {"help": "keep running with a batch this often, like '1 minute'"},
     "--follow": {"action": "store_true", "help": "pick up a moved alias without a restart"},
+    "--show": {"type": int, "default": 20, "help": "number of result rows to print"},
+    "--conf": {
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "a Spark setting that overrides the library's defaults",
+    },
 }
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -239,9 +246,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for option in options:
+        for option in (*options, "--show", "--conf"):
             command.add_argument(option, **_OPTIONS[option])
-        command.add_argument("--show", type=int, default=20, help="number of result rows to print")
         command.set_defaults(run=run)
     commands.add_parser("plans", help="List the ready-made plans.")
     return parser
@@ -257,8 +263,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    settings = {name: value for name, _, value in (pair.partition("=") for pair in args.conf)}
     try:
-        result = args.run(build_session(f"groveworks {args.command}"), args)
+        result = args.run(build_session(f"groveworks {args.command}", settings=settings), args)
     except GroveworksError as error:
         log.error("%s", error)
         return 1

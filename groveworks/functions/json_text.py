@@ -25,6 +25,9 @@ from groveworks.functions.numbers import as_column
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    # Valid JSON may be nested deeper, and have longer numbers, than Spark allows by default.
+    "maxNestingDepth": "1000000",
+    "maxNumLen": "1000000",
     "columnNameOfCorruptRecord": "error",
 }
 

@@ -9,6 +9,7 @@ from groveworks.datasets import Dataset
 from groveworks.operators import csv_lines
 from groveworks.operators.selection import delivered_once
 from groveworks.operators.serving import validate_requests
+from groveworks.session import spread
 from groveworks.sources import schemas
 from groveworks.sources.sinks import Route, write_tables
 
@@ -36,7 +37,7 @@ def load_requests(requests: DataFrame, dataset: Dataset, output: str) -> DataFra
     """
     accepted = F.col("accepted")
     rejected_body = F.when(~accepted, F.col("body"))
-    checked = validate_requests(requests, dataset).withColumn("body", rejected_body)
+    checked = validate_requests(spread(requests), dataset).withColumn("body", rejected_body)
     once = delivered_once(checked, ["request_id"], ["status", "accepted", "body", *dataset.numeric])
     routes = {
         "accepted": Route(accepted, ["request_id", "status", "features"]),

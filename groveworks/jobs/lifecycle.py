@@ -24,8 +24,7 @@ from groveworks.operators.splitting import hold_out, is_test
 from groveworks.registry import Registry
 from groveworks.session import side_by_side, spread
 from groveworks.sources import files
-from groveworks.sources.literal import literal_rows
-from groveworks.sources.sinks import publish, write_table
+from groveworks.sources.sinks import publish, write_records, write_table
 
 log = logging.getLogger(__name__)
 
@@ -103,7 +102,7 @@ def challenge_production(
     accuracies = (old.accuracy, sweep.best.accuracy)
     in_production = registry.alias_version(dataset.model_name)
     outcome = (sweep.test_rows, *versions, *accuracies, promoted, in_production)
-    return write_table(literal_rows(spark, [outcome], _CHALLENGE_SCHEMA), f"{output}/outcome")
+    return write_records(spark, [outcome], _CHALLENGE_SCHEMA, f"{output}/outcome")
 
 
 def rehearse_rollback(
@@ -143,7 +142,7 @@ def rehearse_rollback(
             states["rolled_back"] = _Holder(target, best.run_id, best.accuracy)
 
     steps = [(number, state, *holder) for number, (state, holder) in enumerate(states.items(), 1)]
-    stored = write_table(literal_rows(spark, steps, _STATE_SCHEMA).coalesce(1), f"{output}/states")
+    stored = write_records(spark, steps, _STATE_SCHEMA, f"{output}/states")
     if "promoted" in states and "rolled_back" not in states:
         problem = f"cannot roll back: the best run of {experiment} is no version of {model_name}"
         if must_roll_back:

@@ -12,18 +12,25 @@ from groveworks.operators.joins import join_as_of
 from groveworks.operators.scoring import Scorer, score, score_by_name
 from groveworks.operators.selection import delivered_once
 from groveworks.registry import Registry
+from groveworks.session import spread
 from groveworks.sources import schemas
 from groveworks.sources.sinks import Route, write_table, write_tables
 
 
 def serve_requests(
-    requests: DataFrame, dataset: Dataset, registry: Registry, output: str, alias: str = PRODUCTION
+    requests: DataFrame,
+    dataset: Dataset,
+    registry: Registry,
+    output: str,
+    alias: str = PRODUCTION,
+    answer_repeats: bool = True,
 ) -> DataFrame:
     """Write and return one of the `responses` per request; rejected ones go to `quarantine` too.
 
     The model is loaded first, so a broken alias stops the job before anything is written.
     """
     live = registry.load_alias(dataset.model_name, alias)
+    requests = spread(requests) if answer_repeats else requests.distinct()
     answered = serving.answer_requests(requests, dataset, Scorer(live.model), live.version)
     routes = {
         "responses": Route(F.lit(True), schemas.RESPONSES.names),
@@ -58,7 +65,7 @@ def replay_requests(
         for run_id, model in registry.models_among(timeline.select("run_id")).items()
         if model.dataset == dataset.name
     }
-    valid = serving.validate_requests(requests, dataset).where("accepted")
+    valid = serving.validate_requests(spread(requests), dataset).where("accepted")
     once = delivered_once(valid, ["request_id"], ["received_at", *dataset.numeric])
     dated = join_as_of(once, timeline, "request_id", "received_at", "set_at")
     scored = score_by_name(dated, models, "run_id")

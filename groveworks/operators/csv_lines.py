@@ -14,7 +14,7 @@ from groveworks.datasets import Dataset
 from groveworks.functions import csv_text
 from groveworks.functions.numbers import any_of, finite_or_null
 from groveworks.operators.joins import join_lookup
-from groveworks.session import cut_lineage
+from groveworks.session import cut_lineage, spread
 from groveworks.sources import schemas
 
 OK = "ok"
@@ -118,7 +118,7 @@ def _non_empty(lines: DataFrame) -> DataFrame:
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
-    return _non_empty(lines.where(F.col("line_no") != 1))
+    return _non_empty(spread(lines.where(F.col("line_no") != 1)))
 
 
 def _headers(lines: DataFrame) -> DataFrame:

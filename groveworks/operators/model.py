@@ -82,7 +82,7 @@ def open_saved_models(saved_models: DataFrame) -> dict[str, ForestModel]:
 
     Only slots and tree sizes are collected here.
     """
-    first_leaf = F.filter(F.col("trees")[0], lambda node: node["shares"].isNotNull())[0]
+    first_leaf = F.filter(F.col("trees")[0], lambda node: node["low"].isNull())[0]
     outlines = saved_models.select(
         "run_id",
         "dataset",

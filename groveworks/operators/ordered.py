@@ -119,6 +119,7 @@ def _join_carried(
 
 
 def _group_of(groups: Sequence[str]) -> list[Column]:
+    """Partition the per-slice summaries by group. A group has at most one of them per slice."""
     return [F.col(name) for name in groups] or [F.col(_SLICE) >= 0]
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from groveworks.errors import InvalidInputError
 from groveworks.functions.numbers import likeliest_class
 from groveworks.operators import trees
 from groveworks.operators.model import ForestModel
@@ -53,6 +54,9 @@ class Scorer:
         `model_no` picks each row's model by position, by default the first. Where it is null, so
         are both results.
         """
+        features = {slot.feature for model in self._models for slot in model.preparation.slots}
+        if lacking := sorted(features - set(rows.columns)):
+            raise InvalidInputError(f"the model needs the columns {lacking}")
         voted = rows.select(
             "*",
             (F.lit(0) if model_no is None else model_no).cast("int").alias(_FOREST),

@@ -71,8 +71,8 @@ def pack(nodes: pa.Table) -> list[tuple]:
     They are plain tuples because a broadcast cannot carry a class along.
     """
     nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
-    is_leaf = nodes["shares"].is_valid().to_numpy()
-    leaf_shares = _matrix(nodes["shares"].drop_null())
+    is_leaf = nodes["low"].is_null().to_numpy()
+    leaf_shares = _matrix(nodes["shares"].filter(is_leaf))
     shares = np.zeros((len(nodes), leaf_shares.shape[1]))
     shares[is_leaf] = leaf_shares
     children = [pc.if_else(is_leaf, nodes["node"], nodes[side]) for side in ("high", "low")]
@@ -105,13 +105,18 @@ def add_votes(
     return _lists(totals)
 
 
-def _test_all_nodes(tree: Tree, by_slot: np.ndarray, node: int = 0) -> np.ndarray | np.uint8:
-    if tree.high_and_low[node, 0] == node:
-        return np.uint8(node)
-    high, low = (_test_all_nodes(tree, by_slot, child) for child in tree.high_and_low[node])
-    goes_low = (by_slot[tree.slot[node]] <= tree.threshold[node]).view(np.uint8)
-    # Picks `low` or `high` per row without branching, which is much faster than `np.where`.
-    return high ^ ((low ^ high) * goes_low)
+def _test_all_nodes(tree: Tree, by_slot: np.ndarray) -> np.ndarray | np.uint8:
+    slot, threshold, children = (array.tolist() for array in tree[:3])
+
+    def leaves_below(node: int) -> np.ndarray | np.uint8:
+        if node in children[node]:
+            return np.uint8(node)
+        high, low = map(leaves_below, children[node])
+        goes_low = (by_slot[slot[node]] <= threshold[node]).view(np.uint8)
+        # Picks `low` or `high` per row without branching, which is much faster than `np.where`.
+        return high ^ ((low ^ high) * goes_low)
+
+    return leaves_below(0)
 
 
 def _follow_paths(tree: Tree, by_slot: np.ndarray) -> np.ndarray:

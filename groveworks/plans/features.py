@@ -15,8 +15,7 @@ from groveworks.operators.selection import delivered_once
 from groveworks.operators.splitting import split_by_quota
 from groveworks.plans.inputs import labelled_rows
 from groveworks.session import workspace
-from groveworks.sources.literal import literal_rows
-from groveworks.sources.sinks import write_table
+from groveworks.sources.sinks import write_records, write_table
 from groveworks.sources.tables import read_table
 
 MEDIAN_RANK_ERROR = 0.001
@@ -50,8 +49,8 @@ def numeric_fit_statistics(
 ) -> DataFrame:
     """Save each numeric transaction feature's exact median, and its mean and spread once filled."""
     fits = preparation.fit_numeric(labelled_rows(spark, data_dir, FRAUD), FRAUD.numeric)
-    statistics = literal_rows(spark, fits, preparation.NUMERIC_FIT_SCHEMA).coalesce(1)
-    return write_table(statistics, f"{workspace(spark, output)}/statistics")
+    table = f"{workspace(spark, output)}/statistics"
+    return write_records(spark, fits, preparation.NUMERIC_FIT_SCHEMA, table)
 
 
 def approximate_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ from groveworks.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MAX_SPREAD = 8
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -25,6 +27,7 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "32768",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
@@ -81,7 +84,8 @@ def spread(rows: DataFrame) -> DataFrame:
     A small Parquet file is one task however many cores are idle. Large inputs have enough splits.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    splits = rows.rdd.getNumPartitions()
+    return rows.repartition(min(cores, splits * _MAX_SPREAD)) if 0 < splits <= cores else rows
 
 
 @contextmanager

@@ -11,7 +11,7 @@ folder that is visible is complete. Three layouts build on that:
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -109,6 +109,13 @@ def write_table(rows: DataFrame, table: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def write_records(
+    spark: SparkSession, records: Iterable[Sequence], schema: str, table: str
+) -> DataFrame:
+    """`write_table` for a few tuples, which end up in one file."""
+    return write_table(literal_rows(spark, records, schema).coalesce(1), table)
+
+
 def write_tables(rows: DataFrame, folder: str, routes: Mapping[str, Route]) -> dict[str, DataFrame]:
     """Publish new editions of several tables in `folder` in one pass; return them as stored."""
     spark = rows.sparkSession

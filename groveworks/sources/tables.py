@@ -52,19 +52,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_parquet(
     spark: SparkSession, location: str, schema: StructType, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
-    """Stream one Parquet file, or the files that appear anywhere below a folder.
+    """Stream one Parquet file, or the files that appear in a folder or its partitions.
 
     A backlog is worked off in batches of about `batch_bytes`, so a failure repeats no more than
     that. With None, each batch takes all files that are there.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    if files.is_file(spark, location):
-        # The file source takes folders and patterns only, so name the file by a pattern.
-        return reader.parquet(f"{location[:-1]}[{location[-1]}]")
+    # The file source takes folders and patterns only, so a file is named by a pattern.
+    pattern = f"{location[:-1]}[{location[-1]}]" if files.is_file(spark, location) else location
     with required_input(location):
-        return reader.parquet(location)
+        return reader.parquet(pattern).select(*schema.names)
 
 
 def stream_table(

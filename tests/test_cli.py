@@ -19,7 +19,7 @@ from tests.comparing import assert_matches_sql, assert_rows
 @pytest.fixture
 def groveworks(spark, monkeypatch, capsys):
     """Run a command in the tests' session, with sweeps of two small forests; gives its output."""
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     for name, dataset in DATASETS.items():
         quick = replace(dataset, settings=(ForestSetting(1, 1), ForestSetting(9, 3)))
         monkeypatch.setitem(DATASETS, name, quick)

@@ -141,6 +141,11 @@ def test_training_needs_rows(rows, output):
         train_forests(rows.where("txn_id < 0"), FRAUD, SETTINGS, output)
 
 
+def test_scoring_needs_the_features_of_the_model(rows, models):
+    with pytest.raises(InvalidInputError, match="country"):
+        score(rows.drop("country"), models["stumps"])
+
+
 def test_a_saved_copy_gives_identical_scores(spark, rows, models, output):
     with pytest.raises(MissingInputError):
         ForestModel.load(spark, output)

@@ -46,7 +46,7 @@ def test_a_summary_that_is_too_large_fails_instead_of_being_cut(spark):
 
 def test_only_inputs_with_few_partitions_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
-    assert session.spread(spark.range(9, numPartitions=1)).rdd.getNumPartitions() == cores
+    assert session.spread(spark.range(9, numPartitions=1)).rdd.getNumPartitions() == min(cores, 8)
     large = spark.range(9, numPartitions=cores + 1)
     assert session.spread(large) is large
 

@@ -101,6 +101,14 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path, ou
     assert_rows(stream.result(), [(1, 1), (2, 1)])
     operators = stream.query.recentProgress[0].stateOperators
     assert 0 < sum(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in operators) < 9
+    assert all("rocksdbPutCount" in state.customMetrics for state in operators)
+
+
+def test_a_partitioned_table_keeps_its_partition_column(spark, awkward_data, tmp_path, output):
+    moves = read_table(spark, awkward_data, "model_aliases")
+    moves.write.partitionBy("model_name").parquet(f"{tmp_path}/model_aliases.parquet")
+    aliases = streams.alias_upsert_stream(spark, str(tmp_path), output)
+    assert_matches_sql(aliases, streams_sql.ALIAS_UPSERT_STREAM, awkward_data)
 
 
 def test_an_export_that_arrives_again_is_not_loaded_twice(spark, tmp_path, output):

@@ -70,6 +70,17 @@ def test_request_validation_agrees_with_a_strict_json_parser(spark):
     assert_rows(verdicts, [(text, *expected_verdict(text)) for text in texts])
 
 
+def test_deep_nesting_and_long_numbers_are_still_json(spark):
+    deep = "[" * 5000 + "]" * 5000
+    statuses = {
+        GOOD.replace("}", f', "other": {deep}}}'): "ok",
+        GOOD.replace("5.1", "5." + "1" * 5000): "ok",
+        GOOD.replace("5.1", "5" * 5000): "not_number",
+    }
+    checked = validate_requests(literal_rows(spark, zip(statuses), "body string"), IRIS)
+    assert_rows(checked.select("body", "status"), statuses.items())
+
+
 def split_lines(spark, lines):
     fields = F.transform(csv_text.split_fields("line"), csv_text.field_text)
     return literal_rows(spark, zip(lines), "line string").select("line", fields)
