@@ -20,6 +20,7 @@ _BIGINT = r"\A *+[+-]?+[0-9]{1,18}+ *+\z"
 
 
 def without_carriage_return(line: Column | str) -> Column:
+    """The line less one final carriage return, if it has one."""
     line = as_column(line)
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 

@@ -14,6 +14,7 @@ RUN_URI_FORMAT = "runs:/%s/model"
 
 
 def run_uri(run_id: Column | str) -> Column:
+    """The address that `Registry.load_uri` resolves to the run's model."""
     return F.format_string(RUN_URI_FORMAT, run_id)
 
 

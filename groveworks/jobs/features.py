@@ -10,6 +10,7 @@ from groveworks.operators.preparation import Preparation
 from groveworks.operators.selection import delivered_once
 from groveworks.operators.splitting import TEST, TRAIN, is_test, is_train, split_by_quota
 from groveworks.operators.weights import class_weights, row_weight
+from groveworks.session import side_by_side
 from groveworks.sources.sinks import Route, next_edition, write_table, write_tables
 
 
@@ -37,14 +38,17 @@ def write_training_set(rows: DataFrame, dataset: Dataset, output: str) -> DataFr
     """
     split = split_by_quota(dataset.labelled(rows), dataset.key, dataset.label)
     training = split.where(is_train())
-    preparation = _fit_and_store(training, dataset, output)
-    weights = {entry.label: entry.weight for entry in class_weights(training, dataset).collect()}
+    preparation, classes = side_by_side(
+        rows.sparkSession,
+        lambda: _fit_and_store(training, dataset, output),
+        class_weights(training, dataset).collect,
+    )
     prepared = split.select(
         dataset.key,
         dataset.label,
         "split",
         preparation.vector().alias("features"),
-        F.when(is_train(), row_weight(dataset.label, weights)).alias("weight"),
+        F.when(is_train(), row_weight(dataset.label, classes)).alias("weight"),
     )
     return write_split(prepared, output)
 

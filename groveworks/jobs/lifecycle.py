@@ -36,6 +36,8 @@ _STATE_SCHEMA = "step_no int, state string, version bigint, run_id string, accur
 
 
 class Promotion(NamedTuple):
+    """A sweep and the version that its best run became."""
+
     sweep: Sweep
     version: int
 

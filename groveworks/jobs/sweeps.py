@@ -55,6 +55,7 @@ class Sweep:
         return max(self.runs, key=lambda run: run.accuracy)
 
     def load_best(self) -> ForestModel:
+        """The best run's model as it was saved."""
         return self.registry.load_run(self.best.run_id)
 
     def summary(self) -> DataFrame:
@@ -162,7 +163,8 @@ def sweep_with_preview(rows: DataFrame, dataset: Dataset, output: str) -> DataFr
     """
     split = hold_out(rows, dataset)
     sweep = sweep_into(split, dataset, output)
-    first_rows = split.where(is_test()).drop("split").orderBy(dataset.key).limit(PREVIEW_ROWS)
+    test = split.where(is_test()).drop("split").orderBy(dataset.key)
+    first_rows = literal_rows(rows.sparkSession, test.take(PREVIEW_ROWS), test.schema)
     preview = write_table(score(first_rows, sweep.load_best()), f"{output}/preview")
     for key, prediction, label in preview[dataset.key, "prediction", dataset.label].collect():
         log.info("row %s: predicted %d, labelled %d", key, prediction, label)

@@ -29,10 +29,12 @@ def current_aliases(moves: DataFrame) -> DataFrame:
 
 
 def moves_of(moves: DataFrame, model_name: str, alias: str) -> DataFrame:
+    """The moves of one alias of one model. Names are compared exactly."""
     return moves.where((F.col("model_name") == model_name) & (F.col("alias") == alias))
 
 
 def highest_versions(versions: DataFrame) -> DataFrame:
+    """The highest `version` of each `model_name`."""
     return versions.groupBy("model_name").agg(F.max("version").alias("version"))
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from groveworks.functions.numbers import finite_or_null, is_finite
@@ -20,6 +20,7 @@ _SKETCH_ACCURACY = 10_000
 _BAND = (0.5 - 3 / _SKETCH_ACCURACY, 0.5 + 3 / _SKETCH_ACCURACY)
 _BAND_SHARE = 8 / _SKETCH_ACCURACY
 
+# A band with more values than this is ordered by many tasks instead of one.
 MAX_BAND_VALUES = 500_000
 
 
@@ -33,33 +34,36 @@ def grouped_median(rows: DataFrame, groups: Sequence[str], value: str) -> DataFr
     return summed.groupBy(*groups).agg((lower / 2 + upper / 2).alias("median"))
 
 
-def exact_medians(
-    rows: DataFrame, columns: Sequence[str], max_band_values: int = MAX_BAND_VALUES
-) -> dict[str, float | None]:
-    """The exact median of each column, or None without finite values, in two scans.
+def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """The exact median of each column, or None without finite values, in two scans."""
+    bands = rows.agg(*map(middle_band, columns)).first()
+    return medians_within(rows, dict(zip(columns, bands)))
 
-    The first scan sketches a narrow band around the middle. The second clamps all values to that
-    band, which keeps the median and leaves few distinct values to order.
+
+def middle_band(column: str) -> Column:
+    """Aggregate the number of finite values and two of them that closely enclose their middle."""
+    value = finite_or_null(column)
+    ends = F.percentile_approx(value, _BAND, _SKETCH_ACCURACY)
+    return F.struct(F.count(value).alias("value_count"), ends.alias("ends"))
+
+
+def medians_within(rows: DataFrame, bands: Mapping[str, Row]) -> dict[str, float | None]:
+    """The exact median of each column whose `middle_band` is known.
+
+    All values are clamped to the band, which keeps the median and leaves few distinct values.
     """
-    values = {name: finite_or_null(name) for name in columns}
-    sketches = rows.agg(
-        *(
-            F.struct(F.count(value), F.percentile_approx(value, _BAND, _SKETCH_ACCURACY))
-            for value in values.values()
-        )
-    ).first()
     clamped = {
-        name: _clamp(values[name], *band) for name, (count, band) in zip(columns, sketches) if count
+        name: _clamp(finite_or_null(name), *ends) for name, (count, ends) in bands.items() if count
     }
     if not clamped:
-        return dict.fromkeys(columns)
+        return dict.fromkeys(bands)
     banded = stacked(rows, clamped)
-    if max(count for count, _ in sketches) * _BAND_SHARE <= max_band_values:
+    if max(count for count, _ in bands.values()) * _BAND_SHARE <= MAX_BAND_VALUES:
         by_feature = _count_copies(banded, ["feature"], "value").groupBy("feature")
         medians = by_feature.agg(F.percentile("value", 0.5, F.col("copies")))
     else:
         medians = grouped_median(banded, ["feature"], "value")
-    return dict.fromkeys(columns) | dict(medians.collect())
+    return dict.fromkeys(bands) | dict(medians.collect())
 
 
 def estimated_medians(rows: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groveworks.datasets import ForestSetting
 from groveworks.errors import MissingInputError
 from groveworks.operators.preparation import Preparation
 from groveworks.session import collect_bounded
@@ -30,6 +31,7 @@ class ForestModel:
         nodes: one row per `tree` and `node`, both counted from 0; node 0 is the root. An inner
             node leads to `low` if its `slot` is at most `threshold`, else to `high`. A leaf has
             `shares`, one per class.
+        setting: how it was grown; None for an imported model.
     """
 
     dataset: str
@@ -37,10 +39,13 @@ class ForestModel:
     class_count: int
     tree_sizes: tuple[int, ...]
     nodes: DataFrame
+    setting: ForestSetting | None = None
 
     def save(self, location: str) -> ForestModel:
         """Write a copy of the model to a new folder and return that copy."""
-        return write_model(self.nodes, self.dataset, self.class_count, self.preparation, location)
+        return write_model(
+            location, self.nodes, self.dataset, self.class_count, self.preparation, self.setting
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> ForestModel:
@@ -55,11 +60,17 @@ class ForestModel:
             class_count=manifest["class_count"],
             tree_sizes=tuple(manifest["tree_sizes"]),
             nodes=spark.read.schema(schemas.FOREST_NODES).parquet(f"{location}/nodes"),
+            setting=ForestSetting(**manifest["setting"]) if manifest["setting"] else None,
         )
 
 
 def write_model(
-    nodes: DataFrame, dataset: str, class_count: int, preparation: Preparation, location: str
+    location: str,
+    nodes: DataFrame,
+    dataset: str,
+    class_count: int,
+    preparation: Preparation,
+    setting: ForestSetting | None,
 ) -> ForestModel:
     """Write a new folder with `model.json` and a Parquet table `nodes`, whole or not at all."""
     spark = nodes.sparkSession
@@ -69,6 +80,7 @@ def write_model(
         manifest = {
             "dataset": dataset,
             "class_count": class_count,
+            "setting": asdict(setting) if setting else None,
             "slots": preparation.to_records(),
             "tree_sizes": [size for _, size in sorted(stored.groupBy("tree").count().collect())],
         }

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from groveworks.datasets import Dataset
 from groveworks.functions.json_text import json_literal
 from groveworks.functions.numbers import finite_or_null
-from groveworks.operators.medians import exact_medians, stacked
+from groveworks.operators.medians import medians_within, middle_band, stacked
 from groveworks.operators.ordered import with_rank
-from groveworks.session import JobPool, collect_bounded
+from groveworks.session import collect_bounded, side_by_side
 from groveworks.sources import files
 from groveworks.sources.sinks import latest_edition
 
@@ -57,10 +57,12 @@ class Slot(NamedTuple):
 
 
 def filled_number(feature: str, fill: float | None) -> Column:
+    """The feature as a double, with `fill` in place of null, NaN and infinities."""
     return F.coalesce(finite_or_null(feature), F.lit(fill))
 
 
 def filled_category(feature: str) -> Column:
+    """The feature as text, with `MISSING_LEVEL` in place of null."""
     return F.coalesce(F.col(feature).cast("string"), F.lit(MISSING_LEVEL))
 
 
@@ -100,11 +102,13 @@ def fit_numeric(rows: DataFrame, features: Sequence[str], fill: bool = True) ->
     """Learn each feature's exact median (if `fill`), then its mean and spread after filling."""
     if not features:
         return []
-    summaries = rows.agg(F.count("*"), *(moments(finite_or_null(name)) for name in features))
-    with JobPool(rows.sparkSession, 1) as pool:
-        summarized = pool.submit(summaries.first)
-        medians = exact_medians(rows, features) if fill else {}
-        total, *known = summarized.result()
+    summary = rows.agg(
+        F.count("*"),
+        F.array(*(moments(finite_or_null(name)) for name in features)),
+        F.array(*(middle_band(name) for name in features if fill)),
+    )
+    total, known, bands = summary.first()
+    medians = medians_within(rows, dict(zip(features, bands)))
 
     fits = []
     for feature, (count, mean, std, scale) in zip(features, known):
@@ -193,13 +197,13 @@ class Preparation:
     @classmethod
     def fit(cls, training: DataFrame, dataset: Dataset) -> Preparation:
         """Numeric slots first, then each categorical feature's levels in code point order."""
-        with JobPool(training.sparkSession, 1) as pool:
-            levels = pool.submit(fit_levels, training, dataset.categorical)
-            numeric = [
-                Slot(fit.feature, None, fit.median, fit.mean, fit.scale)
-                for fit in fit_numeric(training, dataset.numeric, dataset.fills_gaps)
-            ]
-        encoded = [Slot(name, level) for name, known in levels.result().items() for level in known]
+        fits, levels = side_by_side(
+            training.sparkSession,
+            lambda: fit_numeric(training, dataset.numeric, dataset.fills_gaps),
+            lambda: fit_levels(training, dataset.categorical),
+        )
+        numeric = [Slot(fit.feature, None, fit.median, fit.mean, fit.scale) for fit in fits]
+        encoded = [Slot(feature, level) for feature, known in levels.items() for level in known]
         return cls((*numeric, *encoded))
 
     @classmethod
@@ -216,6 +220,7 @@ class Preparation:
         return cls.from_records(files.read_json(spark, f"{folder}/slots.json"))
 
     def save(self, spark: SparkSession, location: str) -> None:
+        """Write a new folder with `slots.json`, whole or not at all."""
         with files.staging(spark, location) as draft:
             files.write_json(spark, f"{draft}/slots.json", self.to_records())
             files.move(spark, draft, location)

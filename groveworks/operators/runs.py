@@ -21,6 +21,7 @@ _METRICS = ("accuracy", "train_acc")
 
 
 def valid_runs(runs: DataFrame) -> DataFrame:
+    """The runs that can be ranked."""
     return runs.where(is_finite("accuracy"))
 
 

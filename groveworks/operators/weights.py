@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from groveworks.datasets import Dataset
@@ -28,7 +28,7 @@ def class_weights(labelled: DataFrame, dataset: Dataset) -> DataFrame:
     return classes.select("label", "row_count", weight.alias("weight"))
 
 
-def row_weight(label: str, weights: Mapping[int, float]) -> Column:
-    """The weight of each row's class; null for a class that has none."""
-    choices = [F.when(F.col(label) == value, weight) for value, weight in weights.items()]
+def row_weight(label: str, classes: Iterable[Row]) -> Column:
+    """Each row's weight according to collected `class_weights`; null for a class that has none."""
+    choices = [F.when(F.col(label) == entry.label, entry.weight) for entry in classes]
     return F.coalesce(*choices, F.lit(None).cast("double"))

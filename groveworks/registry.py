@@ -91,6 +91,7 @@ class Registry:
         return literal_rows(self.spark, [], schemas.TABLES[name]) if stored is None else stored
 
     def has_applied(self, name: str, operation: str) -> bool:
+        """Whether `operation` has made its change to the table `name`."""
         return self._journal(name).has(operation)
 
     # Experiments and runs
@@ -99,6 +100,7 @@ class Registry:
         return not self.table("experiments").where(F.col("experiment") == experiment).isEmpty()
 
     def ensure_experiment(self, experiment: str, model_name: str, operation: str) -> None:
+        """List an experiment unless it is listed already."""
         if not self.has_experiment(experiment):
             self._append_row("experiments", operation, experiment=experiment, model_name=model_name)
 
@@ -176,6 +178,7 @@ class Registry:
         log.info("%s@%s is version %d", model_name, alias, version)
 
     def alias_version(self, model_name: str, alias: str = PRODUCTION) -> int:
+        """The version that an alias points at now. Fails if the alias was never set."""
         moves = moves_of(self.table("model_aliases"), model_name, alias)
         latest = _latest(moves, "version")
         if latest is None:
@@ -231,12 +234,14 @@ class Registry:
         return self.run_models(sorted(row.run_id for row in found))
 
     def load_run(self, run_id: str) -> ForestModel:
+        """The model of a run. Fails if none was saved."""
         model = self.run_models([run_id]).get(run_id)
         if model is None:
             raise RegistryError(f"run {run_id} has no saved model")
         return model
 
     def load_version(self, model_name: str, version: int) -> ModelVersion:
+        """A version with its model. Fails if it is deleted or leads to no saved model."""
         wanted = (F.col("model_name") == model_name) & (F.col("version") == version)
         run_id = _latest(self.table("model_versions").where(wanted), "run_id")
         if run_id is None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField
+from pyspark.sql.types import IntegerType, NumericType, StructField
 
 from groveworks.datasets import Dataset
 from groveworks.errors import InvalidInputError
@@ -12,6 +12,8 @@ from groveworks.sources.tables import required_input
 from groveworks.sources.text_files import file_position, number_in_file_order
 
 _DIALECT = {"header": True, "escape": '"'}
+# What exports write instead of leaving a numeric field empty.
+_NO_NUMBER = ("NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
 
 def read_csv(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
@@ -42,6 +44,8 @@ def _typed(raw: DataFrame, dataset: Dataset, column: StructField) -> Column:
     if not present:
         raise InvalidInputError(f"the CSV header lacks {header!r}")
     text = F.col(f"`{present[0]}`")
+    if isinstance(column.dataType, NumericType):
+        text = F.when(~text.isin(*_NO_NUMBER), text)
     if isinstance(column.dataType, IntegerType):
         # Exports write whole numbers like 3.0 once a column has a gap.
         text = F.regexp_replace(text, r"\.0*\s*$", "")

@@ -28,6 +28,7 @@ def struct(**columns: DataType) -> StructType:
 
 
 def as_struct(schema: StructType | str) -> StructType:
+    """A schema from itself or its DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 

@@ -98,6 +98,7 @@ def latest_edition(spark: SparkSession, table: str) -> str:
 
 
 def next_edition(spark: SparkSession, table: str) -> str:
+    """The location at which a table's next edition is to appear."""
     editions = _editions(spark, table)
     return f"{table}/v{int(editions[-1][1:]) + 1 if editions else 1:06d}"
 
@@ -147,6 +148,7 @@ class Journal:
         return f"{self.location}/part={part}"
 
     def parts(self) -> list[str]:
+        """The sorted names of the parts that exist now."""
         names = files.children(self.spark, self.location, "part=*")
         return [name.removeprefix("part=") for name in names]
 
@@ -154,6 +156,7 @@ class Journal:
         return files.exists(self.spark, self.part_location(part))
 
     def append(self, rows: DataFrame, part: str) -> bool:
+        """Store `rows` as `part` unless it exists. Returns whether this call wrote them."""
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         return publish(typed, self.part_location(part))
 
@@ -213,6 +216,7 @@ class UpsertTable:
         return self._journal.append(changes, part)
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         parts = self._live_parts()
         rows = self._journal.read(parts)
         return (self._latest(rows) if len(parts) > 1 else rows).select(*self.schema.names)

@@ -18,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
     settings = {
         CHECKPOINT_SETTING: str(home / "shared"),
+        "spark.local.dir": str(home / "local"),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         # Tiny tables would otherwise collapse into one partition and hide mistakes at its borders.
@@ -28,7 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
     with pytest.MonkeyPatch.context() as patch:
         patch.chdir(home)
-        session = build_session("tests", "local[*]", settings)
+        session = build_session("tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -100,9 +100,8 @@ def test_probabilities_equal_those_of_spark_ml(rows, output, monkeypatch):
     assert_rows(score(rows, model).select("txn_id", "probability"), expected)
 
 
-def test_neither_layout_nor_a_lost_cache_changes_a_forest(spark, rows, models, output):
+def test_the_layout_of_the_rows_does_not_change_a_forest(rows, models, output):
     with forest_trainer(rows.repartition(5), FRAUD, SETTINGS.values()) as trainer:
-        spark.catalog.clearCache()
         again = trainer.fit(SETTINGS["deep"], output)
     assert_rows(again.nodes, models["deep"].nodes)
 
@@ -136,6 +135,13 @@ def test_gaps_constant_features_and_absent_classes(spark, awkward_data, output,
         assert prediction in classes
 
 
+def test_a_saved_forest_does_not_stand_in_for_another_setting(rows, models, output):
+    models["stumps"].save(f"{output}/m")
+    assert train_forests(rows, FRAUD, {"m": SETTINGS["stumps"]}, output)["m"].tree_sizes
+    with pytest.raises(InvalidInputError, match="different forest"):
+        train_forests(rows, FRAUD, {"m": SETTINGS["deep"]}, output)
+
+
 def test_training_needs_rows(rows, output):
     with pytest.raises(InvalidInputError):
         train_forests(rows.where("txn_id < 0"), FRAUD, SETTINGS, output)

@@ -37,12 +37,13 @@ def finite(values):
 
 
 @pytest.mark.parametrize("max_band_values", [0, medians.MAX_BAND_VALUES])
-def test_exact_medians_with_a_band_of_any_size(table, columns, max_band_values):
+def test_exact_medians_with_a_band_of_any_size(table, columns, monkeypatch, max_band_values):
+    monkeypatch.setattr(medians, "MAX_BAND_VALUES", max_band_values)
     expected = {
         name: statistics.median(finite(values)) if finite(values) else None
         for name, values in columns.items()
     }
-    assert medians.exact_medians(table, list(columns), max_band_values) == expected
+    assert medians.exact_medians(table, list(columns)) == expected
 
 
 def test_estimated_medians_keep_their_rank_error(table, columns):

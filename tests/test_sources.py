@@ -23,7 +23,7 @@ def written(path, *lines):
 
 def test_csv_headers_are_renamed_and_equal_rows_get_their_own_keys(spark, tmp_path):
     header = f"note,target,{IRIS_HEADER.removesuffix(',target')}"
-    location = written(tmp_path / "iris.csv", header, "x,2,5,3,1,0.5", "x,2,5,3,1,0.5", ",,4,,,")
+    location = written(tmp_path / "iris.csv", header, "x,2,5,3,1,0.5", "x,2,5,3,1,0.5", ",NA,4,,,")
     rows = read_labelled(spark, location, IRIS)
     assert rows.columns == [IRIS.key, *IRIS.numeric, IRIS.label]
     assert_rows(rows, [(1, 5, 3, 1, 0.5, 2), (2, 5, 3, 1, 0.5, 2), (3, 4, None, None, None, None)])

@@ -7,7 +7,6 @@ import pytest
 
 from groveworks.datasets import IRIS, ForestSetting
 from groveworks.errors import RegistryError
-from groveworks.operators.selection import delivered_once
 from groveworks.plans import streams, streams_sql
 from groveworks.plans.catalog import PLANS
 from groveworks.registry import Registry
@@ -94,11 +93,11 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, output):
 
 
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path, output):
-    data = GrowingFolder(tmp_path / "data", "iris_requests")
-    data.deliver([(1, at(0), "{}")] * 50_000 + [(2, at(0), None)])
-    once = delivered_once(stream_table(spark, data.location, "iris_requests"), ["request_id"], [])
-    stream = summaries.maintain(once.groupBy("request_id").count(), ["request_id"], output, "n")
-    assert_rows(stream.result(), [(1, 1), (2, 1)])
+    data = GrowingFolder(tmp_path / "data", "run_predictions")
+    right, wrong = (("run", row_id, "test", 0, row_id, None, at(0)) for row_id in (0, 1))
+    data.deliver([right] * 50_000 + [wrong])
+    stream = summaries.track_accuracy(stream_table(spark, data.location, "run_predictions"), output)
+    assert_rows(stream.result(), [("run", 2, 1, 0.5, at(0))])
     operators = stream.query.recentProgress[0].stateOperators
     assert 0 < sum(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in operators) < 9
     assert all("rocksdbPutCount" in state.customMetrics for state in operators)
