@@ -11,14 +11,13 @@ from groveworks.operators.selection import delivered_once
 from groveworks.operators.splitting import TEST, TRAIN, is_test, is_train, split_by_quota
 from groveworks.operators.weights import class_weights, row_weight
 from groveworks.session import side_by_side
-from groveworks.sources.sinks import Route, next_edition, write_table, write_tables
+from groveworks.sources.sinks import next_edition, write_table, write_tables
 
 
 def write_split(split: DataFrame, output: str) -> DataFrame:
     """Write the tables `train` and `test` with all columns, and return both as one."""
-    routes = {TRAIN: Route(is_train(), split.columns), TEST: Route(is_test(), split.columns)}
-    stored = write_tables(split, output, routes)
-    return stored[TRAIN].union(stored[TEST])
+    train, test = write_tables(split, output, {TRAIN: is_train(), TEST: is_test()})
+    return train.union(test)
 
 
 def write_feature_vectors(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groveworks.datasets import Dataset
@@ -10,8 +10,7 @@ from groveworks.operators import csv_lines
 from groveworks.operators.selection import delivered_once
 from groveworks.operators.serving import validate_requests
 from groveworks.session import spread
-from groveworks.sources import schemas
-from groveworks.sources.sinks import Route, write_tables
+from groveworks.sources.sinks import write_tables
 
 
 def load_csv_lines(lines: DataFrame, dataset: Dataset, output: str) -> DataFrame:
@@ -19,14 +18,8 @@ def load_csv_lines(lines: DataFrame, dataset: Dataset, output: str) -> DataFrame
 
     Returns every data line's status, with its values if it was accepted.
     """
-    parsed = csv_lines.parse_lines(lines, dataset)
-    is_ok = F.col("status") == csv_lines.OK
-    routes = {
-        "accepted": Route(is_ok, parsed.drop("line").columns),
-        "quarantine": Route(~is_ok, schemas.REJECTED_LINES.names),
-    }
-    accepted, quarantined = write_tables(parsed, output, routes).values()
-    return accepted.unionByName(quarantined.drop("line"), allowMissingColumns=True)
+    parsed = csv_lines.with_rejected_text_only(csv_lines.parse_lines(lines, dataset))
+    return _accept_or_quarantine(parsed, csv_lines.is_ok(), output).drop("line")
 
 
 def load_requests(requests: DataFrame, dataset: Dataset, output: str) -> DataFrame:
@@ -35,14 +28,16 @@ def load_requests(requests: DataFrame, dataset: Dataset, output: str) -> DataFra
     Returns every request's status and features. Bodies are parsed before repeats are removed, so
     only those of rejected requests are shuffled.
     """
-    accepted = F.col("accepted")
-    rejected_body = F.when(~accepted, F.col("body"))
-    checked = validate_requests(spread(requests), dataset).withColumn("body", rejected_body)
-    once = delivered_once(checked, ["request_id"], ["status", "accepted", "body", *dataset.numeric])
-    routes = {
-        "accepted": Route(accepted, ["request_id", "status", "features"]),
-        "quarantine": Route(~accepted, ["request_id", "status", "body"]),
-    }
-    stored = write_tables(once.withColumn("features", F.array(*dataset.numeric)), output, routes)
-    rejected = stored["quarantine"].drop("body")
-    return stored["accepted"].unionByName(rejected, allowMissingColumns=True)
+    checked = validate_requests(spread(requests), dataset)
+    kept = ["received_at", "status", "accepted", "body"]
+    once = delivered_once(checked, ["request_id"], [*kept, *dataset.numeric])
+    features = F.when(F.col("accepted"), F.array(*dataset.numeric)).alias("features")
+    loaded = once.select("request_id", *kept, features)
+    stored = _accept_or_quarantine(loaded, F.col("accepted"), output)
+    return stored.select("request_id", "status", "features")
+
+
+def _accept_or_quarantine(rows: DataFrame, is_accepted: Column, output: str) -> DataFrame:
+    routes = {"accepted": is_accepted, "quarantine": ~is_accepted}
+    accepted, quarantined = write_tables(rows, output, routes)
+    return accepted.union(quarantined)

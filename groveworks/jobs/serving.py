@@ -14,7 +14,7 @@ from groveworks.operators.selection import delivered_once
 from groveworks.registry import Registry
 from groveworks.session import spread
 from groveworks.sources import schemas
-from groveworks.sources.sinks import Route, write_table, write_tables
+from groveworks.sources.sinks import write_table, write_tables
 
 
 def serve_requests(
@@ -32,11 +32,9 @@ def serve_requests(
     live = registry.load_alias(dataset.model_name, alias)
     requests = spread(requests) if answer_repeats else requests.distinct()
     answered = serving.answer_requests(requests, dataset, Scorer(live.model), live.version)
-    routes = {
-        "responses": Route(F.lit(True), schemas.RESPONSES.names),
-        "quarantine": Route(~F.col("accepted"), schemas.REJECTED_REQUESTS.names),
-    }
-    return write_tables(answered, output, routes)["responses"]
+    routes = {"responses": F.lit(True), "quarantine": ~F.col("accepted")}
+    responses, _ = write_tables(answered, output, routes)
+    return responses.select(*schemas.ANSWERS.names)
 
 
 def score_transactions(

@@ -4,4 +4,5 @@ from pyspark import cloudpickle
 
 from groveworks.operators import trees
 
+# Sends the module's code along with the tasks that use it.
 cloudpickle.register_pickle_by_value(trees)

@@ -60,11 +60,20 @@ def parse_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
         .withColumn("status", F.coalesce("fault", F.when(unreadable, BAD_VALUE).otherwise(OK)))
     )
     return judged.select(
-        *schemas.REJECTED_LINES.names,
-        *(F.when(F.col("status") == OK, F.col(name)).alias(name) for name in columns.names),
+        *schemas.JUDGED_LINES.names,
+        *(F.when(is_ok(), F.col(name)).alias(name) for name in columns.names),
     )
 
 
+def is_ok() -> Column:
+    return F.col("status") == OK
+
+
+def with_rejected_text_only(parsed: DataFrame) -> DataFrame:
+    """Forget the text of the lines whose values were read, so that it is not stored twice."""
+    return parsed.withColumn("line", F.when(~is_ok(), F.col("line")))
+
+
 def keyed_by_line(accepted: DataFrame, dataset: Dataset) -> DataFrame:
     """Typed lines as labelled rows. Exports have no key, so a hash of a line's place is one."""
     key = F.xxhash64("file_name", "line_no").alias(dataset.key)

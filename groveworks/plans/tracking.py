@@ -12,9 +12,9 @@ from groveworks.jobs.lifecycle import rehearse_rollback
 from groveworks.operators import aliases, runs
 from groveworks.plans.inputs import registry_copy
 from groveworks.registry import Registry
-from groveworks.session import workspace
-from groveworks.sources.sinks import Route, write_table, write_tables
-from groveworks.sources.tables import read_table
+from groveworks.session import cut_lineage, workspace
+from groveworks.sources.sinks import write_table
+from groveworks.sources.tables import read_table, table_location
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +40,9 @@ def run_log_records(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def run_accuracy_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert newly logged accuracies into a copy of the runs table; list what each run got."""
-    stored_runs, run_logs = _tables(spark, data_dir, "runs", "run_logs")
-    routes = {
-        "runs.parquet": Route(F.lit(True), stored_runs.columns),
-        "actions": Route(F.lit(True), ["run_id", "experiment", "accuracy", "action"]),
-    }
-    merged = runs.merge_accuracies(stored_runs, run_logs)
-    return write_tables(merged, workspace(spark, output), routes)["actions"]
+    merged = cut_lineage(runs.merge_accuracies(*_tables(spark, data_dir, "runs", "run_logs")))
+    write_table(merged.drop("action"), table_location(workspace(spark, output), "runs"))
+    return merged.select("run_id", "experiment", "accuracy", "action")
 
 
 def register_best_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegerType, NumericType, StructField
 
 from groveworks.datasets import Dataset
 from groveworks.errors import InvalidInputError
-from groveworks.sources.tables import required_input
+from groveworks.sources import files
 from groveworks.sources.text_files import file_position, number_in_file_order
 
 _DIALECT = {"header": True, "escape": '"'}
@@ -23,8 +23,8 @@ def read_csv(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
     or value fails the job; `groveworks.jobs.ingest` quarantines those instead. Without a key
     column, rows are numbered in file order.
     """
-    with required_input(location):
-        raw = spark.read.csv(location, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    strict = spark.read.options(enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    raw = strict.csv(files.required(spark, location))
     typed = [_typed(raw, dataset, column) for column in dataset.csv_schema]
     if dataset.key in raw.columns:
         return raw.select(_typed(raw, dataset, dataset.schema[dataset.key]), *typed)
@@ -34,8 +34,7 @@ def read_csv(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
 
 def read_csv_inferred(spark: SparkSession, location: str) -> DataFrame:
     """Read files of unknown layout, inferring column types in an extra scan."""
-    with required_input(location):
-        return spark.read.csv(location, inferSchema=True, **_DIALECT)
+    return spark.read.csv(files.required(spark, location), inferSchema=True, **_DIALECT)
 
 
 def _typed(raw: DataFrame, dataset: Dataset, column: StructField) -> Column:

@@ -11,6 +11,8 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from groveworks.errors import MissingInputError
+
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
@@ -28,6 +30,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def required(spark: SparkSession, location: str) -> str:
+    """Return an input location or pattern, after making sure that something is there."""
+    system, path = _resolve(spark, location)
+    if not system.globStatus(path):
+        raise MissingInputError(f"no input at {location}")
+    return location
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     system, path = _resolve(spark, location)
     return system.isFile(path)

@@ -58,8 +58,7 @@ IRIS_SAMPLES = struct(
     note=STRING,
 )
 IRIS_REQUESTS = struct(request_id=BIGINT, received_at=TIMESTAMP, body=STRING)
-REJECTED_REQUESTS = struct(request_id=BIGINT, received_at=TIMESTAMP, status=STRING, body=STRING)
-RESPONSES = struct(
+ANSWERS = struct(
     request_id=BIGINT,
     accepted=BooleanType(),
     version=BIGINT,
@@ -67,9 +66,11 @@ RESPONSES = struct(
     class_name=STRING,
     probability=ArrayType(DOUBLE),
 )
+# An answer as it is stored. Only a rejected request keeps its body.
+RESPONSES = StructType([*ANSWERS, *struct(received_at=TIMESTAMP, status=STRING, body=STRING)])
 
 CSV_LINES = struct(file_name=STRING, line_no=BIGINT, line=STRING)
-REJECTED_LINES = struct(file_name=STRING, line_no=BIGINT, status=STRING, line=STRING)
+JUDGED_LINES = struct(file_name=STRING, line_no=BIGINT, status=STRING, line=STRING)
 
 EMBEDDINGS = struct(vec_id=BIGINT, embedding=ArrayType(FloatType()), label=INT)
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,17 +26,6 @@ _ROUTE = "route_no"
 _BATCH = "upsert_batch"
 
 
-@dataclass(frozen=True)
-class Route:
-    """The rows and columns that one of several tables written together receives."""
-
-    where: Column
-    columns: Sequence[str]
-
-    def schema(self, rows: DataFrame) -> StructType:
-        return StructType([rows.schema[name] for name in self.columns])
-
-
 def publish(rows: DataFrame, location: str) -> bool:
     """Write `rows` unless an earlier attempt did. Returns whether this call wrote them."""
     spark = rows.sparkSession
@@ -49,44 +37,25 @@ def publish(rows: DataFrame, location: str) -> bool:
     return True
 
 
-def publish_routes(rows: DataFrame, routes: Mapping[str, Route]) -> bool:
-    """Like `publish` for several locations, computing `rows` once and caching nothing.
-
-    All files share one physical schema; columns that a route does not receive are null in it.
-    """
+def publish_routes(rows: DataFrame, routes: Mapping[str, Column]) -> bool:
+    """`publish` to each location the rows that meet its condition, in one pass over them."""
     spark = rows.sparkSession
-    pending = [(place, route) for place, route in routes.items() if not files.exists(spark, place)]
+    pending = [location for location in routes if not files.exists(spark, location)]
     if not pending:
         return False
-    routed = _with_route_number(rows, [route for _, route in pending])
-    with files.staging(spark, pending[0][0]) as draft:
+    matches = [F.when(routes[location], number) for number, location in enumerate(pending)]
+    routed = rows.withColumn(_ROUTE, F.explode(F.array(*matches))).dropna(subset=_ROUTE)
+    with files.staging(spark, pending[0]) as draft:
         routed.write.partitionBy(_ROUTE).parquet(draft)
-        for number, (location, _) in enumerate(pending):
+        for number, location in enumerate(pending):
             written = f"{draft}/{_ROUTE}={number}"
             if files.exists(spark, written):
                 files.move(spark, written, location)
             else:
-                publish(literal_rows(spark, [], routed.drop(_ROUTE).schema), location)
+                publish(literal_rows(spark, [], rows.schema), location)
     return True
 
 
-def _with_route_number(rows: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    matches = F.array(*(F.when(route.where, number) for number, route in enumerate(routes)))
-    routed = rows.withColumn(_ROUTE, F.explode(matches)).where(F.col(_ROUTE).isNotNull())
-    receivers = {
-        name: [number for number, route in enumerate(routes) if name in route.columns]
-        for name in rows.columns
-    }
-    return routed.select(
-        _ROUTE,
-        *(
-            F.when(F.col(_ROUTE).isin(numbers), F.col(name)).alias(name)
-            for name, numbers in receivers.items()
-            if numbers
-        ),
-    )
-
-
 def _editions(spark: SparkSession, table: str) -> list[str]:
     return [name for name in files.children(spark, table, "v*") if _EDITION.fullmatch(name)]
 
@@ -117,15 +86,12 @@ def write_records(
     return write_table(literal_rows(spark, records, schema).coalesce(1), table)
 
 
-def write_tables(rows: DataFrame, folder: str, routes: Mapping[str, Route]) -> dict[str, DataFrame]:
-    """Publish new editions of several tables in `folder` in one pass; return them as stored."""
+def write_tables(rows: DataFrame, folder: str, routes: Mapping[str, Column]) -> list[DataFrame]:
+    """`write_table` for named tables in `folder` that each take the rows meeting a condition."""
     spark = rows.sparkSession
-    locations = {name: next_edition(spark, f"{folder}/{name}") for name in routes}
-    publish_routes(rows, {locations[name]: route for name, route in routes.items()})
-    return {
-        name: spark.read.schema(route.schema(rows)).parquet(locations[name])
-        for name, route in routes.items()
-    }
+    locations = [next_edition(spark, f"{folder}/{name}") for name in routes]
+    publish_routes(rows, dict(zip(locations, routes.values())))
+    return [spark.read.schema(rows.schema).parquet(location) for location in locations]
 
 
 def batch_part(batch_id: int) -> str:
@@ -173,10 +139,7 @@ class Journal:
 
 def append_routed(rows: DataFrame, part: str, targets: Mapping[Journal, Column]) -> bool:
     """Append to each journal the rows that meet its condition, in one pass over `rows`."""
-    routes = {
-        journal.part_location(part): Route(where, journal.schema.names)
-        for journal, where in targets.items()
-    }
+    routes = {journal.part_location(part): condition for journal, condition in targets.items()}
     return publish_routes(rows, routes)
 
 

@@ -2,46 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from groveworks.errors import MissingInputError
 from groveworks.sources import files, schemas
 from groveworks.sources.sinks import latest_edition
 
 BATCH_BYTES = 256 << 30
 
 
-@contextmanager
-def required_input(location: str) -> Iterator[None]:
-    """Report Spark's complaint about an absent path as a `MissingInputError`."""
-    try:
-        yield
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise MissingInputError(f"no input at {location}") from error
-        raise
-
-
 def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read a Parquet file, a folder, or the newest edition of a table that a job wrote."""
-    with required_input(location):
-        rows = spark.read.schema(schema).parquet(latest_edition(spark, location))
-    return rows.select(*schema.names)
+    newest = latest_edition(spark, files.required(spark, location))
+    return spark.read.schema(schema).parquet(newest).select(*schema.names)
 
 
 def read_output(spark: SparkSession, location: str) -> DataFrame:
     """Read a table that a job wrote or appended to, with the columns that its files have."""
-    with required_input(location):
-        return spark.read.parquet(latest_edition(spark, location))
+    return spark.read.parquet(latest_edition(spark, files.required(spark, location)))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,8 +44,7 @@ def stream_parquet(
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source takes folders and patterns only, so a file is named by a pattern.
     pattern = f"{location[:-1]}[{location[-1]}]" if files.is_file(spark, location) else location
-    with required_input(location):
-        return reader.parquet(pattern).select(*schema.names)
+    return reader.parquet(files.required(spark, pattern)).select(*schema.names)
 
 
 def stream_table(

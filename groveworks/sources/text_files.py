@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from groveworks.operators.ordered import with_rank
 from groveworks.sources import files, schemas
-from groveworks.sources.tables import BATCH_BYTES, required_input
+from groveworks.sources.tables import BATCH_BYTES
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name` (relative to `folder`), `line_no` and `line` of all files below a folder."""
-    with required_input(folder):
-        return number_lines(_named_lines(spark.read.text(folder, **_TEXT_OPTIONS), folder))
+    raw = spark.read.text(files.required(spark, folder), **_TEXT_OPTIONS)
+    return number_lines(_named_lines(raw, folder))
 
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -30,8 +30,7 @@ def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTE
     Streams cannot number rows, so pass each batch through `number_lines`.
     """
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    with required_input(folder):
-        return _named_lines(reader.text(folder, **_TEXT_OPTIONS), folder)
+    return _named_lines(reader.text(files.required(spark, folder), **_TEXT_OPTIONS), folder)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -44,8 +43,7 @@ def read_json_requests(spark: SparkSession, location: str) -> DataFrame:
 
     Requests are numbered in file order and count as received when their file was last written.
     """
-    with required_input(location):
-        raw = spark.read.text(location, **_TEXT_OPTIONS)
+    raw = spark.read.text(files.required(spark, location), **_TEXT_OPTIONS)
     received_at = F.col("_metadata.file_modification_time").alias("received_at")
     bodies = raw.select(F.col("value").alias("body"), received_at, *file_position())
     return number_in_file_order(bodies, "request_id").select(*schemas.IRIS_REQUESTS.names)

@@ -33,9 +33,9 @@ def ingest_csv_files(
     again is not loaded twice: its lines are quarantined as `ALREADY_LOADED`.
     """
     spark = lines.sparkSession
-    typed = StructType([*schemas.CSV_LINES[:2], *dataset.csv_schema])
+    typed = StructType([*schemas.JUDGED_LINES, *dataset.csv_schema])
     accepted = Journal(spark, f"{output}/accepted", typed)
-    quarantine = Journal(spark, f"{output}/quarantine", schemas.REJECTED_LINES)
+    quarantine = Journal(spark, f"{output}/quarantine", typed)
     ledger = Journal(spark, f"{output}/files", _LEDGER_SCHEMA)
 
     def load(batch: DataFrame, batch_id: int) -> bool:
@@ -49,8 +49,8 @@ def ingest_csv_files(
         parsed = join_lookup(
             csv_lines.parse_lines(batch, dataset), names.dropna(), "file_name", "left", "line_no"
         ).withColumn("status", F.coalesce("refusal", "status"))
-        is_ok = F.col("status") == csv_lines.OK
-        append_routed(parsed, part, {accepted: is_ok, quarantine: ~is_ok})
+        targets = {accepted: csv_lines.is_ok(), quarantine: ~csv_lines.is_ok()}
+        append_routed(csv_lines.with_rejected_text_only(parsed), part, targets)
 
         new_names = names.where(F.col("refusal").isNull())
         counts = _count_lines(new_names, accepted.read([part]), quarantine.read([part]), dataset)

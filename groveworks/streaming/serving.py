@@ -56,7 +56,7 @@ def serve_requests(
     """
     live = _AliasedModel(registry, dataset.model_name, alias)
     responses = Journal(registry.spark, f"{output}/responses", schemas.RESPONSES)
-    quarantine = Journal(registry.spark, f"{output}/quarantine", schemas.REJECTED_REQUESTS)
+    quarantine = Journal(registry.spark, f"{output}/quarantine", schemas.RESPONSES)
 
     def answer(batch: DataFrame, batch_id: int) -> bool:
         if follow:
@@ -65,7 +65,8 @@ def serve_requests(
         targets = {responses: F.lit(True), quarantine: ~F.col("accepted")}
         return append_routed(answered, batch_part(batch_id), targets)
 
-    return RunningStream(start_query(requests, answer, output, every), responses.read)
+    query = start_query(requests, answer, output, every)
+    return RunningStream(query, lambda: responses.read().select(*schemas.ANSWERS.names))
 
 
 def score_transactions(

@@ -10,7 +10,7 @@ from groveworks.datasets import DATASETS, ForestSetting
 from groveworks.plans.catalog import PLANS
 from groveworks.plans.production_sql import SCORE_INCOMING_TXNS, SERVE_REQUESTS_BATCH
 from groveworks.plans.tracking_sql import RUN_LEADERBOARD
-from groveworks.sources.schemas import RESPONSES
+from groveworks.sources.schemas import ANSWERS
 from groveworks.sources.tables import read_output
 from tests.awkward_tables import IRIS_HEADER, body
 from tests.comparing import assert_matches_sql, assert_rows
@@ -95,7 +95,7 @@ def test_retraining_on_arrival(groveworks, awkward_data, output):
 def test_serving_a_table(spark, groveworks, awkward_data, output, command):
     locations = f"--input {awkward_data}/iris_requests.parquet --registry {awkward_data}"
     groveworks(f"{command} {locations} --output {output}")
-    responses = read_output(spark, f"{output}/responses")[RESPONSES.names]
+    responses = read_output(spark, f"{output}/responses")[ANSWERS.names]
     assert_matches_sql(responses, SERVE_REQUESTS_BATCH, awkward_data)
 
 

@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from groveworks.sources import files
 from groveworks.sources.literal import literal_rows
-from groveworks.sources.sinks import (
-    Journal,
-    Route,
-    UpsertTable,
-    append_routed,
-    write_table,
-    write_tables,
-)
+from groveworks.sources.sinks import Journal, UpsertTable, append_routed, write_table, write_tables
 from groveworks.sources.tables import read_parquet
 from tests.comparing import assert_rows
 from tests.crashing import crash_before_publishing
@@ -52,15 +45,11 @@ def test_nothing_is_moved_onto_something_that_exists(spark, output):
 
 
 def test_routes_may_overlap_or_stay_empty(frame, output):
-    routes = {
-        "keys": Route(F.lit(True), ["key"]),
-        "named": Route(F.col("value") > "", ["key", "value"]),
-        "none": Route(F.col("key") < 0, ["value"]),
-    }
-    stored = write_tables(frame((1, "a"), (2, None)), output, routes)
-    assert_rows(stored["keys"], [(1,), (2,)])
-    assert_rows(stored["named"], [(1, "a")])
-    assert_rows(stored["none"], [])
+    routes = {"all": F.lit(True), "named": F.col("value") > "", "none": F.col("key") < 0}
+    everything, named, nothing = write_tables(frame((1, "a"), (2, None)), output, routes)
+    assert_rows(everything, [(1, "a"), (2, None)])
+    assert_rows(named, [(1, "a")])
+    assert_rows(nothing, [])
 
 
 def test_a_journal_takes_each_part_once(spark, frame, output):

@@ -54,6 +54,11 @@ def expected_verdict(text):
     return "ok", *values
 
 
+def verdicts(spark, texts):
+    requests = literal_rows(spark, zip(texts, texts), "text string, body string").repartition(4)
+    return validate_requests(requests, IRIS).select("text", "status", *IRIS.numeric)
+
+
 def corrupted(dice, text):
     for _ in range(dice.randint(1, 2)):
         place = dice.randrange(len(text) + 1)
@@ -65,9 +70,7 @@ def test_request_validation_agrees_with_a_strict_json_parser(spark):
     dice = random.Random(4)
     texts = {*TRICKY_BODIES, *(corrupted(dice, dice.choice(TRICKY_BODIES)) for _ in range(20_000))}
     texts.add(body(1, 2, 3, 4, long="x" * 2_000_000))
-    requests = literal_rows(spark, zip(texts), "body string").repartition(4)
-    verdicts = validate_requests(requests, IRIS).select("body", "status", *IRIS.numeric)
-    assert_rows(verdicts, [(text, *expected_verdict(text)) for text in texts])
+    assert_rows(verdicts(spark, texts), [(text, *expected_verdict(text)) for text in texts])
 
 
 def test_deep_nesting_and_long_numbers_are_still_json(spark):
@@ -77,8 +80,7 @@ def test_deep_nesting_and_long_numbers_are_still_json(spark):
         GOOD.replace("5.1", "5." + "1" * 5000): "ok",
         GOOD.replace("5.1", "5" * 5000): "not_number",
     }
-    checked = validate_requests(literal_rows(spark, zip(statuses), "body string"), IRIS)
-    assert_rows(checked.select("body", "status"), statuses.items())
+    assert_rows(verdicts(spark, statuses).select("text", "status"), statuses.items())
 
 
 def split_lines(spark, lines):
