@@ -12,7 +12,7 @@ from groveworks.operators.joins import join_as_of
 from groveworks.operators.scoring import Scorer, score, score_by_name
 from groveworks.operators.selection import delivered_once
 from groveworks.registry import Registry
-from groveworks.session import spread
+from groveworks.session import cut_lineage, spread
 from groveworks.sources import schemas
 from groveworks.sources.sinks import write_table, write_tables
 
@@ -27,7 +27,8 @@ def serve_requests(
 ) -> DataFrame:
     """Write and return one of the `responses` per request; rejected ones go to `quarantine` too.
 
-    The model is loaded first, so a broken alias stops the job before anything is written.
+    The model is loaded first, so a broken alias stops the job before anything is written. Without
+    `answer_repeats`, a request that was delivered several times gets one response.
     """
     live = registry.load_alias(dataset.model_name, alias)
     requests = spread(requests) if answer_repeats else requests.distinct()
@@ -55,9 +56,8 @@ def replay_requests(
 
     The prediction is null where no version held the alias yet, or its model was not kept.
     """
-    timeline = alias_timeline(
-        registry.table("model_aliases"), registry.table("model_versions"), dataset.model_name, alias
-    )
+    moves, versions = registry.table("model_aliases"), registry.table("model_versions")
+    timeline = cut_lineage(alias_timeline(moves, versions, dataset.model_name, alias))
     models = {
         run_id: model
         for run_id, model in registry.models_among(timeline.select("run_id")).items()

@@ -53,12 +53,10 @@ def resolve_aliases(moves: DataFrame, versions: DataFrame, saved_runs: DataFrame
         .when(F.col("is_saved").isNull(), "no_model")
         .otherwise("ok")
     )
-    return (
-        current_aliases(moves)
-        .join(version_sources(versions), _VERSION_KEY, "left")
-        .join(saved_runs.select("run_id", F.lit(True).alias("is_saved")), "run_id", "left")
-        .select(*ALIAS_KEY, "version", "run_id", "model_uri", status.alias("status"))
-    )
+    held = current_aliases(moves).join(version_sources(versions), _VERSION_KEY, "left")
+    saved = saved_runs.select("run_id", F.lit(True).alias("is_saved"))
+    resolved = join_lookup(held, saved, "run_id", "left", spread_by="seq")
+    return resolved.select(*ALIAS_KEY, "version", "run_id", "model_uri", status.alias("status"))
 
 
 def list_versions(versions: DataFrame, runs: DataFrame, moves: DataFrame) -> DataFrame:
@@ -112,4 +110,5 @@ def alias_timeline(moves: DataFrame, versions: DataFrame, model_name: str, alias
     moments = moves_of(moves, model_name, alias).groupBy("set_at")
     held = moments.agg(F.max_by("version", "seq").alias("version"))
     sources = version_sources(versions.where(F.col("model_name") == model_name))
-    return held.join(sources, "version", "left").select("set_at", "version", "run_id")
+    runs = sources.select("version", "run_id")
+    return join_lookup(held, runs, "version", "left", spread_by="set_at")

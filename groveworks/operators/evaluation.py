@@ -50,7 +50,7 @@ def model_report(scored: DataFrame, dataset: Dataset) -> DataFrame:
     Every line has the overall `accuracy` and, for two classes, `roc_auc`.
     """
     if dataset.class_count == 2:
-        report, constant = binary_report(scored, dataset), ["roc_auc"]
+        report, constant = cut_lineage(binary_report(scored, dataset)), ["roc_auc"]
     else:
         cells = cut_lineage(metrics.confusion(scored, label=dataset.label))
         correct = F.sum(metrics.is_correct().cast("int") * F.col("row_count"))

@@ -6,8 +6,8 @@ similar size, so a large group spans many of them. Windows run per slice, and ea
 what the group's other slices add. Only a slice's first and last group can continue elsewhere, so
 that information has at most two rows per slice and is broadcast.
 
-The slices are checkpointed: their borders come from a sample and must not move between the
-passes, or when an executor is lost. `order` has to be unique within a group.
+Slices that are read twice are checkpointed, because their borders come from a sample and must not
+move between the passes. `order` has to be unique within a group.
 """
 
 from __future__ import annotations
@@ -19,23 +19,33 @@ from pyspark.sql import functions as F
 
 from groveworks.session import cut_lineage
 
-_SLICE = "_slice"
+SLICE = "_slice"
 _PLACE = "_place"
 
 
+def with_slice(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add `SLICE`, which rises with group and order. Its values hold within one pass only."""
+    return rows.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
+
+
+def earlier_slices(groups: Sequence[str]) -> WindowSpec:
+    """For a table with one row per group and slice: the rows of the group's earlier slices."""
+    return _earlier(Window.partitionBy(_group_of(groups)).orderBy(SLICE))
+
+
 def with_running_sums(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
 ) -> DataFrame:
     """Add `running_<name>` (up to and including the row) and `total_<name>` for each count."""
-    sliced = _slice(rows, groups, order)
-    subtotals = sliced.groupBy(*groups, _SLICE).agg(*(F.sum(name).alias(name) for name in counts))
-    slices = Window.partitionBy(_group_of(groups)).orderBy(_SLICE)
-    inside = Window.partitionBy(*groups, _SLICE).orderBy(*order)
+    sliced = cut_lineage(with_slice(rows, groups, order))
+    subtotals = sliced.groupBy(*groups, SLICE).agg(*(F.sum(name).alias(name) for name in counts))
+    slices = Window.partitionBy(_group_of(groups)).orderBy(SLICE)
+    inside = Window.partitionBy(*groups, SLICE).orderBy(*order)
 
     carried, added = {}, {}
     for name in counts:
         before, total = f"_before_{name}", f"_total_{name}"
-        carried[before] = F.sum(name).over(_earlier(slices))
+        carried[before] = F.sum(name).over(earlier_slices(groups))
         carried[total] = F.sum(name).over(_whole(slices))
         so_far = F.sum(name).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         added[f"running_{name}"] = F.coalesce(before, F.lit(0)) + so_far
@@ -60,7 +70,7 @@ def with_neighbours(
     following: Sequence[str] = (),
 ) -> DataFrame:
     """Add `previous_<name>` and `following_<name>`: the nearest non-null value on that side."""
-    sliced = _slice(rows, groups, order)
+    sliced = cut_lineage(with_slice(rows, groups, order))
     sides = [(f"previous_{name}", name, F.max_by, F.asc) for name in previous]
     sides += [(f"following_{name}", name, F.min_by, F.desc) for name in following]
 
@@ -69,11 +79,11 @@ def with_neighbours(
         edge = f"_{result}"
         position = F.when(F.col(name).isNotNull(), F.struct(*order))
         edges.append(outermost(name, position).alias(edge))
-        slices = Window.partitionBy(_group_of(groups)).orderBy(direction(_SLICE))
+        slices = Window.partitionBy(_group_of(groups)).orderBy(direction(SLICE))
         carried[edge] = F.last(edge, ignorenulls=True).over(_earlier(slices))
-        inside = Window.partitionBy(*groups, _SLICE).orderBy(*map(direction, order))
+        inside = Window.partitionBy(*groups, SLICE).orderBy(*map(direction, order))
         added[result] = F.coalesce(F.last(name, ignorenulls=True).over(_earlier(inside)), edge)
-    joined = _join_carried(sliced, sliced.groupBy(*groups, _SLICE).agg(*edges), groups, carried)
+    joined = _join_carried(sliced, sliced.groupBy(*groups, SLICE).agg(*edges), groups, carried)
     return joined.withColumns(added).select(*rows.columns, *added)
 
 
@@ -98,17 +108,12 @@ def top_rows(
     return ranked.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
 
 
-def _slice(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    ranged = rows.repartitionByRange(*groups, *order)
-    return cut_lineage(ranged.withColumn(_SLICE, F.spark_partition_id()))
-
-
 def _join_carried(
     sliced: DataFrame, summaries: DataFrame, groups: Sequence[str], carried: Mapping[str, Column]
 ) -> DataFrame:
     """Attach the `carried` columns to the rows of groups that span more than one slice."""
     # Structs compare their null fields as equal, so a null group is a group like any other.
-    place = F.struct(*groups, _SLICE).alias(_PLACE)
+    place = F.struct(*groups, SLICE).alias(_PLACE)
     slice_count = F.count("*").over(Window.partitionBy(_group_of(groups)))
     spanning = summaries.select(
         place,
@@ -120,7 +125,7 @@ def _join_carried(
 
 def _group_of(groups: Sequence[str]) -> list[Column]:
     """Partition the per-slice summaries by group. A group has at most one of them per slice."""
-    return [F.col(name) for name in groups] or [F.col(_SLICE) >= 0]
+    return [F.col(name) for name in groups] or [F.col(SLICE) >= 0]
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

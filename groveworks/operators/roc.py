@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from groveworks.functions.json_text import json_literal
 from groveworks.functions.numbers import ratio
-from groveworks.operators.ordered import with_running_sums
+from groveworks.operators.ordered import SLICE, earlier_slices, with_running_sums, with_slice
 
 _CLASSES = {"positives": 1, "negatives": 0}
 
 
 def roc_curve(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """One point per distinct score: the rows of each class that reach it, as counts and rates."""
-    return _accumulated(scores, groups).select(
+    counts = _per_score(scores, groups)
+    return with_running_sums(counts, groups, [F.desc("score")], list(_CLASSES)).select(
         *groups,
         F.col("score").alias("threshold"),
         F.col("running_positives").alias("true_positives"),
@@ -40,8 +41,14 @@ def roc_auc(
     """
     also_count = also_count or {}
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*_CLASSES, *also_count)]
-    accumulated = _accumulated(scores, groups, **also_count)
-    return accumulated.groupBy(*groups).agg(*totals, _area().alias("roc_auc"))
+    sliced = with_slice(_per_score(scores, groups, **also_count), groups, [F.desc("score")])
+    by_slice = _with_positives_above(sliced, [*groups, SLICE]).groupBy(*groups, SLICE)
+    slices = by_slice.agg(*totals, _ordered_pairs().alias("pairs_within"))
+
+    # A slice's negatives are also outscored by all positives of the slices before it.
+    above = F.coalesce(F.sum("positives").over(earlier_slices(groups)), F.lit(0.0))
+    counted = slices.withColumn("pairs", F.col("pairs_within") + above * F.col("negatives"))
+    return counted.groupBy(*groups).agg(*totals, _share_of_pairs(F.sum("pairs")).alias("roc_auc"))
 
 
 def estimated_roc_auc(scores: DataFrame, groups: Sequence[str], max_error: float) -> DataFrame:
@@ -65,9 +72,8 @@ def estimated_roc_auc(scores: DataFrame, groups: Sequence[str], max_error: float
     stand_ins = sketched.select(*kept, F.posexplode_outer(both).alias("place", "score"))
     counts = _per_score(stand_ins.withColumn("label", F.floor(F.col("place") / points)), kept)
     # A group has at most two times `points` rows by now, so a plain window is safe.
-    higher = Window.partitionBy(*kept).orderBy(F.desc("score"))
-    accumulated = counts.withColumn("running_positives", F.sum("positives").over(higher))
-    return accumulated.groupBy(*kept).agg(_area()).toDF(*groups, *_CLASSES, "roc_auc")
+    by_group = _with_positives_above(counts, kept).groupBy(*kept)
+    return by_group.agg(_share_of_pairs(_ordered_pairs())).toDF(*groups, *_CLASSES, "roc_auc")
 
 
 def _per_score(scores: DataFrame, groups: Sequence[str], **also_count: Column) -> DataFrame:
@@ -76,13 +82,16 @@ def _per_score(scores: DataFrame, groups: Sequence[str], **also_count: Column) -
     return scores.groupBy(*groups, "score").agg(*counts)
 
 
-def _accumulated(scores: DataFrame, groups: Sequence[str], **also_count: Column) -> DataFrame:
-    counts = _per_score(scores, groups, **also_count)
-    return with_running_sums(counts, groups, [F.desc("score")], list(_CLASSES))
+def _with_positives_above(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add to per-score counts the group's positives with a higher score, ties counting half."""
+    reached = F.sum("positives").over(Window.partitionBy(*groups).orderBy(F.desc("score")))
+    return counts.withColumn("positives_above", reached - F.col("positives") / 2)
+
+
+def _ordered_pairs() -> Column:
+    return F.sum(F.col("negatives") * F.col("positives_above"))
 
 
-def _area() -> Column:
-    """Aggregate the area from per-score counts, in doubles because pair counts outgrow bigints."""
-    beaten_by = F.col("running_positives") - F.col("positives") / 2
-    pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return ratio(F.sum(F.col("negatives") * beaten_by), pairs)
+def _share_of_pairs(pairs: Column) -> Column:
+    """Divide by the number of all pairs, in doubles because it outgrows a bigint."""
+    return ratio(pairs, F.sum("positives").cast("double") * F.sum("negatives"))

@@ -23,7 +23,11 @@ SPLIT_SLACK = 0.001
 
 
 def split_stratified(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write labelled transactions as training and test rows, 80/20 with exact class quotas."""
+    """Write labelled transactions as training and test rows, 80/20 with exact class quotas.
+
+    Both sides get the same fraud rate, and the same table always splits the same way. Writes
+    `train` and `test` with all columns.
+    """
     split = split_by_quota(labelled_rows(spark, data_dir, FRAUD), FRAUD.key, FRAUD.label)
     return write_split(split, workspace(spark, output)).select(FRAUD.key, FRAUD.label, "split")
 
@@ -31,7 +35,10 @@ def split_stratified(spark: SparkSession, data_dir: str, output: str | None = No
 def split_stratified_approximate(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write labelled transactions as training and test rows, 80/20 to 0.1% of each class."""
+    """Write labelled transactions as training and test rows, 80/20 to 0.1% of each class.
+
+    For tables so large that the second scan of `split_stratified` is not worth the exact quotas.
+    """
     labelled = labelled_rows(spark, data_dir, FRAUD)
     split = split_by_quota(labelled, FRAUD.key, FRAUD.label, slack=SPLIT_SLACK)
     return write_split(split, workspace(spark, output)).select(FRAUD.key, FRAUD.label, "split")
@@ -47,7 +54,11 @@ def split_plain(spark: SparkSession, data_dir: str, output: str | None = None) -
 def numeric_fit_statistics(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Save each numeric transaction feature's exact median, and its mean and spread once filled."""
+    """Save each numeric transaction feature's exact median, and its mean and spread once filled.
+
+    These are the figures that a fraud model's preparation uses. NaN and infinities count as
+    missing, and `scale` is 1 for a constant feature. Writes `statistics`.
+    """
     fits = preparation.fit_numeric(labelled_rows(spark, data_dir, FRAUD), FRAUD.numeric)
     table = f"{workspace(spark, output)}/statistics"
     return write_records(spark, fits, preparation.NUMERIC_FIT_SCHEMA, table)
@@ -60,13 +71,20 @@ def approximate_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_levels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save every level of the transaction categories with its count and its slot in the vector."""
+    """Save every level of the transaction categories with its count and its slot in the vector.
+
+    Texts are compared exactly, null counts as `missing`, and no level is too rare. Writes `levels`.
+    """
     levels = preparation.level_slots(labelled_rows(spark, data_dir, FRAUD), FRAUD)
     return write_table(levels, f"{workspace(spark, output)}/levels")
 
 
 def impute_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the gaps of new transactions with the training medians and the level `missing`."""
+    """Fill the gaps of new transactions with the training medians and the level `missing`.
+
+    One row per distinct transaction, with the number of gaps it had. New rows never influence the
+    medians.
+    """
     medians = exact_medians(labelled_rows(spark, data_dir, FRAUD), FRAUD.numeric)
     return preparation.impute(_incoming(spark, data_dir, FRAUD.features), FRAUD, medians)
 
@@ -80,7 +98,11 @@ def standardize_iris(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardize feature vectors by position, for features too many to have columns."""
+    """Standardize feature vectors by position, for features too many to have columns.
+
+    Vectors may differ in length. Non-finite elements are left out of the statistics and become
+    null.
+    """
     vectors = read_table(spark, data_dir, "embeddings")
     scaled = preparation.standardize_vectors(vectors, "embedding", "features")
     return scaled.select("vec_id", "features")
@@ -97,7 +119,10 @@ def one_hot_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the category values of new transactions that the encoder has no slot for."""
+    """Find the category values of new transactions that the encoder has no slot for.
+
+    The model sees them as all zeros without complaint, so a large `txn_share` calls for retraining.
+    """
     unseen = preparation.unseen_levels(
         labelled_rows(spark, data_dir, FRAUD),
         _incoming(spark, data_dir, FRAUD.categorical),
@@ -109,14 +134,21 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_feature_vectors(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Fit and save the whole preparation, and write the vectors of new transactions with it."""
+    """Fit and save the whole preparation, and write the vectors of new transactions with it.
+
+    A vector holds the filled and standardized numbers, then one 0/1 block per category. Writes
+    `preparation` and, using it as reloaded, `vectors`.
+    """
     history = read_table(spark, data_dir, "card_txns")
     incoming = read_table(spark, data_dir, "incoming_txns")
     return write_feature_vectors(history, incoming, FRAUD, workspace(spark, output))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the balanced weight of every class of the fraud and the flower data."""
+    """Give the balanced weight of every class of the fraud and the flower data.
+
+    Under these weights every class that occurs counts the same in total, however few rows it has.
+    """
     fraud, iris = (
         weights.class_weights(labelled_rows(spark, data_dir, dataset), dataset).select(
             F.lit(dataset.name).alias("dataset"), "*"
@@ -127,7 +159,11 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write weighted training vectors and test vectors, prepared from the training rows alone."""
+    """Write weighted training vectors and test vectors, prepared from the training rows alone.
+
+    Input for any learner, with no leak from the test rows. Writes `train`, `test` and
+    `preparation`.
+    """
     transactions = read_table(spark, data_dir, "card_txns")
     return write_training_set(transactions, FRAUD, workspace(spark, output))
 

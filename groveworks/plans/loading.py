@@ -22,42 +22,67 @@ _FRAUD_NAMES = {
 
 
 def fraud_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Type the lines of the transaction exports by their headers and quarantine the rest."""
+    """Type the lines of the transaction exports by their headers and quarantine the rest.
+
+    One row per non-empty data line. Its `status` tells whether the header, the line's shape or a
+    value was at fault; only `ok` lines have values. Writes `accepted` and `quarantine`.
+    """
     lines = exports_of(read_table(spark, data_dir, "csv_lines"), FRAUD)
     return load_csv_lines(lines, FRAUD, workspace(spark, output))
 
 
 def iris_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Type the lines of the flower exports under the request field names; quarantine the rest."""
+    """Type the lines of the flower exports under the request field names; quarantine the rest.
+
+    Works like `fraud_csv_load`, with headers such as `sepal length (cm)` renamed so that training
+    data and requests share their column names.
+    """
     lines = exports_of(read_table(spark, data_dir, "csv_lines"), IRIS)
     return load_csv_lines(lines, IRIS, workspace(spark, output))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell from all its values whether each column of each export is bigint, double or string."""
+    """Tell from all its values whether each column of each export is bigint, double or string.
+
+    One row per file and header field. A single stray text makes a column a string, and so decides
+    whether a numeric-only selection would silently lose it.
+    """
     return infer_schemas(read_table(spark, data_dir, "csv_lines"))
 
 
 def request_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Give each distinct scoring request a status and, if it is valid, its four measurements."""
+    """Give each distinct scoring request a status and, if it is valid, its four measurements.
+
+    Valid means exactly one JSON object that has the measurements as unquoted, finite numbers.
+    Writes `accepted` and `quarantine`.
+    """
     requests = read_table(spark, data_dir, "iris_requests")
     return load_requests(requests, IRIS, workspace(spark, output))
 
 
 def iris_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the flower table to numeric columns and complete rows, as features and label."""
+    """Reduce the flower table to numeric columns and complete rows, as features and label.
+
+    Text columns go first, so a missing note never costs a row. Implausible values are kept.
+    """
     complete = complete_numeric_rows(read_table(spark, data_dir, "iris_samples"))
     return features_and_label(complete, IRIS.key, IRIS.label)
 
 
 def fraud_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the transaction table's rows, complete rows, labels and frauds."""
+    """Count the transaction table's rows, complete rows, labels and frauds.
+
+    One row, to be looked at before training. The fraud rate is taken among the labelled rows.
+    """
     profile = dataset_profile(read_table(spark, data_dir, "card_txns"), FRAUD)
     return profile.withColumnsRenamed(_FRAUD_NAMES)
 
 
 def merchant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each merchant's size, fraud rate, missing amounts and exact median amount."""
+    """Give each merchant's size, fraud rate, missing amounts and exact median amount.
+
+    Shows where the training data comes from. Rows without a merchant form a group of their own.
+    """
     transactions = read_table(spark, data_dir, "card_txns")
     profile = group_profile(transactions, FRAUD, "merchant_id", "amount")
     return profile.withColumnsRenamed(_FRAUD_NAMES)

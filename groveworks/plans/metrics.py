@@ -1,4 +1,4 @@
-"""Metrics of earlier runs, from the predictions that they logged."""
+"""Metrics of earlier runs, from the predictions that they logged. A repeated row counts once."""
 
 from __future__ import annotations
 
@@ -15,17 +15,26 @@ _BY_RUN = ["run_id"]
 
 
 def accuracy_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's test and training accuracy, and the gap that shows overfitting."""
+    """Give each run's test and training accuracy, and the gap that shows overfitting.
+
+    Rows need both a label and a prediction. An accuracy is null where a run has no such rows.
+    """
     return metrics.accuracy_by_split(logged.judged_rows(_log(spark, data_dir)), _BY_RUN)
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each run's test rows by true and predicted class."""
+    """Count each run's test rows by true and predicted class.
+
+    `label_share` is a cell's share of the rows with that true class. Empty cells have no row.
+    """
     return metrics.with_label_share(_confusion(spark, data_dir), _BY_RUN)
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give precision, recall, F1 and support of each class of each run on its test rows."""
+    """Give precision, recall, F1 and support of each class of each run on its test rows.
+
+    A class counts if it occurs as label or as prediction. A figure with a zero denominator is 0.
+    """
     report = metrics.class_report(_confusion(spark, data_dir), _BY_RUN)
     return report.select("run_id", "class_id", "precision", "recall", "f1", "support")
 
@@ -37,7 +46,11 @@ def report_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact area under the ROC curve of each two-class run."""
+    """Give the exact area under the ROC curve of each two-class run.
+
+    This is the chance that a positive test row outscores a negative one, ties counting half. It is
+    null for a run with one class only.
+    """
     return roc.roc_auc(logged.binary_test_scores(_log(spark, data_dir)), _BY_RUN)
 
 
@@ -48,7 +61,10 @@ def roc_auc_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each two-class run's ROC curve, with a point for every distinct score."""
+    """List each two-class run's ROC curve, with a point for every distinct score.
+
+    A point counts the test rows of each class whose score reaches its `threshold`.
+    """
     return roc.roc_curve(logged.binary_test_scores(_log(spark, data_dir)), _BY_RUN)
 
 
@@ -58,13 +74,20 @@ def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_runs_from_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each experiment's runs by their logged test predictions instead of their records."""
+    """Rank each experiment's runs by their logged test predictions instead of their records.
+
+    The accuracy on record stands beside the recomputed one, to show where the two disagree.
+    """
     predictions = logged.judged_test_rows(_log(spark, data_dir))
     return runs.rank_by_predictions(read_table(spark, data_dir, "runs"), predictions)
 
 
 def best_vs_runner_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count on which shared test rows each experiment's two best runs are right and wrong."""
+    """Count on which shared test rows each experiment's two best runs are right and wrong.
+
+    Shows what swapping one for the other would change. Only runs with logged test predictions
+    compete.
+    """
     predictions = logged.judged(_log(spark, data_dir)).where(is_test())
     return runs.compare_leaders(read_table(spark, data_dir, "runs"), predictions)
 

@@ -1,4 +1,7 @@
-"""Score and check with the models that the registry already holds."""
+"""Score and check with the models that the registry already holds.
+
+A plan fails if an alias that it needs does not lead to a saved model.
+"""
 
 from __future__ import annotations
 
@@ -31,26 +34,40 @@ _RESCORED_SCHEMA = (
 def serve_requests_batch(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Answer or reject every scoring request with the production flower model."""
+    """Answer or reject every scoring request with the production flower model.
+
+    One response per row, so a repeated request is answered again. Writes `responses` and
+    `quarantine`.
+    """
     requests = read_table(spark, data_dir, "iris_requests")
     registry = Registry(spark, data_dir)
     return serving.serve_requests(requests, IRIS, registry, workspace(spark, output))
 
 
 def score_incoming_txns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the production fraud model's verdict on each new transaction."""
+    """Write the production fraud model's verdict on each new transaction.
+
+    One row per distinct transaction, whatever gaps or unknown categories it has. Writes `scores`.
+    """
     incoming = read_table(spark, data_dir, "incoming_txns")
     return serving.score_transactions(incoming, Registry(spark, data_dir), workspace(spark, output))
 
 
 def replay_requests_by_live_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each past request with the flower version that was in production when it came in."""
+    """Answer each past request with the flower version that was in production when it came in.
+
+    Reconstructs what callers were told. One row per distinct valid request; the answer is null
+    where no version was live yet or its model was not kept.
+    """
     requests = read_table(spark, data_dir, "iris_requests")
     return serving.replay_requests(requests, IRIS, Registry(spark, data_dir))
 
 
 def production_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the production fraud model class by class on all labelled transactions."""
+    """Report the production fraud model class by class on all labelled transactions.
+
+    One row per class; both carry the overall accuracy and the exact ROC-AUC.
+    """
     scored = score(spread(labelled_rows(spark, data_dir, FRAUD)), _fraud_model(spark, data_dir))
     report = evaluation.binary_report(scored, FRAUD)
     figures = ["support", "predicted_rows", "precision", "recall", "f1", "accuracy", "roc_auc"]
@@ -58,20 +75,30 @@ def production_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def production_iris_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the production flower model class by class on all usable samples."""
+    """Report the production flower model class by class on all usable samples.
+
+    One line per flower that occurs as label or prediction, and their plain and weighted averages.
+    """
     live = Registry(spark, data_dir).load_alias(IRIS.model_name)
     scored = score(spread(labelled_rows(spark, data_dir, IRIS)), live.model)
     return evaluation.model_report(scored, IRIS)
 
 
 def merchant_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the production fraud model's hits and errors per merchant."""
+    """Count the production fraud model's hits and errors per merchant.
+
+    Shows where a model that is good on average misses fraud or raises false alarms.
+    """
     scored = score(spread(labelled_rows(spark, data_dir, FRAUD)), _fraud_model(spark, data_dir))
     return metrics.binary_outcomes(scored, ["merchant_id"], FRAUD.label)
 
 
 def riskiest_txns_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the hundred new transactions of each UTC day with the highest fraud probability."""
+    """List the hundred new transactions of each UTC day with the highest fraud probability.
+
+    A queue for manual review. The day is that of the transaction, however late it was received, and
+    the lower `txn_id` wins a tie.
+    """
     timed = read_table(spark, data_dir, "incoming_txns").dropna(subset="txn_time")
     once = delivered_once(timed, [FRAUD.key], ["txn_time", *FRAUD.features])
     risks = score(once, _fraud_model(spark, data_dir)).select(
@@ -85,7 +112,11 @@ def riskiest_txns_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def production_vs_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count where the staging and production fraud models agree and differ on new transactions."""
+    """Count where the staging and production fraud models agree and differ on new transactions.
+
+    Shows what moving the alias would change. `mean_gap` is the mean distance between the two fraud
+    probabilities.
+    """
     incoming = read_table(spark, data_dir, "incoming_txns")
     models = {alias: _fraud_model(spark, data_dir, alias) for alias in (PRODUCTION, STAGING)}
     scored = score_side_by_side(delivered_once(incoming, [FRAUD.key], FRAUD.features), models)
@@ -96,7 +127,11 @@ def production_vs_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_models_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every saved model on today's labelled rows and rank the models of each dataset."""
+    """Measure every saved model on today's labelled rows and rank the models of each dataset.
+
+    Recorded accuracies were measured on different data, so only this ranking compares like with
+    like.
+    """
     models = open_saved_models(read_table(spark, data_dir, "saved_models"))
     measured = literal_rows(spark, [], _RESCORED_SCHEMA)
     for name, dataset in DATASETS.items():
@@ -110,7 +145,10 @@ def saved_models_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def production_accuracy_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot-check the production flower model on a newly drawn fifth of the usable samples."""
+    """Spot-check the production flower model on a newly drawn fifth of the usable samples.
+
+    The sample is not seeded, so two checks differ a little.
+    """
     live = Registry(spark, data_dir).load_alias(IRIS.model_name)
     samples = labelled_rows(spark, data_dir, IRIS)
     scored = score(random_sample(samples, IRIS.key), live.model)

@@ -23,7 +23,10 @@ PROMOTION_MOMENT = datetime(2025, 4, 1, tzinfo=timezone.utc)
 def serve_requests_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Answer or reject each streamed request once with the production flower model."""
+    """Answer or reject each streamed request once with the production flower model.
+
+    The streaming form of `serve_requests_batch`. Appends to `responses` and `quarantine`.
+    """
     requests, registry = stream_table(spark, data_dir, "iris_requests"), Registry(spark, data_dir)
     return serving.serve_requests(requests, IRIS, registry, workspace(spark, output)).result()
 
@@ -31,7 +34,10 @@ def serve_requests_stream(
 def request_outcomes_daily_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Count streamed requests per day by predicted flower or rejection."""
+    """Count streamed requests per day by predicted flower or rejection.
+
+    Days are in UTC and every call counts, also a repeated or late one. Maintains `daily_outcomes`.
+    """
     requests, registry = stream_table(spark, data_dir, "iris_requests"), Registry(spark, data_dir)
     return serving.count_outcomes_daily(requests, IRIS, registry, workspace(spark, output)).result()
 
@@ -39,7 +45,10 @@ def request_outcomes_daily_stream(
 def score_incoming_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep one verdict of the production fraud model per streamed transaction."""
+    """Keep one verdict of the production fraud model per streamed transaction.
+
+    The streaming form of `score_incoming_txns`. Maintains `scores`, keyed by `txn_id`.
+    """
     incoming, registry = stream_table(spark, data_dir, "incoming_txns"), Registry(spark, data_dir)
     return serving.score_transactions(incoming, registry, workspace(spark, output)).result()
 
@@ -47,7 +56,10 @@ def score_incoming_stream(
 def fraud_flags_hourly_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Count streamed and flagged transactions per hour, however late they arrive."""
+    """Count streamed and flagged transactions per hour, however late they arrive.
+
+    Hours are in UTC and a transaction counts once. Maintains `hourly_flags`.
+    """
     incoming, registry = stream_table(spark, data_dir, "incoming_txns"), Registry(spark, data_dir)
     return serving.count_flags_hourly(incoming, registry, workspace(spark, output)).result()
 
@@ -55,7 +67,10 @@ def fraud_flags_hourly_stream(
 def fraud_csv_ingest_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load each arriving transaction export once and count its accepted and rejected lines."""
+    """Load each arriving transaction export once and count its accepted and rejected lines.
+
+    Exports have to arrive whole. Appends to `accepted`, `quarantine` and `files`.
+    """
     # An export's lines may lie in several Parquet files, which must not be parted.
     lines = exports_of(stream_table(spark, data_dir, "csv_lines", batch_bytes=None), FRAUD)
     loaded = ingest.ingest_csv_files(lines, FRAUD, workspace(spark, output)).result()
@@ -63,20 +78,30 @@ def fraud_csv_ingest_stream(
 
 
 def split_stable_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Send streamed labelled transactions to training or test so that none ever changes sides."""
+    """Send streamed labelled transactions to training or test so that none ever changes sides.
+
+    A row's side follows from its key alone, so the test share is only close to a fifth. Appends to
+    `train` and `test`.
+    """
     transactions = stream_table(spark, data_dir, "card_txns")
     routed = ingest.route_to_splits(transactions, FRAUD, workspace(spark, output)).result()
     return routed.select(FRAUD.key, FRAUD.label, "split")
 
 
 def alias_upsert_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the current version of each alias from moves that may come late or twice."""
+    """Keep the current version of each alias from moves that may come late or twice.
+
+    Maintains `aliases`, keyed by model name and alias.
+    """
     moves = stream_table(spark, data_dir, "model_aliases")
     return summaries.track_aliases(moves, workspace(spark, output)).result()
 
 
 def top_two_runs_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each experiment's two best runs current as runs finish."""
+    """Keep each experiment's two best runs current as runs finish.
+
+    A run that arrives late still wins a tie if it started first. Maintains `leaders`.
+    """
     runs = stream_table(spark, data_dir, "runs")
     return summaries.track_leaders(runs, workspace(spark, output)).result().drop("seq")
 
@@ -84,7 +109,10 @@ def top_two_runs_stream(spark: SparkSession, data_dir: str, output: str | None =
 def running_accuracy_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep each run's test accuracy current as its predictions are logged."""
+    """Keep each run's test accuracy current as its predictions are logged.
+
+    A row that is logged again, however much later, counts once. Maintains `run_accuracy`.
+    """
     predictions = stream_table(spark, data_dir, "run_predictions")
     return summaries.track_accuracy(predictions, workspace(spark, output)).result()
 
@@ -92,7 +120,10 @@ def running_accuracy_stream(
 def scaler_statistics_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep the mean and spread of each flower measurement current as samples arrive."""
+    """Keep the mean and spread of each flower measurement current as samples arrive.
+
+    Maintains `scaler`, with one row per measurement.
+    """
     samples = stream_table(spark, data_dir, "iris_samples")
     return summaries.track_scaler(samples, IRIS, workspace(spark, output)).result()
 
@@ -103,7 +134,10 @@ def serve_stream_across_promotion(
     output: str | None = None,
     moment: datetime = PROMOTION_MOMENT,
 ) -> DataFrame:
-    """Give the answers to valid requests if staging is promoted, with a restart, at `moment`."""
+    """Give the answers to valid requests if staging is promoted, with a restart, at `moment`.
+
+    Answers given before the promotion stay as they are; later requests get the new version.
+    """
     requests, output = read_table(spark, data_dir, "iris_requests"), workspace(spark, output)
     registry = registry_copy(spark, data_dir, output)
     responses = playback.play_promotion(requests, IRIS, registry, moment, output)
@@ -113,7 +147,11 @@ def serve_stream_across_promotion(
 def continuous_retrain_and_serve(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Retrain and promote as flower samples arrive; answer requests with the version then live."""
+    """Retrain and promote as flower samples arrive; answer requests with the version then live.
+
+    The two tables are played back in three stages. One row per request, with the version that
+    answered it.
+    """
     samples, output = read_table(spark, data_dir, "iris_samples"), workspace(spark, output)
     requests = read_table(spark, data_dir, "iris_requests")
     registry = registry_copy(spark, data_dir, output)

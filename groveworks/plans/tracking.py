@@ -18,35 +18,54 @@ from groveworks.sources.tables import read_table, table_location
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the runs of each listed experiment by accuracy, with the address of their models."""
+    """Rank the runs of each listed experiment by accuracy, with the address of their models.
+
+    Runs without a finite accuracy are left out, and the earlier run wins a tie.
+    """
     return runs.leaderboard(*_tables(spark, data_dir, "runs", "experiments"))
 
 
 def experiment_top_two(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each experiment's run counts and its best and second-best run."""
+    """Give each experiment's run counts and its best and second-best run.
+
+    Every listed experiment has a row, with nulls where it has too few runs that can be ranked.
+    """
     return runs.top_two(*_tables(spark, data_dir, "experiments", "runs"))
 
 
 def setting_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how often each forest setting was tried, how well it did and how often it won."""
+    """Tell how often each forest setting was tried, how well it did and how often it won.
+
+    A setting is a number of trees and a depth limit. A win is a first place in an experiment.
+    """
     return runs.compare_settings(*_tables(spark, data_dir, "runs"))
 
 
 def run_log_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write one typed record per run from its logged parameters and metrics."""
+    """Write one typed record per run from its logged parameters and metrics.
+
+    The latest call for a field wins, even if its value is unusable. Writes `run_records`.
+    """
     records = runs.fold_logs(read_table(spark, data_dir, "run_logs"))
     return write_table(records, f"{workspace(spark, output)}/run_records")
 
 
 def run_accuracy_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert newly logged accuracies into a copy of the runs table; list what each run got."""
+    """Upsert newly logged accuracies into a copy of the runs table; list what each run got.
+
+    A run is `updated`, `kept` or `inserted`. The copy is written as `runs.parquet`, and merging the
+    same log into it again changes nothing.
+    """
     merged = cut_lineage(runs.merge_accuracies(*_tables(spark, data_dir, "runs", "run_logs")))
     write_table(merged.drop("action"), table_location(workspace(spark, output), "runs"))
     return merged.select("run_id", "experiment", "accuracy", "action")
 
 
 def register_best_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Register each experiment's best run as a new version and make it production."""
+    """Register each experiment's best run as a new version and make it production.
+
+    One row per experiment that has a ranked run, with the version that was in production before.
+    """
     output = workspace(spark, output)
     decisions = promotion.promote_ranked_runs(registry_copy(spark, data_dir, output), 1, output)
     return decisions.dropna(subset="run_id").select(
@@ -55,7 +74,10 @@ def register_best_runs(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def promote_runners_up(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Register each experiment's second-best run, if it has one, and make it production."""
+    """Register each experiment's second-best run, if it has one, and make it production.
+
+    Every experiment has a row; those with fewer than two ranked runs are `skipped`.
+    """
     output = workspace(spark, output)
     decisions = promotion.promote_ranked_runs(registry_copy(spark, data_dir, output), 2, output)
     status = F.when(F.col("run_id").isNull(), "skipped").otherwise("promoted").alias("status")
@@ -63,7 +85,10 @@ def promote_runners_up(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def roll_back_to_best(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Move each production alias to the version of its experiment's best run, if there is one."""
+    """Move each production alias to the version of its experiment's best run, if there is one.
+
+    Nothing is registered. The status is `moved`, `unchanged` or `not_registered`.
+    """
     output = workspace(spark, output)
     decisions = promotion.roll_back_to_best(registry_copy(spark, data_dir, output), output)
     best_run = F.col("run_id").alias("best_run_id")
@@ -73,7 +98,10 @@ def roll_back_to_best(spark: SparkSession, data_dir: str, output: str | None = N
 def promote_runner_up_and_roll_back(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Measure the production flower model, promote the runner-up, and roll back to the best run."""
+    """Measure the production flower model, promote the runner-up, and roll back to the best run.
+
+    A drill for replacing a bad release. One row per state that the production alias went through.
+    """
     samples, output = read_table(spark, data_dir, IRIS.table), workspace(spark, output)
     registry = registry_copy(spark, data_dir, output)
     return rehearse_rollback(samples, IRIS, IRIS.experiment, IRIS.model_name, registry, output)
@@ -86,13 +114,20 @@ def model_version_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow every alias to its version and run, and tell whether a model can be loaded from it."""
+    """Follow every alias to its version and run, and tell whether a model can be loaded from it.
+
+    The status is `ok`, `no_version` for a deleted version, or `no_model` if nothing was saved for
+    it.
+    """
     moves, versions = _tables(spark, data_dir, "model_aliases", "model_versions")
     return aliases.resolve_aliases(moves, versions, Registry(spark, data_dir).saved_runs())
 
 
 def alias_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace which version each alias held until when, and which moves were rollbacks."""
+    """Trace which version each alias held until when, and which moves were rollbacks.
+
+    One row per distinct move. A rollback returns to a version that the alias held before.
+    """
     return aliases.trace_aliases(*_tables(spark, data_dir, "model_aliases"))
 
 

@@ -44,9 +44,12 @@ _TRANSACTION = {
     "card_type": STRING,
     "country": STRING,
 }
+# Labelled card transactions, one per `txn_id`. A label other than 0 or 1 is not settled yet.
 CARD_TXNS = struct(txn_id=BIGINT, **_TRANSACTION, is_fraud=INT)
+# Transactions to be scored. A row may be delivered late, or again.
 INCOMING_TXNS = struct(txn_id=BIGINT, received_at=TIMESTAMP, **_TRANSACTION)
 
+# Labelled flower measurements in cm, one per `sample_id`. The texts are not features.
 IRIS_SAMPLES = struct(
     sample_id=BIGINT,
     sepal_length=DOUBLE,
@@ -57,6 +60,7 @@ IRIS_SAMPLES = struct(
     site=STRING,
     note=STRING,
 )
+# Scoring requests as received, possibly more than once. `body` is meant to be a JSON object.
 IRIS_REQUESTS = struct(request_id=BIGINT, received_at=TIMESTAMP, body=STRING)
 ANSWERS = struct(
     request_id=BIGINT,
@@ -69,11 +73,14 @@ ANSWERS = struct(
 # An answer as it is stored. Only a rejected request keeps its body.
 RESPONSES = StructType([*ANSWERS, *struct(received_at=TIMESTAMP, status=STRING, body=STRING)])
 
+# CSV exports, one row per line. Line 1 of a file is its header.
 CSV_LINES = struct(file_name=STRING, line_no=BIGINT, line=STRING)
 JUDGED_LINES = struct(file_name=STRING, line_no=BIGINT, status=STRING, line=STRING)
 
+# Feature vectors that are too wide to have a column per feature.
 EMBEDDINGS = struct(vec_id=BIGINT, embedding=ArrayType(FloatType()), label=INT)
 
+# Forests imported from elsewhere, one per run. See `Slot` and `ForestModel` for their parts.
 SLOT = struct(feature=STRING, level=STRING, fill=DOUBLE, mean=DOUBLE, scale=DOUBLE)
 _NODE = {"slot": INT, "threshold": DOUBLE, "low": INT, "high": INT, "shares": ArrayType(DOUBLE)}
 FOREST_NODES = struct(tree=INT, node=INT, **_NODE)
@@ -84,7 +91,9 @@ SAVED_MODELS = struct(
     trees=ArrayType(ArrayType(struct(**_NODE))),
 )
 
+# Named groups of runs, each with the model name that its runs are registered under.
 EXPERIMENTS = struct(experiment=STRING, model_name=STRING)
+# One record per training run. Here and below, `seq` gives the order in which things happened.
 RUNS = struct(
     run_id=STRING,
     seq=BIGINT,
@@ -98,6 +107,7 @@ RUNS = struct(
     accuracy=DOUBLE,
     train_acc=DOUBLE,
 )
+# Logging calls that are not merged into the runs yet: one parameter or metric each.
 RUN_LOGS = struct(
     seq=BIGINT,
     run_id=STRING,
@@ -107,12 +117,15 @@ RUN_LOGS = struct(
     param_value=STRING,
     metric_value=DOUBLE,
 )
+# Runs registered under a model name, with versions numbered per model.
 MODEL_VERSIONS = struct(
     seq=BIGINT, model_name=STRING, version=BIGINT, run_id=STRING, model_uri=STRING
 )
+# The log of alias moves. Rows may come late or twice; the highest `seq` is current.
 MODEL_ALIASES = struct(
     seq=BIGINT, model_name=STRING, alias=STRING, version=BIGINT, set_at=TIMESTAMP
 )
+# What runs predicted on their own data. Runs of one experiment share their `row_id` values.
 RUN_PREDICTIONS = struct(
     run_id=STRING,
     row_id=BIGINT,

@@ -40,6 +40,12 @@ def test_top_lists_are_trimmed_before_the_shuffle(explain, name):
     assert re.search(r"row_number\(\), \d+, Partial", explain(name))
 
 
+def test_the_exact_area_reads_the_log_once_and_slices_each_run_by_score(explain):
+    plan = explain("roc_auc")
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1
+    assert re.search(r"rangepartitioning\(run_id.*score", plan)
+
+
 def test_models_that_are_compared_share_one_scan_and_one_trip_to_python(explain):
     plan = explain("production_vs_staging")
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1

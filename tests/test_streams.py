@@ -7,12 +7,16 @@ import pytest
 
 from groveworks.datasets import IRIS, ForestSetting
 from groveworks.errors import RegistryError
+from groveworks.operators.aliases import ALIAS_KEY, current_aliases
+from groveworks.operators.scoring import Scorer
 from groveworks.plans import streams, streams_sql
 from groveworks.plans.catalog import PLANS
 from groveworks.registry import Registry
 from groveworks.sources.schemas import TABLES
+from groveworks.sources.sinks import UpsertTable
 from groveworks.sources.tables import read_output, read_table, stream_table
 from groveworks.streaming import playback, serving, summaries
+from groveworks.streaming.runner import start_query
 from tests import awkward_tables
 from tests.awkward_tables import FRAUD_HEADER, at, body
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -92,6 +96,27 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, output):
     assert stream.query.lastProgress.batchId >= 2
 
 
+def test_a_keyed_table_is_folded_while_the_stream_runs(spark, tmp_path, output):
+    data = GrowingFolder(tmp_path / "data", "model_aliases")
+    for rows in in_thirds("model_aliases"):
+        data.deliver(rows)
+    aliases = current_aliases(stream_table(spark, data.location, "model_aliases", batch_bytes=1))
+    table = UpsertTable(spark, f"{output}/aliases", aliases.schema, ALIAS_KEY, fold_every=1)
+    start_query(aliases, table.upsert, output, mode="update").awaitTermination()
+    assert all("-whole/" in name for name in table.read().inputFiles())
+    assert_matches_sql(table.read(), streams_sql.ALIAS_UPSERT_STREAM, data.location)
+
+
+def test_a_stream_can_be_scored_with_a_forest_of_several_loads(spark, awkward_data, output):
+    scorer = Scorer(Registry(spark, awkward_data).load_run("fraud-a"), load_bytes=1)
+
+    def tally(open_table):
+        return scorer.score(open_table(spark, awkward_data, "incoming_txns")).groupBy("probability")
+
+    stream = summaries.maintain(tally(stream_table).count(), ["probability"], output, "tally")
+    assert_rows(stream.result(), tally(read_table).count())
+
+
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path, output):
     data = GrowingFolder(tmp_path / "data", "run_predictions")
     right, wrong = (("run", row_id, "test", 0, row_id, None, at(0)) for row_id in (0, 1))
