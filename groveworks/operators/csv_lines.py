@@ -39,7 +39,8 @@ def parse_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     columns = dataset.csv_schema
     places = F.array(*(F.array_position("names", dataset.csv_header(c.name)) for c in columns))
     width = F.array_size("names").alias("width")
-    layouts = cut_lineage(_headers(lines).select("file_name", width, places.alias("places")))
+    layouts = _headers(lines).select("file_name", width, places.alias("places"))
+    layouts = cut_lineage(layouts.hint("rebalance"))
     located = join_lookup(_data_lines(lines), layouts, "file_name", "left", spread_by="line_no")
 
     fault = F.when(F.coalesce(F.array_min("places"), F.lit(0)) == 0, BAD_HEADER).when(
@@ -111,7 +112,8 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         F.posexplode_outer("names").alias("place", "column_name"),
     )
     type_name = F.lit(["bigint", "double", "string"])[F.coalesce("breadth", F.lit(1))]
-    return header_cells.dropna().join(summaries, ["file_name", "width", "place"], "left").select(
+    described = header_cells.dropna().join(summaries, ["file_name", "width", "place"], "left")
+    return described.select(
         "file_name",
         (F.col("place") + 1).alias("column_no"),
         "column_name",

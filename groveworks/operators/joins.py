@@ -13,12 +13,7 @@ _ROW_OVERHEAD_BYTES = 64
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str,
-    spread_by: str,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: str
 ) -> DataFrame:
     """Join a table whose `key` may be hot to a lookup with one row per key.
 
@@ -27,7 +22,7 @@ def join_lookup(
     inner or left-sided join type.
     """
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
+    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
 
     hot = F.broadcast(_hot_keys(rows, key))

@@ -6,6 +6,7 @@ use it only on a narrow band of values, or not at all.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 
 from groveworks.functions.numbers import finite_or_null, is_finite
 from groveworks.operators.ordered import with_running_sums
+from groveworks.session import for_sketching
 
 # A sketch of this accuracy misplaces a value by at most 1/accuracy of the rows.
-_SKETCH_ACCURACY = 10_000
+_SKETCH_ACCURACY = 2_000
 # Quantiles that enclose the middle values despite that error, and the most rows between them.
 _BAND = (0.5 - 3 / _SKETCH_ACCURACY, 0.5 + 3 / _SKETCH_ACCURACY)
 _BAND_SHARE = 8 / _SKETCH_ACCURACY
@@ -36,7 +38,7 @@ def grouped_median(rows: DataFrame, groups: Sequence[str], value: str) -> DataFr
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each column, or None without finite values, in two scans."""
-    bands = rows.agg(*map(middle_band, columns)).first()
+    bands = for_sketching(rows).agg(*map(middle_band, columns)).first()
     return medians_within(rows, dict(zip(columns, bands)))
 
 
@@ -50,20 +52,23 @@ def middle_band(column: str) -> Column:
 def medians_within(rows: DataFrame, bands: Mapping[str, Row]) -> dict[str, float | None]:
     """The exact median of each column whose `middle_band` is known.
 
-    All values are clamped to the band, which keeps the median and leaves few distinct values.
+    All values below or above the band are replaced by one extreme number. That keeps the median
+    and leaves few distinct values to order. Should a band have missed the middle, the result lies
+    outside it, and that column is ordered in full.
     """
-    clamped = {
-        name: _clamp(finite_or_null(name), *ends) for name, (count, ends) in bands.items() if count
-    }
-    if not clamped:
+    ends = {name: band.ends for name, band in bands.items() if band.value_count}
+    if not ends:
         return dict.fromkeys(bands)
-    banded = stacked(rows, clamped)
-    if max(count for count, _ in bands.values()) * _BAND_SHARE <= MAX_BAND_VALUES:
+    banded = stacked(rows, {name: _extreme_outside(name, *ends[name]) for name in ends})
+    if max(band.value_count for band in bands.values()) * _BAND_SHARE <= MAX_BAND_VALUES:
         by_feature = _count_copies(banded, ["feature"], "value").groupBy("feature")
-        medians = by_feature.agg(F.percentile("value", 0.5, F.col("copies")))
+        found = dict(by_feature.agg(F.percentile("value", 0.5, F.col("copies"))).collect())
     else:
-        medians = grouped_median(banded, ["feature"], "value")
-    return dict.fromkeys(bands) | dict(medians.collect())
+        found = dict(grouped_median(banded, ["feature"], "value").collect())
+    for name, (low, high) in ends.items():
+        if not low <= found[name] <= high:
+            found[name] = grouped_median(rows, [], name).first().median
+    return dict.fromkeys(bands) | found
 
 
 def estimated_medians(rows: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
@@ -77,7 +82,8 @@ def estimated_medians(rows: DataFrame, columns: Sequence[str], rank_error: float
         )
         for name in columns
     ]
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    sketched = for_sketching(rows).agg(F.array(*summaries).alias("summaries"))
+    return sketched.select(F.inline("summaries"))
 
 
 def stacked(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
@@ -90,5 +96,6 @@ def _count_copies(rows: DataFrame, groups: Sequence[str], value: str) -> DataFra
     return rows.where(is_finite(value)).groupBy(*groups, value).agg(F.count("*").alias("copies"))
 
 
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def _extreme_outside(column: str, low: float, high: float) -> Column:
+    value, extreme = finite_or_null(column), sys.float_info.max
+    return F.when(value < low, -extreme).when(value > high, extreme).otherwise(value)

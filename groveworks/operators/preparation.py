@@ -20,7 +20,7 @@ from groveworks.functions.json_text import json_literal
 from groveworks.functions.numbers import finite_or_null
 from groveworks.operators.medians import medians_within, middle_band, stacked
 from groveworks.operators.ordered import with_rank
-from groveworks.session import collect_bounded, side_by_side
+from groveworks.session import collect_bounded, for_sketching, side_by_side
 from groveworks.sources import files
 from groveworks.sources.sinks import latest_edition
 
@@ -102,7 +102,7 @@ def fit_numeric(rows: DataFrame, features: Sequence[str], fill: bool = True) ->
     """Learn each feature's exact median (if `fill`), then its mean and spread after filling."""
     if not features:
         return []
-    summary = rows.agg(
+    summary = for_sketching(rows).agg(
         F.count("*"),
         F.array(*(moments(finite_or_null(name)) for name in features)),
         F.array(*(middle_band(name) for name in features if fill)),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from groveworks.functions.json_text import json_literal
 from groveworks.functions.numbers import ratio
 from groveworks.operators.ordered import SLICE, earlier_slices, with_running_sums, with_slice
+from groveworks.session import for_sketching
 
 _CLASSES = {"positives": 1, "negatives": 0}
 
@@ -65,7 +66,7 @@ def estimated_roc_auc(scores: DataFrame, groups: Sequence[str], max_error: float
         score = F.when(F.col("label") == label, F.col("score"))
         summaries.append(F.count(score).alias(f"all_{name}"))
         summaries.append(F.percentile_approx(score, places, accuracy).alias(f"sketched_{name}"))
-    sketched = scores.groupBy(*groups).agg(*summaries)
+    sketched = for_sketching(scores).groupBy(*groups).agg(*summaries)
 
     kept = [*groups, "all_positives", "all_negatives"]
     both = F.concat("sketched_negatives", "sketched_positives")

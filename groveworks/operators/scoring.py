@@ -40,12 +40,12 @@ class Scorer:
     and broadcast once, when it is created.
     """
 
-    def __init__(self, *models: ForestModel, load_bytes: int = LOAD_BYTES) -> None:
+    def __init__(self, *models: ForestModel, load_bytes: int | None = None) -> None:
         if len({model.class_count for model in models}) > 1:
             raise ValueError("the models of one scorer must have the same classes")
         self._models = models
         self._class_count = models[0].class_count if models else 1
-        self._loads = plan_loads(models, load_bytes)
+        self._loads = plan_loads(models, load_bytes or LOAD_BYTES)
         self._resident = self._broadcast(self._loads[0]) if len(self._loads) == 1 else None
 
     def score(self, rows: DataFrame, model_no: Column | None = None, prefix: str = "") -> DataFrame:

@@ -125,7 +125,7 @@ def _cut_offs(digests: DataFrame, test_share: Fraction, slack: float) -> dict[Ha
         lengths = {stratum: bucket.next_length for stratum, bucket in unsettled.items()}
         digests = digests.where(F.col("digest").startswith(_per_stratum(stratum_column, prefixes)))
         if min(lengths.values()) < DIGEST_LENGTH:
-            digests = cut_lineage(digests)
+            digests = cut_lineage(digests.hint("rebalance"))
         histograms = _prefix_histograms(digests, _per_stratum(stratum_column, lengths))
         for stratum, bucket in unsettled.items():
             buckets[stratum] = _bucket_holding(histograms[stratum], bucket.wanted)

@@ -18,6 +18,9 @@ from groveworks.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The most tasks whose sketches or histograms one other task may have to merge.
+MAX_FAN_IN = 20_000
+
 _MAX_SPREAD = 8
 
 _DEFAULTS = {
@@ -79,7 +82,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly per-row work; leave a large one alone.
+    """Deal a small scan out to all cores before costly per-row work; leave a large one alone.
 
     A small Parquet file is one task however many cores are idle. Large inputs have enough splits.
     """
@@ -88,6 +91,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(cores, splits * _MAX_SPREAD)) if 0 < splits <= cores else rows
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Let each task read several splits of a very large input, so that few sketches are merged.
+
+    Every task emits a sketch per group, and all sketches of a group meet in one task.
+    """
+    return rows.coalesce(MAX_FAN_IN)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the length of a `with` block."""

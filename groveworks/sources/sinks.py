@@ -24,6 +24,7 @@ from groveworks.sources.schemas import as_struct
 _EDITION = re.compile(r"v\d{6}")
 _ROUTE = "route_no"
 _BATCH = "upsert_batch"
+_KEYS = "_keys.json"
 
 
 def publish(rows: DataFrame, location: str) -> bool:
@@ -167,11 +168,20 @@ class UpsertTable:
         stamped = StructType([*self.schema, StructField(_BATCH, LongType())])
         self._journal = Journal(spark, location, stamped)
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, location: str) -> UpsertTable | None:
+        """Open a table by what it has stored about itself; None if `location` holds no such."""
+        if not files.exists(spark, f"{location}/{_KEYS}"):
+            return None
+        stored = spark.read.parquet(location, recursiveFileLookup=True).drop(_BATCH)
+        return cls(spark, location, stored.schema, files.read_json(spark, f"{location}/{_KEYS}"))
+
     def upsert(self, changes: DataFrame, batch_id: int) -> bool:
         """Apply `changes`, one row per key, unless this batch was applied before."""
         part = batch_part(batch_id)
         if self._journal.has(part) or self._journal.has(part + self._WHOLE):
             return False
+        files.remember(self._journal.spark, f"{self._journal.location}/{_KEYS}", self._keys)
         changes = changes.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias(_BATCH))
         if self._fold_every and len(live := self._live_parts()) >= self._fold_every:
             whole = self._latest(changes.unionByName(self._journal.read(live)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from groveworks.sources import files, schemas
-from groveworks.sources.sinks import latest_edition
+from groveworks.sources.sinks import UpsertTable, latest_edition
 
 BATCH_BYTES = 256 << 30
 
@@ -22,7 +22,9 @@ def read_parquet(spark: SparkSession, location: str, schema: StructType) -> Data
 
 
 def read_output(spark: SparkSession, location: str) -> DataFrame:
-    """Read a table that a job wrote or appended to, with the columns that its files have."""
+    """Read the current rows of any table that a job wrote, appended to or upserted into."""
+    if keyed := UpsertTable.found_at(spark, location):
+        return keyed.read()
     return spark.read.parquet(latest_edition(spark, files.required(spark, location)))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from groveworks.datasets import Dataset
 from groveworks.operators.aliases import PRODUCTION, STAGING
 from groveworks.registry import Registry
+from groveworks.session import for_sketching
 from groveworks.sources import files
 from groveworks.sources.sinks import Journal
 from groveworks.sources.tables import stream_parquet
@@ -88,7 +89,7 @@ def _deliver(rows: DataFrame, inbox: str, stage: int) -> DataFrame:
 
 def _borders(rows: DataFrame, order: Column, stages: int) -> list[int]:
     shares = [stage / stages for stage in range(1, stages + 1)]
-    return (rows.agg(F.percentile_approx(order, shares)).first()[0] or [])[:-1]
+    return (for_sketching(rows).agg(F.percentile_approx(order, shares)).first()[0] or [])[:-1]
 
 
 def _stage_of(order: Column, borders: Sequence[int]) -> Column:

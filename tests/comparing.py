@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -11,11 +13,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from groveworks.plans.catalog import PLANS
 from groveworks.sources.schemas import TABLES
 
 TOLERANCE = 1e-9
 
 
+def _statements() -> dict[str, str]:
+    found = {}
+    for name, plan in PLANS.items():
+        if find_spec(beside := f"{plan.__module__}_sql"):
+            found[name] = getattr(import_module(beside), name.upper(), None)
+    return {name: sql for name, sql in found.items() if sql}
+
+
+PLAN_SQL = _statements()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder, which are views under their names."""
     with duckdb.connect() as connection:

@@ -103,8 +103,7 @@ def test_serving_a_table(spark, groveworks, awkward_data, output, command):
 def test_scoring_a_table(spark, groveworks, awkward_data, output, command):
     locations = f"--input {awkward_data}/incoming_txns.parquet --registry {awkward_data}"
     groveworks(f"{command} {locations} --output {output}")
-    scores = read_output(spark, f"{output}/scores")
-    assert_matches_sql(scores[scores.columns[:5]], SCORE_INCOMING_TXNS, awkward_data)
+    assert_matches_sql(read_output(spark, f"{output}/scores"), SCORE_INCOMING_TXNS, awkward_data)
 
 
 def test_listing_and_running_plans(spark, groveworks, awkward_data, output):

@@ -47,15 +47,17 @@ def probabilities(scored):
 
 
 def test_a_sweep_grows_each_tree_once_and_only_as_deep_as_needed():
-    depths = [30, 30, 20, 20, 20, 20]
-    weighted = [Grove(True, range(50 * n, 50 * n + 50), depth) for n, depth in enumerate(depths)]
-    assert plan_groves(FRAUD.settings, 10_000) == [*weighted, Grove(False, range(50), 5)]
+    assert plan_groves(FRAUD.settings, 10_000) == [
+        *(Grove(True, range(first, first + 25), 30) for first in range(0, 100, 25)),
+        *(Grove(True, range(first, first + 50), 20) for first in range(100, 300, 50)),
+        Grove(False, range(50), 5),
+    ]
 
 
 def test_groves_of_deep_trees_shrink_as_data_grows():
     groves = plan_groves([ForestSetting(20), ForestSetting(90, 4)], 10**12)
     assert [tree for grove in groves for tree in grove.trees] == list(range(90))
-    assert [len(grove.trees) for grove in groves] == [8, 8, 8, 50, 16]
+    assert [len(grove.trees) for grove in groves] == [7, 7, 6, 35, 35]
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from groveworks.operators import joins
 from groveworks.operators.joins import BROADCAST_BYTES, join_as_of, join_lookup
 from groveworks.sources.literal import literal_rows
 from tests.comparing import assert_rows
@@ -23,15 +24,17 @@ def sides(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES])
-def test_lookup_equals_a_plain_join(sides, how, broadcast_bytes):
+def test_lookup_equals_a_plain_join(sides, monkeypatch, how, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     rows, lookup = sides
-    joined = join_lookup(rows, lookup, "key", how, "row_no", broadcast_bytes)
+    joined = join_lookup(rows, lookup, "key", how, "row_no")
     assert_rows(joined, rows.join(lookup, "key", how))
 
 
-def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(sides, configure):
+def test_a_hot_key_is_spread_when_the_lookup_is_too_large(sides, configure, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    joined = join_lookup(*sides, "key", "inner", "row_no", broadcast_bytes=0)
+    joined = join_lookup(*sides, "key", "inner", "row_no")
     tasks = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
     assert max(tasks.values()) < 900
 

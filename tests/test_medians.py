@@ -5,6 +5,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import Row
 
 from groveworks.operators import medians
 from groveworks.sources.literal import literal_rows
@@ -46,6 +47,15 @@ def test_exact_medians_with_a_band_of_any_size(table, columns, monkeypatch, max_
     assert medians.exact_medians(table, list(columns)) == expected
 
 
+def test_a_band_that_misses_the_middle_still_gives_the_exact_median(table, columns):
+    bands = {
+        "skewed": Row(value_count=SIZE, ends=sorted(columns["skewed"])[:2]),
+        "two_halves": Row(value_count=SIZE, ends=[5.0, 5.0]),
+    }
+    expected = {name: statistics.median(columns[name]) for name in bands}
+    assert medians.medians_within(table, bands) == expected
+
+
 def test_estimated_medians_keep_their_rank_error(table, columns):
     estimates = medians.estimated_medians(table, list(columns), rank_error=0.001).collect()
     assert [row.feature for row in estimates] == list(columns)

@@ -2,27 +2,13 @@
 
 from __future__ import annotations
 
-import importlib
-
 import pytest
 
 from groveworks.plans import training
 from groveworks.plans.catalog import PLANS
 from groveworks.session import JobPool
 from tests import awkward_tables
-from tests.comparing import assert_matches_sql
-
-
-def _statements() -> dict[str, str]:
-    found = {}
-    for name, plan in PLANS.items():
-        if plan.__module__ != training.__name__:
-            statements = importlib.import_module(f"{plan.__module__}_sql")
-            found[name] = getattr(statements, name.upper(), None)
-    return {name: sql for name, sql in found.items() if sql}
-
-
-SQL = _statements()
+from tests.comparing import PLAN_SQL, assert_matches_sql
 
 
 @pytest.fixture(scope="module")
@@ -39,26 +25,26 @@ def comparisons(spark, request):
     data_dir = request.getfixturevalue(request.param)
 
     def compare(name: str) -> None:
-        assert_matches_sql(PLANS[name](spark, data_dir), SQL[name], data_dir)
+        assert_matches_sql(PLANS[name](spark, data_dir), PLAN_SQL[name], data_dir)
 
     selected = {item.name for item in request.session.items}
     with JobPool(spark, 4) as pool:
         yield {
             name: pool.submit(compare, name)
-            for name in SQL
+            for name in PLAN_SQL
             if f"test_plan_matches_its_sql[{request.param}-{name}]" in selected
         }
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SQL)
+@pytest.mark.parametrize("name", PLAN_SQL)
 def test_plan_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
 def test_only_trained_estimated_and_random_results_lack_sql():
     trained = {name for name, plan in PLANS.items() if plan.__module__ == training.__name__}
-    assert set(PLANS) - set(SQL) - trained == {
+    assert set(PLANS) - set(PLAN_SQL) - trained == {
         "approximate_medians",
         "continuous_retrain_and_serve",
         "production_accuracy_sampled",

@@ -51,6 +51,12 @@ def test_only_inputs_with_few_partitions_are_spread(spark):
     assert session.spread(large) is large
 
 
+def test_only_inputs_with_very_many_partitions_are_merged_for_sketching(spark, monkeypatch):
+    monkeypatch.setattr(session, "MAX_FAN_IN", 5)
+    inputs = (spark.range(99, numPartitions=count) for count in (3, 50))
+    assert [session.for_sketching(rows).rdd.getNumPartitions() for rows in inputs] == [3, 5]
+
+
 def test_steps_side_by_side_keep_their_order_and_raise_their_errors(spark):
     assert session.side_by_side(spark, spark.range(2).count, lambda: "b") == [2, "b"]
     with pytest.raises(ZeroDivisionError):

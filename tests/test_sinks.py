@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from groveworks.sources import files
 from groveworks.sources.literal import literal_rows
 from groveworks.sources.sinks import Journal, UpsertTable, append_routed, write_table, write_tables
-from groveworks.sources.tables import read_parquet
+from groveworks.sources.tables import read_output, read_parquet
 from tests.comparing import assert_rows
 from tests.crashing import crash_before_publishing
 
@@ -81,3 +81,4 @@ def test_upserts_act_like_a_dictionary(spark, frame, output, fold_every):
         assert not table.upsert(frame((1, "replayed")), batch_id)
         expected |= changes
         assert_rows(table.read(), expected.items())
+    assert_rows(read_output(spark, output), expected.items())
