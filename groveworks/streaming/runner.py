@@ -33,6 +33,8 @@ class RunningStream:
 
     def catch_up(self) -> None:
         """Wait until a query that keeps running has handled the input that exists now."""
+        # The first wait can be ended by a look for new files that began before this call.
+        self.query.processAllAvailable()
         self.query.processAllAvailable()
 
     def result(self) -> DataFrame:
