@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 
@@ -110,3 +111,16 @@ def test_listing_and_running_plans(spark, groveworks, awkward_data, output):
     assert [line.partition(": ")[0] for line in groveworks("plans").splitlines()] == list(PLANS)
     groveworks(f"run run_leaderboard --data {awkward_data} --output {output}")
     assert_matches_sql(read_output(spark, f"{output}/result"), RUN_LEADERBOARD, awkward_data)
+
+
+def test_spark_settings_are_passed_on(spark, groveworks, monkeypatch, output):
+    build_session = Mock(return_value=spark)
+    monkeypatch.setattr(cli, "build_session", build_session)
+    groveworks(f"status iris --registry {output} --conf a.b=1 --conf c=-Dx=y", status=1)
+    assert build_session.call_args.kwargs["settings"] == {"a.b": "1", "c": "-Dx=y"}
+
+
+def test_an_unknown_setting_is_reported_with_the_known_ones(groveworks, awkward_data, caplog):
+    locations = f"--input unused --registry {awkward_data} --output unused"
+    groveworks(f"challenge iris --setting n7_d7 {locations}", status=1)
+    assert "n9_d3" in caplog.text
