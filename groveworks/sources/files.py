@@ -72,6 +72,25 @@ def scratch(spark: SparkSession, folder: str, prefix: str = "scratch") -> Iterat
         system.delete(path, True)
 
 
+class OwnFolders:
+    """Hands out new, random names in a folder, and can remove those and no others."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        self._made: dict[str, str] = {}
+
+    def new(self, prefix: str) -> str:
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._made[name] = f"{self._folder}/{name}"
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove what was written under a name from `new`; leave anything else alone."""
+        if location := self._made.pop(name, None):
+            system, path = _resolve(self._spark, location)
+            system.delete(path, True)
+
+
 def staging(spark: SparkSession, beside: str) -> AbstractContextManager[str]:
     """A hidden `scratch` location to build something in before moving it into place.
 
