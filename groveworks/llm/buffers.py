@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 BATCH_BYTES = 1 << 20
 SPACES = b" \t\n\v\f\r"
 
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# An odd multiplier that spreads bits well: 2**64 over the golden ratio.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def byte_class(members: Iterable[int]) -> bytes:
@@ -48,6 +49,12 @@ def unflatten(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def binary_rows(matrix: np.ndarray) -> pa.Array:
+    """The bytes of each row of a matrix."""
+    offsets = np.arange(len(matrix) + 1) * matrix.shape[1] * matrix.itemsize
+    return unflatten(matrix.ravel().view(np.uint8), offsets).cast(pa.binary())
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
@@ -114,6 +121,18 @@ def group_offsets(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.unique(np.concatenate([run_offsets(code) for code in codes]))
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Move the borders of sorted batches so that none divides a group. Groups must be bounded."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        last = group_offsets(rows, [key])[-2]
+        held = [rows[last:]]
+        if last:
+            yield rows[:last]
+    yield from held
+
+
 def word_spans(
     data: np.ndarray, offsets: np.ndarray, letters: bytes = NOT_SPACE
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,7 +170,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     def hashed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
         left = left.astype(np.uint64)
         surplus = np.uint64(64) - np.uint64(8) * np.minimum(left, np.uint64(8))
-        return mix((blocks[at] << surplus) + left * _GOLDEN)
+        return mix((blocks[at] << surplus) + left * GOLDEN)
 
     hashes = hashed(starts, lengths)
     long = np.flatnonzero(lengths > 8)
@@ -163,7 +182,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 
 def extend_hashes(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The hashes of sequences after one more value is appended to each."""
-    return mix(hashes * _GOLDEN + values.astype(np.uint64, copy=False))
+    return mix(hashes * GOLDEN + values.astype(np.uint64, copy=False))
 
 
 def gram_hashes(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -178,3 +197,24 @@ def gram_hashes(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndar
 
 def is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     return pc.is_in(pa.array(values), pa.array(others)).to_numpy(zero_copy_only=False)
+
+
+def partial_counts(
+    arrays: Iterable[np.ndarray], name: str, max_values: int = 1 << 21
+) -> Iterator[pa.RecordBatch]:
+    """Count values within a task, as columns `name` and `n`, letting go at `max_values`."""
+    values = counts = np.empty(0, np.int64)
+    for array in arrays:
+        more = np.unique(array, return_counts=True)
+        values, counts = sum_by_value(*map(np.concatenate, zip((values, counts), more)))
+        if len(values) >= max_values:
+            yield pa.record_batch({name: values, "n": counts})
+            values = counts = np.empty(0, np.int64)
+    yield pa.record_batch({name: values, "n": counts})
+
+
+def sum_by_value(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order and the total weight of each; fastest on a few sorted runs."""
+    order = np.argsort(values, kind="stable")
+    firsts = run_offsets(values[order])[:-1]
+    return values[order[firsts]], np.add.reduceat(weights[order], firsts)

@@ -79,7 +79,7 @@ def judge_urls(
     """
     reputation = cut_lineage(host_reputation(pages, outcomes, confidence, suffixes))
     located = pages.select(F.struct("*").alias("row"), url_host().alias("host"))
-    rated = join_lookup(located, reputation, "host", "left", spread_by="row")
+    rated = join_lookup(located, reputation, "host", "left", spread_by="row.url")
     row = F.col("row").withField("path", url_path("row.url"))
     for name in reputation.columns:
         row = row.withField(name, F.col(name))
