@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groveworks.llm import quality_rules
+from groveworks.llm.decontamination import find_contamination
+from groveworks.llm.jaccard_join import similarity_classes
 from groveworks.llm.line_dedup import drop_repeated_lines
+from groveworks.llm.lm_scoring import every_tenth_id, score_documents
 from groveworks.llm.packing import pack_documents
+from groveworks.llm.suffix_dedup import remove_repeats
 from groveworks.llm.tables import read_corpus_table
 from groveworks.llm.token_counts import count_tokens
 from groveworks.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, url_path
@@ -42,6 +46,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte repeats, and a digest of what remains."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        *("doc_id", "n_bytes", "n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 1,024 tokens."""
     return pack_documents(read_corpus_table(spark, data_dir, "documents")).drop("ids")
@@ -54,6 +67,17 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item with at most a fifth of its words edited."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return find_contamination(_texts(spark, data_dir), benchmark)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class and number of links of every document, at a Jaccard of 0.8 on five-word grams."""
+    return similarity_classes(_texts(spark, data_dir))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of every document, whether it fails the base policy, and the latest verdict."""
     ledger = quality_rules.quality_ledger(_texts(spark, data_dir))
@@ -68,5 +92,10 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     return drop_repeated_lines(docs.select("doc_id", "text"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unigram and context-mixing scores of every document, learned from nine in ten."""
+    return score_documents(_texts(spark, data_dir), every_tenth_id())
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
