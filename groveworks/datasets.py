@@ -29,7 +29,7 @@ class ForestSetting:
 
     Attributes:
         n_estimators: number of trees.
-        max_depth: depth limit, or None for no limit.
+        max_depth: depth limit of at most 30, or None for no limit.
         min_samples_split: a node with fewer rows is not split.
         class_weight: None, `BALANCED` (inverse to the class sizes of the training rows) or
             `BALANCED_SUBSAMPLE` (inverse to those of each tree's bootstrap sample).
@@ -60,6 +60,30 @@ class ForestSetting:
         return self.class_weight is not None
 
 
+@dataclass(frozen=True)
+class Learner:
+    """What bounds the cost of growing any forest of a dataset. It is stored with every model.
+
+    Attributes:
+        max_training_rows: from more rows than this, trees learn from a sample of this size, drawn
+            by key hash in proportion by class; None to use all rows. Preparation, measuring and
+            scoring always use all their rows.
+        max_bins: a number's thresholds are chosen among this many of its quantiles.
+        trees_per_sample: under `BALANCED_SUBSAMPLE`, so many trees grow on each bootstrap sample,
+            with their own random features. Each sample takes a fit of its own; 1 shares nothing.
+    """
+
+    max_training_rows: int | None = 2_000_000
+    max_bins: int = 64
+    trees_per_sample: int = 10
+
+    def __post_init__(self) -> None:
+        if self.max_training_rows is not None and self.max_training_rows < 1:
+            raise ValueError("max_training_rows must be positive, or None for all rows")
+        if self.max_bins < 2 or self.trees_per_sample < 1:
+            raise ValueError("max_bins must be at least 2 and trees_per_sample at least 1")
+
+
 @dataclass(frozen=True)
 class Dataset:
     """The column roles of one classification problem.
@@ -78,6 +102,7 @@ class Dataset:
         model_name: name that models are registered under.
         settings: the forests that a sweep compares.
         csv_headers: CSV header of the columns that exports name differently.
+        learner: the bounds under which its forests are grown.
     """
 
     name: str
@@ -93,6 +118,7 @@ class Dataset:
     model_name: str
     settings: tuple[ForestSetting, ...]
     csv_headers: Mapping[str, str] = field(default_factory=dict)
+    learner: Learner = Learner()
 
     @property
     def features(self) -> tuple[str, ...]:

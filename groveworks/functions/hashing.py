@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +12,9 @@ from groveworks.functions.numbers import as_column
 
 DIGEST_LENGTH = 32
 
+# The distribution function of a Poisson count with mean 1, as far as it differs from 1 by 1e-9.
+_POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(11)))
+
 
 def seeded_digest(key: Column | str, seed: int) -> Column:
     """The hexadecimal MD5 of `<seed>|<key>`: a shuffled order that any SQL engine can repeat."""
@@ -23,3 +29,12 @@ def seeded_bucket(key: Column | str, seed: int, buckets: int) -> Column:
 def seeded_uniform(seed: int, *keys: Column | str) -> Column:
     """A double spread evenly over [0, 1)."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(1 << 53)
+
+
+def seeded_poisson(seed: int, key: Column | str) -> Column:
+    """How often a row is drawn into a bootstrap sample: a Poisson count with mean 1, as a double."""
+    uniform = seeded_uniform(seed, key)
+    draws = F.when(uniform < _POISSON_STEPS[0], 0.0)
+    for count, step in enumerate(_POISSON_STEPS[1:], 1):
+        draws = draws.when(uniform < step, float(count))
+    return draws.otherwise(float(len(_POISSON_STEPS)))

@@ -20,7 +20,7 @@ from groveworks.operators import metrics
 from groveworks.operators.aliases import PRODUCTION
 from groveworks.operators.scoring import score
 from groveworks.operators.selection import complete_numeric_rows
-from groveworks.operators.splitting import hold_out, is_test
+from groveworks.operators.splitting import hold_out, is_test, kept_at_hand
 from groveworks.registry import Registry
 from groveworks.session import side_by_side, spread
 from groveworks.sources import files
@@ -49,7 +49,7 @@ class Promotion(NamedTuple):
         )
 
 
-class _Holder(NamedTuple):
+class Holder(NamedTuple):
     """A version that holds the production alias at some point."""
 
     version: int
@@ -64,7 +64,8 @@ def promote_best(
 
     Only the new runs compete.
     """
-    sweep = run_sweep(split, dataset, dataset.settings, registry, operation)
+    with kept_at_hand(split) as split:
+        sweep = run_sweep(split, dataset, dataset.settings, registry, operation)
     version = registry.register(dataset.model_name, sweep.best.run_id, operation)
     registry.set_alias(dataset.model_name, PRODUCTION, version, operation)
     return Promotion(sweep, version)
@@ -91,10 +92,10 @@ def challenge_production(
     """Train and register a forest; promote it only if it beats production on the same test rows."""
     spark = registry.spark
     operation = files.job_id(spark, output)
-    split = hold_out(rows, dataset)
-    old = _incumbent(split.where(is_test()), dataset, dataset.model_name, registry, output)
+    with kept_at_hand(hold_out(rows, dataset)) as split:
+        old = incumbent(split.where(is_test()), dataset, dataset.model_name, registry, output)
+        sweep = run_sweep(split, dataset, [setting], registry, operation)
 
-    sweep = run_sweep(split, dataset, [setting], registry, operation)
     new_version = registry.register(dataset.model_name, sweep.best.run_id, operation)
     promoted = sweep.best.accuracy > old.accuracy
     if promoted:
@@ -124,24 +125,24 @@ def rehearse_rollback(
     """
     spark = registry.spark
     operation = files.job_id(spark, output)
-    ranking, incumbent = side_by_side(
+    ranking, before = side_by_side(
         spark,
         lambda: _ranking(registry, experiment, f"{output}/ranking"),
-        lambda: _incumbent(dataset.labelled(rows), dataset, model_name, registry, output),
+        lambda: incumbent(spread(dataset.labelled(rows)), dataset, model_name, registry, output),
     )
     log.info("%s has %d valid runs, listed in %s/ranking", experiment, ranking.count(), output)
 
-    states = {"before": incumbent}
+    states = {"before": before}
     leaders = ranking.where(F.col("rank_no") <= 2).orderBy("rank_no").take(2)
     if len(leaders) == 2:
         best, second = leaders
         target = registry.first_version_of(model_name, best.run_id)
         version = registry.register(model_name, second.run_id, operation)
         registry.set_alias(model_name, PRODUCTION, version, f"{operation}-promote")
-        states["promoted"] = _Holder(version, second.run_id, second.accuracy)
+        states["promoted"] = Holder(version, second.run_id, second.accuracy)
         if target is not None:
             registry.set_alias(model_name, PRODUCTION, target, f"{operation}-roll-back")
-            states["rolled_back"] = _Holder(target, best.run_id, best.accuracy)
+            states["rolled_back"] = Holder(target, best.run_id, best.accuracy)
 
     steps = [(number, state, *holder) for number, (state, holder) in enumerate(states.items(), 1)]
     stored = write_records(spark, steps, _STATE_SCHEMA, f"{output}/states")
@@ -153,18 +154,18 @@ def rehearse_rollback(
     return stored
 
 
-def _incumbent(
+def incumbent(
     labelled: DataFrame, dataset: Dataset, model_name: str, registry: Registry, output: str
-) -> _Holder:
+) -> Holder:
     """Measure the production model and note it down, since a restart may find the alias moved."""
     note = f"{output}/incumbent.json"
     if not files.exists(registry.spark, note):
         live = registry.load_alias(model_name)
-        scored = score(spread(labelled), live.model)
+        scored = score(labelled, live.model)
         measured = metrics.accuracy(scored, label=dataset.label).first()
-        holder = _Holder(live.version, live.run_id, measured.accuracy)
+        holder = Holder(live.version, live.run_id, measured.accuracy)
         files.write_json(registry.spark, note, holder._asdict())
-    return _Holder(**files.read_json(registry.spark, note))
+    return Holder(**files.read_json(registry.spark, note))
 
 
 def _ranking(registry: Registry, experiment: str, location: str) -> DataFrame:

@@ -23,9 +23,9 @@ from groveworks.operators.model import ForestModel
 from groveworks.operators.profiling import dataset_profile
 from groveworks.operators.scoring import Scorer, score, score_with_each
 from groveworks.operators.serving import fraud_verdict
-from groveworks.operators.splitting import hold_out, is_test, is_train
+from groveworks.operators.splitting import hold_out, is_test, is_train, kept_at_hand
 from groveworks.registry import Registry, Run
-from groveworks.session import side_by_side, spread
+from groveworks.session import side_by_side
 from groveworks.sources import files, schemas
 from groveworks.sources.literal import literal_rows
 from groveworks.sources.sinks import write_table
@@ -87,10 +87,11 @@ def run_sweep(
     """Train, save, measure and record each setting on a split that has rows on both sides.
 
     The forests share one preparation and are measured in one scan. Run ids follow from
-    `operation`, which is how a repeated call finds its finished work.
+    `operation`, which is how a repeated call finds its finished work. The split is read several
+    times, so it should be `kept_at_hand`.
     """
     started_at = datetime.now(timezone.utc)
-    planned = {_run_id(operation, *numbered): numbered[1] for numbered in enumerate(settings)}
+    planned = _planned_runs(operation, settings)
     models, sizes, recorded, _ = side_by_side(
         split.sparkSession,
         lambda: train_forests(split.where(is_train()), dataset, planned, registry.models_folder),
@@ -100,7 +101,7 @@ def run_sweep(
     )
 
     if unrecorded := {run: model for run, model in models.items() if run not in recorded}:
-        scored = score_with_each(spread(split), unrecorded, "run_id")
+        scored = score_with_each(split, unrecorded, "run_id")
         measured = metrics.accuracy_by_split(scored, ["run_id"], dataset.label).collect()
         for row in measured:
             recorded[row.run_id] = Run(row.run_id, planned[row.run_id], row.accuracy, row.train_acc)
@@ -138,33 +139,47 @@ def sweep_fraud(transactions: DataFrame, output: str, dataset: Dataset = FRAUD)
         lambda: hold_out(transactions, dataset),
         lambda: _write_profile(transactions, dataset, output),
     )
-    sweep = sweep_into(split, dataset, output)
-
-    best = Scorer(sweep.load_best())
-    lines = evaluation.model_report(best.score(spread(split.where(is_test()))), dataset)
-    run_name = F.lit(sweep.best.setting.name).alias("run_name")
-    named = lines.select("line", run_name, *lines.drop("line").columns)
-    examples = score_examples(spark, best, [SUSPICIOUS_EXAMPLE, EVERYDAY_EXAMPLE])
-    test_report, _ = side_by_side(
-        spark,
-        lambda: write_table(named, f"{output}/test_report"),
-        lambda: write_table(examples, f"{output}/example_predictions"),
-    )
+    with kept_at_hand(split) as split:
+        sweep = sweep_into(split, dataset, output)
+        best = Scorer(sweep.load_best())
+        examples = score_examples(spark, best, [SUSPICIOUS_EXAMPLE, EVERYDAY_EXAMPLE])
+        test_report, _ = side_by_side(
+            spark,
+            lambda: _write_test_report(split, dataset, best, sweep.best.setting, output),
+            lambda: write_table(examples, f"{output}/example_predictions"),
+        )
 
     area = F.when(F.col("is_best"), F.lit(test_report.first().roc_auc).cast("double"))
     summary = write_table(sweep.summary().withColumn("roc_auc", area), f"{output}/summary")
     return FraudSweep(summary, test_report)
 
 
+def report_best_forest(rows: DataFrame, dataset: Dataset, output: str) -> DataFrame:
+    """Train and save the forests of a sweep, and write the `test_report` of the most accurate.
+
+    Unlike a full sweep this scores no training rows and records no runs. Both keep their models in
+    the same place, so whichever runs second in `output` trains nothing.
+    """
+    spark = rows.sparkSession
+    planned = _planned_runs(files.job_id(spark, output), dataset.settings)
+    folder = Registry(spark, f"{output}/registry").models_folder
+    with kept_at_hand(hold_out(rows, dataset)) as split:
+        models = train_forests(split.where(is_train()), dataset, planned, folder)
+        scored = score_with_each(split.where(is_test()), models, "run_id")
+        measured = metrics.accuracy(scored, ["run_id"], dataset.label)
+        best = max(planned, key=dict(measured["run_id", "correct_rows"].collect()).get)
+        return _write_test_report(split, dataset, Scorer(models[best]), planned[best], output)
+
+
 def sweep_with_preview(rows: DataFrame, dataset: Dataset, output: str) -> DataFrame:
     """Sweep, then write a `preview` of the reloaded best model on the first few test rows.
 
     Returns the `summary` of the runs, which is written too.
     """
-    split = hold_out(rows, dataset)
-    sweep = sweep_into(split, dataset, output)
-    test = split.where(is_test()).drop("split").orderBy(dataset.key)
-    first_rows = literal_rows(rows.sparkSession, test.take(PREVIEW_ROWS), test.schema)
+    with kept_at_hand(hold_out(rows, dataset)) as split:
+        sweep = sweep_into(split, dataset, output)
+        test = split.where(is_test()).drop("split").orderBy(dataset.key)
+        first_rows = literal_rows(rows.sparkSession, test.take(PREVIEW_ROWS), test.schema)
     preview = write_table(score(first_rows, sweep.load_best()), f"{output}/preview")
     for key, prediction, label in preview[dataset.key, "prediction", dataset.label].collect():
         log.info("row %s: predicted %d, labelled %d", key, prediction, label)
@@ -185,5 +200,17 @@ def _write_profile(transactions: DataFrame, dataset: Dataset, output: str) -> No
     log.info("%d rows, %d features, %s fraud", *figures)
 
 
-def _run_id(operation: str, place: int, setting: ForestSetting) -> str:
-    return hashlib.sha256(f"{operation}|{place}|{setting}".encode()).hexdigest()[:32]
+def _write_test_report(
+    split: DataFrame, dataset: Dataset, scorer: Scorer, setting: ForestSetting, output: str
+) -> DataFrame:
+    lines = evaluation.model_report(scorer.score(split.where(is_test())), dataset)
+    named = lines.select("line", F.lit(setting.name).alias("run_name"), *lines.drop("line").columns)
+    return write_table(named, f"{output}/test_report")
+
+
+def _planned_runs(operation: str, settings: Sequence[ForestSetting]) -> dict[str, ForestSetting]:
+    """The settings by the ids that their runs have in this operation."""
+    return {
+        hashlib.sha256(f"{operation}|{place}|{setting}".encode()).hexdigest()[:32]: setting
+        for place, setting in enumerate(settings)
+    }

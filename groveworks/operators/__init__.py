@@ -2,7 +2,8 @@
 
 from pyspark import cloudpickle
 
-from groveworks.operators import trees
+from groveworks.operators import scans, trees, voting
 
-# Sends the module's code along with the tasks that use it.
-cloudpickle.register_pickle_by_value(trees)
+# Sends the modules' code along with the tasks that use it.
+for _module in (scans, trees, voting):
+    cloudpickle.register_pickle_by_value(_module)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,8 @@ from groveworks.sources.sinks import latest_edition
 
 MAX_OPEN_MODELS = 10_000
 
+_SHARD_TREES = 50
+
 
 @dataclass(frozen=True)
 class ForestModel:
@@ -32,6 +36,9 @@ class ForestModel:
             node leads to `low` if its `slot` is at most `threshold`, else to `high`. A leaf has
             `shares`, one per class.
         setting: how it was grown; None for an imported model.
+        learner: the dataset's `Learner` at the time, the `seed`, and the number of `rows` that the
+            trees learned from; None for an imported model.
+        location: the folder that it was loaded from, if any.
     """
 
     dataset: str
@@ -40,12 +47,13 @@ class ForestModel:
     tree_sizes: tuple[int, ...]
     nodes: DataFrame
     setting: ForestSetting | None = None
+    learner: Mapping[str, int | None] | None = None
+    location: str | None = None
 
     def save(self, location: str) -> ForestModel:
         """Write a copy of the model to a new folder and return that copy."""
-        return write_model(
-            location, self.nodes, self.dataset, self.class_count, self.preparation, self.setting
-        )
+        outline = (self.dataset, self.class_count, self.preparation, self.setting, self.learner)
+        return write_model(location, self.nodes, len(self.tree_sizes), *outline)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> ForestModel:
@@ -61,26 +69,36 @@ class ForestModel:
             tree_sizes=tuple(manifest["tree_sizes"]),
             nodes=spark.read.schema(schemas.FOREST_NODES).parquet(f"{location}/nodes"),
             setting=ForestSetting(**manifest["setting"]) if manifest["setting"] else None,
+            learner=manifest.get("learner"),
+            location=location,
         )
 
 
 def write_model(
     location: str,
     nodes: DataFrame,
+    tree_count: int,
     dataset: str,
     class_count: int,
     preparation: Preparation,
     setting: ForestSetting | None,
+    learner: Mapping[str, int | None] | None,
 ) -> ForestModel:
-    """Write a new folder with `model.json` and a Parquet table `nodes`, whole or not at all."""
+    """Write a new folder with `model.json` and a Parquet table `nodes`, whole or not at all.
+
+    Each file of the table is a shard of whole trees, and trees and nodes are in order throughout.
+    """
     spark = nodes.sparkSession
+    shard = (F.col("tree") / _SHARD_TREES).cast("int")
+    shards = nodes.repartitionById(math.ceil(tree_count / _SHARD_TREES), shard)
     with files.staging(spark, location) as draft:
-        nodes.write.parquet(f"{draft}/nodes")
+        shards.sortWithinPartitions("tree", "node").write.parquet(f"{draft}/nodes")
         stored = spark.read.schema(schemas.FOREST_NODES).parquet(f"{draft}/nodes")
         manifest = {
             "dataset": dataset,
             "class_count": class_count,
             "setting": asdict(setting) if setting else None,
+            "learner": learner,
             "slots": preparation.to_records(),
             "tree_sizes": [size for _, size in sorted(stored.groupBy("tree").count().collect())],
         }

@@ -1,93 +1,120 @@
 """Apply forests to tables and streams.
 
-Features are prepared by JVM expressions; an Arrow UDF walks the broadcast trees. Scoring is a map
-step without a shuffle. Trees are broadcast in loads of a bounded size, known from the models'
-manifests before anything is fetched. Forests that need several loads are applied load by load,
-with the same result.
+Scoring is one map step without a shuffle, whatever the number and size of the forests. Trees are
+broadcast only while they fit a fixed budget for all models of a scorer together, which is known from
+the manifests before anything is fetched. Tasks read all other trees straight from the model's files,
+a few at a time, for which Arrow has to be able to open the file system (local, HDFS, S3, GCS, Azure).
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Mapping
 
-from pyspark import Broadcast
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from groveworks.errors import InvalidInputError
-from groveworks.functions.numbers import likeliest_class
-from groveworks.operators import trees
+from groveworks.functions.json_text import json_literal
+from groveworks.functions.numbers import finite_or_null, likeliest_class
+from groveworks.operators import trees, voting
 from groveworks.operators.model import ForestModel
-from groveworks.session import JobPool, cut_lineage
+from groveworks.operators.preparation import filled_category
+from groveworks.session import JobPool, workspace
 
-LOAD_BYTES = 96 << 20
-_MODELS_PER_LOAD = 16
-_MODELS_PER_SCAN = 8
+BROADCAST_BYTES = 16 << 20
+_FETCH_THREADS = 8
 
 _FOREST = "_forest_no"
 _VOTES = "_votes"
 
-# The trees of one broadcast: a range of tree numbers for each model number.
-Load = dict[int, range]
-
 
 class Scorer:
-    """Scores rows with one model, or each row with its own of several.
+    """Scores rows with one model, with each of several, or each row with its own.
 
-    Keep a scorer for as long as its models are in use: trees that fit into one load are fetched
-    and broadcast once, when it is created.
+    Keep a scorer for as long as its models are in use: it broadcasts once, when it is created.
     """
 
-    def __init__(self, *models: ForestModel, load_bytes: int | None = None) -> None:
+    def __init__(self, *models: ForestModel, broadcast_bytes: int | None = None) -> None:
         if len({model.class_count for model in models}) > 1:
             raise ValueError("the models of one scorer must have the same classes")
-        self._models = models
         self._class_count = models[0].class_count if models else 1
-        self._loads = plan_loads(models, load_bytes or LOAD_BYTES)
-        self._resident = self._broadcast(self._loads[0]) if len(self._loads) == 1 else None
-
-    def score(self, rows: DataFrame, model_no: Column | None = None, prefix: str = "") -> DataFrame:
-        """Add `<prefix>probability`, the trees' mean class shares, and `<prefix>prediction`.
+        self._tree_counts = [len(model.tree_sizes) for model in models]
+        read = {(s.feature, s.level is not None) for m in models for s in m.preparation.slots}
+        self._inputs = {source: place for place, source in enumerate(sorted(read))}
+
+        room, small = BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes, []
+        voters = []
+        for number, model in enumerate(models):
+            if (size := sum(model.tree_sizes) * trees.node_bytes(model.class_count)) <= room:
+                room, shards = room - size, []
+                small.append(number)
+            else:
+                stored = model if model.location else model.save(workspace(model.nodes.sparkSession))
+                shards = sorted(stored.nodes.inputFiles())
+            voters.append(voting.Voter(model.preparation.to_records(), self._inputs, shards))
+
+        packed = None
+        if small:
+            spark = models[0].nodes.sparkSession
+            with JobPool(spark, _FETCH_THREADS) as pool:
+                forests = pool.map(lambda n: voters[n].pack(models[n].nodes.toArrow()), small)
+                packed = spark.sparkContext.broadcast(dict(zip(small, forests)))
+
+        def counter(class_count: int, by_all: bool) -> Callable[[Column], Column]:
+            @F.arrow_udf("array<array<double>>")
+            def count_votes(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
+                batches, at_hand = map(pa.RecordBatch.from_struct_array, rows), packed and packed.value
+                return voting.count_votes(batches, voters, at_hand or {}, class_count, by_all)
+
+            return count_votes
+
+        self._by_one, self._by_all = (counter(self._class_count, mode) for mode in (False, True))
+
+    def votes(self, rows: DataFrame, model_no: Column | None = None) -> Column:
+        """The sum of the trees' class shares, under the model that `model_no` picks or the first."""
+        return self._by_one(self._features(rows, F.lit(0) if model_no is None else model_no))[0]
+
+    def score(self, rows: DataFrame, model_no: Column | None = None) -> DataFrame:
+        """Add `probability`, the trees' mean class shares, and `prediction`.
 
         `model_no` picks each row's model by position, by default the first. Where it is null, so
         are both results.
         """
-        features = {slot.feature for model in self._models for slot in model.preparation.slots}
-        if lacking := sorted(features - set(rows.columns)):
+        picked = rows.withColumn(_FOREST, F.lit(0) if model_no is None else model_no.cast("int"))
+        return self._decided(picked.withColumn(_VOTES, self.votes(rows, F.col(_FOREST)))).drop(_FOREST)
+
+    def score_with_each(self, rows: DataFrame, model_no: str) -> DataFrame:
+        """Like `score`, with each row repeated for every model, whose position is in `model_no`."""
+        votes = self._by_all(self._features(rows, F.lit(0)))
+        repeated = rows.select("*", F.posexplode_outer(votes).alias(_FOREST, _VOTES))
+        return self._decided(repeated).withColumnRenamed(_FOREST, model_no)
+
+    def score_side_by_side(self, rows: DataFrame, names: list[str]) -> DataFrame:
+        """Add `<name>_probability` and `<name>_prediction` for every model."""
+        scored = rows.withColumn(_VOTES, self._by_all(self._features(rows, F.lit(0))))
+        for number, name in enumerate(names):
+            shares = self._mean(F.col(_VOTES)[number], F.lit(self._tree_counts[number]))
+            scored = scored.withColumns(
+                {f"{name}_probability": shares, f"{name}_prediction": likeliest_class(shares)}
+            )
+        return scored.drop(_VOTES)
+
+    def _features(self, rows: DataFrame, model_no: Column) -> Column:
+        if lacking := sorted({feature for feature, _ in self._inputs} - set(rows.columns)):
             raise InvalidInputError(f"the model needs the columns {lacking}")
-        voted = rows.select(
-            "*",
-            (F.lit(0) if model_no is None else model_no).cast("int").alias(_FOREST),
-            F.array_repeat(F.lit(0.0), self._class_count).alias(_VOTES),
-        )
-        for load in self._loads:
-            forests = self._resident or self._broadcast(load)
-            voted = voted.withColumn(_VOTES, _add_votes(forests, self._vector(load)))
-            if not (self._resident or rows.isStreaming):
-                voted = cut_lineage(voted)
-                forests.destroy()
-
-        tree_counts = F.lit([len(model.tree_sizes) for model in self._models]).cast("array<int>")
-        voters = F.get(tree_counts, F.col(_FOREST))
-        shares = [F.col(_VOTES)[label] / voters for label in range(self._class_count)]
-        probability = f"{prefix}probability"
-        scored = voted.withColumn(probability, F.when(voters.isNotNull(), F.array(*shares)))
-        return scored.drop(_FOREST, _VOTES).withColumn(
-            f"{prefix}prediction", likeliest_class(probability)
-        )
-
-    def _vector(self, load: Load) -> Column:
-        vectors = [F.when(F.col(_FOREST) == n, self._models[n].preparation.vector()) for n in load]
-        return F.coalesce(*vectors)
-
-    def _broadcast(self, load: Load) -> Broadcast:
-        forests = {}
-        for number, span in load.items():
-            nodes = self._models[number].nodes.where(F.col("tree").between(span[0], span[-1]))
-            forests[number] = trees.pack(nodes.toArrow())
-        return self._models[0].nodes.sparkSession.sparkContext.broadcast(forests)
+        values = [(filled_category if text else finite_or_null)(name) for name, text in self._inputs]
+        values.append(model_no.cast("int"))
+        return F.struct(*(value.alias(f"c{place}") for place, value in enumerate(values)))
+
+    def _decided(self, voted: DataFrame) -> DataFrame:
+        voters = F.get(json_literal(self._tree_counts, "array<int>"), F.col(_FOREST))
+        shares = F.when(voters.isNotNull(), self._mean(F.col(_VOTES), voters))
+        scored = voted.withColumn("probability", shares).drop(_VOTES)
+        return scored.withColumn("prediction", likeliest_class("probability"))
+
+    def _mean(self, votes: Column, voters: Column) -> Column:
+        return F.array(*(votes[label] / voters for label in range(self._class_count)))
 
 
 def score(rows: DataFrame, model: ForestModel) -> DataFrame:
@@ -97,59 +124,20 @@ def score(rows: DataFrame, model: ForestModel) -> DataFrame:
 
 def score_by_name(rows: DataFrame, models: Mapping[str, ForestModel], name: str) -> DataFrame:
     """Score each row with the model that its column `name` names; nulls if there is none."""
-    names = F.lit(list(models)).cast("array<string>")
+    names = json_literal(list(models), "array<string>")
     model_no = F.nullif(F.array_position(names, F.col(name)), F.lit(0)) - 1
     return Scorer(*models.values()).score(rows, model_no)
 
 
 def score_side_by_side(rows: DataFrame, models: Mapping[str, ForestModel]) -> DataFrame:
     """Add `<name>_probability` and `<name>_prediction` for each of a few named models."""
-    with JobPool(rows.sparkSession, len(models)) as pool:
-        for name, scorer in zip(models, pool.map(Scorer, models.values())):
-            rows = scorer.score(rows, prefix=f"{name}_")
-    return rows
+    return Scorer(*models.values()).score_side_by_side(rows, list(models))
 
 
 def score_with_each(rows: DataFrame, models: Mapping[str, ForestModel], name: str) -> DataFrame:
     """Repeat each row with the `probability` and `prediction` of every model, named in `name`.
 
-    Several models share a scan, and an aggregation by `name` folds the repeats within the task.
+    All models share one scan, and an aggregation by `name` folds the repeats within the task.
     """
-    names, scans = list(models), []
-    for start in range(0, len(names), _MODELS_PER_SCAN):
-        shared = {f"m{n}": own for n, own in enumerate(names[start : start + _MODELS_PER_SCAN])}
-        scored = score_side_by_side(rows, {short: models[own] for short, own in shared.items()})
-        verdicts = [
-            F.struct(
-                F.lit(own).alias(name),
-                F.col(f"{short}_probability").alias("probability"),
-                F.col(f"{short}_prediction").alias("prediction"),
-            )
-            for short, own in shared.items()
-        ]
-        scans.append(scored.select(*rows.columns, F.inline(F.array(*verdicts))))
-    return reduce(DataFrame.union, scans)
-
-
-def plan_loads(models: Sequence[ForestModel], load_bytes: int) -> list[Load]:
-    """Pack whole trees, in order, into loads. A tree above the limit is a load of its own."""
-    loads: list[Load] = []
-    room = 0
-    for number, model in enumerate(models):
-        for tree, size in enumerate(model.tree_sizes):
-            tree_bytes = size * trees.node_bytes(model.class_count)
-            crowded = tree == 0 and bool(loads) and len(loads[-1]) == _MODELS_PER_LOAD
-            if tree_bytes > room or crowded:
-                loads.append({})
-                room = load_bytes
-            first = loads[-1][number].start if number in loads[-1] else tree
-            loads[-1][number] = range(first, tree + 1)
-            room -= tree_bytes
-    return loads
-
-
-def _add_votes(forests: Broadcast, vector: Column) -> Column:
-    def add_votes(forest_no, vectors, votes):
-        return trees.add_votes(forests.value, forest_no, vectors, votes)
-
-    return F.arrow_udf(add_votes, ArrayType(DoubleType()))(_FOREST, vector, _VOTES)
+    scored = Scorer(*models.values()).score_with_each(rows, name)
+    return scored.withColumn(name, F.get(json_literal(list(models), "array<string>"), name))

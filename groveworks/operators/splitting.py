@@ -9,8 +9,10 @@ from __future__ import annotations
 import math
 import secrets
 from collections import defaultdict
-from collections.abc import Hashable, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
+from contextlib import contextmanager
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from groveworks.datasets import SEED, Dataset
 from groveworks.functions.hashing import DIGEST_LENGTH, seeded_bucket, seeded_digest
-from groveworks.session import collect_bounded, cut_lineage
+from groveworks.session import cached, collect_bounded, cut_lineage, spread
 
 TRAIN = "train"
 TEST = "test"
@@ -52,9 +54,18 @@ def split_by_quota(
     on, large classes need one scan instead of two.
     """
     stratum = F.col(stratify_by) if stratify_by else F.lit(0)
-    digest = seeded_digest(key, seed)
-    digests = rows.select(stratum.alias("stratum"), digest.alias("digest"))
-    return _with_split(rows, digest <= _per_stratum(stratum, _cut_offs(digests, test_share, slack)))
+    quotas = partial(training_quotas, test_share=test_share)
+    return _with_split(rows, _within_quota(rows, seeded_digest(key, seed), stratum, quotas, slack))
+
+
+def stratified_sample(rows: DataFrame, key: str, label: str, size: int, seed: int) -> DataFrame:
+    """`size` of more rows, in proportion by class, plus one for each class that would get none."""
+
+    def quotas(sizes: Mapping[Hashable, int]) -> dict[Hashable, int]:
+        shares = training_quotas(sizes, 1 - Fraction(size, sum(sizes.values())))
+        return {stratum: max(quota, 1) for stratum, quota in shares.items()}
+
+    return rows.where(_within_quota(rows, seeded_digest(key, seed), F.col(label), quotas, 0.0))
 
 
 def hold_out(rows: DataFrame, dataset: Dataset, stratified: bool = True) -> DataFrame:
@@ -63,6 +74,14 @@ def hold_out(rows: DataFrame, dataset: Dataset, stratified: bool = True) -> Data
     return split_by_quota(labelled, dataset.key, dataset.label if stratified else None)
 
 
+@contextmanager
+def kept_at_hand(split: DataFrame) -> Iterator[DataFrame]:
+    """Read a split's source once, and serve all passes of a training job from Spark's cache."""
+    with cached(spread(split)) as kept:
+        kept.count()
+        yield kept
+
+
 def split_stable(rows: DataFrame, key: str, test_tenths: int = 2, seed: int = SEED) -> DataFrame:
     """Split by the key alone, so no row changes sides as data grows. Works on streams."""
     return _with_split(rows, seeded_bucket(key, seed, 10) >= test_tenths)
@@ -105,7 +124,14 @@ class _Bucket(NamedTuple):
         return DIGEST_LENGTH if fits_one_pass else len(self.prefix) + _DIGITS_PER_PASS
 
 
-def _cut_offs(digests: DataFrame, test_share: Fraction, slack: float) -> dict[Hashable, str]:
+def _within_quota(
+    rows: DataFrame, digest: Column, stratum: Column, quotas: Callable, slack: float
+) -> Column:
+    digests = rows.select(stratum.alias("stratum"), digest.alias("digest"))
+    return digest <= _per_stratum(stratum, _cut_offs(digests, quotas, slack))
+
+
+def _cut_offs(digests: DataFrame, quotas: Callable, slack: float) -> dict[Hashable, str]:
     """Find, per stratum, a text that no training digest exceeds and every test digest does.
 
     A histogram of digest prefixes shows the bucket in which a quota runs out, and only that
@@ -116,7 +142,7 @@ def _cut_offs(digests: DataFrame, test_share: Fraction, slack: float) -> dict[Ha
     sizes = {stratum: sum(counts.values()) for stratum, counts in histograms.items()}
     buckets = {
         stratum: _bucket_holding(histograms[stratum], quota)
-        for stratum, quota in training_quotas(sizes, test_share).items()
+        for stratum, quota in quotas(sizes).items()
         if quota
     }
     stratum_column = F.col("stratum")

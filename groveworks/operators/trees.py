@@ -1,11 +1,15 @@
-"""The two steps that Spark has no operator for: cutting a tree back and sending rows down it.
+"""The steps that Spark has no operator for: walking a tree, cutting it back and grafting onto it.
 
 These functions run on executors, on one tree or one Arrow batch at a time. The module is shipped
 with the tasks and needs only numpy and pyarrow, so executors do not need the package installed.
+
+A *grown* tree is a table of `tree`, `node`, `slot`, `threshold`, `low` and `high` (-1 in a leaf),
+and the `rows` and class `mass` that reached the node. A parent has a lower number than its children.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,34 +23,104 @@ _STEPS_PER_CHECK = 4
 
 
 class Tree(NamedTuple):
-    """One tree as arrays by node number. A leaf is its own child, so a row that is there stays."""
+    """One tree as arrays by node number. A leaf is its own child, so a row that is there stays.
+
+    A node sends a row low if the value in its `column` is at most the `threshold`. If it `is_level`,
+    the value is a category's code, and the row goes low unless that equals the threshold.
+    """
 
-    slot: np.ndarray
+    column: np.ndarray
     threshold: np.ndarray
+    is_level: np.ndarray
     high_and_low: np.ndarray
-    shares: np.ndarray
+    shares: np.ndarray | None = None
+
+    def leaves(self, columns: np.ndarray) -> np.ndarray | np.uint8:
+        """The leaf of each row, given a matrix that has the values of one column after another."""
+        small = len(self.column) <= _SMALL_TREE_NODES
+        return self._test_all_nodes(columns) if small else self._follow_paths(columns)
+
+    def _test_all_nodes(self, columns: np.ndarray) -> np.ndarray | np.uint8:
+        column, threshold, is_level, children = (array.tolist() for array in self[:4])
+
+        def leaves_below(node: int) -> np.ndarray | np.uint8:
+            if node in children[node]:
+                return np.uint8(node)
+            high, low = map(leaves_below, children[node])
+            test = np.not_equal if is_level[node] else np.less_equal
+            goes_low = test(columns[column[node]], threshold[node]).view(np.uint8)
+            # Picks `low` or `high` per row without branching, which is much faster than `np.where`.
+            return high ^ ((low ^ high) * goes_low)
+
+        return leaves_below(0)
+
+    def _follow_paths(self, columns: np.ndarray) -> np.ndarray:
+        values, row_count, children = columns.ravel(), columns.shape[1], self.high_and_low.ravel()
+        column_start = self.column * row_count
+        reached, rows = np.zeros(row_count, np.intp), np.arange(row_count)
+        while len(rows):
+            nodes = reached[rows]
+            for _ in range(_STEPS_PER_CHECK):
+                value, threshold = values[column_start[nodes] + rows], self.threshold[nodes]
+                goes_low = (value <= threshold) ^ (self.is_level[nodes] & (value >= threshold))
+                nodes = children[2 * nodes + goes_low]
+            reached[rows] = nodes
+            rows = rows[np.flatnonzero(children[2 * nodes] != nodes)]
+        return reached
+
+
+def node_bytes(class_count: int) -> int:
+    """The size of one node in a packed tree."""
+    return 33 + 8 * class_count
+
+
+def pack(nodes: pa.Table, slot_columns: np.ndarray, slot_codes: np.ndarray) -> list[tuple]:
+    """Lay the model nodes of whole trees out as the fields of one `Tree` each, in tree order.
+
+    A slot reads one of `slot_columns`. If it is one-hot, `slot_codes` has the code of its level,
+    and otherwise -1. The trees are plain tuples because a broadcast cannot carry a class along.
+    """
+    nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
+    is_leaf = nodes["low"].is_null().to_numpy()
+    leaf_shares = matrix_of(nodes["shares"].filter(is_leaf))
+    shares = np.zeros((len(nodes), leaf_shares.shape[1]))
+    shares[is_leaf] = leaf_shares
+    slot = pc.if_else(is_leaf, 0, nodes["slot"]).to_numpy()
+    threshold, is_level = nodes["threshold"].fill_null(0.0).to_numpy(), slot_codes[slot] >= 0
+    high, low = (pc.if_else(is_leaf, nodes["node"], nodes[s]).to_numpy() for s in ("high", "low"))
+    # A one-hot slot is 0 or 1, so a threshold that is not between them sends all rows one way.
+    children = [
+        np.where(is_level & (threshold >= 1), low, high),
+        np.where(is_level & (threshold < 0), high, low),
+    ]
+    arrays = (
+        slot_columns[slot],
+        np.where(is_level, slot_codes[slot], threshold),
+        is_level,
+        np.column_stack(children).astype(np.intp),
+        shares,
+    )
+    later_roots = np.flatnonzero(nodes["node"].to_numpy() == 0)[1:]
+    return list(zip(*(np.split(array, later_roots) for array in arrays)))
 
 
-def cut_back(grown: pa.Table, max_depth: int, min_rows: int, rebalance: bool) -> pa.Table:
-    """Turn the nodes of one grown tree into model nodes that obey tighter limits.
+def cut_back(grown: pa.Table, max_depth: int | None, min_rows: int) -> pa.Table:
+    """Turn one grown tree into the model nodes of the tree that tighter limits would have grown.
 
-    Nodes at `max_depth` or with fewer than `min_rows` become leaves, and what lay below them is
-    dropped. A leaf's shares are its class `mass`, normalized; with `rebalance` each class is
-    first scaled so that all weigh the same at the root.
+    Nodes at `max_depth` or with fewer than `min_rows` become leaves, and as in Spark ML, so does a
+    node whose children are leaves of the same likeliest class. A leaf's shares are its `mass`.
     """
     grown = grown.sort_by("node")
     low, high, rows = (grown[name].to_numpy() for name in ("low", "high", "rows"))
-    is_leaf, is_kept = np.ones(len(grown), bool), np.arange(len(grown)) == 0
-    level = np.array([0])
-    for _ in range(max_depth):
-        parents = level[(low[level] >= 0) & (rows[level] >= min_rows)]
-        level = np.concatenate([low[parents], high[parents]])
-        is_leaf[parents], is_kept[level] = False, True
-
-    mass = _matrix(grown["mass"]).clip(min=0)
-    if rebalance:
-        mass /= np.where(mass[0] > 0, mass[0], 1)
+    mass = matrix_of(grown["mass"]).clip(min=0)
     mass[mass.sum(axis=1) == 0] = 1
+    likeliest, is_leaf = mass.argmax(axis=1), np.ones(len(grown), bool)
+    is_kept = np.arange(len(grown)) == 0
+    for parents in reversed(list(_inner_levels(low, high, rows >= min_rows))[:max_depth]):
+        one, other = low[parents], high[parents]
+        parents = parents[~(is_leaf[one] & is_leaf[other] & (likeliest[one] == likeliest[other]))]
+        is_leaf[parents], is_kept[low[parents]], is_kept[high[parents]] = False, True, True
+
     new_number = np.cumsum(is_kept, dtype=np.int32) - 1
     nodes = {
         "tree": grown["tree"],
@@ -55,87 +129,73 @@ def cut_back(grown: pa.Table, max_depth: int, min_rows: int, rebalance: bool) ->
         "threshold": pa.array(grown["threshold"].to_numpy(), mask=is_leaf),
         "low": pa.array(new_number[low], mask=is_leaf),
         "high": pa.array(new_number[high], mask=is_leaf),
-        "shares": pc.if_else(is_leaf, _lists(mass / mass.sum(axis=1, keepdims=True)), None),
+        "shares": pc.if_else(is_leaf, lists_of(mass / mass.sum(axis=1, keepdims=True)), None),
     }
     return pa.table(nodes).filter(is_kept)
 
 
-def node_bytes(class_count: int) -> int:
-    """The size of one node in a packed tree."""
-    return 32 + 8 * class_count
+def unfinished_leaves(grown: pa.Table, depth: int) -> np.ndarray:
+    """Flags for the nodes of a grown tree, in order, that hold several classes at `depth`."""
+    low, high = (grown[name].to_numpy() for name in ("low", "high"))
+    is_deep = np.zeros(len(grown), bool)
+    for parents in list(_inner_levels(low, high, low >= 0))[depth - 1 : depth]:
+        is_deep[low[parents]] = is_deep[high[parents]] = True
+    return is_deep & (np.count_nonzero(matrix_of(grown["mass"]) > 0, axis=1) > 1)
 
 
-def pack(nodes: pa.Table) -> list[tuple]:
-    """Lay the node rows of whole trees out as the fields of one `Tree` each, in tree order.
+def grown_leaves(grown: pa.Table, by_slot: np.ndarray) -> np.ndarray:
+    """The leaf of a grown tree, with its nodes in order, that each prepared vector reaches."""
+    slot, low, high = (grown[name].to_numpy().astype(np.intp) for name in ("slot", "low", "high"))
+    children = np.where(low[:, None] < 0, np.arange(len(low))[:, None], np.column_stack([high, low]))
+    tree = Tree(slot.clip(min=0), grown["threshold"].to_numpy(), np.zeros(len(low), bool), children)
+    return np.broadcast_to(tree.leaves(by_slot), by_slot.shape[1])
 
-    They are plain tuples because a broadcast cannot carry a class along.
-    """
-    nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
-    is_leaf = nodes["low"].is_null().to_numpy()
-    leaf_shares = _matrix(nodes["shares"].filter(is_leaf))
-    shares = np.zeros((len(nodes), leaf_shares.shape[1]))
-    shares[is_leaf] = leaf_shares
-    children = [pc.if_else(is_leaf, nodes["node"], nodes[side]) for side in ("high", "low")]
-    arrays = (
-        pc.if_else(is_leaf, 0, nodes["slot"]).to_numpy().astype(np.intp),
-        nodes["threshold"].fill_null(0.0).to_numpy(),
-        np.column_stack(children).astype(np.intp),
-        shares,
-    )
-    later_roots = np.flatnonzero(nodes["node"].to_numpy() == 0)[1:]
-    return list(zip(*(np.split(array, later_roots) for array in arrays)))
 
+def graft(scion: pa.Table, is_unfinished: np.ndarray, rows: pa.Table, size: int) -> list[dict]:
+    """Continue leaves of a tree of `size` nodes with a `scion` that was grown on their `rows`.
 
-def add_votes(
-    forests: dict[int, list[tuple]], forest_no: pa.Array, vectors: pa.Array, votes: pa.Array
-) -> pa.Array:
-    """Add to each row's `votes` the leaf shares it reaches in the forest that it names.
-
-    Trees are added one after another, so the sums do not depend on how rows are batched.
+    Each `node` of `rows` gets those of the scion's splits that divide its own rows, until they are
+    pure. Returns these nodes and the new ones. A node `is_open` if the scion ended too early for it.
     """
-    totals = _matrix(votes).copy()
-    chosen = forest_no.fill_null(-1).to_numpy()
-    for number, forest in forests.items():
-        if len(rows := np.flatnonzero(chosen == number)):
-            by_slot, sums = np.ascontiguousarray(_matrix(vectors.take(rows)).T), totals[rows]
-            for tree in map(Tree._make, forest):
-                walk = _test_all_nodes if len(tree.slot) <= _SMALL_TREE_NODES else _follow_paths
-                sums += tree.shares.take(walk(tree, by_slot), axis=0)
-            totals[rows] = sums
-    return _lists(totals)
-
-
-def _test_all_nodes(tree: Tree, by_slot: np.ndarray) -> np.ndarray | np.uint8:
-    slot, threshold, children = (array.tolist() for array in tree[:3])
-
-    def leaves_below(node: int) -> np.ndarray | np.uint8:
-        if node in children[node]:
-            return np.uint8(node)
-        high, low = map(leaves_below, children[node])
-        goes_low = (by_slot[slot[node]] <= threshold[node]).view(np.uint8)
-        # Picks `low` or `high` per row without branching, which is much faster than `np.where`.
-        return high ^ ((low ^ high) * goes_low)
-
-    return leaves_below(0)
-
-
-def _follow_paths(tree: Tree, by_slot: np.ndarray) -> np.ndarray:
-    values, row_count, children = by_slot.ravel(), by_slot.shape[1], tree.high_and_low.ravel()
-    reached, rows = np.zeros(row_count, np.intp), np.arange(row_count)
-    while len(rows):
-        nodes = reached[rows]
-        for _ in range(_STEPS_PER_CHECK):
-            goes_low = values[tree.slot[nodes] * row_count + rows] <= tree.threshold[nodes]
-            nodes = children[2 * nodes + goes_low]
-        reached[rows] = nodes
-        rows = rows[np.flatnonzero(children[2 * nodes] != nodes)]
-    return reached
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    slot, threshold, low, high = (scion[n].to_numpy() for n in ("slot", "threshold", "low", "high"))
+    stump, label, weight = (rows[name].to_numpy() for name in ("node", "label", "weight"))
+    vectors, class_count = matrix_of(rows["vector"]), len(scion["mass"][0])
+    order = np.argsort(stump, kind="stable")
+    stumps, firsts = np.unique(stump[order], return_index=True)
+    waiting = [(node, 0, own) for node, own in zip(stumps, np.split(order, firsts[1:]))]
+    nodes = []
+    for node, at, own in waiting:
+        mass = np.bincount(label[own], weight[own], class_count)
+        is_mixed, split = np.count_nonzero(mass) > 1, {}
+        while is_mixed and low[at] >= 0 and not split:
+            goes_low = vectors[own, slot[at]] <= threshold[at]
+            if goes_low.all() or not goes_low.any():
+                at = low[at] if goes_low[0] else high[at]
+            else:
+                split = {"slot": slot[at], "threshold": threshold[at], "low": size, "high": size + 1}
+                waiting += [(size, low[at], own[goes_low]), (size + 1, high[at], own[~goes_low])]
+                size += 2
+        leaf = {"node": node, "slot": -1, "threshold": 0.0, "low": -1, "high": -1}
+        is_open = is_mixed and not split and is_unfinished[at]
+        nodes.append({**leaf, **split, "rows": len(own), "mass": mass, "is_open": bool(is_open)})
+    return nodes
+
+
+def matrix_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
-def _lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def lists_of(values: np.ndarray) -> pa.Array:
+    """An array of two or more dimensions as nested lists."""
+    lists = pa.array(values.ravel())
+    for width in reversed(values.shape[1:]):
+        lists = pa.ListArray.from_arrays(np.arange(0, len(lists) + 1, width, np.int32), lists)
+    return lists
+
+
+def _inner_levels(low: np.ndarray, high: np.ndarray, may_split: np.ndarray) -> Iterator[np.ndarray]:
+    """The nodes that are split, level by level from the root."""
+    level = np.array([0])
+    while len(parents := level[(low[level] >= 0) & may_split[level]]):
+        yield parents
+        level = np.concatenate([low[parents], high[parents]])

@@ -1,18 +1,22 @@
 """Growing, saving and applying forests."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
+from typing import NamedTuple
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from groveworks.datasets import BALANCED, BALANCED_SUBSAMPLE, FRAUD, IRIS, ForestSetting
+from groveworks.datasets import BALANCED, BALANCED_SUBSAMPLE, FRAUD, IRIS, ForestSetting, Learner
 from groveworks.errors import InvalidInputError, MissingInputError
-from groveworks.operators import forest, scoring
+from groveworks.operators import forest, groves, scoring, trees, voting
 from groveworks.operators.evaluation import binary_summary
-from groveworks.operators.forest import Grove, forest_trainer, plan_groves, train_forests
+from groveworks.operators.forest import forest_trainer, train_forests
 from groveworks.operators.model import ForestModel
 from groveworks.operators.scoring import Scorer, score
 from groveworks.operators.splitting import hold_out, is_test, is_train
@@ -23,7 +27,7 @@ from tests.comparing import assert_rows, rows_of
 
 SETTINGS = {
     "deep": ForestSetting(12),
-    "stumps": ForestSetting(7, max_depth=1),
+    "stumps": ForestSetting(7, max_depth=1, class_weight=BALANCED),
     "coarse": ForestSetting(12, min_samples_split=400),
     "balanced": ForestSetting(12, 3, class_weight=BALANCED),
     "subsample": ForestSetting(12, 3, class_weight=BALANCED_SUBSAMPLE),
@@ -46,18 +50,89 @@ def probabilities(scored):
     return dict(rows_of(scored.select("txn_id", "probability")))
 
 
-def test_a_sweep_grows_each_tree_once_and_only_as_deep_as_needed():
-    assert plan_groves(FRAUD.settings, 10_000) == [
-        *(Grove(True, range(first, first + 25), 30) for first in range(0, 100, 25)),
-        *(Grove(True, range(first, first + 50), 20) for first in range(100, 300, 50)),
-        Grove(False, range(50), 5),
-    ]
+def depth_of(model):
+    depths = {}
+    for tree, node, low, high in sorted(rows_of(model.nodes["tree", "node", "low", "high"])):
+        depths[tree, low] = depths[tree, high] = depths.get((tree, node), 0) + (low is not None)
+    return max(depths.values())
 
 
-def test_groves_of_deep_trees_shrink_as_data_grows():
-    groves = plan_groves([ForestSetting(20), ForestSetting(90, 4)], 10**12)
-    assert [tree for grove in groves for tree in grove.trees] == list(range(90))
-    assert [len(grove.trees) for grove in groves] == [7, 7, 6, 35, 35]
+class Fit(NamedTuple):
+    classifier: groves.SavingClassifier
+    location: str
+
+    @property
+    def root_masses(self):
+        nodes = pq.read_table(f"{self.location}/data")["nodeData"].to_pylist()
+        return [node["impurityStats"] for node in nodes if node["id"] == 0]
+
+
+@pytest.fixture
+def fits(monkeypatch, tmp_path):
+    """Copies of what Spark ML fits during the test."""
+    fit_and_save, kept = groves.SavingClassifier.fit_and_save, []
+
+    def keep_a_copy(classifier, examples, location):
+        fit_and_save(classifier, examples, location)
+        kept.append(Fit(classifier, shutil.copytree(location, f"{tmp_path}/{classifier.uid}")))
+
+    monkeypatch.setattr(groves.SavingClassifier, "fit_and_save", keep_a_copy)
+    return kept
+
+
+def test_settings_share_groves_and_still_get_the_trees_they_would_get_alone(spark, output, fits):
+    noisy = synthetic_rows(spark, FRAUD, 3000)
+    own = ForestSetting(20, 4, 10, BALANCED)
+    sweep = {"own": own, "deeper": ForestSetting(60, 9, 2, BALANCED), "deep": ForestSetting(1, 12)}
+    together = train_forests(noisy, FRAUD, sweep, f"{output}/sweep")["own"]
+    assert sorted(fit.classifier.getMaxDepth() for fit in fits) == [9, 9, 12]
+    assert_rows(together.nodes, train_forests(noisy, FRAUD, {"own": own}, output)["own"].nodes)
+
+
+def test_rare_levels_are_split_on_however_large_the_table(spark, output):
+    is_rare = F.col("txn_id") < 300
+    level = F.when(is_rare, F.concat(F.lit("rare "), F.col("txn_id") % 10)).otherwise("common")
+    large = synthetic_rows(spark, FRAUD, 400_000).withColumns(
+        {"country": level, "is_fraud": is_rare.cast("int")}
+    )
+    dataset = replace(FRAUD, numeric=("amount",), categorical=("country",))
+    model = train_forests(large, dataset, {"m": ForestSetting(50, 3, 2, BALANCED)}, output)["m"]
+    used = {model.preparation.slots[slot].level for (slot,) in rows_of(model.nodes[["slot"]].dropna())}
+    assert {f"rare {number}" for number in range(10)} <= used
+    assert model.learner["rows"] == 400_000
+
+
+def test_trees_learn_from_a_bounded_sample_and_the_preparation_from_all_rows(rows, output, fits):
+    bounded = replace(FRAUD, learner=Learner(max_training_rows=500, max_bins=16))
+    model = train_forests(rows, bounded, {"m": ForestSetting(5, 2)}, output)["m"]
+    assert model.learner == {**vars(bounded.learner), "seed": 42, "rows": 500}
+    assert model.preparation.slots[0].mean == pytest.approx(rows.agg(F.avg("amount")).first()[0])
+    [fit] = fits
+    assert fit.classifier.getMaxBins() == 16
+    assert all(400 < sum(mass) < 600 for mass in fit.root_masses)
+
+
+def test_a_tree_without_a_limit_grows_past_the_depth_of_spark_ml(spark, output, monkeypatch):
+    monkeypatch.setattr(forest, "_DEEP_GROVE_TREES", 3)
+    # A split can only set one level apart, and there are 65 with either label.
+    rows = spark.range(1300).selectExpr(
+        "id AS txn_id", "string(id % 130) AS country", "int(id % 2) AS is_fraud"
+    )
+    dataset = replace(FRAUD, numeric=(), categorical=("country",))
+    model = train_forests(rows, dataset, {"m": ForestSetting(3)}, output)["m"]
+    assert depth_of(model) > 2 * groves.SPARK_ML_DEPTH
+    assert score(rows, model).where("prediction <> is_fraud").count() == 0
+    with pytest.raises(InvalidInputError, match="at most 30"):
+        train_forests(rows, dataset, {"refused": ForestSetting(3, 31)}, output)
+
+
+@pytest.mark.parametrize("trees_per_sample", [1, 2])
+def test_balanced_subsample_balances_each_trees_own_sample(rows, output, fits, trees_per_sample):
+    dataset = replace(FRAUD, learner=Learner(trees_per_sample=trees_per_sample))
+    train_forests(rows, dataset, {"m": ForestSetting(4, 2, 2, BALANCED_SUBSAMPLE)}, output)
+    roots = [mass for fit in fits for mass in fit.root_masses]
+    assert len(roots) == 4 and all(normal == pytest.approx(fraud) for normal, fraud in roots)
+    assert len({round(sum(mass)) for mass in roots}) == 4 // trees_per_sample
 
 
 @pytest.mark.parametrize(
@@ -88,20 +163,24 @@ def test_class_weights_favour_the_rare_class(rows, models):
     assert mean["balanced"] != mean["subsample"]
 
 
-def test_probabilities_equal_those_of_spark_ml(rows, output, monkeypatch):
-    fit_and_save, native = forest._SavingClassifier.fit_and_save, []
-
-    def keep_native_model(classifier, matrix, location):
-        fit_and_save(classifier, matrix, location)
-        native.append(RandomForestClassificationModel.load(location))
-
-    monkeypatch.setattr(forest._SavingClassifier, "fit_and_save", keep_native_model)
+def test_probabilities_equal_those_of_spark_ml(rows, output, fits, monkeypatch):
+    monkeypatch.setattr(forest, "_SHALLOW_GROVE_TREES", 5)
     model = train_forests(rows, FRAUD, {"m": ForestSetting(5, 6, 2, BALANCED)}, output)["m"]
     vectors = rows.withColumn("features", array_to_vector(model.preparation.vector()))
-    expected = native[0].transform(vectors).select("txn_id", vector_to_array(F.col("probability")))
+    native = RandomForestClassificationModel.load(fits[0].location)
+    expected = native.transform(vectors).select("txn_id", vector_to_array(F.col("probability")))
     assert_rows(score(rows, model).select("txn_id", "probability"), expected)
 
 
+def test_a_change_in_how_spark_ml_saves_trees_is_noticed(rows, output, monkeypatch):
+    renamed = groves._SAVED_NODES.replace("rawCount", "gone")
+    columns = [column.replace("rawCount", "gone") for column in groves._GROWN_FROM_SAVED]
+    monkeypatch.setattr(groves, "_SAVED_NODES", renamed)
+    monkeypatch.setattr(groves, "_GROWN_FROM_SAVED", columns)
+    with pytest.raises(Exception, match="has changed how it saves trees"):
+        train_forests(rows, FRAUD, {"m": ForestSetting(1, 1)}, output)
+
+
 def test_the_layout_of_the_rows_does_not_change_a_forest(rows, models, output):
     with forest_trainer(rows.repartition(5), FRAUD, SETTINGS.values()) as trainer:
         again = trainer.fit(SETTINGS["deep"], output)
@@ -111,9 +190,9 @@ def test_the_layout_of_the_rows_does_not_change_a_forest(rows, models, output):
 def test_a_trainer_refuses_more_than_it_planned_for_and_cleans_up(spark, rows, output):
     with forest_trainer(rows, FRAUD, [ForestSetting(2, 2)]) as trainer:
         trainer.fit(ForestSetting(1, 1), output)
-        for setting in (ForestSetting(3, 2), ForestSetting(2, 3), ForestSetting(2, 2, 2, BALANCED)):
+        for fields in ((51, 2), (2, 3), (2, None), (2, 2, 2, BALANCED)):
             with pytest.raises(ValueError):
-                trainer.start(setting)
+                trainer.start(ForestSetting(*fields))
     assert not list(Path(shared_folder(spark)).glob("scratch-*"))
 
 
@@ -162,22 +241,29 @@ def test_a_saved_copy_gives_identical_scores(spark, rows, models, output):
     assert probabilities(score(rows, reloaded)) == probabilities(score(rows, models["deep"]))
 
 
-def test_a_forest_too_large_for_one_broadcast_gives_identical_scores(rows, models):
-    model = models["deep"]
-    load_bytes = sum(model.tree_sizes) * 20
-    assert len(scoring.plan_loads([model], load_bytes)) >= 3
-    in_loads = Scorer(model, load_bytes=load_bytes).score(rows)
-    assert probabilities(in_loads) == probabilities(score(rows, model))
+def test_tasks_read_a_large_forest_shard_by_shard_in_one_pass(rows, output, monkeypatch, capsys):
+    model = train_forests(rows, FRAUD, {"m": ForestSetting(101, 4)}, f"{output}/a b%")["m"]
+    expected = probabilities(score(rows, model))
+    assert len(model.nodes.inputFiles()) == 3
+
+    monkeypatch.setattr(voting, "_READ_NODES", 7)
+    monkeypatch.setattr(voting, "BLOCK_BYTES", 20_000)
+    with monkeypatch.context() as forbidden:
+        for owner, name in ((rows, "toArrow"), (rows, "checkpoint"), (rows._sc, "broadcast")):
+            forbidden.setattr(type(owner), name, None)
+        scored = Scorer(model, broadcast_bytes=0).score(rows)
+    assert probabilities(scored) == expected
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
-def test_loads_stay_within_their_size(models):
-    sized = [replace(models["deep"], tree_sizes=sizes) for sizes in ((4, 4, 4), (2, 50, 1))]
-    assert scoring.plan_loads(sized, load_bytes=10 * 48) == [
-        {0: range(0, 2)},
-        {0: range(2, 3), 1: range(0, 1)},
-        {1: range(1, 2)},
-        {1: range(2, 3)},
-    ]
+def test_all_models_of_a_scorer_share_one_broadcast_budget(spark, rows, models, monkeypatch):
+    model, broadcast = models["deep"], Mock(wraps=spark.sparkContext.broadcast)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", broadcast)
+    scorer = Scorer(*[model] * 5, broadcast_bytes=2 * sum(model.tree_sizes) * trees.node_bytes(2))
+    assert [list(call.args[0]) for call in broadcast.call_args_list] == [[0, 1]]
+    assert scorer.score_with_each(rows, "model")["txn_id", "probability"].distinct().count() == 2000
 
 
 def test_each_row_can_name_its_own_model(rows, models):
@@ -187,7 +273,7 @@ def test_each_row_can_name_its_own_model(rows, models):
     assert found == {key: alone[key % 4][key] if key % 4 < 2 else None for key in alone[0]}
 
 
-def test_more_models_than_share_one_scan(rows, models):
+def test_many_models_share_one_scan(rows, models):
     many = {f"copy {n}": models["stumps"] for n in range(9)}
     scored = scoring.score_with_each(rows, many, "name").groupBy("name").agg(F.count("prediction"))
     assert_rows(scored, [(name, 2000) for name in many])

@@ -13,7 +13,7 @@ def nothing_is_small(monkeypatch, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(medians, "MAX_BAND_VALUES", 0)
-    monkeypatch.setattr(scoring, "LOAD_BYTES", 1)
+    monkeypatch.setattr(scoring, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(session, "MAX_FAN_IN", 2)
     monkeypatch.setattr(splitting, "_DIGITS_PER_PASS", 1)
     monkeypatch.setattr(splitting, "_BUCKETS_PER_PASS", 2)

@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from groveworks.datasets import IRIS, ForestSetting
+from groveworks.datasets import FRAUD, IRIS, ForestSetting
 from groveworks.jobs.lifecycle import challenge_production, train_and_promote
 from groveworks.jobs.studies import search_forest_size
+from groveworks.jobs.sweeps import sweep_fraud
 from groveworks.operators.forest import train_forests
 from groveworks.registry import Registry
+from groveworks.sources.synthetic import synthetic_rows
 from groveworks.sources.tables import read_table
 from tests.comparing import assert_rows
 from tests.crashing import crash_before_publishing
@@ -76,3 +78,16 @@ def test_a_challenger_is_registered_either_way(spark, awkward_data, samples, out
 def test_a_size_search_that_keeps_gaining_stops_at_the_largest_size(samples, output):
     tried = search_forest_size(samples, IRIS, LARGER, output, step=6, min_gain=Fraction(-1))
     assert_rows(tried["round_no", "n_estimators"], [(1, 6), (2, 12), (3, 15)])
+
+
+def test_a_sweep_reads_its_source_at_most_four_times(spark, output):
+    rows, read = synthetic_rows(spark, FRAUD, 20_000), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    source = rows.mapInArrow(counting, rows.schema)
+    sweep_fraud(source, output, replace(FRAUD, settings=(SMALL, LARGER)))
+    assert 20_000 <= read.value <= 4 * 20_000

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from groveworks.operators import trees
+from groveworks.operators import trees, voting
+from groveworks.operators.preparation import Slot
 from groveworks.sources.schemas import FOREST_NODES
 
 # node, slot, threshold, low, high, rows, mass
@@ -22,11 +23,14 @@ GROWN = [
 ]
 
 
-def cut(max_depth=30, min_rows=2, rebalance=False, grown=GROWN):
-    """Each node that is left, in order: its shares, or else its threshold and children."""
+def grown_table(grown):
     names = ["node", "slot", "threshold", "low", "high", "rows", "mass"]
-    table = pa.Table.from_pylist([dict(zip(names, node), tree=0) for node in grown])
-    nodes = trees.cut_back(table, max_depth, min_rows, rebalance).to_pylist()
+    return pa.Table.from_pylist([dict(zip(names, node), tree=0) for node in grown])
+
+
+def cut(max_depth=None, min_rows=2, grown=GROWN):
+    """Each node that is left, in order: its shares, or else its threshold and children."""
+    nodes = trees.cut_back(grown_table(grown), max_depth, min_rows).to_pylist()
     assert [node["node"] for node in nodes] == list(range(len(nodes)))
     return [node["shares"] or (node["threshold"], node["low"], node["high"]) for node in nodes]
 
@@ -35,8 +39,10 @@ def test_loose_limits_keep_the_whole_tree():
     assert cut() == [(0.5, 1, 4), (1.5, 2, 3), [1, 0], [0, 1], (2.5, 5, 6), [1, 0], [0, 1]]
 
 
-def test_depth_limit():
-    assert cut(max_depth=1) == [(0.5, 1, 2), [2 / 3, 1 / 3], [6 / 7, 1 / 7]]
+def test_leaves_at_the_depth_limit_are_merged_only_if_they_agree():
+    assert cut(max_depth=1) == [[0.8, 0.2]]
+    disagreeing = [(*node[:-1], [1.0, 2.0]) if node[0] == 1 else node for node in GROWN]
+    assert cut(max_depth=1, grown=disagreeing) == [(0.5, 1, 2), [1 / 3, 2 / 3], [6 / 7, 1 / 7]]
 
 
 def test_a_node_needs_the_minimum_number_of_rows_to_be_split():
@@ -45,13 +51,25 @@ def test_a_node_needs_the_minimum_number_of_rows_to_be_split():
     assert cut(min_rows=11) == [[0.8, 0.2]]
 
 
-def test_rebalancing_makes_the_classes_weigh_the_same_at_the_root():
-    assert cut(min_rows=11, rebalance=True) == [[0.5, 0.5]]
-    assert cut(max_depth=1, rebalance=True)[1:] == [[1 / 3, 2 / 3], [0.6, 0.4]]
-
-
 def test_a_tree_whose_sample_was_empty_abstains():
-    assert cut(grown=[(0, -1, 0.0, -1, -1, 0, [0.0, 0.0])], rebalance=True) == [[0.5, 0.5]]
+    assert cut(grown=[(0, -1, 0.0, -1, -1, 0, [0.0, 0.0])]) == [[0.5, 0.5]]
+
+
+def test_a_graft_takes_only_the_splits_that_divide_a_leafs_own_rows():
+    scion = grown_table(GROWN).sort_by("node")
+    rows = {
+        "node": [8, 8, 8, 5, 5],
+        "vector": [[1.0, 2.0], [1.0, 3.0], [1.0, 3.0], [0.0, 0.0], [1.0, 9.0]],
+        "label": [0, 0, 1, 1, 1],
+        "weight": [1.0, 1.0, 4.0, 4.0, 4.0],
+    }
+    nodes = trees.graft(scion, np.arange(7) == 6, pa.table(rows), size=10)
+    assert [(n["node"], n["threshold"], n["low"], list(n["mass"]), n["is_open"]) for n in nodes] == [
+        (5, 0.0, -1, [0, 8], False),
+        (8, 2.5, 10, [2, 4], False),
+        (10, 0.0, -1, [1, 0], False),
+        (11, 0.0, -1, [1, 4], True),
+    ]
 
 
 def random_tree(dice, splits):
@@ -59,7 +77,7 @@ def random_tree(dice, splits):
     nodes, leaves = [{}], [0]
     for _ in range(splits):
         parent, low, high = leaves.pop(dice.randrange(len(leaves))), len(nodes), len(nodes) + 1
-        test = {"slot": dice.randrange(6), "threshold": float(dice.randrange(9))}
+        test = {"slot": dice.randrange(6), "threshold": dice.choice([-1, 0, 0, 0.5, 1, 2, 3])}
         nodes[parent] = {**test, "low": low, "high": high}
         nodes += [{}, {}]
         leaves += [low, high]
@@ -85,17 +103,25 @@ def test_votes_equal_walking_row_by_row(splits):
         for node_no, node in enumerate(tree)
     ]
     dice.shuffle(records)
-    packed = trees.pack(pa.Table.from_pylist(records, to_arrow_schema(FOREST_NODES)))
-    vectors = [[float(dice.randrange(10)) for _ in range(6)] for _ in range(500)]
-    chosen = [dice.choice([7, 7, 7, 8, None]) for _ in vectors]
+    slots = [Slot("x", None, 5.0, 1.0, 2.0), *(Slot("kind", level) for level in "abca")]
+    slots.append(Slot("x", None, 0.0, 4.0, 1.0))
+    voter = voting.Voter([s._asdict() for s in slots], {("x", False): 0, ("kind", True): 1}, [])
+    packed = voter.pack(pa.Table.from_pylist(records, to_arrow_schema(FOREST_NODES)))
+    rows = [
+        (dice.choice([None, *map(float, range(9))]), dice.choice("abcz"), dice.choice([0, 0, None]))
+        for _ in range(500)
+    ]
+
+    def vector(x, kind):
+        first, last = ((s.fill if x is None else x) - s.mean for s in (slots[0], slots[-1]))
+        return [first / 2, *(kind == level for level in "abca"), last]
 
-    votes = trees.add_votes(
-        {7: packed}, pa.array(chosen), pa.array(vectors), pa.array([[1.0] * 3] * len(vectors))
-    )
+    batch = pa.record_batch(list(map(pa.array, zip(*rows))), ["x", "kind", "forest"])
+    [votes] = voting.count_votes([batch[:99], batch[99:]], [voter], {0: packed}, 3, by_all=False)
 
     assert votes.to_pylist() == [
-        list(sum((walk(tree, vector) for tree in forest if number == 7), np.ones(3)))
-        for number, vector in zip(chosen, vectors)
+        [list(sum((walk(tree, vector(x, kind)) for tree in forest if number == 0), np.zeros(3)))]
+        for x, kind, number in rows
     ]
     packed_bytes = sum(array.nbytes for tree in packed for array in tree)
     assert packed_bytes == len(records) * trees.node_bytes(3)
