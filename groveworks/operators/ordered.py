@@ -2,9 +2,9 @@
 
 A plain window puts each group into one task, which stalls when one experiment, run or merchant
 holds a third of a table. Here rows are range-partitioned by group and order into slices of
-similar size, so a large group spans many of them. Windows run per slice, and each slice is told
-what the group's other slices add. Only a slice's first and last group can continue elsewhere, so
-that information has at most two rows per slice and is broadcast.
+similar size, so a large group spans many of them. Each slice is sorted and scanned where it lies,
+so rows are shuffled once, and is told what the group's other slices add. Only a slice's first and
+last group can continue elsewhere, so that information has two rows per slice and is broadcast.
 
 Slices that are read twice are checkpointed, because their borders come from a sample and must not
 move between the passes. `order` has to be unique within a group.
@@ -12,20 +12,30 @@ move between the passes. `order` has to be unique within a group.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from groveworks.operators import scans
 from groveworks.session import cut_lineage
 
 SLICE = "_slice"
 _PLACE = "_place"
+_SCANNED = "_scanned"
 
 
 def with_slice(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add `SLICE`, which rises with group and order. Its values hold within one pass only."""
-    return rows.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
+    """Sort rows into slices and add their number `SLICE`, which holds within one pass only."""
+    ranged = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    return ranged.withColumn(SLICE, F.spark_partition_id())
+
+
+def with_sums_in_slice(sliced: DataFrame, groups: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Add `running_<name>` for each count, over the rows of the group in this slice alone."""
+    summands = {f"running_{name}": F.col(name).cast("bigint") for name in counts}
+    return _scanned(sliced, groups, summands, scans.running_sums)
 
 
 def earlier_slices(groups: Sequence[str]) -> WindowSpec:
@@ -34,23 +44,32 @@ def earlier_slices(groups: Sequence[str]) -> WindowSpec:
 
 
 def with_running_sums(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    counts: Sequence[str],
+    totals: bool = True,
 ) -> DataFrame:
-    """Add `running_<name>` (up to and including the row) and `total_<name>` for each count."""
+    """Add `running_<name>` (up to and including the row) for each count, and its `total_<name>`."""
     sliced = cut_lineage(with_slice(rows, groups, order))
     subtotals = sliced.groupBy(*groups, SLICE).agg(*(F.sum(name).alias(name) for name in counts))
     slices = Window.partitionBy(_group_of(groups)).orderBy(SLICE)
-    inside = Window.partitionBy(*groups, SLICE).orderBy(*order)
 
     carried, added = {}, {}
     for name in counts:
-        before, total = f"_before_{name}", f"_total_{name}"
+        before, running = f"_before_{name}", f"running_{name}"
         carried[before] = F.sum(name).over(earlier_slices(groups))
-        carried[total] = F.sum(name).over(_whole(slices))
-        so_far = F.sum(name).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        added[f"running_{name}"] = F.coalesce(before, F.lit(0)) + so_far
-        added[f"total_{name}"] = F.coalesce(total, F.sum(name).over(_whole(inside)))
-    joined = _join_carried(sliced, subtotals, groups, carried)
+        added[running] = F.coalesce(before, F.lit(0)) + F.col(running)
+    summed = with_sums_in_slice(sliced, groups, counts)
+    if totals:
+        # What a group's rows add up to from this one on is a running sum in reverse order.
+        rests = {f"_rest_{name}": F.col(name).cast("bigint") for name in counts}
+        summed = _scanned(_reversed(summed), groups, rests, scans.running_sums)
+        for name in counts:
+            carried[f"_total_{name}"] = F.sum(name).over(_whole(slices))
+            here = F.col(f"running_{name}") + F.col(f"_rest_{name}") - F.zeroifnull(name)
+            added[f"total_{name}"] = F.coalesce(f"_total_{name}", here)
+    joined = _join_carried(summed, subtotals, groups, carried)
     return joined.withColumns(added).select(*rows.columns, *added)
 
 
@@ -58,7 +77,7 @@ def with_rank(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str = "rank_no"
 ) -> DataFrame:
     """Number each group's rows from 1, as a bigint. Without groups, number the whole table."""
-    counted = with_running_sums(rows.withColumn("one", F.lit(1)), groups, order, ["one"])
+    counted = with_running_sums(rows.withColumn("one", F.lit(1)), groups, order, ["one"], False)
     return counted.select(*rows.columns, F.col("running_one").alias(name))
 
 
@@ -71,19 +90,21 @@ def with_neighbours(
 ) -> DataFrame:
     """Add `previous_<name>` and `following_<name>`: the nearest non-null value on that side."""
     sliced = cut_lineage(with_slice(rows, groups, order))
-    sides = [(f"previous_{name}", name, F.max_by, F.asc) for name in previous]
-    sides += [(f"following_{name}", name, F.min_by, F.desc) for name in following]
-
-    edges, carried, added = [], {}, {}
-    for result, name, outermost, direction in sides:
-        edge = f"_{result}"
-        position = F.when(F.col(name).isNotNull(), F.struct(*order))
-        edges.append(outermost(name, position).alias(edge))
+    sides = [("previous", previous, F.max_by, F.asc), ("following", following, F.min_by, F.desc)]
+
+    scanned, edges, carried, added = sliced, [], {}, {}
+    for side, names, outermost, direction in sides:
+        values = {f"{side}_{name}": F.col(name) for name in names}
+        if values:
+            scanned = _reversed(scanned) if direction is F.desc else scanned
+            scanned = _scanned(scanned, groups, values, scans.previous_values)
         slices = Window.partitionBy(_group_of(groups)).orderBy(direction(SLICE))
-        carried[edge] = F.last(edge, ignorenulls=True).over(_earlier(slices))
-        inside = Window.partitionBy(*groups, SLICE).orderBy(*map(direction, order))
-        added[result] = F.coalesce(F.last(name, ignorenulls=True).over(_earlier(inside)), edge)
-    joined = _join_carried(sliced, sliced.groupBy(*groups, SLICE).agg(*edges), groups, carried)
+        for result, value in values.items():
+            edge = f"_{result}"
+            edges.append(outermost(value, F.when(value.isNotNull(), F.struct(*order))).alias(edge))
+            carried[edge] = F.last(edge, ignorenulls=True).over(_earlier(slices))
+            added[result] = F.coalesce(result, edge)
+    joined = _join_carried(scanned, sliced.groupBy(*groups, SLICE).agg(*edges), groups, carried)
     return joined.withColumns(added).select(*rows.columns, *added)
 
 
@@ -108,6 +129,30 @@ def top_rows(
     return ranked.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
 
 
+def _scanned(
+    sliced: DataFrame, groups: Sequence[str], values: Mapping[str, Column], scan: Callable
+) -> DataFrame:
+    """Add what one of `scans` makes of `values`. A window would shuffle the slices again.
+
+    Only the group's keys and these values go to Python.
+    """
+    named = [value.alias(name) for name, value in values.items()]
+
+    @F.arrow_udf(sliced.select(*named).schema.toNullable())
+    def run(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for result in scan(map(pa.RecordBatch.from_struct_array, rows)):
+            yield result.to_struct_array()
+
+    # The result depends on the rows before, so Spark must not move a filter below it.
+    scanned = run.asNondeterministic()(F.struct(F.struct(*_group_of(groups)), *named))
+    return sliced.withColumn(_SCANNED, scanned).select(*sliced.columns, f"{_SCANNED}.*")
+
+
+def _reversed(sliced: DataFrame) -> DataFrame:
+    numbered = sliced.withColumn(_PLACE, F.monotonically_increasing_id())
+    return numbered.sortWithinPartitions(F.desc(_PLACE)).drop(_PLACE)
+
+
 def _join_carried(
     sliced: DataFrame, summaries: DataFrame, groups: Sequence[str], carried: Mapping[str, Column]
 ) -> DataFrame:

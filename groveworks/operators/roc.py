@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from groveworks.functions.json_text import json_literal
 from groveworks.functions.numbers import ratio
-from groveworks.operators.ordered import SLICE, earlier_slices, with_running_sums, with_slice
+from groveworks.operators.ordered import (
+    SLICE,
+    earlier_slices,
+    with_running_sums,
+    with_slice,
+    with_sums_in_slice,
+)
 from groveworks.session import for_sketching
 
 _CLASSES = {"positives": 1, "negatives": 0}
@@ -43,7 +49,7 @@ def roc_auc(
     also_count = also_count or {}
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*_CLASSES, *also_count)]
     sliced = with_slice(_per_score(scores, groups, **also_count), groups, [F.desc("score")])
-    by_slice = _with_positives_above(sliced, [*groups, SLICE]).groupBy(*groups, SLICE)
+    by_slice = with_sums_in_slice(sliced, groups, ["positives"]).groupBy(*groups, SLICE)
     slices = by_slice.agg(*totals, _ordered_pairs().alias("pairs_within"))
 
     # A slice's negatives are also outscored by all positives of the slices before it.
@@ -73,7 +79,8 @@ def estimated_roc_auc(scores: DataFrame, groups: Sequence[str], max_error: float
     stand_ins = sketched.select(*kept, F.posexplode_outer(both).alias("place", "score"))
     counts = _per_score(stand_ins.withColumn("label", F.floor(F.col("place") / points)), kept)
     # A group has at most two times `points` rows by now, so a plain window is safe.
-    by_group = _with_positives_above(counts, kept).groupBy(*kept)
+    reached = F.sum("positives").over(Window.partitionBy(*kept).orderBy(F.desc("score")))
+    by_group = counts.withColumn("running_positives", reached).groupBy(*kept)
     return by_group.agg(_share_of_pairs(_ordered_pairs())).toDF(*groups, *_CLASSES, "roc_auc")
 
 
@@ -83,14 +90,9 @@ def _per_score(scores: DataFrame, groups: Sequence[str], **also_count: Column) -
     return scores.groupBy(*groups, "score").agg(*counts)
 
 
-def _with_positives_above(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Add to per-score counts the group's positives with a higher score, ties counting half."""
-    reached = F.sum("positives").over(Window.partitionBy(*groups).orderBy(F.desc("score")))
-    return counts.withColumn("positives_above", reached - F.col("positives") / 2)
-
-
 def _ordered_pairs() -> Column:
-    return F.sum(F.col("negatives") * F.col("positives_above"))
+    """Each negative is outscored by the positives with a higher score; ties count half."""
+    return F.sum(F.col("negatives") * (F.col("running_positives") - F.col("positives") / 2))
 
 
 def _share_of_pairs(pairs: Column) -> Column:

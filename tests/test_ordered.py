@@ -1,6 +1,7 @@
 """Sliced ranks, running sums and neighbours equal plain windows, without their bottleneck."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -65,3 +66,20 @@ def test_top_rows_below_and_above_the_group_limit_threshold(rows, count):
 def test_a_hot_group_is_ranked_by_several_tasks(rows):
     tasks = with_rank(rows, ["grp"], ["place"]).withColumn("task", F.spark_partition_id()).collect()
     assert len({row.task for row in tasks if row.grp == "hot"}) > 1
+
+
+def test_scans_carry_on_from_batch_to_batch_and_come_before_filters(rows, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    before = F.last("note", True).over(in_order().rowsBetween(Window.unboundedPreceding, -1))
+    linked = with_neighbours(rows, ["grp"], ["place"], previous=["note"])
+    summed = with_running_sums(linked, ["grp"], ["place"], ["amount"], totals=False)
+    expected = rows.select("*", before, F.sum("amount").over(in_order()))
+    assert_rows(summed.where("amount > 2"), expected.where("amount > 2"))
+
+
+def test_only_summaries_are_shuffled_once_the_rows_are_sliced(rows, capsys):
+    with_running_sums(rows, ["grp"], ["place"], ["amount"]).explain()
+    with_neighbours(rows, ["grp"], ["place"], previous=["note"], following=["note"]).explain()
+    lines = capsys.readouterr().out.splitlines()
+    shuffled = [below for line, below in zip(lines, lines[1:]) if "- Exchange" in line]
+    assert shuffled and all(re.search("Aggregate", line) for line in shuffled)
