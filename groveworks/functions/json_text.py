@@ -31,10 +31,15 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# The parser refuses longer field names, and Spark has no option for that.
+_MAX_NAME_BYTES = 49_000
+_STRING_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+
 
 def parse_object(text: Column | str, names: Sequence[str]) -> Column:
     """Parse the top-level fields `names`, for use with `is_one_object` and `field_token`."""
-    spaced = F.replace(as_column(text), F.lit('"'), F.lit('" '))
+    text = _with_short_strings(as_column(text), max(map(len, names), default=0) + 1)
+    spaced = F.replace(text, F.lit('"'), F.lit('" '))
     marked = F.replace(spaced, F.lit("null"), F.lit("true"))
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":0}]}'))
     item_names = [*(f" {name}" for name in names), "end"]
@@ -61,3 +66,10 @@ def token_number(token: Column) -> Column:
 def json_literal(value: object, data_type: str) -> Column:
     """A constant of any size. `lit` would make one call to the JVM per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def _with_short_strings(text: Column, keep: int) -> Column:
+    """In a very long text, cut the valid rest off every string. Whatever is invalid stays."""
+    string = f'("{_STRING_CHARACTER}{{0,{keep}}}+){_STRING_CHARACTER}*+("?)'
+    shortened = F.regexp_replace(text, string, "$1$2")
+    return F.when(F.octet_length(text) > _MAX_NAME_BYTES, shortened).otherwise(text)

@@ -83,6 +83,13 @@ def test_deep_nesting_and_long_numbers_are_still_json(spark):
     assert_rows(verdicts(spark, statuses).select("text", "status"), statuses.items())
 
 
+def test_very_long_field_names_are_ignored_unless_they_are_invalid(spark):
+    names = ["x" * 60_000, "sepal_width" * 9000, '\\"\\u00e9' * 40_000, "🙂" * 30_000]
+    names += [f"{names[0]}{flaw}{names[0]}" for flaw in ("\t", "\\q", '"', "\\u12")]
+    texts = [text.replace("{", f'{{"{name}": 1, ', 1) for name in names for text in TRICKY_BODIES]
+    assert_rows(verdicts(spark, texts), [(text, *expected_verdict(text)) for text in texts])
+
+
 def split_lines(spark, lines):
     fields = F.transform(csv_text.split_fields("line"), csv_text.field_text)
     return literal_rows(spark, zip(lines), "line string").select("line", fields)
