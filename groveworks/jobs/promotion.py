@@ -6,6 +6,8 @@ there.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from groveworks.operators.aliases import PRODUCTION
 from groveworks.operators.ordered import with_rank
 from groveworks.registry import Registry
 from groveworks.sources import files
-from groveworks.sources.sinks import next_edition, publish
+from groveworks.sources.sinks import publish, write_table
 
 
 def promote_ranked_runs(
@@ -44,17 +46,13 @@ def roll_back_to_best(registry: Registry, output: str, alias: str = PRODUCTION)
 
     Returns the `decisions`. They are made afresh on every call, so a second one moves nothing.
     """
-    spark = registry.spark
     chosen = _candidates(registry, alias, rank=1)
     targets = promotion.with_rollback_target(chosen, registry.table("model_versions"))
-    location = next_edition(spark, f"{output}/decisions")
-    publish(_in_turn(targets), location)
-    decisions = spark.read.parquet(location)
+    decisions = write_table(_in_turn(targets), f"{output}/decisions")
 
     moves = decisions.where(F.col("status") == promotion.MOVED)
     if not moves.isEmpty():
-        edition = location.rpartition("/")[2]
-        registry.set_all_aliases(moves, alias, f"{files.job_id(spark, output)}-{edition}")
+        registry.set_all_aliases(moves, alias, uuid.uuid4().hex)
     return decisions
 
 

@@ -43,11 +43,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
-def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The sorted visible names in a folder that match a glob; empty if there is no such folder."""
+def children(spark: SparkSession, folder: str, pattern: str = "*", hidden: bool = False) -> list[str]:
+    """The sorted names in a folder that match a glob; empty if there is no such folder."""
     system, path = _resolve(spark, f"{folder}/{pattern}")
     names = (status.getPath().getName() for status in system.globStatus(path) or ())
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

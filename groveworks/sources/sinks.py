@@ -3,7 +3,7 @@
 Nothing is ever overwritten. Rows are written to a hidden folder and renamed into place, so a
 folder that is visible is complete. Three layouts build on that:
 
-* editions (`v000001`, `v000002`, ...) for batch results, where the newest one is the table;
+* editions (`edition=000001`, ...) for batch results, where the newest one is the table;
 * `Journal` for appends, where each named part is written at most once;
 * `UpsertTable` for keyed rows, where the latest batch wins.
 """
@@ -21,7 +21,8 @@ from groveworks.sources import files
 from groveworks.sources.literal import literal_rows
 from groveworks.sources.schemas import as_struct
 
-_EDITION = re.compile(r"v\d{6}")
+_CURRENT, _RETIRED = "edition=", "_retired-"
+_EDITION = re.compile(rf"({_CURRENT}|{_RETIRED}|v)(?P<number>\d{{6}})")
 _ROUTE = "route_no"
 _BATCH = "upsert_batch"
 _KEYS = "_keys.json"
@@ -57,27 +58,54 @@ def publish_routes(rows: DataFrame, routes: Mapping[str, Column]) -> bool:
     return True
 
 
-def _editions(spark: SparkSession, table: str) -> list[str]:
-    return [name for name in files.children(spark, table, "v*") if _EDITION.fullmatch(name)]
+def _editions(spark: SparkSession, table: str) -> dict[int, str]:
+    """The folder name of each edition of a table, by ascending number."""
+    found = filter(None, map(_EDITION.fullmatch, files.children(spark, table, "*[0-9]", True)))
+    return dict(sorted((int(match["number"]), match[0]) for match in found))
 
 
 def latest_edition(spark: SparkSession, table: str) -> str:
     """The location of a table's newest edition, or `table` itself if it has no editions."""
     editions = _editions(spark, table)
-    return f"{table}/{editions[-1]}" if editions else table
+    return f"{table}/{editions[max(editions)]}" if editions else table
 
 
 def next_edition(spark: SparkSession, table: str) -> str:
     """The location at which a table's next edition is to appear."""
-    editions = _editions(spark, table)
-    return f"{table}/v{int(editions[-1][1:]) + 1 if editions else 1:06d}"
+    return f"{table}/{_CURRENT}{max(_editions(spark, table), default=0) + 1:06d}"
 
 
 def write_table(rows: DataFrame, table: str) -> DataFrame:
-    """Publish `rows` as the newest edition of `table` and return them as stored."""
-    location = next_edition(rows.sparkSession, table)
-    publish(rows, location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    """Make `rows` the content of `table` and return them as stored.
+
+    If the table holds just these rows already, nothing is added. Otherwise they become its next
+    edition, and earlier ones get hidden names. So any Parquet reader that is given the folder sees
+    the current rows once, with a partition column `edition`.
+    """
+    with files.scratch(rows.sparkSession, table, ".staging") as drafts:
+        rows.write.parquet(f"{drafts}/rows")
+        return _as_current_edition(rows.sparkSession, f"{drafts}/rows", table, rows.schema)
+
+
+def _as_current_edition(spark: SparkSession, draft: str, table: str, schema: StructType) -> DataFrame:
+    location = latest_edition(spark, table)
+    if not (location.startswith(f"{table}/{_CURRENT}") and _hold_the_same(spark, draft, location)):
+        for number, name in _editions(spark, table).items():
+            if not name.startswith(_RETIRED):
+                files.move(spark, f"{table}/{name}", f"{table}/{_RETIRED}{number:06d}")
+        location = next_edition(spark, table)
+        files.move(spark, draft, location)
+    return spark.read.schema(schema).parquet(location)
+
+
+def _hold_the_same(spark: SparkSession, *locations: str) -> bool:
+    """Whether two tables agree in schema, row count and the sum of their rows' hashes."""
+    one, other = (spark.read.parquet(location) for location in locations)
+    # The text tells which fields are null; the values themselves keep their full precision.
+    plain = [f"`{name}`" for name, kind in one.dtypes if "map<" not in kind]
+    row_hash = F.xxhash64(F.to_json(F.struct("*")), *plain).cast("decimal(20)")
+    digest = (F.count("*"), F.sum(row_hash))
+    return one.schema == other.schema and one.agg(*digest).first() == other.agg(*digest).first()
 
 
 def write_records(
@@ -90,9 +118,12 @@ def write_records(
 def write_tables(rows: DataFrame, folder: str, routes: Mapping[str, Column]) -> list[DataFrame]:
     """`write_table` for named tables in `folder` that each take the rows meeting a condition."""
     spark = rows.sparkSession
-    locations = [next_edition(spark, f"{folder}/{name}") for name in routes]
-    publish_routes(rows, dict(zip(locations, routes.values())))
-    return [spark.read.schema(rows.schema).parquet(location) for location in locations]
+    with files.scratch(spark, folder, ".staging") as drafts:
+        publish_routes(rows, {f"{drafts}/{name}": route for name, route in routes.items()})
+        return [
+            _as_current_edition(spark, f"{drafts}/{name}", f"{folder}/{name}", rows.schema)
+            for name in routes
+        ]
 
 
 def batch_part(batch_id: int) -> str:

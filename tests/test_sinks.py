@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,11 +23,28 @@ def frame(spark):
 
 def test_a_rerun_replaces_what_readers_see_and_removes_nothing(spark, frame, output):
     first = write_table(frame((1, "old")), output)
-    Path(output, "notes.txt").write_text("not written by the library")
+    Path(output, "_notes.txt").write_text("not written by the library")
     write_table(frame((2, "new")), output)
     assert_rows(read_parquet(spark, output, first.schema), [(2, "new")])
-    assert_rows(first, [(1, "old")])
-    assert Path(output, "notes.txt").exists()
+    assert_rows(spark.read.parquet(output), [(2, "new", 2)])
+    assert pq.read_table(f"{output}/_retired-000001").to_pylist() == [{"key": 1, "value": "old"}]
+    assert Path(output, "_notes.txt").exists()
+
+
+def test_a_rerun_with_the_same_rows_adds_nothing(frame, output):
+    write_table(frame((1, "a"), (2, None)), output)
+    stored = sorted(Path(output).rglob("*"))
+    assert_rows(write_table(frame((2, None), (1, "a")), output), [(1, "a"), (2, None)])
+    assert sorted(Path(output).rglob("*")) == stored
+
+
+def test_a_crash_between_two_editions_loses_nothing(spark, frame, output):
+    write_table(frame((1, "old")), output)
+    with crash_before_publishing("edition=000002"):
+        write_table(frame((2, "new")), output)
+    assert_rows(read_output(spark, output), [(1, "old")])
+    write_table(frame((1, "old")), output)
+    assert_rows(spark.read.parquet(output), [(1, "old", 2)])
 
 
 def test_a_failed_write_leaves_no_trace(frame, output):
@@ -34,7 +52,7 @@ def test_a_failed_write_leaves_no_trace(frame, output):
     failing = frame((2, "new")).repartition(2).withColumn("key", F.raise_error("bad").cast("int"))
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         write_table(failing, output)
-    assert [path.name for path in Path(output).iterdir()] == ["v000001"]
+    assert [path.name for path in Path(output).iterdir()] == ["edition=000001"]
 
 
 def test_nothing_is_moved_onto_something_that_exists(spark, output):

@@ -1,5 +1,7 @@
 """What the batch plans leave in their output location, also after running twice."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,9 +54,11 @@ def test_serving_writes_responses_and_quarantine(run_twice, stored, source):
     assert_rows(stored("quarantine")[rejected.columns], rejected)
 
 
-def test_each_transaction_is_scored_once(run_twice, stored, source):
+def test_each_transaction_is_scored_once(spark, run_twice, source, output):
     run_twice(production.score_incoming_txns)
-    assert_rows(stored("scores")[["txn_id"]], source("incoming_txns")[["txn_id"]].distinct())
+    assert os.listdir(f"{output}/scores") == ["edition=000001"]
+    scores = spark.read.parquet(f"{output}/scores")
+    assert_rows(scores[["txn_id"]], source("incoming_txns")[["txn_id"]].distinct())
 
 
 def test_a_split_keeps_all_columns(run_twice, stored, source):
