@@ -80,7 +80,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     distinct = rows.where("doc = first").withColumn("node", F.xxhash64("content"))
 
     blocks, tiles = _tiling(distinct, similarity)
-    members = distinct.join(blocks, "node").select("doc", "copies", "block")
+    members = distinct.join(blocks, "node").select("doc", "copies", "block").distinct()
     placed = texts.join(members, "doc").dropDuplicates(["doc"]).join(tiles, "block")
     linked = cut_lineage(_verified(placed, similarity))
 
@@ -88,9 +88,10 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     degrees = linked.groupBy("doc").agg(F.sum("links").alias("links"))
     found = cut_lineage(degrees.join(roots, "doc", "left").withColumnRenamed("doc", "first"))
     classes = join_lookup(rows.select("doc", "first", "copies"), found, "first", "left", "doc")
+    wordless = signed.where("n_grams = 0").selectExpr("doc", "doc AS root", "0L", "1L")
     return classes.selectExpr(
-        "doc", "coalesce(root, first) AS root", "coalesce(links, 0) + copies - 1 AS n_links", "copies"
-    ).union(signed.where("n_grams = 0").selectExpr("doc", "doc", "0L", "1L"))
+        "doc", "nvl(root, first) AS root", "nvl(links, 0) + copies - 1 AS n_links", "copies"
+    ).union(wordless)
 
 
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -113,7 +114,8 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(sign, f"doc {DOC_TYPE}, n_grams long, content binary, bands array<long>")
+    schema = f"doc {DOC_TYPE}, n_grams long, content binary, bands array<long>"
+    return texts.mapInArrow(sign, schema)
 
 
 def _tiling(distinct: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -141,7 +143,7 @@ def _tiling(distinct: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
 
 
 def _verified(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and linked `doc`: the rows it `links` to there, and the first document it reaches."""
+    """Per tile and linked `doc`: the rows it `links` to there, and the least `root` it reaches."""
     schema = StructType.fromDDL(f"doc {DOC_TYPE}, root {DOC_TYPE}, links long")
 
     def verify(tile: pa.Table) -> pa.Table:

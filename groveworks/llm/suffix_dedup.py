@@ -105,7 +105,8 @@ def _with_bytes(contexts: DataFrame, texts: DataFrame) -> DataFrame:
 
     wanted = F.collect_list(F.struct("family", "start", "length", "offset")).alias("wanted")
     schema = f"family long, doc {DOC_TYPE}, start long, offset int, context binary"
-    return texts.join(contexts.groupBy("doc").agg(wanted), "doc").mapInArrow(fetch, schema)
+    sources = texts.join(contexts.groupBy("doc").agg(wanted), "doc").dropDuplicates(["doc"])
+    return sources.mapInArrow(fetch, schema)
 
 
 def _sorted_together(contexts: DataFrame, anchoring: Anchoring) -> DataFrame:
@@ -140,7 +141,8 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_kept = np.repeat(np.arange(len(borders) - 1) % 2 == 0, np.diff(borders))
         span_offsets = np.searchsorted(row, np.arange(len(bounds)))
         removed_before = buffers.offsets_of(end - start)[span_offsets]
-        spans = pa.StructArray.from_arrays([start - bounds[row], end - bounds[row]], ["start", "end"])
+        within = [start - bounds[row], end - bounds[row]]
+        spans = pa.StructArray.from_arrays(within, ["start", "end"])
         yield pa.record_batch(
             {
                 "doc_id": pc.struct_field(batch["doc"], "doc_id"),
