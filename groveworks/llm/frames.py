@@ -52,7 +52,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join documents to findings by `doc`. Their own columns are kept apart, in the struct `row`."""
+    """Join documents to findings by `doc`. Their own columns are set apart in a struct `row`."""
     return docs.select(document_key(), F.struct("*").alias("row")).join(findings, "doc", how)
 
 

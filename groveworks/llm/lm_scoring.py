@@ -51,7 +51,9 @@ def every_tenth_id() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
 
 
-def score_documents(docs: DataFrame, held_out: Column, training: Training = Training()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Column, training: Training = Training()
+) -> DataFrame:
     """Learn from the rows that are not `held_out`, and score every row.
 
     A text is its words, with A-Z in lower case, and an end; a null or empty one is just the end.
@@ -72,10 +74,8 @@ def score_documents(docs: DataFrame, held_out: Column, training: Training = Trai
         columns = [-math.log10(2) * bits, bits / n_bytes]
         return pa.StructArray.from_arrays(columns, ["score", "bits_per_byte"])
 
-    scored = rows.select(
-        "doc_id", "held_out", code_length("text").alias("mixed"), words.common_part("text").alias("part")
-    )
-    return words.complete(scored, "part").select(
+    scored = rows.withColumns({"mixed": code_length("text"), "part": words.common_part("text")})
+    return words.complete(scored.drop("text"), "part").select(
         *("doc_id", "held_out", "n_tokens", "n_known"),
         F.lit(words.n_tokens).cast("long").alias("train_tokens"),
         *("base_score", "mixed.*"),
@@ -103,7 +103,9 @@ def bit_counts(docs: DataFrame, table_bits: int) -> np.ndarray:
             for first in range(0, len(batch), _EVENTS_AT_ONCE):
                 yield _by_slice(batch[first : first + _EVENTS_AT_ONCE], table_bits, width)
 
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(width)
         for batch in batches:
             totals += np.bincount(batch["cells"].flatten(), batch["counts"].flatten(), width)
@@ -124,7 +126,7 @@ def bit_counts(docs: DataFrame, table_bits: int) -> np.ndarray:
 
 
 def _by_slice(events: pa.RecordBatch, table_bits: int, width: int) -> pa.RecordBatch:
-    """What counted events add to the table: per slice, its cells (slot and bit) and their counts."""
+    """What counted events add to the table: per slice, its cells (slot and bit) and counts."""
     slots, bits = bit_slots(events["event"].to_numpy(), table_bits)
     weights = np.broadcast_to(events["n"].to_numpy(), slots.shape)
     cells, counts = buffers.sum_by_value((2 * slots + bits).ravel(), weights.ravel())

@@ -1,7 +1,7 @@
 """Rule-based quality filtering through a ledger of measurements and failure bits.
 
-Texts are read once, by `quality_ledger`. Policies and ablations are bit operations on the ledger, so
-a stored ledger answers "what if this rule were dropped" without touching the corpus again.
+Texts are read once, by `quality_ledger`. Policies and ablations are bit operations on the ledger,
+so a stored ledger answers "what if this rule were dropped" without touching the corpus again.
 """
 
 from __future__ import annotations

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groveworks.llm import quality_rules
 from groveworks.llm.decontamination import find_contamination
 from groveworks.llm.jaccard_join import similarity_classes
 from groveworks.llm.line_dedup import drop_repeated_lines
 from groveworks.llm.lm_scoring import every_tenth_id, score_documents
 from groveworks.llm.packing import pack_documents
+from groveworks.llm.quality_rules import BASE, apply_policy, quality_ledger
 from groveworks.llm.suffix_dedup import remove_repeats
 from groveworks.llm.tables import read_corpus_table
 from groveworks.llm.token_counts import count_tokens
@@ -80,8 +80,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of every document, whether it fails the base policy, and the latest verdict."""
-    ledger = quality_rules.quality_ledger(_texts(spark, data_dir))
-    judged = quality_rules.apply_policy(ledger.withColumn("base_failed", ~quality_rules.BASE.keeps()))
+    ledger = quality_ledger(_texts(spark, data_dir))
+    judged = apply_policy(ledger.withColumn("base_failed", ~BASE.keeps()))
     leading = [*ledger.columns[:6], "base_failed", "kept"]
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 

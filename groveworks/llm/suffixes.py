@@ -86,7 +86,7 @@ def repeated_extents(
 
 
 class _SortedRows:
-    """The lexicographic ranks of rows of bytes, and the common prefix of each with the one before."""
+    """The lexicographic ranks of rows of bytes, and the common prefixes of neighbours."""
 
     def __init__(self, rows: np.ndarray) -> None:
         order = pc.sort_indices(buffers.binary_rows(rows)).to_numpy()

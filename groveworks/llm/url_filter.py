@@ -2,8 +2,8 @@
 
 A host's rate of bad pages has a beta prior centred on the estimate for its registered domain. The
 domain's prior is centred on the estimate for its suffix, and the suffix's on the overall rate. How
-much each prior weighs is estimated from how much the labelled outcomes vary at that level. So a host
-with few labels or none borrows from its relatives, and one with many speaks for itself.
+much each prior weighs is estimated from how much the labelled outcomes vary at that level. So a
+host with few labels or none borrows from its relatives, and one with many speaks for itself.
 """
 
 from __future__ import annotations

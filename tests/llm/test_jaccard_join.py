@@ -47,7 +47,7 @@ def brute_force(rows):
         common = len(one & other)
         return bool(common) and 5 * common >= 4 * (len(one) + len(other) - common)
 
-    links = [[j for j, b in enumerate(sets) if i != j and similar(a, b)] for i, a in enumerate(sets)]
+    links = [[n for n, b in enumerate(sets) if a is not b and similar(a, b)] for a in sets]
     for start, (doc_id, _) in enumerate(rows):
         reached = [start]
         for member in reached:

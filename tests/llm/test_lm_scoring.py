@@ -1,4 +1,4 @@
-"""The unigram baseline against plain Python; context mixing on held-out text and as a distribution."""
+"""The unigram baseline against plain Python; context mixing on held-out text."""
 
 import math
 import random

@@ -44,7 +44,8 @@ def spliced(seed, count, width):
 
 def test_exactly_the_repeated_bytes_go(spark):
     passage = prose(5, 100).encode("ascii", "ignore").decode()
-    rows = [*spliced(1, 60, 200), *odd_rows(), (100, "a" * 200), (101, "b" * 201), (102, "xy" * 999)]
+    rows = [*spliced(1, 60, 200), *odd_rows()]
+    rows += [(100, "a" * 200), (101, "b" * 201), (102, "xy" * 999)]
     rows += [(103, f"({passage[:199]})"), (104, f"[{passage[:199]}]")]
     rows += [(105, f"({passage[300:500]})"), (106, passage[300:500])]
     rows += [(107, odd_rows()[-1][1][55_000:140_000])]
