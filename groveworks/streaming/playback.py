@@ -54,10 +54,10 @@ def play_retraining(
     output: str,
     stages: int = 3,
 ) -> DataFrame:
-    """Let samples and requests arrive in `stages` of similar size, retraining after each.
+    """Let samples and requests arrive in `stages` of similar size, retraining in between.
 
     Samples arrive in key order and requests in time order. One serving query keeps running from
-    the first promotion on. Returns all its responses, each from the version that was in
+    the first stage on. Returns all its responses, each from the version that was in
     production when the request arrived.
     """
     spark = registry.spark
@@ -68,7 +68,8 @@ def play_retraining(
         for stage in range(stages):
             new_samples = samples.where(_stage_of(sample_order, sample_borders) == stage)
             arrived = _deliver(new_samples, f"{output}/inbox/samples", stage)
-            retrain_on_arrival(arrived, dataset, registry, f"{output}/training").result()
+            training, more = f"{output}/training", stage < stages - 1
+            retrain_on_arrival(arrived, dataset, registry, training, more_to_come=more).result()
 
             new_requests = requests.where(_stage_of(request_order, request_borders) == stage)
             arrived = _deliver(new_requests, f"{output}/inbox/requests", stage)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from groveworks.session import default_settings
+
 # State that grows with the stream has to live on disk and be checkpointed by its changes only.
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,10 +21,14 @@ _LARGE_STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class RunningStream:
-    """A started query and a way to read the table that it maintains. A `with` block stops it."""
+    """A started query and a way to read the table that it maintains. A `with` block stops it.
+
+    `finish` is what is left to do once the query has ended of its own accord.
+    """
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    finish: Callable[[], None] = lambda: None
 
     def __enter__(self) -> RunningStream:
         return self
@@ -41,6 +46,7 @@ class RunningStream:
         """Wait for the query to end, raising its failure if any, and read the table."""
         with self:
             self.query.awaitTermination()
+        self.finish()
         return self.read()
 
 
@@ -73,18 +79,5 @@ def start_query(
         .option("checkpointLocation", f"{output}/checkpoint")
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _LARGE_STATE_SETTINGS if large_state else {}):
+    with default_settings(stream.sparkSession, _LARGE_STATE_SETTINGS if large_state else {}):
         return writer.start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open while a query copies its configuration."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
