@@ -37,6 +37,20 @@ def join_lookup(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def without_stored_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows, one per `key`, whose key a much larger stored table does not hold yet.
+
+    Only stored keys within the rows' range are read, so files that are sorted by key are mostly
+    skipped. While `rows` is small, the stored keys are not shuffled either.
+    """
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    near = stored.where(F.col(key).between(lowest, highest) | F.col(key).isNull())
+    # Structs compare their null fields as equal, so a null key is a key like any other.
+    boxed = F.struct(key).alias("_key")
+    held = join_lookup(near.select(boxed), rows.select(boxed), "_key", "left_semi", "_key")
+    return rows.select("*", boxed).join(held, "_key", "left_anti").drop("_key")
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that would fill more than one shuffle partition, and how many each would fill.
 

@@ -16,6 +16,7 @@ from groveworks.sources import files, schemas
 from groveworks.sources.tables import BATCH_BYTES
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+_IDS_PER_BATCH = 10**12
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,9 +45,22 @@ def read_json_requests(spark: SparkSession, location: str) -> DataFrame:
     Requests are numbered in file order and count as received when their file was last written.
     """
     raw = spark.read.text(files.required(spark, location), **_TEXT_OPTIONS)
-    received_at = F.col("_metadata.file_modification_time").alias("received_at")
-    bodies = raw.select(F.col("value").alias("body"), received_at, *file_position())
-    return number_in_file_order(bodies, "request_id").select(*schemas.IRIS_REQUESTS.names)
+    return number_requests(_request_bodies(raw))
+
+
+def stream_json_requests(
+    spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream the files of request bodies that appear below a folder; see `number_requests`."""
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return _request_bodies(reader.text(files.required(spark, folder), **_TEXT_OPTIONS))
+
+
+def number_requests(bodies: DataFrame, batch_id: int = 0) -> DataFrame:
+    """Give requests ids in file order, from a range that no other batch uses."""
+    numbered = number_in_file_order(bodies, "request_id")
+    request_id = F.col("request_id") + batch_id * _IDS_PER_BATCH
+    return numbered.withColumn("request_id", request_id).select(*schemas.IRIS_REQUESTS.names)
 
 
 def file_position() -> list[Column]:
@@ -63,6 +77,11 @@ def number_in_file_order(scanned: DataFrame, name: str, groups: Sequence[str] =
     return with_rank(placed, groups, ["_file", "_split", "_row"], name)
 
 
+def _request_bodies(raw: DataFrame) -> DataFrame:
+    received_at = F.col("_metadata.file_modification_time").alias("received_at")
+    return raw.select(F.col("value").alias("body"), received_at, *file_position())
+
+
 def _named_lines(raw: DataFrame, folder: str) -> DataFrame:
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     below = F.substr(path, F.lit(len(files.qualified(raw.sparkSession, folder)) + 2))

@@ -9,12 +9,15 @@ from groveworks.datasets import FRAUD, Dataset
 from groveworks.functions.numbers import ratio
 from groveworks.functions.times import utc_date, utc_hour_start
 from groveworks.operators.aliases import PRODUCTION
+from groveworks.operators.joins import without_stored_keys
 from groveworks.operators.scoring import Scorer
 from groveworks.operators.selection import delivered_once
 from groveworks.operators.serving import answer_requests, fraud_verdict
 from groveworks.registry import Registry
+from groveworks.session import cut_lineage
 from groveworks.sources import schemas
-from groveworks.sources.sinks import Journal, UpsertTable, append_routed, batch_part
+from groveworks.sources.sinks import Journal, append_routed, batch_part
+from groveworks.sources.text_files import number_requests
 from groveworks.streaming.runner import RunningStream, start_query
 from groveworks.streaming.summaries import maintain
 
@@ -52,7 +55,8 @@ def serve_requests(
     """Append one of the `responses` per request; rejected ones go to `quarantine` too.
 
     The model is loaded once, before the query starts, so a moved alias takes effect at the next
-    start. With `follow` it takes effect at the next batch.
+    start. With `follow` it takes effect at the next batch. `requests` is a stream of the requests
+    table, or of `stream_json_requests`.
     """
     live = _AliasedModel(registry, dataset.model_name, alias)
     responses = Journal(registry.spark, f"{output}/responses", schemas.RESPONSES)
@@ -61,6 +65,8 @@ def serve_requests(
     def answer(batch: DataFrame, batch_id: int) -> bool:
         if follow:
             live.refresh()
+        if "request_id" not in batch.columns:
+            batch = number_requests(batch, batch_id)
         answered = answer_requests(batch, dataset, live.scorer, live.version)
         targets = {responses: F.lit(True), quarantine: ~F.col("accepted")}
         return append_routed(answered, batch_part(batch_id), targets)
@@ -76,19 +82,21 @@ def score_transactions(
     every: str | None = None,
     alias: str = PRODUCTION,
 ) -> RunningStream:
-    """Upsert each transaction's verdict into `scores`.
+    """Upsert each transaction's verdict into `scores`, a Parquet table with one row per key.
 
-    The table's key absorbs repeated deliveries, so the query itself keeps no state.
+    A repeated delivery is a copy, so one whose key is stored already is neither scored nor written
+    again. The table is the only record of what has been seen; the query keeps no state.
     """
     live = _AliasedModel(registry, FRAUD.model_name, alias)
-    scores = UpsertTable(
-        registry.spark, f"{output}/scores", _SCORE_SCHEMA, [FRAUD.key], fold_every=None
-    )
+    scores = Journal(registry.spark, f"{output}/scores", _SCORE_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> bool:
-        scored = live.scorer.score(delivered_once(batch, [FRAUD.key], FRAUD.features))
+        new = delivered_once(batch, [FRAUD.key], FRAUD.features)
+        if scores.parts():
+            new = without_stored_keys(cut_lineage(new), scores.read(), FRAUD.key)
+        scored = live.scorer.score(new)
         verdicts = scored.select(FRAUD.key, F.lit(live.version).alias("version"), *fraud_verdict())
-        return scores.upsert(verdicts, batch_id)
+        return scores.append(verdicts.sortWithinPartitions(FRAUD.key), batch_part(batch_id))
 
     return RunningStream(start_query(incoming, upsert, output, every), scores.read)
 

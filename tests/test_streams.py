@@ -16,6 +16,7 @@ from groveworks.sources.schemas import TABLES
 from groveworks.sources.sinks import UpsertTable
 from groveworks.sources.tables import read_output, read_table, stream_table
 from groveworks.streaming import playback, serving, summaries
+from groveworks.streaming.retraining import retrain_on_arrival
 from groveworks.streaming.runner import start_query
 from tests import awkward_tables
 from tests.awkward_tables import FRAUD_HEADER, at, body
@@ -107,8 +108,8 @@ def test_a_keyed_table_is_folded_while_the_stream_runs(spark, tmp_path, output):
     assert_matches_sql(table.read(), streams_sql.ALIAS_UPSERT_STREAM, data.location)
 
 
-def test_a_stream_can_be_scored_with_a_forest_of_several_loads(spark, awkward_data, output):
-    scorer = Scorer(Registry(spark, awkward_data).load_run("fraud-a"), load_bytes=1)
+def test_a_stream_can_be_scored_with_a_forest_that_tasks_read(spark, awkward_data, output):
+    scorer = Scorer(Registry(spark, awkward_data).load_run("fraud-a"), broadcast_bytes=0)
 
     def tally(open_table):
         return scorer.score(open_table(spark, awkward_data, "incoming_txns")).groupBy("probability")
@@ -117,6 +118,20 @@ def test_a_stream_can_be_scored_with_a_forest_of_several_loads(spark, awkward_da
     assert_rows(stream.result(), tally(read_table).count())
 
 
+def test_a_transaction_is_stored_once_despite_repeats_and_crashes(spark, tmp_path, output):
+    data = GrowingFolder(tmp_path / "data", "incoming_txns")
+    first, second, _ = in_thirds("incoming_txns")
+    keyless = [(None, *first[0][1:])]
+    data.deliver(first + keyless)
+    streams.score_incoming_stream(spark, data.location, output)
+    data.deliver(second + keyless + first)
+    with crash_before_publishing("/scores/part=batch-0*1$"):
+        streams.score_incoming_stream(spark, data.location, output)
+    streams.score_incoming_stream(spark, data.location, output)
+    keys = {row[:1] for row in first + second + keyless}
+    assert_rows(spark.read.parquet(f"{output}/scores")[["txn_id"]], keys)
+
+
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path, output):
     data = GrowingFolder(tmp_path / "data", "run_predictions")
     right, wrong = (("run", row_id, "test", 0, row_id, None, at(0)) for row_id in (0, 1))
@@ -186,15 +201,47 @@ def test_continuous_retraining_answers_with_ever_newer_versions(spark, small_dat
     versions = [version for _, version in dated]
     assert versions == sorted(versions)
 
-    promotions = sorted(read_output(spark, f"{output}/training/promotions").collect())
-    assert [promotion.version for promotion in promotions] == sorted(set(versions))
-    first, second, third = (promotion.train_rows + promotion.test_rows for promotion in promotions)
+    sweeps = sorted(read_output(spark, f"{output}/training/sweeps").collect())
+    live = [Registry(spark, small_data).alias_version(IRIS.model_name)]
+    for sweep in sweeps:
+        assert sweep.promoted == (sweep.accuracy >= sweep.production_accuracy)
+        live.append(sweep.version if sweep.promoted else live[-1])
+    assert set(versions) == set(live[1:])
+    first, second, third = (sweep.train_rows + sweep.test_rows for sweep in sweeps)
     assert first < second < third
     assert third == IRIS.labelled(read_table(spark, small_data, IRIS.table)).count()
-    assert promotions[-1].accuracy >= 0.85
+    assert sweeps[-1].accuracy >= 0.85
     assert not spark.streams.active
 
 
+def flowers(keys):
+    """Made-up samples whose measurements all tell their class."""
+    return [(key, *[key % 3 + 0.5] * 4, key % 3, None, None) for key in keys]
+
+
+def retrain(spark, data, setting, registry, output):
+    samples = stream_table(spark, data.location, IRIS.table, batch_bytes=1)
+    dataset = replace(IRIS, settings=(setting,))
+    stream = retrain_on_arrival(samples, dataset, registry, output, min_growth=3)
+    return sorted(stream.result().collect())
+
+
+def test_many_small_deliveries_cause_few_sweeps_and_the_last_sees_all(spark, tmp_path, output):
+    data, registry = GrowingFolder(tmp_path / "data", IRIS.table), Registry(spark, f"{output}/r")
+    for start in range(0, 500, 50):
+        data.deliver(flowers(range(start, start + 50)))
+    first, second, last = retrain(spark, data, ForestSetting(3, 2), registry, output)
+    assert second.train_rows > 4 * first.train_rows
+    assert last.train_rows + last.test_rows == 500
+    assert registry.load_alias(IRIS.model_name).model.learner["rows"] == last.train_rows
+
+    # A single split cannot tell three classes apart.
+    data.deliver(flowers(range(500, 510)))
+    worse = retrain(spark, data, ForestSetting(1, 1), registry, output)[-1]
+    assert (worse.version, worse.promoted, worse.production_accuracy) == (4, False, 1.0)
+    assert registry.alias_version(IRIS.model_name) == last.version
+
+
 def test_continuous_retraining_resumes_from_an_empty_registry(spark, awkward_data, output):
     dataset = replace(IRIS, settings=(ForestSetting(3, 2),))
     samples, requests = (read_table(spark, awkward_data, n) for n in (IRIS.table, "iris_requests"))
