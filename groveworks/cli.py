@@ -7,11 +7,12 @@ import inspect
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groveworks.datasets import DATASETS, FRAUD, IRIS
+from groveworks.datasets import DATASETS, FRAUD, IRIS, Dataset, Learner
 from groveworks.errors import GroveworksError
 from groveworks.jobs import ingest, lifecycle, serving, sweeps
 from groveworks.operators.aliases import PRODUCTION
@@ -21,13 +22,14 @@ from groveworks.plans.catalog import PLANS, writes_tables
 from groveworks.registry import ModelVersion, Registry
 from groveworks.session import build_session, spread
 from groveworks.sources import schemas, text_files
-from groveworks.sources.labelled import FORMATS, read_labelled
+from groveworks.sources.csv_files import read_csv
+from groveworks.sources.labelled import FORMATS, is_csv, read_labelled, with_numeric_features_of
 from groveworks.sources.literal import literal_rows
 from groveworks.sources.sinks import write_table
 from groveworks.sources.tables import read_parquet, stream_parquet
 from groveworks.streaming import ingest as stream_ingest
 from groveworks.streaming import serving as stream_serving
-from groveworks.streaming.retraining import retrain_on_arrival
+from groveworks.streaming.retraining import MIN_GROWTH, retrain_on_arrival
 
 log = logging.getLogger("groveworks")
 
@@ -44,11 +46,34 @@ _OPTIONS = {
     "--output": {"required": True, "help": "folder for the results; give it again to resume"},
     "--format": {"choices": FORMATS, "help": "input format, if its ending does not tell"},
     "--synthetic-if-missing": {"action": "store_true", "help": "make rows up if there is no input"},
+    "--infer-features": {"action": "store_true", "help": "learn from all numeric input columns"},
+    "--max-training-rows": {
+        "type": int,
+        "default": Learner.max_training_rows,
+        "help": "the most rows that trees learn from; 0 for all (default: %(default)s)",
+    },
+    "--max-bins": {
+        "type": int,
+        "default": Learner.max_bins,
+        "help": "candidate thresholds per number (default: %(default)s)",
+    },
+    "--trees-per-sample": {
+        "type": int,
+        "default": Learner.trees_per_sample,
+        "help": "trees per bootstrap sample under balanced_subsample (default: %(default)s)",
+    },
+    "--min-growth": {
+        "type": float,
+        "default": MIN_GROWTH,
+        "help": "retrain once the rows have grown by this share (default: %(default)s)",
+    },
+    "--param": {"action": "append", "default": [], "metavar": "NAME=TEXT", "help": "a parameter"},
+    "--metric": {"action": "append", "default": [], "metavar": "NAME=NUMBER", "help": "a metric"},
     "--setting": {"required": True, "help": "one of the dataset's run names, like n200_d10"},
     "--experiment": {"help": "by default the dataset's own"},
     "--model-name": {"help": "by default the dataset's own"},
     "--alias": {"default": PRODUCTION, "help": "the alias to use (default: %(default)s)"},
-    "--run-id": {"required": True, "help": "a run that has a saved model"},
+    "--run-id": {"required": True, "help": "the id of a run"},
     "--version": {"required": True, "type": int, "help": "a registered version"},
     "--model": {
         "required": True,
@@ -77,7 +102,8 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-_LABELLED_INPUT = ("dataset", "--input", "--format")
+_LABELLED_INPUT = ("dataset", "--input", "--format", "--infer-features")
+_LEARNER = ("--max-training-rows", "--max-bins", "--trees-per-sample")
 _SCORING = ("--input", "--registry", "--output", "--alias")
 
 
@@ -96,36 +122,40 @@ def _ingest_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return stream_ingest.ingest_csv_files(lines, dataset, args.output, args.every).result()
 
 
-@_command("sweep", *_LABELLED_INPUT, "--synthetic-if-missing", "--output")
+@_command("sweep", *_LABELLED_INPUT, *_LEARNER, "--synthetic-if-missing", "--output")
 def _sweep(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train, save and measure one forest per setting, and examine the best."""
-    dataset = DATASETS[args.dataset]
+    dataset = _dataset(spark, args)
     rows = read_labelled(spark, args.input, dataset, args.format, args.synthetic_if_missing)
     if dataset.name == FRAUD.name:
         return sweeps.sweep_fraud(rows, args.output, dataset).summary
     return sweeps.sweep_with_preview(rows, dataset, args.output)
 
 
-@_command("promote", *_LABELLED_INPUT, "--registry", "--output")
+@_command("promote", *_LABELLED_INPUT, *_LEARNER, "--registry", "--output")
 def _promote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Record a sweep's runs in a registry and make the best the production version."""
-    dataset, registry = DATASETS[args.dataset], Registry(spark, args.registry)
+    dataset, registry = _dataset(spark, args), Registry(spark, args.registry)
     rows = read_labelled(spark, args.input, dataset, args.format)
     return lifecycle.train_and_promote(rows, dataset, registry, args.output).summary()
 
 
-@_command("promote-stream", "dataset", "--input", "--registry", "--output", "--every")
+@_command(
+    "promote-stream",
+    *("dataset", "--input", *_LEARNER, "--min-growth", "--registry", "--output", "--every"),
+)
 def _promote_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Retrain and promote whenever labelled Parquet files have arrived in a folder."""
-    dataset, registry = DATASETS[args.dataset], Registry(spark, args.registry)
+    """Retrain as labelled Parquet files arrive in a folder; promote unless production is better."""
+    dataset, registry = _dataset(spark, args), Registry(spark, args.registry)
     rows = stream_parquet(spark, args.input, dataset.schema)
-    return retrain_on_arrival(rows, dataset, registry, args.output, args.every).result()
+    stream = retrain_on_arrival(rows, dataset, registry, args.output, args.every, args.min_growth)
+    return stream.result()
 
 
-@_command("challenge", *_LABELLED_INPUT, "--setting", "--registry", "--output")
+@_command("challenge", *_LABELLED_INPUT, *_LEARNER, "--setting", "--registry", "--output")
 def _challenge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train one forest and promote it only if it beats production on the same test rows."""
-    dataset, registry = DATASETS[args.dataset], Registry.existing(spark, args.registry)
+    dataset, registry = _dataset(spark, args), Registry.existing(spark, args.registry)
     setting = dataset.setting(args.setting)
     rows = read_labelled(spark, args.input, dataset, args.format)
     return lifecycle.challenge_production(rows, dataset, setting, registry, args.output)
@@ -134,7 +164,7 @@ def _challenge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 @_command("rollback", *_LABELLED_INPUT, "--experiment", "--model-name", "--registry", "--output")
 def _rollback(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Measure production, promote the second-best run, then roll back to the best."""
-    dataset = DATASETS[args.dataset]
+    dataset = _dataset(spark, args)
     return lifecycle.rehearse_rollback(
         read_labelled(spark, args.input, dataset, args.format),
         dataset,
@@ -153,6 +183,15 @@ def _runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Registry.existing(spark, args.registry).ranked_runs(experiment).orderBy("rank_no")
 
 
+@_command("log", "dataset", "--experiment", "--run-id", "--param", "--metric", "--registry")
+def _log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Log parameters and metrics of a run by name."""
+    registry, experiment = Registry(spark, args.registry), DATASETS[args.dataset].experiment
+    values = (_assignments(args.param), _assignments(args.metric))
+    registry.log_values(args.run_id, args.experiment or experiment, uuid.uuid4().hex, *values)
+    return registry.table("run_logs").where(F.col("run_id") == args.run_id).orderBy("seq")
+
+
 @_command("register", "dataset", "--model-name", "--run-id", "--registry")
 def _register(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Register a run as the model's next version."""
@@ -181,7 +220,7 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 @_command("evaluate", *_LABELLED_INPUT, "--model", "--registry")
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report a saved model class by class on labelled rows."""
-    dataset, registry = DATASETS[args.dataset], Registry.existing(spark, args.registry)
+    dataset, registry = _dataset(spark, args), Registry.existing(spark, args.registry)
     labelled = dataset.labelled(read_labelled(spark, args.input, dataset, args.format))
     return model_report(score(spread(labelled), registry.load_uri(args.model)), dataset)
 
@@ -197,21 +236,27 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return serving.serve_requests(requests, IRIS, registry, args.output, args.alias)
 
 
-@_command("serve-stream", *_SCORING, "--every", "--follow")
+@_command("serve-stream", *_SCORING, "--json-lines", "--every", "--follow")
 def _serve_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer each flower scoring request that arrives in a folder exactly once."""
     registry = Registry.existing(spark, args.registry)
-    requests = stream_parquet(spark, args.input, schemas.IRIS_REQUESTS)
+    if args.json_lines:
+        requests = text_files.stream_json_requests(spark, args.input)
+    else:
+        requests = stream_parquet(spark, args.input, schemas.IRIS_REQUESTS)
     return stream_serving.serve_requests(
         requests, IRIS, registry, args.output, args.every, args.alias, args.follow
     ).result()
 
 
-@_command("score", *_SCORING)
+@_command("score", *_SCORING, "--format")
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Label new transactions as fraud or normal with the model behind an alias."""
     registry = Registry.existing(spark, args.registry)
-    incoming = read_parquet(spark, args.input, schemas.INCOMING_TXNS)
+    if is_csv(args.input, args.format):
+        incoming = read_csv(spark, args.input, FRAUD, labelled=False)
+    else:
+        incoming = read_parquet(spark, args.input, schemas.INCOMING_TXNS)
     return serving.score_transactions(incoming, registry, args.output, args.alias)
 
 
@@ -232,6 +277,21 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write_table(PLANS[args.plan](spark, args.data, **own_tables), f"{args.output}/result")
 
 
+def _dataset(spark: SparkSession, args: argparse.Namespace) -> Dataset:
+    """The named dataset, with the changes that the command's options ask for."""
+    dataset = DATASETS[args.dataset]
+    if getattr(args, "infer_features", False):
+        dataset = with_numeric_features_of(spark, args.input, dataset, args.format)
+    if "max_bins" in args:
+        learner = Learner(args.max_training_rows or None, args.max_bins, args.trees_per_sample)
+        dataset = replace(dataset, learner=learner)
+    return dataset
+
+
+def _assignments(pairs: Sequence[str]) -> dict[str, str]:
+    return {name: value for name, _, value in (pair.partition("=") for pair in pairs)}
+
+
 def _model_name(args: argparse.Namespace) -> str:
     return args.model_name or DATASETS[args.dataset].model_name
 
@@ -263,7 +323,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    settings = {name: value for name, _, value in (pair.partition("=") for pair in args.conf)}
+    settings = _assignments(args.conf)
     try:
         result = args.run(build_session(f"groveworks {args.command}", settings=settings), args)
     except GroveworksError as error:

@@ -134,6 +134,24 @@ class Registry:
         ]
         self._append_records("runs", records, f"run-{runs[0].run_id}")
 
+    def log_values(
+        self,
+        run_id: str,
+        experiment: str,
+        operation: str,
+        params: Mapping[str, object] | None = None,
+        metrics: Mapping[str, float] | None = None,
+    ) -> None:
+        """Append parameters and metrics of any name to `run_logs`; the latest value counts."""
+        values = [(field, str(value), None) for field, value in (params or {}).items()]
+        values += [(field, None, float(value)) for field, value in (metrics or {}).items()]
+        call = (run_id, experiment, datetime.now(timezone.utc))
+        records = [
+            dict(zip(schemas.RUN_LOGS.names, (seq, *call, *value)))
+            for seq, value in enumerate(values, self._last_seq("run_logs") + 1)
+        ]
+        self._append_records("run_logs", records, operation)
+
     # Versions and aliases
 
     def register(self, model_name: str, run_id: str, operation: str) -> int:

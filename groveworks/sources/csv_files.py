@@ -16,8 +16,10 @@ _DIALECT = {"header": True, "escape": '"'}
 _NO_NUMBER = ("NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
 
-def read_csv(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
-    """Read files that share a header into the dataset's key, features and label.
+def read_csv(
+    spark: SparkSession, location: str, dataset: Dataset, labelled: bool = True
+) -> DataFrame:
+    """Read files that share a header into the dataset's key, features and, if `labelled`, label.
 
     Columns are found by header or by their own name, and empty fields are null. A malformed line
     or value fails the job; `groveworks.jobs.ingest` quarantines those instead. Without a key
@@ -25,11 +27,12 @@ def read_csv(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
     """
     strict = spark.read.options(enforceSchema=False, mode="FAILFAST", **_DIALECT)
     raw = strict.csv(files.required(spark, location))
-    typed = [_typed(raw, dataset, column) for column in dataset.csv_schema]
+    names = dataset.csv_schema.names if labelled else dataset.features
+    typed = [_typed(raw, dataset, dataset.schema[name]) for name in names]
     if dataset.key in raw.columns:
         return raw.select(_typed(raw, dataset, dataset.schema[dataset.key]), *typed)
     numbered = number_in_file_order(raw.select(*typed, *file_position()), dataset.key)
-    return numbered.select(dataset.key, *dataset.csv_schema.names)
+    return numbered.select(dataset.key, *names)
 
 
 def read_csv_inferred(spark: SparkSession, location: str) -> DataFrame:
@@ -37,6 +40,22 @@ def read_csv_inferred(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.csv(files.required(spark, location), inferSchema=True, **_DIALECT)
 
 
+def numeric_headers(spark: SparkSession, location: str) -> list[str]:
+    """The columns that hold some number, and otherwise nothing but what `read_csv` takes for gaps.
+
+    Spark's own inference would take a column with an `NA` in it for text.
+    """
+    raw = spark.read.csv(files.required(spark, location), **_DIALECT)
+    texts = (_without_gap_marks(F.col(f"`{header}`")) for header in raw.columns)
+    tests = (F.when(text.isNotNull(), text.try_cast("double").isNotNull()) for text in texts)
+    verdicts = raw.agg(*map(F.bool_and, tests)).first()
+    return [header for header, is_numeric in zip(raw.columns, verdicts) if is_numeric]
+
+
+def _without_gap_marks(text: Column) -> Column:
+    return F.when(~text.isin(*_NO_NUMBER), text)
+
+
 def _typed(raw: DataFrame, dataset: Dataset, column: StructField) -> Column:
     header = dataset.csv_header(column.name)
     present = [name for name in (header, column.name) if name in raw.columns]
@@ -44,7 +63,7 @@ def _typed(raw: DataFrame, dataset: Dataset, column: StructField) -> Column:
         raise InvalidInputError(f"the CSV header lacks {header!r}")
     text = F.col(f"`{present[0]}`")
     if isinstance(column.dataType, NumericType):
-        text = F.when(~text.isin(*_NO_NUMBER), text)
+        text = _without_gap_marks(text)
     if isinstance(column.dataType, IntegerType):
         # Exports write whole numbers like 3.0 once a column has a gap.
         text = F.regexp_replace(text, r"\.0*\s*$", "")

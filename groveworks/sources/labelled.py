@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import logging
+import re
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from groveworks.datasets import Dataset
 from groveworks.errors import InvalidInputError, MissingInputError
 from groveworks.operators.csv_lines import keyed_by_line
-from groveworks.sources.csv_files import read_csv
+from groveworks.operators.selection import numeric_columns
+from groveworks.sources.csv_files import numeric_headers, read_csv
 from groveworks.sources.synthetic import synthetic_rows
 from groveworks.sources.tables import read_output, read_parquet
 
@@ -32,12 +36,9 @@ def read_labelled(
     ending unless it is given. A location that does not exist stops the job, or on request yields
     made-up rows.
     """
-    if file_format is None:
-        file_format = "csv" if location.rstrip("/").lower().endswith(_CSV_ENDINGS) else "parquet"
-    if file_format not in FORMATS:
-        raise ValueError(f"file_format must be one of {FORMATS}")
+    read = read_csv if is_csv(location, file_format) else _read_checked
     try:
-        return (read_csv if file_format == "csv" else _read_checked)(spark, location, dataset)
+        return read(spark, location, dataset)
     except MissingInputError:
         if not synthetic_if_missing:
             raise
@@ -45,6 +46,47 @@ def read_labelled(
         return synthetic_rows(spark, dataset)
 
 
+def is_csv(location: str, file_format: str | None = None) -> bool:
+    """Whether the given format, or else the location's ending, says CSV rather than Parquet."""
+    if file_format not in (None, *FORMATS):
+        raise ValueError(f"file_format must be one of {FORMATS}")
+    ending_tells = file_format is None and location.rstrip("/").lower().endswith(_CSV_ENDINGS)
+    return file_format == "csv" or ending_tells
+
+
+def with_numeric_features_of(
+    spark: SparkSession, location: str, dataset: Dataset, file_format: str | None = None
+) -> Dataset:
+    """The dataset that learns its label from whatever other numeric columns an input has.
+
+    The key is no feature, text columns are ignored, and rows with a gap in a feature are not used.
+    A CSV header that the dataset does not know becomes a name of letters, digits and underscores.
+    """
+    headers = dict(dataset.csv_headers)
+    if is_csv(location, file_format):
+        known = {header: name for name, header in headers.items()}
+        found = numeric_headers(spark, location)
+        names = [known.get(header) or re.sub(r"\W+", "_", header) for header in found]
+        if len(set(names)) < len(names):
+            raise InvalidInputError(f"the columns {found} cannot be told apart by plain names")
+        headers |= zip(names, found)
+        columns = [StructField(name, DoubleType()) for name in names]
+    else:
+        columns = numeric_columns(read_output(spark, location).drop("line_no")).schema.fields
+    roles = [dataset.schema[dataset.key], dataset.schema[dataset.label]]
+    features = [column for column in columns if column.name not in (dataset.key, dataset.label)]
+    if not features:
+        raise InvalidInputError(f"{location} has no numeric columns to learn from")
+    return replace(
+        dataset,
+        schema=StructType([*roles, *features]),
+        numeric=tuple(column.name for column in features),
+        categorical=(),
+        fills_gaps=False,
+        csv_headers=headers,
+    )
+
+
 def _read_checked(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
     """Read Parquet, refusing files in which a needed column would silently be all null."""
     stored = read_output(spark, location)

@@ -7,10 +7,12 @@ from unittest.mock import Mock
 import pytest
 
 from groveworks import cli
-from groveworks.datasets import DATASETS, ForestSetting
+from groveworks.datasets import DATASETS, EVERYDAY_EXAMPLE, FRAUD, SUSPICIOUS_EXAMPLE, ForestSetting
+from groveworks.operators.runs import fold_logs
 from groveworks.plans.catalog import PLANS
 from groveworks.plans.production_sql import SCORE_INCOMING_TXNS, SERVE_REQUESTS_BATCH
 from groveworks.plans.tracking_sql import RUN_LEADERBOARD
+from groveworks.registry import Registry
 from groveworks.sources.schemas import ANSWERS
 from groveworks.sources.tables import read_output
 from tests.awkward_tables import IRIS_HEADER, body
@@ -107,6 +109,45 @@ def test_scoring_a_table(spark, groveworks, awkward_data, output, command):
     assert_matches_sql(read_output(spark, f"{output}/scores"), SCORE_INCOMING_TXNS, awkward_data)
 
 
+def test_scoring_a_csv_export_without_labels_or_keys(spark, groveworks, small_data, tmp_path):
+    lines = [FRAUD.features, SUSPICIOUS_EXAMPLE, EVERYDAY_EXAMPLE, EVERYDAY_EXAMPLE]
+    (tmp_path / "new.csv").write_text("\n".join(",".join(map(str, line)) for line in lines))
+    groveworks(f"score --input {tmp_path}/new.csv --registry {small_data} --output {tmp_path}/out")
+    scores = read_output(spark, f"{tmp_path}/out/scores")["txn_id", "label_text"]
+    assert_rows(scores, [(1, "fraud"), (2, "normal"), (3, "normal")])
+
+
+def test_serving_arriving_files_of_json_lines(spark, groveworks, small_data, tmp_path, output):
+    (calls := tmp_path / "calls").mkdir()
+    deliveries = {"a": [body(5, 3.4, 1.5, 0.2), "{"], "b": [body(6.8, 3, 5.8, 2.2)]}
+    for name, bodies in deliveries.items():
+        (calls / name).write_text("\n".join(bodies))
+        locations = f"--input {calls} --registry {small_data} --output {output}"
+        groveworks(f"serve-stream --json-lines {locations}")
+    responses = read_output(spark, f"{output}/responses")["request_id", "class_name"]
+    assert_rows(responses, [(1, "setosa"), (2, None), (10**12 + 1, "virginica")])
+
+
+def test_training_on_whatever_numeric_columns_a_file_has(spark, groveworks, tmp_path, output):
+    lines = [f"5,note {n},{'NA' if n < 10 else n % 3},{n % 3}" for n in range(110)]
+    header = "petal width (cm),note,stem (m.m),target"
+    (tmp_path / "own.csv").write_text("\n".join([header, *lines]))
+    options = f"--infer-features --max-bins 8 --registry {output}/registry --output {output}"
+    groveworks(f"promote iris --input {tmp_path}/own.csv {options}")
+    model = Registry(spark, f"{output}/registry").load_alias("iris_classifier").model
+    assert [slot.feature for slot in model.preparation.slots] == ["petal_width", "stem_m_m_"]
+    assert (model.learner["rows"], model.learner["max_bins"]) == (80, 8)
+    assert read_output(spark, f"{output}/summary").where("is_best").first().accuracy == 1
+
+
+def test_logging_parameters_and_metrics_by_name(spark, groveworks, output):
+    command = f"log iris --run-id trial --registry {output}"
+    groveworks(f"{command} --param n_estimators=50 --param note=a=b --metric accuracy=0.5")
+    assert "a=b" in groveworks(f"{command} --metric accuracy=0.75")
+    records = fold_logs(Registry(spark, output).table("run_logs"))
+    assert_rows(records["run_id", "n_estimators", "accuracy"], [("trial", 50, 0.75)])
+
+
 def test_listing_and_running_plans(spark, groveworks, awkward_data, output):
     assert [line.partition(": ")[0] for line in groveworks("plans").splitlines()] == list(PLANS)
     groveworks(f"run run_leaderboard --data {awkward_data} --output {output}")
