@@ -32,7 +32,7 @@ def seeded_uniform(seed: int, *keys: Column | str) -> Column:
 
 
 def seeded_poisson(seed: int, key: Column | str) -> Column:
-    """How often a row is drawn into a bootstrap sample: a Poisson count with mean 1, as a double."""
+    """How often a row is drawn into a bootstrap sample: a Poisson count with mean 1."""
     uniform = seeded_uniform(seed, key)
     draws = F.when(uniform < _POISSON_STEPS[0], 0.0)
     for count, step in enumerate(_POISSON_STEPS[1:], 1):

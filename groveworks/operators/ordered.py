@@ -32,7 +32,9 @@ def with_slice(rows: DataFrame, groups: Sequence[str], order: Sequence[Column |
     return ranged.withColumn(SLICE, F.spark_partition_id())
 
 
-def with_sums_in_slice(sliced: DataFrame, groups: Sequence[str], counts: Sequence[str]) -> DataFrame:
+def with_sums_in_slice(
+    sliced: DataFrame, groups: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
     """Add `running_<name>` for each count, over the rows of the group in this slice alone."""
     summands = {f"running_{name}": F.col(name).cast("bigint") for name in counts}
     return _scanned(sliced, groups, summands, scans.running_sums)

@@ -1,7 +1,7 @@
 """One-pass scans over the sorted rows of a task, which start anew with every group.
 
-Each takes batches whose first column is a struct of the group's keys, and carries one row from batch
-to batch. Like `trees`, this module runs on executors and is shipped with the tasks.
+Each takes batches whose first column is a struct of the group's keys, and carries one row from
+batch to batch. Like `trees`, this module runs on executors and is shipped with the tasks.
 """
 
 from __future__ import annotations

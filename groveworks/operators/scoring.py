@@ -1,16 +1,17 @@
 """Apply forests to tables and streams.
 
 Scoring is one map step without a shuffle, whatever the number and size of the forests. Trees are
-broadcast only while they fit a fixed budget for all models of a scorer together, which is known from
-the manifests before anything is fetched. Tasks read all other trees straight from the model's files,
-a few at a time, for which Arrow has to be able to open the file system (local, HDFS, S3, GCS, Azure).
+broadcast only while they fit a fixed budget for all models of a scorer together, which the
+manifests tell before anything is fetched. Tasks read all other trees straight from the model's
+files, a few at a time, for which Arrow has to be able to open the file system.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,36 +44,13 @@ class Scorer:
         read = {(s.feature, s.level is not None) for m in models for s in m.preparation.slots}
         self._inputs = {source: place for place, source in enumerate(sorted(read))}
 
-        room, small = BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes, []
-        voters = []
-        for number, model in enumerate(models):
-            if (size := sum(model.tree_sizes) * trees.node_bytes(model.class_count)) <= room:
-                room, shards = room - size, []
-                small.append(number)
-            else:
-                stored = model if model.location else model.save(workspace(model.nodes.sparkSession))
-                shards = sorted(stored.nodes.inputFiles())
-            voters.append(voting.Voter(model.preparation.to_records(), self._inputs, shards))
-
-        packed = None
-        if small:
-            spark = models[0].nodes.sparkSession
-            with JobPool(spark, _FETCH_THREADS) as pool:
-                forests = pool.map(lambda n: voters[n].pack(models[n].nodes.toArrow()), small)
-                packed = spark.sparkContext.broadcast(dict(zip(small, forests)))
-
-        def counter(class_count: int, by_all: bool) -> Callable[[Column], Column]:
-            @F.arrow_udf("array<array<double>>")
-            def count_votes(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
-                batches, at_hand = map(pa.RecordBatch.from_struct_array, rows), packed and packed.value
-                return voting.count_votes(batches, voters, at_hand or {}, class_count, by_all)
-
-            return count_votes
-
-        self._by_one, self._by_all = (counter(self._class_count, mode) for mode in (False, True))
+        room = BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
+        voters, packed = _voters(models, self._inputs, room)
+        self._by_one = _vote_counter(voters, packed, self._class_count, by_all=False)
+        self._by_all = _vote_counter(voters, packed, self._class_count, by_all=True)
 
     def votes(self, rows: DataFrame, model_no: Column | None = None) -> Column:
-        """The sum of the trees' class shares, under the model that `model_no` picks or the first."""
+        """The sum of the trees' class shares, in the model that `model_no` picks or the first."""
         return self._by_one(self._features(rows, F.lit(0) if model_no is None else model_no))[0]
 
     def score(self, rows: DataFrame, model_no: Column | None = None) -> DataFrame:
@@ -82,7 +60,8 @@ class Scorer:
         are both results.
         """
         picked = rows.withColumn(_FOREST, F.lit(0) if model_no is None else model_no.cast("int"))
-        return self._decided(picked.withColumn(_VOTES, self.votes(rows, F.col(_FOREST)))).drop(_FOREST)
+        voted = picked.withColumn(_VOTES, self.votes(rows, F.col(_FOREST)))
+        return self._decided(voted).drop(_FOREST)
 
     def score_with_each(self, rows: DataFrame, model_no: str) -> DataFrame:
         """Like `score`, with each row repeated for every model, whose position is in `model_no`."""
@@ -103,7 +82,10 @@ class Scorer:
     def _features(self, rows: DataFrame, model_no: Column) -> Column:
         if lacking := sorted({feature for feature, _ in self._inputs} - set(rows.columns)):
             raise InvalidInputError(f"the model needs the columns {lacking}")
-        values = [(filled_category if text else finite_or_null)(name) for name, text in self._inputs]
+        values = [
+            filled_category(feature) if is_text else finite_or_null(feature)
+            for feature, is_text in self._inputs
+        ]
         values.append(model_no.cast("int"))
         return F.struct(*(value.alias(f"c{place}") for place, value in enumerate(values)))
 
@@ -141,3 +123,36 @@ def score_with_each(rows: DataFrame, models: Mapping[str, ForestModel], name: st
     """
     scored = Scorer(*models.values()).score_with_each(rows, name)
     return scored.withColumn(name, F.get(json_literal(list(models), "array<string>"), name))
+
+
+def _voters(
+    models: Sequence[ForestModel], inputs: Mapping[tuple[str, bool], int], room: int
+) -> tuple[list[voting.Voter], Broadcast | None]:
+    """A voter per model, and a broadcast of the packed trees of those that fit into `room`."""
+    voters, small = [], []
+    for number, model in enumerate(models):
+        spark, shards = model.nodes.sparkSession, []
+        if (size := sum(model.tree_sizes) * trees.node_bytes(model.class_count)) <= room:
+            small.append(number)
+            room -= size
+        else:
+            stored = model if model.location else model.save(workspace(spark))
+            shards = sorted(stored.nodes.inputFiles())
+        voters.append(voting.Voter(model.preparation.to_records(), inputs, shards))
+    if not small:
+        return voters, None
+    with JobPool(spark, _FETCH_THREADS) as pool:
+        forests = pool.map(lambda n: voters[n].pack(models[n].nodes.toArrow()), small)
+        return voters, spark.sparkContext.broadcast(dict(zip(small, forests)))
+
+
+def _vote_counter(
+    voters: Sequence[voting.Voter], packed: Broadcast | None, class_count: int, by_all: bool
+) -> Callable[[Column], Column]:
+    @F.arrow_udf("array<array<double>>")
+    def count_votes(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        batches = map(pa.RecordBatch.from_struct_array, rows)
+        at_hand = packed.value if packed else {}
+        return voting.count_votes(batches, voters, at_hand, class_count, by_all)
+
+    return count_votes

@@ -4,7 +4,7 @@ These functions run on executors, on one tree or one Arrow batch at a time. The
 with the tasks and needs only numpy and pyarrow, so executors do not need the package installed.
 
 A *grown* tree is a table of `tree`, `node`, `slot`, `threshold`, `low` and `high` (-1 in a leaf),
-and the `rows` and class `mass` that reached the node. A parent has a lower number than its children.
+and the `rows` and class `mass` that reached the node. Node 0 is the root.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ _STEPS_PER_CHECK = 4
 class Tree(NamedTuple):
     """One tree as arrays by node number. A leaf is its own child, so a row that is there stays.
 
-    A node sends a row low if the value in its `column` is at most the `threshold`. If it `is_level`,
-    the value is a category's code, and the row goes low unless that equals the threshold.
+    A node sends a row low if the value in its `column` is at most the `threshold`. If it
+    `is_level`, the value is a category's code, and the row goes low unless that is the threshold.
     """
 
     column: np.ndarray
@@ -146,7 +146,7 @@ def unfinished_leaves(grown: pa.Table, depth: int) -> np.ndarray:
 def grown_leaves(grown: pa.Table, by_slot: np.ndarray) -> np.ndarray:
     """The leaf of a grown tree, with its nodes in order, that each prepared vector reaches."""
     slot, low, high = (grown[name].to_numpy().astype(np.intp) for name in ("slot", "low", "high"))
-    children = np.where(low[:, None] < 0, np.arange(len(low))[:, None], np.column_stack([high, low]))
+    children = np.where(low < 0, np.arange(len(low)), [high, low]).T
     tree = Tree(slot.clip(min=0), grown["threshold"].to_numpy(), np.zeros(len(low), bool), children)
     return np.broadcast_to(tree.leaves(by_slot), by_slot.shape[1])
 
@@ -155,7 +155,7 @@ def graft(scion: pa.Table, is_unfinished: np.ndarray, rows: pa.Table, size: int)
     """Continue leaves of a tree of `size` nodes with a `scion` that was grown on their `rows`.
 
     Each `node` of `rows` gets those of the scion's splits that divide its own rows, until they are
-    pure. Returns these nodes and the new ones. A node `is_open` if the scion ended too early for it.
+    pure. Returns these nodes and the new ones. A node `is_open` if the scion ended too early.
     """
     slot, threshold, low, high = (scion[n].to_numpy() for n in ("slot", "threshold", "low", "high"))
     stump, label, weight = (rows[name].to_numpy() for name in ("node", "label", "weight"))
@@ -172,7 +172,7 @@ def graft(scion: pa.Table, is_unfinished: np.ndarray, rows: pa.Table, size: int)
             if goes_low.all() or not goes_low.any():
                 at = low[at] if goes_low[0] else high[at]
             else:
-                split = {"slot": slot[at], "threshold": threshold[at], "low": size, "high": size + 1}
+                split = dict(slot=slot[at], threshold=threshold[at], low=size, high=size + 1)
                 waiting += [(size, low[at], own[goes_low]), (size + 1, high[at], own[~goes_low])]
                 size += 2
         leaf = {"node": node, "slot": -1, "threshold": 0.0, "low": -1, "high": -1}

@@ -31,7 +31,7 @@ class Voter:
     """
 
     def __init__(
-        self, slots: Sequence[Mapping], inputs: Mapping[tuple[str, bool], int], shards: Sequence[str]
+        self, slots: Sequence[Mapping], inputs: Mapping[tuple[str, bool], int], shards: list[str]
     ) -> None:
         self._shards = shards
         self._numbers, self._levels, places = [], {}, []

@@ -43,7 +43,9 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
-def children(spark: SparkSession, folder: str, pattern: str = "*", hidden: bool = False) -> list[str]:
+def children(
+    spark: SparkSession, folder: str, pattern: str = "*", hidden: bool = False
+) -> list[str]:
     """The sorted names in a folder that match a glob; empty if there is no such folder."""
     system, path = _resolve(spark, f"{folder}/{pattern}")
     names = (status.getPath().getName() for status in system.globStatus(path) or ())

@@ -60,7 +60,8 @@ def publish_routes(rows: DataFrame, routes: Mapping[str, Column]) -> bool:
 
 def _editions(spark: SparkSession, table: str) -> dict[int, str]:
     """The folder name of each edition of a table, by ascending number."""
-    found = filter(None, map(_EDITION.fullmatch, files.children(spark, table, "*[0-9]", True)))
+    names = files.children(spark, table, "*[0-9]", hidden=True)
+    found = filter(None, map(_EDITION.fullmatch, names))
     return dict(sorted((int(match["number"]), match[0]) for match in found))
 
 
@@ -84,10 +85,10 @@ def write_table(rows: DataFrame, table: str) -> DataFrame:
     """
     with files.scratch(rows.sparkSession, table, ".staging") as drafts:
         rows.write.parquet(f"{drafts}/rows")
-        return _as_current_edition(rows.sparkSession, f"{drafts}/rows", table, rows.schema)
+        return _make_current(rows.sparkSession, f"{drafts}/rows", table, rows.schema)
 
 
-def _as_current_edition(spark: SparkSession, draft: str, table: str, schema: StructType) -> DataFrame:
+def _make_current(spark: SparkSession, draft: str, table: str, schema: StructType) -> DataFrame:
     location = latest_edition(spark, table)
     if not (location.startswith(f"{table}/{_CURRENT}") and _hold_the_same(spark, draft, location)):
         for number, name in _editions(spark, table).items():
@@ -121,7 +122,7 @@ def write_tables(rows: DataFrame, folder: str, routes: Mapping[str, Column]) ->
     with files.scratch(spark, folder, ".staging") as drafts:
         publish_routes(rows, {f"{drafts}/{name}": route for name, route in routes.items()})
         return [
-            _as_current_edition(spark, f"{drafts}/{name}", f"{folder}/{name}", rows.schema)
+            _make_current(spark, f"{drafts}/{name}", f"{folder}/{name}", rows.schema)
             for name in routes
         ]
 

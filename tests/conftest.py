@@ -37,12 +37,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -65,3 +65,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
             spark.conf.set(name, value)
 
         yield change
+
+
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"set TEST_DATA_DIR to the folder that holds {name} to run this test")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

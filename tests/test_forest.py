@@ -97,7 +97,8 @@ def test_rare_levels_are_split_on_however_large_the_table(spark, output):
     )
     dataset = replace(FRAUD, numeric=("amount",), categorical=("country",))
     model = train_forests(large, dataset, {"m": ForestSetting(50, 3, 2, BALANCED)}, output)["m"]
-    used = {model.preparation.slots[slot].level for (slot,) in rows_of(model.nodes[["slot"]].dropna())}
+    split_on = rows_of(model.nodes[["slot"]].dropna())
+    used = {model.preparation.slots[slot].level for (slot,) in split_on}
     assert {f"rare {number}" for number in range(10)} <= used
     assert model.learner["rows"] == 400_000
 
@@ -173,10 +174,11 @@ def test_probabilities_equal_those_of_spark_ml(rows, output, fits, monkeypatch):
 
 
 def test_a_change_in_how_spark_ml_saves_trees_is_noticed(rows, output, monkeypatch):
-    renamed = groves._SAVED_NODES.replace("rawCount", "gone")
-    columns = [column.replace("rawCount", "gone") for column in groves._GROWN_FROM_SAVED]
-    monkeypatch.setattr(groves, "_SAVED_NODES", renamed)
-    monkeypatch.setattr(groves, "_GROWN_FROM_SAVED", columns)
+    def save_other_fields(classifier, examples, location):
+        nodes = examples.selectExpr("0 AS treeID", "struct(0 AS id) AS nodeData")
+        nodes.write.parquet(f"{location}/data")
+
+    monkeypatch.setattr(groves.SavingClassifier, "fit_and_save", save_other_fields)
     with pytest.raises(Exception, match="has changed how it saves trees"):
         train_forests(rows, FRAUD, {"m": ForestSetting(1, 1)}, output)
 

@@ -64,7 +64,8 @@ def test_a_graft_takes_only_the_splits_that_divide_a_leafs_own_rows():
         "weight": [1.0, 1.0, 4.0, 4.0, 4.0],
     }
     nodes = trees.graft(scion, np.arange(7) == 6, pa.table(rows), size=10)
-    assert [(n["node"], n["threshold"], n["low"], list(n["mass"]), n["is_open"]) for n in nodes] == [
+    found = [(n["node"], n["threshold"], n["low"], list(n["mass"]), n["is_open"]) for n in nodes]
+    assert found == [
         (5, 0.0, -1, [0, 8], False),
         (8, 2.5, 10, [2, 4], False),
         (10, 0.0, -1, [1, 0], False),
