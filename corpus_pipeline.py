@@ -6,7 +6,9 @@ the last return the columns they were given. An empty table stays empty througho
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import argparse
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groveworks.llm.decontamination import drop_contaminated
@@ -15,7 +17,7 @@ from groveworks.llm.line_dedup import drop_repeated_lines
 from groveworks.llm.packing import pack_documents
 from groveworks.llm.quality_rules import keep_good_documents
 from groveworks.llm.tables import read_corpus_table
-from groveworks.session import spread, workspace
+from groveworks.session import build_session, spread, workspace
 from groveworks.sources import files
 
 
@@ -29,7 +31,8 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     `n_chars` follows a changed text. All other rows, null and empty texts too, pass as they are.
     """
-    cleaned = drop_repeated_lines(docs.select("doc_id", "text", _other_columns()))
+    others = F.struct("*").dropFields("text").alias("others")
+    cleaned = drop_repeated_lines(docs.select("doc_id", "text", others))
     changed = F.col("n_removed_lines") > 0
     columns = {name: F.col("others").getField(name) for name in docs.columns}
     columns["text"] = F.col("text")
@@ -81,5 +84,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
-def _other_columns() -> Column:
-    return F.struct("*").dropFields("text").alias("others")
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="folder for the stages; reuse it to resume")
+    args = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    run(spark, args.data, args.output)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{args.output}/{name}').count():,} rows")
+
+
+if __name__ == "__main__":
+    main()
