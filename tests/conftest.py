@@ -45,6 +45,11 @@ def medium_data() -> str:
     return _data_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return _data_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"))
