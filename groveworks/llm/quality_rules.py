@@ -167,6 +167,31 @@ def rule_ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) ->
     )
 
 
+def learn_block_list(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, max_words: int = 10_000
+) -> frozenset[str]:
+    """The words that mark the documents labelled `toxic`, for the abuse rule in any language.
+
+    They are learned from at most `sample_rows` labelled documents, chosen by the hash of `doc_id`.
+    A word qualifies if it is in five different toxic texts, and ten times as many as others; the
+    `max_words` most common are returned. Null labels are ignored, and no labels give no words.
+    """
+    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+    sample = verdicts.agg(F.bool_or(F.col("toxic") == 1).alias("is_toxic"))
+    sample = sample.orderBy(F.xxhash64("doc_id")).limit(sample_rows)
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[a-z\P{ASCII}]+"), 0))
+    counts = (
+        texts.drop("doc_id")
+        .distinct()
+        .select(F.explode(words).alias("word"), "is_toxic")
+        .groupBy("word")
+        .agg(F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("others"))
+    )
+    marking = counts.where("toxic >= 5 AND toxic >= 10 * others")
+    return frozenset(row.word for row in marking.orderBy(F.desc("toxic"), "word").take(max_words))
+
+
 def _measured(
     docs: DataFrame, carried: Column, rules: Sequence[Rule], blocked: Collection[str]
 ) -> DataFrame:

@@ -10,12 +10,20 @@ from groveworks.llm.jaccard_join import similarity_classes
 from groveworks.llm.line_dedup import drop_repeated_lines
 from groveworks.llm.lm_scoring import every_tenth_id, score_documents
 from groveworks.llm.packing import pack_documents
-from groveworks.llm.quality_rules import BASE, apply_policy, quality_ledger
+from groveworks.llm.quality_rules import (
+    BASE,
+    INSULTS,
+    apply_policy,
+    learn_block_list,
+    quality_ledger,
+)
 from groveworks.llm.suffix_dedup import remove_repeats
 from groveworks.llm.tables import read_corpus_table
 from groveworks.llm.token_counts import count_tokens
 from groveworks.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, url_path
 from groveworks.session import spread
+from groveworks.sources import files
+from groveworks.sources.tables import table_location
 
 TOKEN_LIMIT = 512
 
@@ -80,7 +88,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of every document, whether it fails the base policy, and the latest verdict."""
-    ledger = quality_ledger(_texts(spark, data_dir))
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    ledger = quality_ledger(spread(docs), blocked=block_list(docs, data_dir))
     judged = apply_policy(ledger.withColumn("base_failed", ~BASE.keeps()))
     leading = [*ledger.columns[:6], "base_failed", "kept"]
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
@@ -97,5 +106,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(_texts(spark, data_dir), every_tenth_id())
 
 
+def block_list(docs: DataFrame, data_dir: str) -> frozenset[str]:
+    """The default insults, and the words that mark toxic documents if the folder has labels."""
+    spark = docs.sparkSession
+    if not files.exists(spark, table_location(data_dir, "labels")):
+        return INSULTS
+    return INSULTS | learn_block_list(docs, read_corpus_table(spark, data_dir, "labels"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -10,7 +10,7 @@ from groveworks.sources.tables import table_location
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "benchmark": "item_id long, text string",
-    "labels": "doc_id long, quality int, toxic int",
+    "labels": "doc_id long, quality long, toxic long",
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
 }

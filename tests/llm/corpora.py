@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from groveworks.llm.encoding import FOLDER_VARIABLE
+
+needs_vocabularies = pytest.mark.skipif(
+    FOLDER_VARIABLE not in os.environ, reason=f"set {FOLDER_VARIABLE} to the vocabulary folder"
+)
+
 # Names that the operators use for their own intermediate and result columns.
 CLASHING = (
     *("doc", "row", "_salt", "_row", "lines", "line_numbers", "others", "measured", "failures"),

@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from groveworks.llm.tables import SCHEMAS
 from tests.comparing import assert_rows
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, needs_vocabularies, odd_rows, prose
 
 FOOTER = "\n".join(prose(line, 8) for line in (21, 22, 23))
 ITEM = prose(30, 25)
@@ -29,12 +29,14 @@ def folder(spark, tmp_path_factory):
     tables = {
         "documents": [(n, text, "xx", None, len(text or "")) for n, text in TEXTS.items()],
         "benchmark": [(0, ITEM)],
+        "labels": [(1, 1, 0), (7, 0, None)],
     }
     for name, rows in tables.items():
         spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
+@needs_vocabularies
 def test_every_stage_takes_effect_and_a_rerun_resumes(spark, folder, output, monkeypatch):
     pieces = corpus_pipeline.run(spark, folder, output)
     stored = [spark.read.parquet(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES]

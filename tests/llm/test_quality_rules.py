@@ -8,7 +8,7 @@ import pytest
 from groveworks.errors import InvalidInputError
 from groveworks.llm import quality_rules as quality
 from tests.comparing import assert_rows
-from tests.llm.corpora import documents, odd_rows, prose, words_of
+from tests.llm.corpora import documents, odd_rows, prose, table, words_of
 
 # Made-up texts, each spoiled in the way that its rule looks for.
 SPOILED = {
@@ -93,6 +93,16 @@ def test_tables_without_words(spark, rows):
     assert quality.keep_good_documents(documents(spark, rows)).count() == 0
 
 
+def test_a_block_list_is_learned_from_different_toxic_texts_only(spark):
+    # "Grümpf" is a made-up insult; the copies of one toxic text say nothing about its words.
+    rows = [(n, f"the word{n} Grümpf!" if n < 6 else "the word") for n in range(30)]
+    rows += [*((n, "one copied text") for n in range(30, 40)), *odd_rows()]
+    verdicts = [*((n, int(not 6 <= n < 30)) for n in range(40)), (900, 1), (None, 1), (7, None)]
+    labels = table(spark, verdicts, "doc_id long, toxic int")
+    assert quality.learn_block_list(documents(spark, rows), labels) == {"grümpf"}
+    assert quality.learn_block_list(documents(spark, rows), labels.limit(0)) == set()
+
+
 def test_rules_cannot_share_a_bit(spark):
     with pytest.raises(InvalidInputError):
         quality.quality_ledger(documents(spark, []), [*quality.RULES, quality.Rule(0, "x", "true")])

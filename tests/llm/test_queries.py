@@ -32,9 +32,12 @@ def test_the_leading_columns_equal_their_sql(spark, small_data, query, sql):
     assert_rows(leading, rows_of(expected))
 
 
-def test_quality_verdicts_agree_with_the_labels(spark, medium_data):
-    labels = read_corpus_table(spark, medium_data, "labels")
-    judged = queries.quality_verdicts(spark, medium_data).where("NOT base_failed")
+def test_quality_verdicts_agree_with_labels_that_they_did_not_see(spark, large_data, tmp_path):
+    labels = read_corpus_table(spark, large_data, "labels")
+    labels.where("doc_id % 4 > 0").write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{large_data}/documents.parquet")
+    judged = queries.quality_verdicts(spark, str(tmp_path))
+    judged = judged.where("doc_id % 4 = 0 AND NOT base_failed")
     kept = judged.join(labels, "doc_id").groupBy(F.expr("quality = 1 AND toxic = 0"))
     shares = dict(kept.agg(F.avg(F.col("kept").cast("double"))).collect())
     assert shares[True] > 0.99 and shares[False] < 0.05

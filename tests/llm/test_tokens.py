@@ -18,7 +18,9 @@ from groveworks.llm import encoding
 from groveworks.llm.packing import Windows, cheapest_cuts, pack_documents
 from groveworks.llm.token_counts import count_tokens
 from tests.comparing import assert_rows
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, needs_vocabularies, odd_rows, prose
+
+pytestmark = needs_vocabularies
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000aZé7.'s🙂à", "'ll", "  ", "<|endoftext|>"]
 
