@@ -16,6 +16,7 @@ from groveworks.llm.jaccard_join import drop_near_duplicates
 from groveworks.llm.line_dedup import drop_repeated_lines
 from groveworks.llm.packing import pack_documents
 from groveworks.llm.quality_rules import keep_good_documents
+from groveworks.llm.queries import block_list
 from groveworks.llm.tables import read_corpus_table
 from groveworks.session import build_session, spread, workspace
 from groveworks.sources import files
@@ -23,7 +24,7 @@ from groveworks.sources import files
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the latest quality policy rejects, which includes null and empty texts."""
-    return keep_good_documents(spread(docs))
+    return keep_good_documents(spread(docs), blocked=block_list(docs, sf_dir))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("--data", required=True, help="folder with the documents and the benchmark")
+    parser.add_argument("--data", required=True, help="folder with documents, labels, benchmark")
     parser.add_argument("--output", required=True, help="folder for the stages; reuse it to resume")
     args = parser.parse_args()
     spark = build_session("corpus pipeline")
