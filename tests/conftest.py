@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from groveworks.session import CHECKPOINT_SETTING, build_session
 from tests import awkward_tables
@@ -72,6 +72,29 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
         yield change
 
 
+@pytest.fixture
+def plans_behind(spark: SparkSession, configure, capsys, monkeypatch) -> Callable[[DataFrame], str]:
+    """The plans of a frame and of all that was checkpointed or written since the last call.
+
+    They are those that Spark picks when no table is known to be small.
+    """
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    frame = type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+
+    def explained(rows: DataFrame) -> DataFrame:
+        rows.explain("formatted")
+        return rows
+
+    def plans(rows: DataFrame) -> str:
+        explained(rows)
+        return capsys.readouterr().out
+
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(explained(rows)))
+    monkeypatch.setattr(frame, "write", property(lambda rows: write(explained(rows))))
+    return plans
+
+
 def _data_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.skip(f"set TEST_DATA_DIR to the folder that holds {name} to run this test")

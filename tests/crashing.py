@@ -1,4 +1,4 @@
-"""Make a job die at a chosen point, to see what a restart does."""
+"""Make a job or its tasks die at a chosen point, to see what a restart does."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from groveworks.sources import files
 
@@ -26,3 +28,14 @@ def crash_before_publishing(pattern: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_MESSAGE):
         patch.setattr(files, "move", move_or_die)
         yield
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has delivered all of them."""
+
+    def deliver_and_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("failure staged by the test")
+
+    return rows.mapInArrow(deliver_and_die, rows.schema)

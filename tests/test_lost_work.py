@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from groveworks.datasets import FRAUD, ForestSetting
@@ -13,17 +12,7 @@ from groveworks.operators.splitting import random_sample
 from groveworks.sources.sinks import write_table
 from groveworks.sources.synthetic import synthetic_rows
 from tests.comparing import assert_rows
-
-
-def failing_once(rows):
-    """The same rows, from tasks whose first attempt dies after it has delivered all of them."""
-
-    def deliver_and_die(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("failure staged by the test")
-
-    return rows.mapInArrow(deliver_and_die, rows.schema)
+from tests.crashing import failing_once
 
 
 @pytest.fixture

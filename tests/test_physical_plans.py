@@ -13,27 +13,8 @@ SWEEPING ^= {streams.continuous_retrain_and_serve.__name__, "fraud_forest_scores
 
 
 @pytest.fixture
-def explain(spark, awkward_data, configure, capsys, monkeypatch):
-    """The plans that Spark picks when no table is known to be small.
-
-    They are those of everything that is checkpointed or written on the way, and of the result.
-    """
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    frame = type(spark.range(0))
-    checkpoint, write = frame.checkpoint, frame.write.fget
-
-    def explained(rows):
-        rows.explain("formatted")
-        return rows
-
-    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(explained(rows)))
-    monkeypatch.setattr(frame, "write", property(lambda rows: write(explained(rows))))
-
-    def plan_of(name):
-        explained(PLANS[name](spark, awkward_data))
-        return capsys.readouterr().out
-
-    return plan_of
+def explain(spark, awkward_data, plans_behind):
+    return lambda name: plans_behind(PLANS[name](spark, awkward_data))
 
 
 @pytest.mark.parametrize("name", [name for name in PLANS if name not in SWEEPING])
