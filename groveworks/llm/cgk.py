@@ -53,31 +53,31 @@ class Tolerance:
 class Walks:
     """Independent embeddings of windows of one size, each with its own sampled steps."""
 
-    def __init__(self, size: int, count: int, sampled_steps: int) -> None:
+    def __init__(self, size: int, numbers: range, sampled_steps: int) -> None:
         # A walk takes two steps per word on average; stopping short keeps most of them off the pad.
         steps = size + size // 2
-        random = np.random.default_rng([size, count])
-        self._coins = random.integers(1 << 32, size=(steps, count, 1), dtype=np.uint32) | 1
-        strata = (np.arange(sampled_steps) + random.random((count, sampled_steps))) / sampled_steps
+        self._seeds = buffers.mix(size << 32 | np.array(numbers))[:, None]
+        draws = buffers.extend_hashes(self._seeds, np.arange(steps + sampled_steps))
+        self._coins = draws.T[:steps, :, None].astype(np.uint32) | np.uint32(1)
+        strata = (np.arange(sampled_steps) + draws[:, steps:] / 2.0**64) / sampled_steps
         sampled = (strata * steps).astype(np.int64)
         self._samplers = [np.flatnonzero((sampled == step).any(axis=1)) for step in range(steps)]
-        self._seeds = random.integers(1 << 64, size=(count, 1), dtype=np.uint64)
-        self.size, self.count = size, count
+        self.size, self.count = size, len(numbers)
 
     @classmethod
     def for_recall(cls, size: int, edits: int, tolerance: Tolerance) -> Walks:
-        """About the fewest walks that reach the recall on windows with so many random edits."""
+        """Add walks until they reach the recall on windows with so many random edits."""
         random = np.random.default_rng([size, edits])
         words = random.integers(1 << 64, size=(_TRIALS, size + 2 * edits), dtype=np.uint64)
         edited = np.array([_edited(row, size, edits, random) for row in words.tolist()], np.uint64)
-        count = 1
-        while count <= _MAX_WALKS:
-            walks = cls(size, count, tolerance.sampled_steps)
-            found = (walks.hashes(words[:, :size]) == walks.hashes(edited)).any(axis=0)
-            if found.mean() >= tolerance.recall:
-                return walks
-            count += (count + 1) // 2
-        raise ValueError(f"{edits} edits in {size} words are too many for that recall")
+        missed, count = np.arange(_TRIALS), 0
+        while len(missed) > (1 - tolerance.recall) * _TRIALS:
+            if count > _MAX_WALKS:
+                raise ValueError(f"{edits} edits in {size} words are too many for that recall")
+            more = cls(size, range(count, count + count // 8 + 1), tolerance.sampled_steps)
+            differ = more.hashes(words[missed, :size]) != more.hashes(edited[missed])
+            missed, count = missed[differ.all(axis=0)], count + more.count
+        return cls(size, range(count), tolerance.sampled_steps)
 
     def hashes(self, windows: np.ndarray) -> np.ndarray:
         """The hash of each walk (rows) over each window of word hashes (columns)."""
@@ -113,7 +113,7 @@ class ItemIndex:
     def __init__(self, words: np.ndarray, offsets: np.ndarray, tolerance: Tolerance) -> None:
         self._words, self._offsets = words, offsets
         self._edits = tolerance.edits(np.diff(offsets))
-        self._screen = _HashFilter(buffers.gram_hashes(words, offsets, _SCREEN_WORDS)[1])
+        self._screen = _trigram_filter(words, offsets)
 
         lengths = np.diff(offsets)
         parts = np.where(lengths >= tolerance.min_words, lengths // PART_WORDS + 1, 0)
@@ -127,7 +127,9 @@ class ItemIndex:
         for size in np.unique(sizes).tolist():
             edits = int(part_edits[sizes == size].max())
             walks = Walks.for_recall(size, edits, tolerance)
-            self._families.append((walks, edits))
+            windows = words[starts[sizes == size, None] + np.arange(size)].ravel()
+            screen = _trigram_filter(windows, np.arange(0, len(windows) + 1, size))
+            self._families.append((walks, edits, screen))
             entries += walks.hash_at(words, offsets, starts[sizes == size])
         hashes, origins = map(np.concatenate, zip(*entries))
         order = np.argsort(hashes)
@@ -149,9 +151,11 @@ class ItemIndex:
     def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], set]:
         """Per text and item whose windows collide, where in the text the item might begin."""
         positions, grams = buffers.gram_hashes(words, offsets, _SCREEN_WORDS)
-        familiar = positions[self._screen.may_hold(grams)]
+        in_some_item = self._screen.may_hold(grams)
+        positions, grams = positions[in_some_item], grams[in_some_item]
         found = defaultdict(set)
-        for walks, edits in self._families:
+        for walks, edits, screen in self._families:
+            familiar = positions[screen.may_hold(grams)]
             starts = _viable_starts(familiar, len(words), walks.size, edits)
             for hashes, at in walks.hash_at(words, offsets, starts):
                 known = self._known.may_hold(hashes)
@@ -207,8 +211,12 @@ class _HashFilter:
         return slots >> 3, np.uint8(1) << (slots.astype(np.uint8) & np.uint8(7))
 
 
+def _trigram_filter(words: np.ndarray, offsets: np.ndarray) -> _HashFilter:
+    return _HashFilter(buffers.gram_hashes(words, offsets, _SCREEN_WORDS)[1])
+
+
 def _viable_starts(familiar: np.ndarray, n_words: int, size: int, edits: int) -> np.ndarray:
-    """The windows worth embedding, given where trigrams that occur in some item start.
+    """The windows worth embedding, given where trigrams of the items of this size start.
 
     An edit spoils at most three trigrams, so a window with too few familiar ones cannot match.
     """
