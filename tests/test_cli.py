@@ -106,7 +106,8 @@ def test_serving_a_table(spark, groveworks, awkward_data, output, command):
 def test_scoring_a_table(spark, groveworks, awkward_data, output, command):
     locations = f"--input {awkward_data}/incoming_txns.parquet --registry {awkward_data}"
     groveworks(f"{command} {locations} --output {output}")
-    assert_matches_sql(read_output(spark, f"{output}/scores"), SCORE_INCOMING_TXNS, awkward_data)
+    scores = spark.read.parquet(f"{output}/scores").drop("edition", "part")
+    assert_matches_sql(scores, SCORE_INCOMING_TXNS, awkward_data)
 
 
 def test_scoring_a_csv_export_without_labels_or_keys(spark, groveworks, small_data, tmp_path):

@@ -246,9 +246,11 @@ def test_continuous_retraining_resumes_from_an_empty_registry(spark, awkward_dat
     dataset = replace(IRIS, settings=(ForestSetting(3, 2),))
     samples, requests = (read_table(spark, awkward_data, n) for n in (IRIS.table, "iris_requests"))
     registry = Registry(spark, f"{output}/registry")
-    with crash_before_publishing("/model_aliases/.*batch-0*1$"):
-        playback.play_retraining(samples, requests, dataset, registry, output, stages=2)
+    for step in ("/model_aliases/.*batch-0+$", "/sweeps/part=batch-0*1$"):
+        with crash_before_publishing(step):
+            playback.play_retraining(samples, requests, dataset, registry, output, stages=2)
     answers = playback.play_retraining(samples, requests, dataset, registry, output, stages=2)
     assert_rows(answers[["request_id"]], requests[["request_id"]])
-    assert_rows(answers[["version"]].distinct(), [(1,), (2,)])
+    promoted = read_output(spark, f"{output}/training/sweeps").where("promoted")
+    assert_rows(answers[["version"]].distinct(), promoted[["version"]])
     assert_rows(registry.table("model_versions")[["version"]], [(1,), (2,)])
