@@ -135,12 +135,12 @@ def cut_back(grown: pa.Table, max_depth: int | None, min_rows: int) -> pa.Table:
 
 
 def unfinished_leaves(grown: pa.Table, depth: int) -> np.ndarray:
-    """Flags for the nodes of a grown tree, in order, that hold several classes at `depth`."""
+    """Flags for the leaves of a grown tree that hold several classes, at `depth` or deeper."""
     low, high = (grown[name].to_numpy() for name in ("low", "high"))
     is_deep = np.zeros(len(grown), bool)
-    for parents in list(_inner_levels(low, high, low >= 0))[depth - 1 : depth]:
+    for parents in list(_inner_levels(low, high, low >= 0))[depth - 1 :]:
         is_deep[low[parents]] = is_deep[high[parents]] = True
-    return is_deep & (np.count_nonzero(matrix_of(grown["mass"]) > 0, axis=1) > 1)
+    return is_deep & (low < 0) & (np.count_nonzero(matrix_of(grown["mass"]) > 0, axis=1) > 1)
 
 
 def grown_leaves(grown: pa.Table, by_slot: np.ndarray) -> np.ndarray:
