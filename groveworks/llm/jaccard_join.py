@@ -6,6 +6,10 @@
    make a tile, so every candidate pair lies in exactly one tile.
 4. A task compares the full n-gram sets of a tile. It reports one row per linked document, never
    the pairs, and connected components join the tiles' groups into classes.
+
+A crowd of near copies would make tiles in the square of its size. But Jaccard distance is a metric,
+so all texts within half the allowed distance of one pivot are linked to each other. That *core* is
+found in one pass, and its links are counted without comparing its members.
 """
 
 from __future__ import annotations
@@ -41,6 +45,7 @@ class Similarity:
 
     A pair right at the threshold is found with chance `recall`, using at most `max_hashes` hashes;
     closer pairs are found more surely. A block has about `block_docs` texts or `block_grams` grams.
+    Texts that fill more than `crowd_blocks` blocks are a crowd, worth a pass to find its core.
     """
 
     gram_words: int = 5
@@ -49,6 +54,7 @@ class Similarity:
     max_hashes: int = 160
     block_docs: int = 1024
     block_grams: int = 1 << 19
+    crowd_blocks: int = 32
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -79,10 +85,16 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     # Nodes only arrange blocks, so nothing is lost if two contents hash to the same node.
     distinct = rows.where("doc = first").withColumn("node", F.xxhash64("content"))
 
-    blocks, tiles = _tiling(distinct, similarity)
-    members = distinct.join(blocks, "node").select("doc", "copies", "block").distinct()
-    placed = texts.join(members, "doc").dropDuplicates(["doc"]).join(tiles, "block")
-    linked = cut_lineage(_verified(placed, similarity))
+    shared = _shared_bands(distinct)
+    members = _in_blocks(_candidates(distinct, shared, similarity))
+    crowds = members.where(F.col("parts") > similarity.crowd_blocks)
+    if has_crowds := crowds.count() > 0:
+        cores = _cores(crowds, texts, similarity).withColumn("is_core", F.lit(True))
+        members = _in_blocks(members.drop("is_core").join(cores, "doc", "left").fillna(False))
+
+    placed = _with_text(members, texts).join(_tiles(members, shared), "block")
+    linked = _verified(placed, similarity)
+    linked = cut_lineage(linked.union(_within_cores(members)) if has_crowds else linked)
 
     roots = connected_components(linked.select("doc", "root")).withColumnRenamed("node", "doc")
     degrees = linked.groupBy("doc").agg(F.sum("links").alias("links"))
@@ -118,28 +130,76 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sign, schema)
 
 
-def _tiling(distinct: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The `block` of every candidate `node`, and each block's tiles as `low` and `high` block."""
-    # Weighing short texts up bounds the number of texts in a block as well as that of grams.
-    share = F.greatest(
-        F.col("n_grams") / similarity.block_grams, F.lit(1 / similarity.block_docs)
-    ).alias("share")
+def _shared_bands(distinct: DataFrame) -> DataFrame:
+    """Each `node` with every `band` hash that another has too, and the `least` node that has it."""
     banded = distinct.select("node", F.explode("bands").alias("band"))
     extremes = {"least": (F.min, F.col("node")), "greatest": (F.max, F.col("node"))}
     shared = with_group_totals(banded, ["band"], ["node"], **extremes).where("least < greatest")
-    shared = cut_lineage(shared.drop("greatest"))
+    return cut_lineage(shared.drop("greatest"))
 
+
+def _candidates(distinct: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `doc` with a shared band, its `home`, and the `share` of a block that it takes."""
     # Near copies almost always share a band with the least of them, and so get the same home.
     homes = shared.groupBy("node").agg(F.min("least").alias("home"))
-    homes = homes.join(distinct.groupBy("node").agg(F.max(share).alias("share")), "node")
-    sized = with_group_totals(homes, ["home"], ["node"], parts=(F.sum, F.col("share")))
-    block = F.xxhash64("home", F.pmod("node", F.ceil("parts")))
-    blocks = cut_lineage(sized.select("node", block.alias("block")))
-
-    present = shared.join(blocks, "node").select("band", "block").distinct()
-    lows, highs = (present.withColumnRenamed("block", side) for side in ("low", "high"))
-    tiles = lows.join(highs, "band").where("low <= high").select("low", "high").distinct()
-    return blocks, tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    # Weighing short texts up bounds the number of texts in a block as well as that of grams.
+    share = F.greatest(F.col("n_grams") / similarity.block_grams, F.lit(1 / similarity.block_docs))
+    sized = distinct.select("doc", "node", "copies", share.alias("share"))
+    return sized.join(homes, "node").distinct().withColumn("is_core", F.lit(False))
+
+
+def _in_blocks(candidates: DataFrame) -> DataFrame:
+    """Split the core and the rest of each home into as many `parts` as they fill blocks."""
+    keys, parts = ["home", "is_core"], (F.sum, F.col("share"))
+    sized = with_group_totals(candidates.drop("parts"), keys, ["node"], parts=parts)
+    block = F.xxhash64(*keys, F.pmod("node", F.ceil("parts")))
+    return cut_lineage(sized.withColumn("block", block))
+
+
+def _with_text(members: DataFrame, texts: DataFrame) -> DataFrame:
+    narrow = members.select("doc", "copies", "home", "block")
+    return texts.join(narrow, "doc").dropDuplicates(["doc"])
+
+
+def _cores(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `doc` that lies within half the allowed distance of the first one of its home."""
+
+    def near_pivot(block: pa.Table, pivot: pa.Table) -> pa.Table:
+        both = pa.concat_arrays([*pivot["text"].chunks, *block["text"].chunks])
+        grams, places = word_grams(both, similarity.gram_words), np.arange(len(both))
+        is_near = jaccard_matrix(*grams, places[:1], places[1:]) >= (1 + similarity.threshold) / 2
+        return block.select(["doc"]).cast(to_arrow_schema(schema)).filter(is_near[0])
+
+    schema = StructType.fromDDL(f"doc {DOC_TYPE}")
+    rows = cut_lineage(_with_text(crowds, texts))
+    firsts = crowds.groupBy("home").agg(F.min("doc").alias("doc")).join(rows["doc", "text"], "doc")
+    pivots = crowds.select("home", "block").distinct().join(firsts, "home")
+    pivots = pivots.selectExpr("block AS pivot_block", "text AS text").groupBy("pivot_block")
+    return rows.groupBy("block").cogroup(pivots).applyInArrow(near_pivot, schema)
+
+
+def _within_cores(members: DataFrame) -> DataFrame:
+    """What `_verified` would report for the links inside each core."""
+    totals = {"root": (F.min, F.col("doc")), "size": (F.sum, F.col("copies"))}
+    cores = with_group_totals(members.where("is_core"), ["home"], ["node"], **totals)
+    return cores.selectExpr("doc", "root", "size - copies AS links")
+
+
+def _tiles(members: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each `block` with its tiles, as their `low` and `high` block. No tile lies within a core."""
+    # A core is paired as one unit, and only then taken apart into its blocks.
+    units = members.withColumn("unit", F.expr("IF(is_core, home, block)"))
+    present = shared.join(units, "node").select("band", "unit", "is_core").distinct()
+    others = present.selectExpr("band", "unit AS other")
+    pairs = present.join(others, "band").where("unit < other OR (unit = other AND NOT is_core)")
+    blocks = units.select("unit", "block").distinct()
+    tiles = (
+        pairs.select("unit", "other")
+        .distinct()
+        .join(blocks.toDF("unit", "low"), "unit")
+        .join(blocks.toDF("other", "high"), "other")
+    )
+    return tiles.selectExpr("low", "high", "explode(array_distinct(array(low, high))) AS block")
 
 
 def _verified(placed: DataFrame, similarity: Similarity) -> DataFrame:

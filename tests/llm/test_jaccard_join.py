@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from groveworks.llm import jaccard_join
 from groveworks.llm.components import connected_components
 from groveworks.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_classes
-from groveworks.llm.minhash import Banding, word_grams
+from groveworks.llm.minhash import Banding, jaccard_matrix, word_grams
 from groveworks.operators import joins
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, words_of
@@ -33,6 +34,7 @@ def corpus():
     # Exactly at the threshold: four of five grams.
     texts += ["1 2 3 4 5 6 7 8", "1 2 3 4 5 6 7 8 9"]
     random.Random(0).shuffle(texts)
+    texts.insert(0, prose(0, 150))
     return [*enumerate(texts), *odd_rows(), (911, edited(odd_rows()[-1][1], 0, 300))]
 
 
@@ -55,13 +57,33 @@ def brute_force(rows):
         yield doc_id, min(rows[member][0] for member in reached), len(links[start])
 
 
-@pytest.mark.parametrize(("block_docs", "broadcast_bytes"), [(1024, joins.BROADCAST_BYTES), (4, 0)])
-def test_classes_and_link_counts_are_exact(spark, monkeypatch, block_docs, broadcast_bytes):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
-    classes = similarity_classes(documents(spark, corpus()), Similarity(block_docs=block_docs))
+def test_classes_and_link_counts_are_exact(spark):
+    classes = similarity_classes(documents(spark, corpus()))
     assert_rows(classes.drop("n_copies"), brute_force(corpus()))
 
 
+def test_they_stay_exact_with_many_tiles_with_cores_and_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    cramped = Similarity(block_docs=4, crowd_blocks=2)
+    classes = similarity_classes(documents(spark, corpus()), cramped)
+    assert_rows(classes.drop("n_copies"), brute_force(corpus()))
+
+
+def test_a_crowd_of_near_copies_takes_a_linear_number_of_comparisons(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(grams, offsets, left, right):
+        compared.add(len(left) * len(right))
+        return jaccard_matrix(grams, offsets, left, right)
+
+    monkeypatch.setattr(jaccard_join, "jaccard_matrix", counting)
+    text = prose(1, 400)
+    rows = [(n, edited(text, n, 7 if n >= 2995 else 1)) for n in range(3000)]
+    classes = similarity_classes(documents(spark, rows), Similarity(block_docs=64))
+    assert_rows(classes, [(n, 0, 2999 - 4 * (n >= 2995), 1) for n in range(3000)])
+    assert compared.value < 7 * 3000
+
+
 def test_one_unchanged_row_of_each_class_stays(spark):
     text = prose(1, 200)
     rows = [(5, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (7, None), (8, "alone")]
