@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from groveworks.llm.frames import DOC_TYPE, keyed_texts, shuffle_partitions
 from groveworks.llm.suffixes import Anchoring, sparse_suffix_array
+from groveworks.session import default_settings
 from groveworks.sources import files
 
 # Levels count as equal in size unless the older is more than this many times the newer.
@@ -27,6 +28,8 @@ GROWTH = 1.5
 _CONTEXT = f"digest long, doc {DOC_TYPE}, start long, length int, offset int"
 _LEVEL = f"prefix binary, {_CONTEXT}, copies long"
 _MATCHES = f"family long, {_CONTEXT}"
+# Otherwise the shuffle of a batch would take up disk until the next garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class SuffixIndex:
@@ -67,12 +70,14 @@ class SuffixIndex:
             return
         before = self._state["levels"]
         levels = self._merged(before)
-        new = self._write_level(self._sorted_suffixes(docs))
+        with default_settings(self._spark, _FREE_SHUFFLE_FILES):
+            new = self._write_level(self._sorted_suffixes(docs))
         matches = self._own.new("matches")
         self._merge_scan(new, levels).write.parquet(f"{self._folder}/{matches}", compression="zstd")
 
-        state = {"batches": {**self._state["batches"], name: matches}, "levels": [*levels, new]}
-        files.write_json(self._spark, f"{self._folder}/state-{len(state['batches']):09}.json", state)
+        batches = {**self._state["batches"], name: matches}
+        state = {"batches": batches, "levels": [*levels, new]}
+        files.write_json(self._spark, f"{self._folder}/state-{len(batches):09}.json", state)
         self._state = state
         for level in before:
             if level not in levels:
@@ -90,35 +95,34 @@ class SuffixIndex:
             for batch in batches:
                 yield from sparse_suffix_array(batch, anchoring)
 
+        # What a task counts depends on the order of its rows, which a retry has to repeat.
+        suffixes = keyed_texts(docs).sortWithinPartitions("doc").mapInArrow(sample, _LEVEL)
         # A suffix that a task has already counted with another needs no place in the order.
         # Lengthening its prefix by a salt keeps a very common passage from filling one bucket.
         salted = F.concat("prefix", F.unhex(F.hex(F.hash("doc", "start"))))
-        suffixes = keyed_texts(docs).mapInArrow(sample, _LEVEL)
         suffixes = suffixes.withColumn(
             "prefix", F.when(F.col("copies") == 0, salted).otherwise(F.col("prefix"))
         )
-        return suffixes.repartition(self._buckets, "prefix")
+        return _counted(suffixes.repartition(self._buckets, "prefix"))
 
     def _merge_scan(self, new: dict, levels: list[dict]) -> DataFrame:
-        """The suffixes of the new level that match, and older ones that match for the first time."""
-        array = self._read_level(new)
-        fresh = array.where("copies > 0")
-        met = [
-            self._read_level(level).where("copies > 0").join(fresh.hint("merge"), "prefix", "semi")
-            for level in levels
-        ]
-        rows = reduce(
-            DataFrame.union,
-            (old.withColumn("old_copies", F.col("copies")) for old in met),
-            fresh.withColumn("old_copies", F.lit(0).cast("long")),
+        """The new suffixes that match, and the older ones that match for the first time."""
+        rows, met = self._read_level(new).select("prefix", F.struct("*").alias("new")), []
+        for level in levels:
+            met.append(f"old_{len(met)}")
+            old = self._read_level(level).where("copies > 0")
+            old = old.select(F.col("prefix").alias("old_prefix"), F.struct("*").alias(met[-1]))
+            same = F.expr("prefix = old_prefix AND new.copies > 0")
+            rows = rows.join(old.hint("merge"), same, "left").drop("old_prefix")
+
+        before = sum((F.zeroifnull(f"{old}.copies") for old in met), F.lit(0))
+        found = F.array(
+            F.when(F.col("new.copies") + before != 1, F.col("new")),
+            F.when(before == 1, F.coalesce(*met, "new")),
         )
-        equal = Window.partitionBy("prefix")
-        matched = rows.withColumns(
-            {"now": F.sum("copies").over(equal), "before": F.sum("old_copies").over(equal)}
-        ).where("now > 1 AND (old_copies = 0 OR before = 1)")
+        matched = rows.select(F.inline(found)).where("copies IS NOT NULL")
         family = F.xxhash64(F.substring("prefix", 1, self.anchoring.prefix_bytes))
-        found = matched.select(*array.columns).union(array.where("copies = 0"))
-        return found.select(family.alias("family"), *array.columns[1:-1])
+        return matched.select(family.alias("family"), *matched.columns[1:-1])
 
     def _merged(self, levels: list[dict]) -> list[dict]:
         """The levels after merging the newest with all before it that are about as large."""
@@ -128,15 +132,8 @@ class SuffixIndex:
         if len(levels) - len(kept) < 2:
             return levels
         rows = reduce(DataFrame.union, map(self._read_level, levels[len(kept) :]))
-        equal = Window.partitionBy("prefix")
-        # One suffix stands for all with its prefix; the others are among the matches already.
-        ranked = rows.where("copies > 0").withColumns(
-            {
-                "copies": F.sum("copies").over(equal),
-                "rank": F.row_number().over(equal.orderBy("prefix")),
-            }
-        )
-        return [*kept, self._write_level(ranked.where("rank = 1").drop("rank"))]
+        # The suffixes that another one stands for are among the matches already.
+        return [*kept, self._write_level(_counted(rows.where("copies > 0")).where("copies > 0"))]
 
     def _write_level(self, suffixes: DataFrame) -> dict:
         name = self._own.new("level")
@@ -163,3 +160,11 @@ class SuffixIndex:
             yield table
         finally:
             self._spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _counted(suffixes: DataFrame) -> DataFrame:
+    """Let one suffix stand for all with its prefix: it gets all their `copies`, the others none."""
+    equal = Window.partitionBy("prefix").orderBy("copies")
+    so_far = F.sum("copies").over(equal.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    is_last = F.lead("copies").over(equal).isNull()
+    return suffixes.withColumn("copies", F.when(is_last, so_far).otherwise(0))
