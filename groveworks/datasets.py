@@ -75,7 +75,7 @@ class Learner:
 
     max_training_rows: int | None = 2_000_000
     max_bins: int = 64
-    trees_per_sample: int = 10
+    trees_per_sample: int = 25
 
     def __post_init__(self) -> None:
         if self.max_training_rows is not None and self.max_training_rows < 1:
