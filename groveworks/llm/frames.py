@@ -42,9 +42,8 @@ def document_key() -> Column:
 
     Keys sort by id, which is what "earlier" and "first" mean for documents.
     """
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("variant")
-    ).alias("doc")
+    # With any other nullability a join would cast the key, and lose sight of its partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast(DOC_TYPE).alias("doc")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
