@@ -2,7 +2,8 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) hashes every few consecutive lines, and keeps the
 least hash of each window as a fingerprint. Equal runs that fill a window have the same least hash,
-so only places whose fingerprint occurs twice have to be compared.
+so only places whose fingerprint occurs twice have to be compared. A long line takes several places
+in a window, so that a repeated paragraph is found whether or not it is wrapped into lines.
 """
 
 from __future__ import annotations
@@ -21,18 +22,23 @@ from groveworks.llm.frames import (
 from groveworks.session import cut_lineage
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, line_words: int = 25
+) -> DataFrame:
     """Every row with its repeats deleted from `text`, and the number `n_removed_lines`.
 
     A line goes if it lies in a run of `min_lines` lines that also starts earlier: in a document
-    with a lower id, or higher up in the same one. Lines end at a line feed and are compared
-    exactly, by 64-bit hash. Blank lines do not count or interrupt a run, and go only from inside
-    one. Null and empty texts stay as they are; a text that is all repeats becomes empty. Rows that
-    are equal in id and text are one document and get the same result.
+    with a lower id, or higher up in the same one. A line counts once more for every `line_words`
+    words in it, so by default any run with 50 words is long enough, even a single line.
+
+    Lines end at a line feed and are compared exactly, by 64-bit hash. Blank lines do not count or
+    interrupt a run, and go only from inside one. Null and empty texts stay as they are; a text that
+    is all repeats becomes empty. Rows that are equal in id and text are one document and get the
+    same result.
 
     `gram_lines` lines make a fingerprint. It changes the amount of work, never the result.
     """
-    removed = repeated_lines(docs, min_lines, gram_lines)
+    removed = repeated_lines(docs, min_lines, gram_lines, line_words)
     lines, numbers = F.split("row.text", "\n"), F.col("line_numbers")
     joined = _computed_once(
         join_findings(docs, removed), "lines", F.when(numbers.isNotNull(), lines)
@@ -46,11 +52,14 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2
     )
 
 
-def repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, line_words: int = 25
+) -> DataFrame:
     """For each `doc` that repeats earlier runs, their `line_numbers`, counted from 0."""
-    if not 1 <= gram_lines <= min_lines:
-        raise InvalidInputError("gram_lines must be between 1 and min_lines")
-    fingerprints = cut_lineage(_winnow(docs, min_lines, gram_lines))
+    if not 1 <= gram_lines <= min_lines or line_words < 1:
+        raise InvalidInputError("gram_lines must be between 1 and min_lines, line_words positive")
+    lines = _hashed_lines(docs, min_lines, line_words)
+    fingerprints = cut_lineage(_winnow(lines, min_lines, gram_lines))
     counted = with_group_totals(fingerprints, ["fingerprint"], ["doc"], places=(F.sum, F.lit(1)))
     runs = _extend(counted.where(F.col("places") > 1), min_lines)
 
@@ -61,18 +70,25 @@ def repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) ->
     return later.groupBy("doc").agg(F.sort_array(F.array_distinct(numbers)).alias("line_numbers"))
 
 
-def _winnow(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
+def _hashed_lines(docs: DataFrame, min_lines: int, line_words: int) -> DataFrame:
+    """Each `doc` that can hold a run, with its non-blank `lines`, each as often as it counts."""
+
+    def places(line: Column, number: Column) -> Column:
+        weight = F.least(1 + F.regexp_count(line, F.lit(r"\S+")) / line_words, F.lit(min_lines))
+        count = F.when(line.rlike(r"\S"), weight.cast("int")).otherwise(0)
+        return F.transform(
+            F.array_repeat(F.xxhash64(line), count),
+            lambda same, nth: F.struct(F.xxhash64(same, nth).alias("hash"), number.alias("number")),
+        )
+
+    hashed = F.flatten(F.transform(F.split(whole_text(), "\n"), places))
+    rows = docs.select(document_key(), F.explode(F.array(hashed)).alias("lines"))
+    return rows.where(F.size("lines") >= min_lines)
+
+
+def _winnow(rows: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
     """One row per selected `fingerprint`, with the hashed lines `around` it on both sides."""
     window = min_lines - gram_lines + 1
-    hashed = F.transform(
-        F.split(whole_text(), "\n"),
-        lambda line, at: F.when(
-            line.rlike(r"\S"), F.struct(F.xxhash64(line).alias("hash"), at.alias("number"))
-        ),
-    )
-    rows = docs.select(document_key(), F.explode(F.array(F.array_compact(hashed))).alias("lines"))
-    rows = rows.where(F.size("lines") >= min_lines)
-
     grams = F.transform(
         _numbers_below(F.size("lines") - gram_lines + 1),
         lambda at: F.struct(

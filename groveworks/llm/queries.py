@@ -96,7 +96,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document after deleting the runs of three or more lines that occur earlier."""
+    """Every document after deleting the runs of three lines or 50 words that occur earlier."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return drop_repeated_lines(docs.select("doc_id", "text"))
 

@@ -1,21 +1,25 @@
 """Winnowed line deduplication against comparing every run with every earlier one."""
 
 import random
+from itertools import product
 
 import pytest
 
 from groveworks.llm.line_dedup import drop_repeated_lines
 from tests.comparing import assert_rows
-from tests.llm.corpora import documents, odd_rows, words_of
+from tests.llm.corpora import documents, odd_rows, prose, words_of
 
 
-def brute_force(rows, min_lines):
+def brute_force(rows, min_lines, line_words=25):
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0] or 0)):
         lines, removed = (text or "").split("\n"), set()
         filled = [number for number, line in enumerate(lines) if words_of(line)]
-        for at in range(len(filled) - min_lines + 1):
-            numbers = filled[at : at + min_lines]
+        weights = [1 + len(words_of(lines[number])) // line_words for number in filled]
+        for at, length in product(range(len(filled)), range(1, min_lines + 1)):
+            numbers = filled[at : at + length]
+            if len(numbers) < length or sum(weights[at : at + length]) < min_lines:
+                continue
             if (run := tuple(lines[number] for number in numbers)) in seen:
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
@@ -34,6 +38,27 @@ def test_exactly_the_later_runs_are_deleted(spark, min_lines, gram_lines):
     assert_rows(cleaned.select("doc_id", "text", "n_removed_lines"), brute_force(rows, min_lines))
 
 
+@pytest.mark.parametrize(("min_lines", "gram_lines"), [(3, 2), (5, 3)])
+def test_long_lines_count_several_times(spark, min_lines, gram_lines):
+    chance = random.Random(min_lines)
+    lines = ["", *(" ".join(word * n) for word in "ab" for n in (1, 2, 3, 4, 12))]
+    rows = [(n, "\n".join(chance.choices(lines, k=chance.randint(1, 9)))) for n in range(120)]
+    cleaned = drop_repeated_lines(documents(spark, rows), min_lines, gram_lines, line_words=2)
+    expected = brute_force(rows, min_lines, line_words=2)
+    assert_rows(cleaned.select("doc_id", "text", "n_removed_lines"), expected)
+
+
+def test_a_repeated_passage_of_fifty_words_goes_however_it_is_wrapped(spark):
+    wrappings = [(50,), (1, 49), (25, 25), (17, 17, 16), (49,), (12, 12)]
+    passages = [
+        "\n".join(prose(10 * n + at, words) for at, words in enumerate(wrapping))
+        for n, wrapping in enumerate(wrappings)
+    ]
+    rows = [(n, f"own {n}\n{passage}\nend {n}") for n, passage in enumerate(passages * 2)]
+    expected = [(n, f"own {n}\nend {n}" if 6 <= n < 10 else text) for n, text in rows]
+    assert_rows(drop_repeated_lines(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_a_footer_of_most_documents_stays_only_in_the_first(spark):
     rows = [(n, f"own {n}\nterms\nprivacy\ncontact") for n in range(600)]
     docs = documents(spark, rows)
