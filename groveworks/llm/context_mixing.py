@@ -66,31 +66,73 @@ def bit_slots(events: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarr
     return homes[:, None] ^ above, bits
 
 
-class ContextMixer:
-    """Predicts from `counts`, which has the zeros and ones seen in each slot of the table."""
+def opinion_table(counts: np.ndarray, without: tuple[int, int] = (0, 0)) -> np.ndarray:
+    """Condense each slot's zeros and ones into 16 bits: a fixed-point logit above a confidence.
+
+    `without` is a number of zeros and of ones to take out of every slot first.
+    """
+    parts = (np.maximum(part - np.float32(without), 0) for part in np.array_split(counts, 256))
+    return np.concatenate([_opinions(part) for part in parts])
+
+
+class Network:
+    """The gated weights and the final corrections, which are views of one array `parameters`."""
 
-    def __init__(self, counts: np.ndarray) -> None:
-        self._table_bits = len(counts).bit_length() - 1
-        self._table = np.concatenate([_opinions(part) for part in np.array_split(counts, 64)])
-        self._weights = np.full((len(ORDERS), 8 * _GATES), 1 / len(ORDERS), np.float32)
-        self._corrections = np.zeros(256 * (2 * _MAX_LOGIT + 1), np.float32)
+    def __init__(self) -> None:
+        n_weights = len(ORDERS) * 8 * _GATES
+        self.parameters = np.zeros(n_weights + 256 * (2 * _MAX_LOGIT + 1), np.float32)
+        self.parameters[:n_weights] = 1 / len(ORDERS)
+        self._n_weights = n_weights
 
-    def learn(self, events: np.ndarray, counts: np.ndarray) -> None:
-        """Adapt weights and corrections online to counted events: predict, then step by AdaGrad.
+    def learn(self, events: np.ndarray, times: np.ndarray, left_out: np.ndarray) -> None:
+        """Adapt online to events that occur so many `times`: predict, then step by AdaGrad.
 
-        Each event is first taken out of the counts. Otherwise rare contexts would seem infallible.
+        `left_out` has the opinion tables without one zero and without one one. So no bit takes
+        part in its own prediction, which would make rare contexts seem infallible.
         """
+        table_bits = left_out.shape[1].bit_length() - 1
         learners = [_AdaGrad(values) for values in (*self._weights, self._corrections)]
         for first in range(0, len(events), _STEP_EVENTS):
-            some = events[first : first + _STEP_EVENTS]
-            slots, bits = bit_slots(some, self._table_bits)
-            others = np.maximum(counts[slots] - np.eye(2, dtype=np.float32)[bits], 0)
-            inputs, gate, mixed = self._mix(_opinions(others))
-            cell, refined = self._refine(mixed, some)
-            error = bits - _probability(mixed)
+            step = slice(first, first + _STEP_EVENTS)
+            slots, bits = bit_slots(events[step], table_bits)
+            inputs, gate, mixed = self._mix(left_out.take(bits << table_bits | slots))
+            cell, refined = self._refine(mixed, events[step])
+            error = (bits - _probability(mixed)) * times[step]
             for learner, given in zip(learners, inputs):
                 learner.step(gate, error * given)
-            learners[-1].step(cell, bits - _probability(refined))
+            learners[-1].step(cell, (bits - _probability(refined)) * times[step])
+
+    def logits(self, opinions: np.ndarray, events: np.ndarray) -> np.ndarray:
+        """The final log-odds of a one, for every bit and event."""
+        return self._refine(self._mix(opinions)[2], events)[1]
+
+    @property
+    def _weights(self) -> np.ndarray:
+        return self.parameters[: self._n_weights].reshape(len(ORDERS), -1)
+
+    @property
+    def _corrections(self) -> np.ndarray:
+        return self.parameters[self._n_weights :]
+
+    def _mix(self, opinions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The predictors' logits, the gate (their confidence and the bit), and the mixed logit."""
+        inputs = (opinions >> _CONFIDENCE_BITS) * np.float32(1 / _LOGIT_UNIT)
+        confidence = (opinions & (1 << _CONFIDENCE_BITS) - 1).sum(axis=0, dtype=np.int16)
+        gate = (8 * confidence + _BITS).astype(np.int64)
+        mixed = sum(weights.take(gate) * given for weights, given in zip(self._weights, inputs))
+        return inputs, gate, mixed.clip(-_MAX_LOGIT, _MAX_LOGIT)
+
+    def _refine(self, mixed: np.ndarray, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The correction that fits the rounded logit and the bits above, and the final logit."""
+        cell = (mixed + np.float32(_MAX_LOGIT + 0.5)).astype(np.int32) << 8 | _bits_of(events)[0]
+        return cell, mixed + self._corrections.take(cell)
+
+
+class ContextMixer:
+    """Predicts by mixing the opinions in an `opinion_table` with a `network`."""
+
+    def __init__(self, table: np.ndarray, network: Network) -> None:
+        self._table, self._table_bits, self._network = table, len(table).bit_length() - 1, network
 
     def bits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The code length of each text in bits, and the number of bytes that it was read as."""
@@ -105,23 +147,10 @@ class ContextMixer:
     def event_bits(self, events: np.ndarray) -> np.ndarray:
         """The code length of the byte of each event."""
         slots, bits = bit_slots(events, self._table_bits)
-        refined = self._refine(self._mix(self._table.take(slots))[2], events)[1]
+        refined = self._network.logits(self._table.take(slots), events)
         against = refined * (1 - 2 * bits).astype(np.float32)
         return np.log2(1 + np.exp(against)).sum(axis=0)
 
-    def _mix(self, opinions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The predictors' logits, the gate (their confidence and the bit), and the mixed logit."""
-        inputs = (opinions >> _CONFIDENCE_BITS) * np.float32(1 / _LOGIT_UNIT)
-        confidence = (opinions & (1 << _CONFIDENCE_BITS) - 1).sum(axis=0, dtype=np.int16)
-        gate = (8 * confidence + _BITS).astype(np.int64)
-        mixed = sum(weights.take(gate) * given for weights, given in zip(self._weights, inputs))
-        return inputs, gate, mixed.clip(-_MAX_LOGIT, _MAX_LOGIT)
-
-    def _refine(self, mixed: np.ndarray, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The correction that fits the rounded logit and the bits above, and the final logit."""
-        cell = (mixed + np.float32(_MAX_LOGIT + 0.5)).astype(np.int32) << 8 | _bits_of(events)[0]
-        return cell, mixed + self._corrections.take(cell)
-
 
 class _AdaGrad:
     """Gradient ascent in place, with steps that shrink for each value as it is used."""
@@ -142,7 +171,6 @@ def _bits_of(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _opinions(counts: np.ndarray) -> np.ndarray:
-    """Condense counts of zeros and ones into 16 bits: a fixed-point logit above a confidence."""
     zeros, ones = counts[..., 0], counts[..., 1]
     logits = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)).clip(-_MAX_LOGIT, _MAX_LOGIT)
     confidence = sum((zeros + ones >= count).astype(np.int16) for count in _CONFIDENT_AT)

@@ -1,9 +1,10 @@
 """Score texts with a context-mixing model that Spark learns from the corpus.
 
 All training text is counted: tasks count their byte events, Spark sums them, and the sums are dealt
-out into the slices of the model's table. Only the few thousand mixing weights are learned from a
-bounded sample. They are frozen for scoring, so that a score depends neither on the order of the
-rows nor on held-out text.
+out into the slices of the model's table. The mixing weights are learned from all those events too:
+many learners each make an online pass over a share of them, and Spark averages what they learn. The
+weights are frozen for scoring, so that a score depends neither on the order of the rows nor on
+held-out text.
 """
 
 from __future__ import annotations
@@ -18,9 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groveworks.llm import buffers
-from groveworks.llm.context_mixing import CONTEXT_BYTES, ContextMixer, bit_slots, byte_events
+from groveworks.llm.context_mixing import (
+    ContextMixer,
+    Network,
+    bit_slots,
+    byte_events,
+    opinion_table,
+)
 from groveworks.llm.frames import broadcast_with_code
 from groveworks.llm.word_model import BROADCAST_WORDS, WordModel
+from groveworks.session import cut_lineage
 
 _SLICE_BITS = 8
 _EVENTS_AT_ONCE = 1 << 14
@@ -30,20 +38,21 @@ _SCORING_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class Training:
-    """The table has 2**`table_bits` slots, which take two bytes each when they are broadcast.
+    """The table has 2**`table_bits` slots, of which a broadcast holds at most four bytes each.
 
-    The mixer learns online from one excerpt of `excerpt_chars` from each of `excerpts` texts, both
-    chosen by hash. `broadcast_words` bounds the broadcast part of the unigram baseline.
+    There is a learner for every `learner_events` distinct events, which bounds a task's memory and
+    leaves no event out. `broadcast_words` bounds the broadcast part of the unigram baseline.
     """
 
     table_bits: int = 23
-    excerpts: int = 2048
-    excerpt_chars: int = 128
+    learner_events: int = 1 << 18
     broadcast_words: int = BROADCAST_WORDS
 
     def __post_init__(self) -> None:
         if not _SLICE_BITS <= self.table_bits <= 28:
             raise ValueError(f"table_bits must be between {_SLICE_BITS} and 28")
+        if self.learner_events < 1:
+            raise ValueError("learner_events must be positive")
 
 
 def every_tenth_id() -> Column:
@@ -84,20 +93,26 @@ def score_documents(
 
 def fit_mixer(docs: DataFrame, training: Training = Training()) -> ContextMixer:
     """Count the bits of all texts under every context, and learn how to mix the predictions."""
-    counts = bit_counts(docs, training.table_bits)
-    mixer = ContextMixer(counts)
-    mixer.learn(_sampled_events(docs, training), counts)
-    return mixer
+    events = cut_lineage(event_counts(docs))
+    counts = bit_counts(events, training.table_bits)
+    return ContextMixer(opinion_table(counts), _learned(events, counts, training.learner_events))
 
 
-def bit_counts(docs: DataFrame, table_bits: int) -> np.ndarray:
-    """The zeros and ones of every slot. The result has a fixed size, whatever the corpus."""
-    width = 2 << table_bits - _SLICE_BITS
+def event_counts(docs: DataFrame) -> DataFrame:
+    """Every distinct `event` of the texts, and the number `n` of its occurrences."""
 
-    def count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         some = buffers.byte_batches(batches, _SCORING_BYTES)
         return buffers.partial_counts((byte_events(batch["text"])[0] for batch in some), "event")
 
+    partial = docs.select("text").mapInArrow(count, "event long, n long")
+    return partial.groupBy("event").agg(F.sum("n").alias("n"))
+
+
+def bit_counts(events: DataFrame, table_bits: int) -> np.ndarray:
+    """The zeros and ones of every slot. The result has a fixed size, whatever the corpus."""
+    width = 2 << table_bits - _SLICE_BITS
+
     def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), _EVENTS_AT_ONCE):
@@ -112,8 +127,6 @@ def bit_counts(docs: DataFrame, table_bits: int) -> np.ndarray:
         packed = buffers.binary_rows(totals.astype(np.float32)[None])
         yield pa.record_batch({"slice": pa.array(key), "totals": packed})
 
-    partial = docs.select("text").mapInArrow(count_events, "event long, n long")
-    events = partial.groupBy("event").agg(F.sum("n").alias("n"))
     # Events with the same context mostly fall into the same slots, so they are dealt out together.
     ordered = events.repartitionByRange("event").sortWithinPartitions("event")
     dealt = ordered.mapInArrow(deal_out, "slice long, cells array<int>, counts array<long>")
@@ -141,14 +154,24 @@ def _by_slice(events: pa.RecordBatch, table_bits: int, width: int) -> pa.RecordB
     )
 
 
-def _sampled_events(docs: DataFrame, training: Training) -> np.ndarray:
-    """The events inside the sampled excerpts, in a fixed random order."""
-    draw = F.xxhash64("doc_id", "text")
-    room = F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))
-    excerpt = F.substring("text", (F.pmod(draw, room) + 1).cast("int"), training.excerpt_chars)
-    drawn = docs.select(draw.alias("draw"), excerpt.alias("text")).orderBy("draw", "text")
-    events, offsets = byte_events(drawn.limit(training.excerpts).toArrow()["text"].combine_chunks())
-    # The first contexts and the end of an excerpt are not those of its text.
-    lengths = np.maximum(np.diff(offsets) - CONTEXT_BYTES - 1, 0)
-    inner = events[buffers.ranges(offsets[:-1] + CONTEXT_BYTES, lengths)]
-    return np.random.default_rng(0).permutation(inner)
+def _learned(events: DataFrame, counts: np.ndarray, learner_events: int) -> Network:
+    """The mean of the networks of all learners. Hashes decide an event's learner and its turn."""
+
+    def learn(share: pa.Table) -> pa.Table:
+        share, own = share.sort_by("turn"), Network()
+        own.learn(share["event"].to_numpy(), share["n"].to_numpy(), left_out.value)
+        return pa.table({"place": np.arange(len(own.parameters)), "value": own.parameters})
+
+    learner = F.pmod("turn", F.lit(events.count() // learner_events + 1))
+    shares = events.withColumn("turn", F.xxhash64("event")).withColumn("learner", learner)
+    left_out = events.sparkSession.sparkContext.broadcast(
+        np.stack([opinion_table(counts, without) for without in ((1, 0), (0, 1))])
+    )
+    try:
+        learned = shares.groupBy("learner").applyInArrow(learn, "place long, value float")
+        means = learned.groupBy("place").agg(F.avg("value").alias("value")).toArrow()
+    finally:
+        left_out.destroy()
+    network = Network()
+    network.parameters[means["place"].to_numpy()] = means["value"].to_numpy()
+    return network

@@ -13,12 +13,18 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from groveworks.llm import lm_scoring
-from groveworks.llm.context_mixing import bit_slots, byte_events
+from groveworks.llm.context_mixing import (
+    ContextMixer,
+    Network,
+    bit_slots,
+    byte_events,
+    opinion_table,
+)
 from groveworks.llm.lm_scoring import Training, every_tenth_id, fit_mixer, score_documents
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, words_of
 
-SMALL = Training(table_bits=18, excerpts=200, broadcast_words=100)
+SMALL = Training(table_bits=18, learner_events=10_000, broadcast_words=100)
 ROWS = [(n, prose(n, 120).capitalize()) for n in range(200)]
 
 
@@ -57,7 +63,7 @@ def test_the_table_holds_every_bit_of_every_text(spark):
     texts = [text for _, text in [*ROWS, *odd_rows()[:-1]]]
     slots, bits = bit_slots(byte_events(pa.array(texts))[0], 12)
     expected = np.bincount((2 * slots + bits).ravel(), minlength=2 << 12)
-    found = lm_scoring.bit_counts(documents(spark, enumerate(texts)), 12)
+    found = lm_scoring.bit_counts(lm_scoring.event_counts(documents(spark, enumerate(texts))), 12)
     assert np.array_equal(found.ravel(), expected)
 
 
@@ -77,6 +83,15 @@ def test_held_out_prose_is_cheap_junk_is_dear_and_neither_is_learned_from(spark)
     assert scores([(500, good)] * 9, 3)[500] == pytest.approx(found[500], rel=1e-6)
 
 
+@pytest.mark.parametrize("learner_events", [3_000, 1_000_000])
+def test_one_learner_and_many_both_beat_equal_weights_on_new_text(spark, learner_events):
+    docs, new = documents(spark, ROWS), pa.array([prose(500, 3_000)])
+    table = opinion_table(lm_scoring.bit_counts(lm_scoring.event_counts(docs), 18))
+    learned = fit_mixer(docs, Training(table_bits=18, learner_events=learner_events))
+    # Equal weights are already within a few percent of the entropy of the prose.
+    assert learned.bits(new)[0] < 0.99 * ContextMixer(table, Network()).bits(new)[0]
+
+
 def test_the_next_byte_has_a_proper_distribution_in_any_context(spark):
     mixer = fit_mixer(documents(spark, ROWS), SMALL)
     for context in (b" kato", b"\n" * 5, b"?!#\xff\x00"):
