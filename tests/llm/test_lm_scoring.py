@@ -88,8 +88,8 @@ def test_one_learner_and_many_both_beat_equal_weights_on_new_text(spark, learner
     docs, new = documents(spark, ROWS), pa.array([prose(500, 3_000)])
     table = opinion_table(lm_scoring.bit_counts(lm_scoring.event_counts(docs), 18))
     learned = fit_mixer(docs, Training(table_bits=18, learner_events=learner_events))
-    # Equal weights are already within a few percent of the entropy of the prose.
-    assert learned.bits(new)[0] < 0.99 * ContextMixer(table, Network()).bits(new)[0]
+    # On such simple prose, even forty passes would gain only about 3%.
+    assert learned.bits(new)[0] < 0.985 * ContextMixer(table, Network()).bits(new)[0]
 
 
 def test_the_next_byte_has_a_proper_distribution_in_any_context(spark):
