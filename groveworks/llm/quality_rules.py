@@ -12,13 +12,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groveworks.errors import InvalidInputError
 from groveworks.llm import buffers
+from groveworks.session import cut_lineage
 
 REPEAT_WINDOW = 5
+# An entry of a block list with this ending is a stem: it lists every longer word that begins so.
+STEM_MARK = "*"
 
 MEASUREMENTS = {
     "n_words": "runs of anything but ASCII white space",
@@ -42,6 +45,10 @@ INSULTS = frozenset(
     """.split()
 )
 
+_STEM_LETTERS = range(4, 9)
+# The accepted chance, per language, that an entry passes the test of significance by luck.
+_LUCK = 0.05
+
 _LETTERS = buffers.byte_class([*string.ascii_letters.encode(), *range(0x80, 0x100)])
 _NOT_NEWLINE = buffers.byte_class(set(range(256)) - set(b"\n"))
 _SYMBOLS = buffers.byte_class(b"#*$%&|<>")
@@ -74,6 +81,7 @@ RULES = (
     Rule(7, "digits", "100 * n_digits > 50 * word_chars"),
     Rule(8, "echoes", "100 * n_echo_words > 30 * n_words"),
     Rule(9, "abuse", "100 * n_blocked_words > n_words"),
+    Rule(10, "repeated_abuse", "n_blocked_words >= 3"),
 )
 
 
@@ -97,8 +105,9 @@ class Policy:
 
 BASE = Policy(1, RULES[:2])
 WELL_FORMED = Policy(2, RULES[:9])
-CIVIL = Policy(3, RULES)
-POLICIES = (BASE, WELL_FORMED, CIVIL)
+MOSTLY_CIVIL = Policy(3, RULES[:10])
+CIVIL = Policy(4, RULES)
+POLICIES = (BASE, WELL_FORMED, MOSTLY_CIVIL, CIVIL)
 
 
 def quality_ledger(
@@ -170,26 +179,139 @@ def rule_ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) ->
 def learn_block_list(
     docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, max_words: int = 10_000
 ) -> frozenset[str]:
-    """The words that mark the documents labelled `toxic`, for the abuse rule in any language.
+    """The words and stems that mark the documents labelled `toxic`, for the abuse rules.
 
     They are learned from at most `sample_rows` labelled documents, chosen by the hash of `doc_id`.
-    A word qualifies if it is in five different toxic texts, and ten times as many as others; the
-    `max_words` most common are returned. Null labels are ignored, and no labels give no words.
+    A word qualifies if it is in five different toxic texts, and ten times as many as others.
+
+    A language (`lang`, if there is such a column) with few labels never gets that far, so a word or
+    stem also qualifies from two of its toxic texts on: if it is ten times as frequent in them as in
+    the other texts of any language, and more so than luck explains. A stem pools the evidence of
+    all forms of an insult, and also lists the forms that no labelled text has.
+
+    The `max_words` most common are returned. Null labels are ignored, and no labels give no words.
     """
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     sample = verdicts.agg(F.bool_or(F.col("toxic") == 1).alias("is_toxic"))
     sample = sample.orderBy(F.xxhash64("doc_id")).limit(sample_rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
+    texts = docs.select("doc_id", "text", F.coalesce(lang, F.lit("")).alias("lang"))
+    texts = texts.join(F.broadcast(sample), "doc_id").drop("doc_id").distinct()
+    marking = _marking(cut_lineage(_entry_counts(texts)))
+    listed = marking.groupBy(_narrowest_entry().alias("word")).agg(
+        F.max("all_toxic").alias("n"), F.max("evidence").alias("evidence")
+    )
+    best = listed.orderBy(F.desc("n"), "word").take(max_words)
+    return _without_wide_stems({row.word: row.evidence for row in best})
+
+
+def _entry_counts(texts: DataFrame) -> DataFrame:
+    """Per language and word or stem, its uses in `toxic` texts and `others`, one per text and word.
+
+    Of the toxic uses, the first and last word and text hash are kept.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[a-z\P{ASCII}]+"), 0))
-    counts = (
-        texts.drop("doc_id")
-        .distinct()
-        .select(F.explode(words).alias("word"), "is_toxic")
-        .groupBy("word")
-        .agg(F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("others"))
+    hashed = texts.withColumn("toxic_text", F.when(F.col("is_toxic"), F.xxhash64("text")))
+    uses = hashed.select("lang", "is_toxic", "toxic_text", F.explode(words).alias("word"))
+    counts = uses.groupBy("lang", "word").agg(
+        F.count_if("is_toxic").alias("toxic"),
+        F.count_if(~F.col("is_toxic")).alias("others"),
+        F.min("toxic_text").alias("first_text"),
+        F.max("toxic_text").alias("last_text"),
+    )
+    stems = (
+        F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit(STEM_MARK)))
+        for n in _STEM_LETTERS
+    )
+    entries = counts.withColumn("entry", F.explode(F.array("word", *stems))).dropna(subset="entry")
+    toxic_word = F.when(F.col("toxic") > 0, F.col("word"))
+    return entries.groupBy("lang", "entry").agg(
+        F.sum("toxic").alias("toxic"),
+        F.sum("others").alias("others"),
+        F.min("first_text").alias("first_text"),
+        F.max("last_text").alias("last_text"),
+        F.min(toxic_word).alias("first_word"),
+        F.max(toxic_word).alias("last_word"),
     )
-    marking = counts.where("toxic >= 5 AND toxic >= 10 * others")
-    return frozenset(row.word for row in marking.orderBy(F.desc("toxic"), "word").take(max_words))
+
+
+def _marking(counts: DataFrame) -> DataFrame:
+    """The rows of `_entry_counts` that qualify, with `evidence` and `all_toxic` uses."""
+    toxic, others, is_word = F.col("toxic"), F.col("others"), ~F.col("entry").endswith(STEM_MARK)
+    languages = counts.groupBy("lang").agg(
+        F.sum(F.when(is_word, toxic)).alias("toxic_total"),
+        F.sum(F.when(is_word, others)).alias("others_total"),
+        F.count_if(toxic > 0).alias("candidates"),
+    )
+    toxic_rate = F.try_divide(toxic, "toxic_total")
+    other_rate = F.try_divide(others, "others_total")
+    everywhere = Window.partitionBy("entry")
+    compared = counts.join(F.broadcast(languages), "lang").withColumns(
+        {
+            "all_toxic": F.sum(toxic).over(everywhere),
+            "all_others": F.sum(others).over(everywhere),
+            "harmless_rate": F.max(other_rate).over(everywhere),
+        }
+    )
+    common = is_word & F.expr("all_toxic >= 5 AND all_toxic >= 10 * all_others")
+
+    # The log-likelihood ratio of two rates against one. Luck reaches x with chance exp(-x) at most.
+    one_rate = (toxic + others) / (F.col("toxic_total") + F.col("others_total"))
+    evidence = sum(
+        F.when(uses > 0, uses * F.log(rate / one_rate)).otherwise(0)
+        for uses, rate in ((toxic, toxic_rate), (others, other_rate))
+    )
+    significant = (
+        (F.col("first_text") != F.col("last_text"))
+        & (toxic_rate >= 10 * F.col("harmless_rate"))
+        & (evidence >= F.log(F.col("candidates") / _LUCK))
+    )
+    return compared.where((toxic > 0) & (common | significant)).withColumn("evidence", evidence)
+
+
+def _narrowest_entry() -> Column:
+    """The only toxic word of an entry, or else the longest stem that covers all of them."""
+    first, last = F.col("first_word"), F.col("last_word")
+    lengths = F.sequence(F.lit(0), F.length(first) - 1)
+    shared = F.array_max(F.filter(lengths, lambda n: F.left(first, n) == F.left(last, n)))
+    return F.when(first == last, first).otherwise(F.concat(F.left(first, shared), F.lit(STEM_MARK)))
+
+
+def _without_wide_stems(evidence: dict[str, float]) -> frozenset[str]:
+    """Leave out a stem if a longer one has more evidence, since it mainly adds harmless words."""
+    wide = {
+        shorter
+        for stem in evidence
+        if stem.endswith(STEM_MARK)
+        for shorter in (stem[:size] + STEM_MARK for size in range(len(stem) - 1))
+        if evidence.get(shorter, np.inf) < evidence[stem]
+    }
+    return frozenset(evidence) - wide
+
+
+class _BlockList:
+    """The hashes of a block list's words and stems."""
+
+    def __init__(self, entries: Collection[str]) -> None:
+        stems = [entry.removesuffix(STEM_MARK) for entry in entries if entry.endswith(STEM_MARK)]
+        self._words, self._stems = self._hashes(entries), self._hashes(stems)
+        self._stem_sizes = {len(stem.encode()) for stem in stems if stem}
+
+    def count(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Per text, the runs of letters that are listed."""
+        starts, lengths, run_offsets = buffers.word_spans(data, offsets, _LETTERS)
+        lower = buffers.ascii_lower(data)
+        listed = buffers.is_among(buffers.span_hashes(lower, starts, lengths), self._words)
+        for size in self._stem_sizes:
+            longer = np.flatnonzero(lengths > size)
+            heads = buffers.span_hashes(lower, starts[longer], np.full(len(longer), size))
+            listed[longer] |= buffers.is_among(heads, self._stems)
+        return buffers.count_per_segment(listed, run_offsets)
+
+    @staticmethod
+    def _hashes(words: Collection[str]) -> np.ndarray:
+        data, offsets = buffers.flatten(pa.array([word for word in words if word], pa.string()))
+        return buffers.span_hashes(buffers.ascii_lower(data), offsets[:-1], np.diff(offsets))
 
 
 def _measured(
@@ -197,12 +319,11 @@ def _measured(
 ) -> DataFrame:
     if len({rule.bit for rule in rules} & set(range(63))) != len(rules):
         raise InvalidInputError("every rule needs a bit of its own, from 0 to 62")
-    data, offsets = buffers.flatten(pa.array([word for word in blocked if word], pa.string()))
-    blocked_hashes = buffers.span_hashes(buffers.ascii_lower(data), offsets[:-1], np.diff(offsets))
+    block_list = _BlockList(blocked)
 
     @F.arrow_udf(", ".join(f"{name} long" for name in MEASUREMENTS))
     def measure(texts: pa.Array) -> pa.Array:
-        parts = [_measure(texts[rows], blocked_hashes) for rows in buffers.byte_slices(texts)]
+        parts = [_measure(texts[rows], block_list) for rows in buffers.byte_slices(texts)]
         return pa.concat_arrays(parts)
 
     bits = (F.when(F.expr(rule.fails_if), rule.mask).otherwise(0) for rule in rules)
@@ -211,7 +332,7 @@ def _measured(
     return ledger.withColumn("failures", sum(bits, F.lit(0).cast("long")))
 
 
-def _measure(texts: pa.Array, blocked: np.ndarray) -> pa.StructArray:
+def _measure(texts: pa.Array, blocked: _BlockList) -> pa.StructArray:
     data, offsets = buffers.flatten(texts)
     starts, lengths, word_offsets = buffers.word_spans(data, offsets)
     # Hashing the text's number into each word keeps the words of different texts apart.
@@ -239,7 +360,7 @@ def _measure(texts: pa.Array, blocked: np.ndarray) -> pa.StructArray:
         "n_letter_words": count_words(has_letter),
         "n_capitals": count_bytes(_CAPITALS),
         "n_digits": count_bytes(_DIGITS),
-        "n_blocked_words": _count_blocked(data, offsets, blocked),
+        "n_blocked_words": blocked.count(data, offsets),
     }
     return pa.StructArray.from_arrays([measured[name] for name in MEASUREMENTS], [*MEASUREMENTS])
 
@@ -263,9 +384,3 @@ def _count_lines(
     lines = buffers.extend_hashes(buffers.span_hashes(data, starts[filled], lengths[filled]), text)
     firsts, n_texts = np.unique(lines, return_index=True)[1], len(offsets) - 1
     return np.bincount(text, minlength=n_texts), np.bincount(text[firsts], minlength=n_texts)
-
-
-def _count_blocked(data: np.ndarray, offsets: np.ndarray, blocked: np.ndarray) -> np.ndarray:
-    starts, lengths, run_offsets = buffers.word_spans(data, offsets, _LETTERS)
-    runs = buffers.span_hashes(buffers.ascii_lower(data), starts, lengths)
-    return buffers.count_per_segment(buffers.is_among(runs, blocked), run_offsets)

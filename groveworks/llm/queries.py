@@ -88,8 +88,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of every document, whether it fails the base policy, and the latest verdict."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    ledger = quality_ledger(spread(docs), blocked=block_list(docs, data_dir))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    ledger = quality_ledger(_texts(spark, data_dir), blocked=block_list(docs, data_dir))
     judged = apply_policy(ledger.withColumn("base_failed", ~BASE.keeps()))
     leading = [*ledger.columns[:6], "base_failed", "kept"]
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))

@@ -22,6 +22,7 @@ SPOILED = {
     "digits": " ".join(f"a{number}" for number in range(1000, 1040)),
     "echoes": " ".join(f"{word} {word}" for word in prose(6, 20).split()),
     "abuse": f"{prose(7, 40)} Idiot!",
+    "repeated_abuse": " idiot ".join(prose(part, 2_000) for part in range(60, 64)),
 }
 ROWS = [*enumerate(SPOILED.values()), (50, prose(50, 200)), (51, "a a a a a a"), *odd_rows()]
 
@@ -103,6 +104,43 @@ def test_a_block_list_is_learned_from_different_toxic_texts_only(spark):
     assert quality.learn_block_list(documents(spark, rows), labels.limit(0)) == set()
 
 
+def test_length_does_not_excuse_repeated_insults(spark):
+    # Made-up texts of 20,000 words with one to 199 insults, far apart.
+    rows = [
+        (parts, " idiot ".join(prose(part, 20_000 // parts) for part in range(parts)))
+        for parts in (2, 3, 4, 200)
+    ]
+    assert_rows(quality.keep_good_documents(documents(spark, rows)).select("doc_id"), [(2,), (3,)])
+
+
+def test_a_stem_lists_every_longer_word_once(spark):
+    # Made-up insults.
+    docs = documents(spark, [(1, "Grümpfe, grümpferei! grümpf ungrümpfe grüm"), (2, None)])
+    ledger = quality.quality_ledger(docs, blocked={"grümpf*", "grümpfer*", "grümpfe", "*"})
+    assert_rows(ledger.select("doc_id", "n_blocked_words"), [(1, 2), (2, 0)])
+
+
+def test_a_language_with_three_toxic_texts_gets_its_insults_listed(spark):
+    def forms(stem, n):
+        return " ".join(stem + ending for ending in "abcdefghijkl"[n % 3 :: 3])
+
+    # Made-up languages. No form of the insult occurs twice, and "plonk" is harmless in "yy".
+    rows = [(n, f"{prose(n, 60)} {forms('grümpf', n)} {forms('plonk', n)}", "xx") for n in range(3)]
+    rows += [(n, prose(n, 60), "xx") for n in range(3, 40)]
+    rows += [(n, f"{prose(n, 60)} {forms('plonk', n)}", "yy") for n in range(40, 50)]
+    docs = table(spark, rows, "doc_id long, text string, lang string")
+    labels = table(spark, [(n, int(n < 3)) for n in range(50)], "doc_id long, toxic int")
+    assert quality.learn_block_list(docs, labels) == {"grümpf*"}
+
+
+def test_a_common_insult_stays_listed_if_another_language_quotes_it(spark):
+    # "Grümpf" is a made-up insult.
+    rows = [(n, f"{n} grümpf", "xx" if n else None) for n in range(11)]
+    docs = table(spark, rows, "doc_id long, text string, lang string")
+    labels = table(spark, [(n, int(n > 0)) for n in range(11)], "doc_id long, toxic int")
+    assert quality.learn_block_list(docs, labels) == {"grümpf"}
+
+
 def test_rules_cannot_share_a_bit(spark):
     with pytest.raises(InvalidInputError):
         quality.quality_ledger(documents(spark, []), [*quality.RULES, quality.Rule(0, "x", "true")])
