@@ -34,7 +34,7 @@ class Tolerance:
 
     Walks are repeated until randomly edited windows at that very distance are found with chance
     `recall`; verbatim copies are always found. Each hash samples `sampled_steps` of a walk. Items
-    with fewer than `min_words` words would match by chance and are not searched for.
+    with fewer than `min_words` words would match by chance if edited, so they must be verbatim.
     """
 
     edit_share: float = 0.2
@@ -47,7 +47,8 @@ class Tolerance:
             raise ValueError("edit_share must be below 0.5, recall at most 1, min_words positive")
 
     def edits(self, n_words: np.ndarray) -> np.ndarray:
-        return np.floor(n_words * self.edit_share + 1e-9).astype(np.int64)
+        allowed = np.floor(n_words * self.edit_share + 1e-9).astype(np.int64)
+        return allowed * (n_words >= self.min_words)
 
 
 class Walks:
@@ -116,6 +117,9 @@ class ItemIndex:
         self._screen = _trigram_filter(words, offsets)
 
         lengths = np.diff(offsets)
+        short = np.unique(lengths[(lengths > 0) & (lengths < tolerance.min_words)])
+        self._short = [_VerbatimIndex(words, offsets, size) for size in short.tolist()]
+
         parts = np.where(lengths >= tolerance.min_words, lengths // PART_WORDS + 1, 0)
         item = np.repeat(np.arange(len(parts)), parts)
         part_words, part_edits = lengths[item] // parts[item], self._edits[item] // parts[item]
@@ -138,6 +142,8 @@ class ItemIndex:
 
     def search(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """For each text and item that match: their numbers, the distance, and the passage's end."""
+        for index in self._short:
+            yield from index.search(words, offsets)
         for (text, item), guesses in self._candidates(words, offsets).items():
             pattern = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
             own = words[offsets[text] : offsets[text + 1]]
@@ -193,6 +199,32 @@ def closest_passage(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, i
     return best
 
 
+class _VerbatimIndex:
+    """The hashes of the whole items of one size."""
+
+    def __init__(self, words: np.ndarray, offsets: np.ndarray, size: int) -> None:
+        items = np.flatnonzero(np.diff(offsets) == size)
+        own = words[offsets[items, None] + np.arange(size)].ravel()
+        hashes = buffers.gram_hashes(own, np.arange(0, len(own) + 1, size), size)[1]
+        order = np.argsort(hashes)
+        self._size, self._hashes, self._items = size, hashes[order], items[order]
+        self._known = _HashFilter(hashes)
+
+    def search(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The first copy of each item in each text, in the form of `ItemIndex.search`."""
+        starts, grams = buffers.gram_hashes(words, offsets, self._size)
+        known = self._known.may_hold(grams)
+        starts, grams = starts[known], grams[known]
+        texts = buffers.owner_at(offsets, starts)
+        firsts = np.unique(buffers.extend_hashes(grams, texts), return_index=True)[1]
+        low = np.searchsorted(self._hashes, grams[firsts])
+        hits = np.searchsorted(self._hashes, grams[firsts], "right") - low
+        copies, items = np.repeat(firsts, hits), self._items[buffers.ranges(low, hits)]
+        ends = starts - offsets[texts] + self._size
+        for text, item, end in zip(texts[copies].tolist(), items.tolist(), ends[copies].tolist()):
+            yield text, item, 0, end
+
+
 class _HashFilter:
     """A set of hashes in a few bytes each, which never denies a member and rarely admits others."""
 

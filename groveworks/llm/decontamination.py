@@ -29,8 +29,16 @@ BLOCK_BYTES = 4 << 20
 
 _MATCHES = f"doc {DOC_TYPE}, item_id long, item_words long, distance long, end_word long"
 _LETTERS = buffers.byte_class([*(string.ascii_letters + string.digits).encode(), *range(128, 256)])
-# Spaces and punctuation beyond ASCII: the Latin-1, general and CJK ranges.
-_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+# Spaces and punctuation beyond ASCII: the Latin-1, general, CJK and full-width ranges.
+_WIDE_PUNCTUATION = (
+    r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}"
+    r"\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+)
+# Without spaces, a copied item would merge into one word with the text around it.
+_UNSPACED_LETTER = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}"
+    r"\p{Myanmar}\p{Tibetan}\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Javanese}\p{Balinese}]"
+)
 
 
 def find_contamination(
@@ -46,6 +54,9 @@ def find_contamination(
     `end_word` of the document. Null and empty texts and items match nothing, and a repeated
     benchmark row counts once.
 
+    In scripts without spaces, such as Chinese or Thai, each character is a word. Items of fewer
+    than `tolerance.min_words` words match only without edits, but then however common they are.
+
     Texts are never shuffled. The benchmark is measured, indexed in blocks of about `block_bytes`
     and broadcast a block at a time; each block takes one scan of the documents.
     """
@@ -98,6 +109,7 @@ def _scan(docs: DataFrame, items: pa.Table, tolerance: Tolerance) -> DataFrame:
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, and the offsets of each text's."""
     folded = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
-    data, offsets = buffers.flatten(pc.replace_substring_regex(folded, _WIDE_PUNCTUATION, " "))
+    plain = pc.replace_substring_regex(folded, _WIDE_PUNCTUATION, " ")
+    data, offsets = buffers.flatten(pc.replace_substring_regex(plain, _UNSPACED_LETTER, r" \0 "))
     starts, lengths, word_offsets = buffers.word_spans(data, offsets, _LETTERS)
     return buffers.span_hashes(data, starts, lengths), word_offsets

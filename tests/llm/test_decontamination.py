@@ -80,9 +80,38 @@ def test_items_are_found_despite_case_punctuation_and_edits(spark, block_bytes):
     items = benchmark(spark, [*ITEMS, ITEMS[1], (7, None), (8, ""), (9, "x")])
     found = find_contamination(documents(spark, rows), items, block_bytes=block_bytes)
     expected = [(1, 1, 30, 0, 70), (2, 2, 14, 0, 14), (3, 1, 30, 2, 29), (3, 1, 30, 2, 29)]
+    expected += [(903, 9, 1, 0, 1), (-909, 9, 1, 0, 4)]
     assert_rows(found, [*expected, (None, 3, 200, 0, 150_200), (None, None, 6, 0, 150_206)])
 
 
+@given(
+    st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=4), min_size=1),
+    st.lists(st.lists(st.integers(1, 4)), min_size=1),
+)
+def test_short_items_match_exactly_where_they_are_verbatim(items, texts):
+    expected = [
+        (t, i, *edit_matrix(item, text))
+        for t, text in enumerate(texts)
+        for i, item in enumerate(items)
+        if edit_matrix(item, text)[0] == 0
+    ]
+    index = ItemIndex(*hashed(items), Tolerance(edit_share=0.4))
+    assert sorted(index.search(*hashed(texts))) == expected
+
+
+def test_items_without_spaces_are_found_inside_running_text(spark):
+    items = benchmark(spark, [(1, "哪条河流经三座古老的城市？"), (2, "แมวสีดำ"), (3, "ねこ")])
+    rows = [
+        (1, "请问哪条河流经三座古老的城市呢"),
+        (2, "请问，哪条河流经四座古老的城市"),
+        (3, "มีแมวสีดำมา"),
+        (4, "くろいねこです"),
+        (5, "哪条河最长"),
+    ]
+    expected = [(1, 1, 12, 0, 14), (2, 1, 12, 1, 14), (3, 2, 7, 0, 9), (4, 3, 2, 0, 5)]
+    assert_rows(find_contamination(documents(spark, rows), items), expected)
+
+
 def test_only_the_contaminated_rows_are_dropped(spark):
     docs = documents(spark, [(1, ITEMS[0][1]), (1, "clean"), (None, ITEMS[1][1]), (None, None)])
     kept = drop_contaminated(docs, benchmark(spark, ITEMS))
