@@ -26,6 +26,7 @@ _GATES = len(ORDERS) * len(_CONFIDENT_AT) + 1
 _MAX_LOGIT, _LOGIT_UNIT = 12, 256
 _LEARNING_RATE, _STEP_EVENTS = 0.05, 256
 _EVENTS_AT_ONCE = 2048
+_SLOTS_AT_ONCE = 1 << 15
 
 _BITS = np.arange(8, dtype=np.int32)[:, None]
 _PLAIN = bytes.maketrans(buffers.SPACES, b" " * len(buffers.SPACES)).lower()
@@ -71,8 +72,8 @@ def opinion_table(counts: np.ndarray, without: tuple[int, int] = (0, 0)) -> np.n
 
     `without` is a number of zeros and of ones to take out of every slot first.
     """
-    parts = (np.maximum(part - np.float32(without), 0) for part in np.array_split(counts, 256))
-    return np.concatenate([_opinions(part) for part in parts])
+    parts = np.array_split(counts, len(counts) // _SLOTS_AT_ONCE + 1)
+    return np.concatenate([_opinions(np.maximum(part - np.float32(without), 0)) for part in parts])
 
 
 class Network:

@@ -9,6 +9,7 @@ held-out text.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from groveworks.llm import buffers
 from groveworks.llm.context_mixing import (
+    CONTEXT_BYTES,
+    ORDERS,
     ContextMixer,
     Network,
     bit_slots,
@@ -30,7 +33,12 @@ from groveworks.llm.frames import broadcast_with_code
 from groveworks.llm.word_model import BROADCAST_WORDS, WordModel
 from groveworks.session import cut_lineage
 
+log = logging.getLogger(__name__)
+
 _SLICE_BITS = 8
+_LEAST_SIZED_BITS, _MOST_BITS = 23, 28
+_SLOTS_PER_CONTEXT = 3
+_SLOTS_AT_ONCE = 1 << 22
 _EVENTS_AT_ONCE = 1 << 14
 # Larger batches have fewer distinct events per byte.
 _SCORING_BYTES = 4 << 20
@@ -38,22 +46,36 @@ _SCORING_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class Training:
-    """The table has 2**`table_bits` slots, of which a broadcast holds at most four bytes each.
+    """The table grows with the training text, to three slots or more per distinct bit context.
+
+    A broadcast holds at most four bytes per slot, so `max_table_bits` bounds it, by default to
+    1 GB. A warning says so if that leaves the table fuller. `table_bits` fixes the size instead.
 
     There is a learner for every `learner_events` distinct events, which bounds a task's memory and
     leaves no event out. `broadcast_words` bounds the broadcast part of the unigram baseline.
     """
 
-    table_bits: int = 23
+    table_bits: int | None = None
     learner_events: int = 1 << 18
     broadcast_words: int = BROADCAST_WORDS
+    max_table_bits: int = _MOST_BITS
 
     def __post_init__(self) -> None:
-        if not _SLICE_BITS <= self.table_bits <= 28:
-            raise ValueError(f"table_bits must be between {_SLICE_BITS} and 28")
+        if not _SLICE_BITS <= self.max_table_bits <= _MOST_BITS:
+            raise ValueError(f"max_table_bits must be between {_SLICE_BITS} and {_MOST_BITS}")
+        if self.table_bits not in (None, *range(_SLICE_BITS, self.max_table_bits + 1)):
+            raise ValueError(f"table_bits must be between {_SLICE_BITS} and {self.max_table_bits}")
         if self.learner_events < 1:
             raise ValueError("learner_events must be positive")
 
+    def bits_for(self, n_contexts: int) -> int:
+        """The size of the table for so many distinct bit contexts, as a power of two."""
+        needed = (_SLOTS_PER_CONTEXT * n_contexts).bit_length()
+        bits = min(max(needed, _LEAST_SIZED_BITS), self.max_table_bits)
+        level = logging.WARNING if needed > bits else logging.INFO
+        log.log(level, "%d contexts need 2**%d slots and get 2**%d", n_contexts, needed, bits)
+        return bits
+
 
 def every_tenth_id() -> Column:
     """Whether the CRC-32 of the id's digits is a multiple of ten."""
@@ -94,8 +116,12 @@ def score_documents(
 def fit_mixer(docs: DataFrame, training: Training = Training()) -> ContextMixer:
     """Count the bits of all texts under every context, and learn how to mix the predictions."""
     events = cut_lineage(event_counts(docs))
-    counts = bit_counts(events, training.table_bits)
-    return ContextMixer(opinion_table(counts), _learned(events, counts, training.learner_events))
+    table_bits = training.table_bits or training.bits_for(count_contexts(events))
+    table, left_out = np.zeros(1 << table_bits, np.int16), np.zeros((2, 1 << table_bits), np.int16)
+    for slots, counts in _counted_slices(events, table_bits):
+        table[slots] = opinion_table(counts)
+        left_out[:, slots] = [opinion_table(counts, without) for without in ((1, 0), (0, 1))]
+    return ContextMixer(table, _learned(events, left_out, training.learner_events))
 
 
 def event_counts(docs: DataFrame) -> DataFrame:
@@ -109,8 +135,27 @@ def event_counts(docs: DataFrame) -> DataFrame:
     return partial.groupBy("event").agg(F.sum("n").alias("n"))
 
 
+def count_contexts(events: DataFrame) -> int:
+    """How many distinct bit contexts of any order the events have, with a standard error of 2%."""
+    orders = (
+        F.xxhash64(F.shiftright("event", 8 * (CONTEXT_BYTES + 1 - n)), F.lit(n)) for n in ORDERS
+    )
+    above = (F.shiftright(F.col("event") % 256 + 256, 8 - bit) for bit in range(8))
+    contexts = events.select("event", F.explode(F.array(*orders)).alias("context"))
+    bits = contexts.select("context", F.explode(F.array(*above)).alias("above"))
+    return bits.agg(F.approx_count_distinct(F.xxhash64("context", "above"), 0.02)).first()[0]
+
+
 def bit_counts(events: DataFrame, table_bits: int) -> np.ndarray:
-    """The zeros and ones of every slot. The result has a fixed size, whatever the corpus."""
+    """The zeros and ones of each of 2**`table_bits` slots."""
+    table = np.zeros((1 << table_bits, 2), np.float32)
+    for slots, counts in _counted_slices(events, table_bits):
+        table[slots] = counts
+    return table
+
+
+def _counted_slices(events: DataFrame, table_bits: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """The used slices of the table with their zeros and ones, collected a few at a time."""
     width = 2 << table_bits - _SLICE_BITS
 
     def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,12 +175,14 @@ def bit_counts(events: DataFrame, table_bits: int) -> np.ndarray:
     # Events with the same context mostly fall into the same slots, so they are dealt out together.
     ordered = events.repartitionByRange("event").sortWithinPartitions("event")
     dealt = ordered.mapInArrow(deal_out, "slice long, cells array<int>, counts array<long>")
-    slices = dealt.groupBy("slice").applyInArrow(add_up, "slice long, totals binary").toArrow()
+    slices = dealt.groupBy("slice").applyInArrow(add_up, "slice long, totals binary")
 
-    counts = np.zeros((1 << _SLICE_BITS, width), np.float32)
-    for number, totals in zip(*slices.columns):
-        counts[number.as_py()] = np.frombuffer(totals.as_buffer(), np.float32)
-    return counts.reshape(-1, 2)
+    stored, turns = cut_lineage(slices), math.ceil((1 << table_bits) / _SLOTS_AT_ONCE)
+    for turn in range(turns):
+        for number, totals in zip(*stored.where(F.col("slice") % turns == turn).toArrow().columns):
+            counts = np.frombuffer(totals.as_buffer(), np.float32).reshape(-1, 2)
+            first = number.as_py() * len(counts)
+            yield slice(first, first + len(counts)), counts
 
 
 def _by_slice(events: pa.RecordBatch, table_bits: int, width: int) -> pa.RecordBatch:
@@ -154,7 +201,7 @@ def _by_slice(events: pa.RecordBatch, table_bits: int, width: int) -> pa.RecordB
     )
 
 
-def _learned(events: DataFrame, counts: np.ndarray, learner_events: int) -> Network:
+def _learned(events: DataFrame, opinions: np.ndarray, learner_events: int) -> Network:
     """The mean of the networks of all learners. Hashes decide an event's learner and its turn."""
 
     def learn(share: pa.Table) -> pa.Table:
@@ -164,9 +211,7 @@ def _learned(events: DataFrame, counts: np.ndarray, learner_events: int) -> Netw
 
     learner = F.pmod("turn", F.lit(events.count() // learner_events + 1))
     shares = events.withColumn("turn", F.xxhash64("event")).withColumn("learner", learner)
-    left_out = events.sparkSession.sparkContext.broadcast(
-        np.stack([opinion_table(counts, without) for without in ((1, 0), (0, 1))])
-    )
+    left_out = events.sparkSession.sparkContext.broadcast(opinions)
     try:
         learned = shares.groupBy("learner").applyInArrow(learn, "place long, value float")
         means = learned.groupBy("place").agg(F.avg("value").alias("value")).toArrow()

@@ -67,6 +67,24 @@ def test_the_table_holds_every_bit_of_every_text(spark):
     assert np.array_equal(found.ravel(), expected)
 
 
+def test_the_table_grows_so_that_varied_text_leaves_most_of_it_free(spark):
+    # Made-up noise, in which nearly every longer context is new.
+    noise = bytes(random.Random(0).choices(range(33, 127), k=200_000)).decode()
+    docs = documents(spark, [(1, noise)])
+    slots = np.sort(bit_slots(byte_events(pa.array([noise]))[0], 62)[0], axis=None)
+    counted = lm_scoring.count_contexts(lm_scoring.event_counts(docs))
+    assert counted == pytest.approx(np.count_nonzero(np.diff(slots)) + 1, rel=0.06)
+    table = fit_mixer(docs)._table
+    assert len(table) >= 3 * counted and 0.8 * counted < np.count_nonzero(table) < len(table) / 3
+
+
+def test_a_table_that_may_not_grow_enough_is_warned_of(caplog):
+    assert [Training().bits_for(n) for n in (0, 3_000_000, 80_000_000)] == [23, 24, 28]
+    assert "WARNING" not in caplog.text
+    assert Training(max_table_bits=24).bits_for(80_000_000) == 24
+    assert "WARNING" in caplog.text
+
+
 def test_held_out_prose_is_cheap_junk_is_dear_and_neither_is_learned_from(spark):
     # Made-up junk: the letters of a good text in random order.
     good = prose(500, 300)
