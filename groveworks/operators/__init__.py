@@ -2,8 +2,8 @@
 
 from pyspark import cloudpickle
 
-from groveworks.operators import scans, trees, voting
+from groveworks.operators import histograms, scans, trees, voting
 
 # Sends the modules' code along with the tasks that use it.
-for _module in (scans, trees, voting):
+for _module in (histograms, scans, trees, voting):
     cloudpickle.register_pickle_by_value(_module)
