@@ -2,8 +2,9 @@
 
 1. Each text gets MinHash band hashes. Texts with the same n-grams are represented by the first.
 2. Band hashes are shuffled. Representatives that share one with no other are done.
-3. The others are put into blocks of bounded size, like with like. Two blocks that share a band hash
-   make a tile, so every candidate pair lies in exactly one tile.
+3. The others are put into blocks of bounded size, like with like, and small neighbouring groups
+   share blocks. Two blocks that share a band hash make a tile, so every candidate pair lies in
+   exactly one tile.
 4. A task compares the full n-gram sets of a tile. It reports one row per linked document, never
    the pairs, and connected components join the tiles' groups into classes.
 
@@ -38,6 +39,9 @@ from groveworks.llm.minhash import Banding, jaccard_matrix, word_grams
 from groveworks.operators.joins import join_lookup
 from groveworks.session import cut_lineage
 
+# A home that fills no more than this share of a block gets no block of its own.
+_SMALL_HOME = 1 / 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -92,6 +96,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         cores = _cores(crowds, texts, similarity).withColumn("is_core", F.lit(True))
         members = _in_blocks(members.drop("is_core").join(cores, "doc", "left").fillna(False))
 
+    members = _pooled(members, shared)
     placed = _with_text(members, texts).join(_tiles(members, shared), "block")
     linked = _verified(placed, similarity)
     linked = cut_lineage(linked.union(_within_cores(members)) if has_crowds else linked)
@@ -156,6 +161,26 @@ def _in_blocks(candidates: DataFrame) -> DataFrame:
     return cut_lineage(sized.withColumn("block", block))
 
 
+def _pooled(members: DataFrame, shared: DataFrame) -> DataFrame:
+    """Let small homes fill blocks together if they have the same largest neighbour, the `anchor`.
+
+    Loose near copies fall into many small homes that all share bands. A text is sent to one tile
+    for each block next to its own, so with a block per home it would be sent once for each of them.
+    """
+    ties = shared.join(members, "node").selectExpr("least", "home", "struct(parts, home) AS anchor")
+    largest = ties.groupBy("least").agg(F.max("anchor").alias("anchor"))
+    small = ties.selectExpr("least", "home", "anchor.parts").where(F.col("parts") <= _SMALL_HOME)
+    by_home = small.join(largest, "least").groupBy("home")
+    homes = by_home.agg(F.max("anchor")["home"].alias("anchor"), F.max("parts").alias("share"))
+    homes = cut_lineage(homes)
+    pools = homes.groupBy("anchor").agg(F.ceil(F.sum("share")).alias("blocks"))
+    pooled = F.xxhash64(F.lit("pooled"), "anchor", F.pmod("home", "blocks")).alias("pooled")
+    moved = members.join(homes.join(pools, "anchor").select("home", pooled), "home", "left")
+    may_move = ~F.col("is_core") & (F.col("parts") <= _SMALL_HOME)
+    block = F.coalesce(F.when(may_move, F.col("pooled")), "block")
+    return cut_lineage(moved.withColumn("block", block).drop("pooled"))
+
+
 def _with_text(members: DataFrame, texts: DataFrame) -> DataFrame:
     narrow = members.select("doc", "copies", "home", "block")
     return texts.join(narrow, "doc").dropDuplicates(["doc"])

@@ -84,6 +84,19 @@ def test_a_crowd_of_near_copies_takes_a_linear_number_of_comparisons(spark, monk
     assert compared.value < 7 * 3000
 
 
+def test_loose_near_copies_are_sent_to_few_tiles_and_keep_all_links(spark, monkeypatch):
+    sent = spark.sparkContext.accumulator(0)
+
+    def counting(grams, offsets, left, right):
+        sent.add(len(offsets) - 1)
+        return jaccard_matrix(grams, offsets, left, right)
+
+    monkeypatch.setattr(jaccard_join, "jaccard_matrix", counting)
+    rows = [(n, edited(prose(1, 150), n, 1 + n % 12)) for n in range(800)]
+    assert_rows(similarity_classes(documents(spark, rows)).drop("n_copies"), brute_force(rows))
+    assert sent.value < 5 * len(rows)
+
+
 def test_one_unchanged_row_of_each_class_stays(spark):
     text = prose(1, 200)
     rows = [(5, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (7, None), (8, "alone")]
