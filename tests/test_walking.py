@@ -1,8 +1,10 @@
 """What the time and memory of scoring many rows depend on."""
 
 import numpy as np
+import pyarrow as pa
 
-from groveworks.operators import trees
+from groveworks.operators import trees, voting
+from groveworks.operators.preparation import Slot
 
 
 def staircase(steps):
@@ -20,3 +22,12 @@ def test_only_rows_off_the_crowded_paths_are_followed_one_by_one():
     assert not tree._pass_crowded_nodes(values[None, :200]).any()
     for rows in (200, 1050, 5100):
         assert (tree.leaves(values[None, :rows]) == leaves[:rows]).all()
+
+
+def test_trees_at_hand_answer_before_many_rows_have_piled_up():
+    voter = voting.Voter([Slot("x", None, 0.0, 0.0, 1.0)._asdict()], {("x", False): 0}, [])
+    batch = pa.record_batch({"x": np.ones(10_000), "forest": np.zeros(10_000, np.int32)})
+    answers = list(voting.count_votes([batch] * 200, [voter], {0: [staircase(3)]}, 2, False))
+    assert max(map(len, answers)) <= 100_000
+    votes = trees.matrix_of(pa.concat_arrays(answers).flatten())
+    assert len(votes) == 2_000_000 and (votes == [3, -3]).all()
