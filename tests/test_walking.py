@@ -1,5 +1,8 @@
 """What the time and memory of scoring many rows depend on."""
 
+import gc
+import weakref
+
 import numpy as np
 import pyarrow as pa
 
@@ -31,3 +34,15 @@ def test_trees_at_hand_answer_before_many_rows_have_piled_up():
     assert max(map(len, answers)) <= 100_000
     votes = trees.matrix_of(pa.concat_arrays(answers).flatten())
     assert len(votes) == 2_000_000 and (votes == [3, -3]).all()
+
+
+def test_a_small_tree_frees_its_rows_without_the_garbage_collector():
+    columns = np.ones((1, 10))
+    held = weakref.ref(columns)
+    gc.disable()
+    try:
+        assert staircase(3).leaves(columns).tolist() == [3] * 10
+        del columns
+        assert held() is None
+    finally:
+        gc.enable()
