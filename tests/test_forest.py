@@ -89,6 +89,24 @@ def test_settings_share_groves_and_still_get_the_trees_they_would_get_alone(spar
     assert_rows(together.nodes, train_forests(noisy, FRAUD, {"own": own}, output)["own"].nodes)
 
 
+def test_fewer_fits_hold_a_copy_of_the_rows_when_those_are_many(rows, output, monkeypatch):
+    fit_and_save, running, at_once = groves.SavingClassifier.fit_and_save, set(), []
+
+    def counting(classifier, examples, location):
+        running.add(location)
+        at_once.append(len(running))
+        fit_and_save(classifier, examples, location)
+        running.remove(location)
+
+    monkeypatch.setattr(forest, "_SHALLOW_GROVE_TREES", 2)
+    settings = {"m": ForestSetting(10, 2)}
+    expected = train_forests(rows, FRAUD, settings, f"{output}/together")["m"]
+    monkeypatch.setattr(groves.SavingClassifier, "fit_and_save", counting)
+    monkeypatch.setattr(forest, "_FITTED_ROWS_PER_CORE", 1)
+    assert_rows(train_forests(rows, FRAUD, settings, output)["m"].nodes, expected.nodes)
+    assert len(at_once) == 5 and max(at_once) == 2
+
+
 def test_rare_levels_are_split_on_however_large_the_table(spark, output):
     is_rare = F.col("txn_id") < 300
     level = F.when(is_rare, F.concat(F.lit("rare "), F.col("txn_id") % 10)).otherwise("common")
